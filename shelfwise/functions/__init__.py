@@ -1 +1,9 @@
 """Column expressions that clean and convert single values, all of them native Spark functions."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def computed_once(value: Column) -> Column:
+    """A costly ``value`` for ``withColumn``, which the optimiser would otherwise repeat in every filter it pushes down."""
+    return F.explode_outer(F.array(value))

@@ -21,12 +21,12 @@ def document(title: Column | str, tags: Column | str, description: Column | str)
 
 def normalize(text: Column | str) -> Column:
     """``text`` in lower case, with everything deleted but the letters a to z and ASCII white space."""
-    return F.regexp_replace(F.lower(text), r"[^a-z\t-\r ]++", "")
+    return F.regexp_replace(F.lower(text), r"[^a-z\s]", "")
 
 
 def tokenize(text: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> Column:
     """The words of the normalised text in order, repeats kept, without stop words."""
-    return F.filter(F.split(normalize(text), r"[\t-\r ]++"), lambda word: ~word.isin("", *stop_words))
+    return F.filter(F.split(normalize(text), r"\s"), lambda word: ~word.isin("", *stop_words))
 
 
 def stem(word: Column) -> Column:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,7 +9,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +59,7 @@ class Blocks:
         """
 
         def packed(part: int, partials) -> dict:
-            return {"part": [part], "partial": [pickle.dumps(reduce(combine, partials))]}
+            return {"part": [part], "partial": [cloudpickle.dumps(reduce(combine, partials))]}
 
         def per_partition(batches: Batches) -> Batches:
             partials = []
@@ -72,7 +71,7 @@ class Blocks:
                 yield pa.record_batch(packed(TaskContext.get().partitionId(), partials))
 
         def unpacked(table: pa.Table):
-            return map(pickle.loads, table.sort_by("part")["partial"].to_pylist())
+            return map(cloudpickle.loads, table.sort_by("part")["partial"].to_pylist())
 
         schema = "part bigint, partial binary"
         partials = self.table.mapInArrow(per_partition, schema)

@@ -22,7 +22,7 @@ def newer_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str], version:
     return compared.where(F.isnull("_stored") | (F.col(version) > F.col("_stored"))).drop("_stored")
 
 
-def assign_ids(new: DataFrame, stored: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
-    """``new`` with consecutive ids in key order, starting after the highest id in ``stored``."""
-    highest = stored.agg(F.max(id_column)).first()[0]
+def assign_ids(new: DataFrame, key: Sequence[str], id_column: str, taken: DataFrame) -> DataFrame:
+    """``new`` with consecutive ids in key order, starting after the highest one in ``taken``."""
+    highest = taken.agg(F.max(id_column)).first()[0]
     return number_rows(new, key, id_column, after=highest or 0)

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.session import checkpoint
+from shelfwise.session import checkpoint_measured
 
 DECIMALS = 6
 
@@ -53,9 +53,11 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str, after: int = 0)
 
     The rows are sorted across all executors; only one count per partition is collected.
     """
-    placed = checkpoint(df.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
+    placed, seen = checkpoint_measured(
+        df.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), last_partition=F.max(partition)
+    )
+    sizes = dict(placed.groupBy(partition).count().collect()) if seen["last_partition"] else {}
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
     first_numbers = F.expr("array(" + ", ".join(f"{start}L" for start in starts) + ")")
     return placed.withColumn(name, F.get(first_numbers, partition) + F.col(name) % (1 << _ROW_BITS))

@@ -1,4 +1,4 @@
-"""Scoring the probes of one cell against its stock of sparse unit vectors.
+"""Scoring the probes of one cell against its stock of sparse vectors, all scaled to unit length.
 
 Terms are ordered from common to rare, and a vector's *reach* at a term is the length of its part
 up to that term. Two vectors share nothing after their rarest shared term, so their cosine is at
@@ -28,14 +28,19 @@ _PRODUCTS_AT_ONCE = 500_000
 class Rule:
     """What counts as a match, and how matches rank: by ``cosine_weight * cosine + bonus``.
 
-    ``effort_floor`` makes a search approximate: pairs below that cosine may be missed.
+    Postings that cannot promise a cosine of ``explore_from`` are not read. The search is exact
+    unless that is set above ``min_cosine``.
     """
 
     min_cosine: float
     skip_self: bool
-    effort_floor: float = 0.0
+    explore_from: float | None = None
     cosine_weight: float = 1.0
 
+    @property
+    def least_promise(self) -> float:
+        return self.min_cosine if self.explore_from is None else self.explore_from
+
 
 class _Entries:
     """The entries of some packed vectors, by vector and then from common to rare. Other terms are dropped."""
@@ -45,10 +50,11 @@ class _Entries:
         order = np.flatnonzero(term >= 0)
         order = order[np.argsort(row[order] << 32 | term[order], kind="stable")]
         self.rows, self.row, self.term = rows, row[order], term[order]
-        self.weight = pc.list_flatten(rows["weights"]).to_numpy()[order]
+        self.weight = pc.list_flatten(rows["weights"]).to_numpy()[order] / values(rows, "length", 1.0)[self.row]
         self.start = np.searchsorted(self.row, np.arange(rows.num_rows + 1))
         squares = self.running_sum(self.weight**2) + 1e-9
         self.reach, self.reach_before = np.sqrt(squares), np.sqrt(squares - self.weight**2)
+        self.leading = self.weight >= values(rows, "lead_weight", 0.0)[self.row]
 
     def running_sum(self, amounts: np.ndarray) -> np.ndarray:
         total = np.cumsum(amounts)
@@ -67,7 +73,7 @@ class _Cell:
         self.vocabulary = found.field("values").take(pc.sort_indices(order))
         self.items = items = _Entries(stock, self._encode(terms))
         self.bonus = values(stock, "bonus", 0.0)
-        self.posted = np.arange(len(items.term))
+        self.posted = np.flatnonzero(items.leading)
         if "owned" in stock.column_names:
             owner = pc.list_parent_indices(stock["owned"]).to_numpy()
             owned = owner << 32 | self._encode(pc.list_flatten(stock["owned"]))
@@ -77,8 +83,8 @@ class _Cell:
     def _encode(self, terms: pa.Array) -> np.ndarray:
         return pc.index_in(terms, self.vocabulary).fill_null(-1).to_numpy().astype(np.int64)
 
-    def _postings(self, rivals: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """The posted entries by term and falling reach, and their sort keys.
+    def _postings(self, rivals: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The posted entries by term and falling reach, their sort keys, and where each term's begin.
 
         Vectors that agree up to a term are interchangeable there. So an entry is left out if
         ``rivals`` such vectors outrank it, which keeps a crowd of copies from being scored in full.
@@ -96,7 +102,7 @@ class _Cell:
             entry = np.delete(entry, np.flatnonzero(outranked) + rivals)
         key = _posting_key(items.term[entry], items.reach[entry])
         order = np.argsort(key)
-        return entry[order], key[order]
+        return entry[order], key[order], np.searchsorted(key[order], np.arange(len(self.vocabulary) + 1) << 32)
 
     def probe_groups(self, batches: Batches, rule: Rule) -> Iterator[_Probes]:
         for batch in batches:
@@ -120,6 +126,8 @@ class _Probes(_Entries):
     def __init__(self, cell: _Cell, rows: pa.RecordBatch, term: np.ndarray, own: np.ndarray):
         super().__init__(rows, term)
         self.cell, self.own = cell, own
+        # The entries whose postings are not exhausted yet.
+        self.live = np.flatnonzero(self.leading)
         used = np.unique(self.term)
         self.column = np.zeros(len(cell.vocabulary), dtype=np.int32)
         self.column[used] = np.arange(1, len(used) + 1)
@@ -132,13 +140,16 @@ class _Probes(_Entries):
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of a probe and a stock entry, from the given ``depth`` of the postings, that may reach ``need``."""
         items = self.cell.items
-        posted, keys = self.cell.postings(rivals)
-        first = np.searchsorted(keys, self.term << 32)
-        last = np.searchsorted(keys, _posting_key(self.term, need[self.row] / self.reach), side="right")
-        count = np.minimum(last - first, depth[1]).astype(np.int64) - depth[0]
-        live = np.flatnonzero(count > 0)
-        for part in portions(count[live], _PRODUCTS_AT_ONCE):
-            owner, place = expand_ranges(first[live[part]] + depth[0], count[live[part]])
+        posted, keys, term_start = self.cell.postings(rivals)
+        live = self.live
+        first = term_start[self.term[live]]
+        cutoff = _posting_key(self.term[live], need[self.row[live]] / self.reach[live])
+        in_order, count = np.argsort(cutoff), -first
+        count[in_order] += np.searchsorted(keys, cutoff[in_order], side="right")
+        self.live = live[count > depth[1]]
+        count = np.clip(count, *depth).astype(np.int64) - depth[0]
+        for part in portions(count, _PRODUCTS_AT_ONCE):
+            owner, place = expand_ranges(first[part] + depth[0], count[part])
             mine, theirs = live[part][owner], posted[place]
             probe = self.row[mine]
             bound = self.weight[mine] * items.weight[theirs] + self.reach_before[mine] * items.reach_before[theirs]
@@ -173,12 +184,9 @@ def best_matches(rule: Rule, stock: pa.Table, batches: Batches) -> Batches:
         k, floor = values(probes.rows, "k"), values(probes.rows, "floor", -np.inf).copy()
         rivals, depth = 4 ** int(np.log2(k.max()) // 2 + 1), (0, 2)
         probe, item, shared, cosine = *np.zeros((3, 0), dtype=np.int64), np.zeros(0)
-        deeper = True
-        while deeper:
-            deeper = False
+        while len(probes.live):
             to_rank = np.maximum((floor - top_bonus - SLACK) / rule.cosine_weight, rule.min_cosine - SLACK)
-            for new_probe, entry in probes.candidates(np.maximum(to_rank, rule.effort_floor - SLACK), rivals, depth):
-                deeper = True
+            for new_probe, entry in probes.candidates(np.maximum(to_rank, rule.least_promise - SLACK), rivals, depth):
                 new_cosine, new_shared = probes.dot(new_probe, items.start[items.row[entry]], entry + 1)
                 good = (new_cosine >= to_rank[new_probe]) & (rounded(new_cosine) >= rule.min_cosine)
                 old_and_new = zip((probe, item, shared, cosine), (new_probe, items.row[entry], new_shared, new_cosine))
@@ -206,15 +214,17 @@ def best_matches(rule: Rule, stock: pa.Table, batches: Batches) -> Batches:
 def close_pairs(rule: Rule, stock: pa.Table, batches: Batches) -> Iterator[tuple]:
     """Portions of ``probes, stock, probe row, stock row, cosine`` for all pairs that reach ``min_cosine``.
 
-    A pair is reported only at its rarest shared term, and so once over all cells.
+    A pair is reported only at its rarest shared term, and so once over all cells. Vectors with a
+    ``lead_weight`` meet only at terms that are at least that heavy in both, and may do so repeatedly.
     """
     cell = _Cell(stock)
-    items = cell.items
+    items, anywhere = cell.items, "lead_weight" in stock.column_names
     for probes in cell.probe_groups(batches, rule):
-        need = np.full(probes.rows.num_rows, max(rule.min_cosine, rule.effort_floor) - SLACK)
-        for probe, entry in probes.candidates(need):
-            cosine, _ = probes.dot(probe, items.start[items.row[entry]], entry + 1)
+        for probe, entry in probes.candidates(np.full(probes.rows.num_rows, rule.least_promise - SLACK)):
+            item = items.row[entry]
+            end = items.start[item + 1]
+            stop = end if anywhere else entry + 1
+            cosine, _ = probes.dot(probe, items.start[item], stop)
             close = np.flatnonzero(rounded(cosine) >= rule.min_cosine)
-            _, rarer = probes.dot(probe[close], entry[close] + 1, items.start[items.row[entry[close]] + 1])
-            close = close[rarer == 0]
-            yield probes.rows, items.rows, probe[close], items.row[entry[close]], cosine[close]
+            close = close[probes.dot(probe[close], stop[close], end[close])[1] == 0]
+            yield probes.rows, items.rows, probe[close], item[close], cosine[close]

@@ -1,4 +1,4 @@
-"""Exact cosine search over sparse unit vectors with positive weights.
+"""Exact cosine search over sparse vectors with positive weights.
 
 Joining postings on their term makes a number of pairs that grows with the square of the term's
 frequency. Here no pair is shuffled unless it is a result. The vectors are measured first, and then
@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.arrays import SLACK, values
@@ -31,6 +31,8 @@ from shelfwise.session import checkpoint, in_parallel
 
 ABOVE_ZERO = 10.0**-DECIMALS
 
+_LENGTH = "sqrt(sum(weight * weight)) AS length"
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -48,27 +50,37 @@ class _Side:
     whole: DataFrame
     regular: DataFrame
     oversized: DataFrame | None
-    lengths: dict[int, int]
+    regular_by_size: dict[int, int]
 
     @classmethod
-    def measure(cls, vectors: DataFrame, limits: Limits) -> _Side:
+    def measure(cls, vectors: DataFrame, limits: Limits, wanted: DataFrame | None = None) -> _Side:
         vectors = checkpoint(vectors)
-        fits = F.count("*") <= limits.entries_per_vector
-        if "k" in vectors.columns:
-            fits &= F.max("k") <= limits.matches_per_probe
-        sizes = vectors.groupBy("id").agg(F.when(fits, F.count("*")).alias("length"))
-        # At most one row for each length up to the limit.
-        lengths = dict(sizes.groupBy("length").count().collect())
-        if lengths.pop(None, 0) == 0:
-            return cls(vectors, vectors, None, lengths)
-        oversized = checkpoint(sizes.where("length IS NULL").select("id"))
-        parts = (lookup(vectors, oversized, "id", how) for how in ("left_anti", "left_semi"))
-        return cls(vectors, *parts, lengths)
+        sizes = vectors.groupBy("id").agg(F.when(F.count("*") <= limits.entries_per_vector, F.count("*")).alias("size"))
+        if wanted is not None:
+            greedy = wanted.where(F.col("k") > limits.matches_per_probe)
+            sizes = sizes.join(greedy, "id", "left").selectExpr("id", "if(k IS NULL, size, NULL) AS size")
+        # At most one row for each size up to the limit.
+        by_size = dict(sizes.groupBy("size").count().collect())
+        if by_size.pop(None, 0) == 0:
+            return cls(vectors, vectors, None, by_size)
+        ids = checkpoint(sizes.where("size IS NULL").select("id"))
+        oversized = checkpoint(lookup(vectors, ids, "id", "left_semi"))
+        return cls(vectors, lookup(vectors, ids, "id", "left_anti"), oversized, by_size)
+
+    def packed(self) -> DataFrame:
+        """The regular vectors with one row each, spread over enough tasks to score them."""
+        keys, tasks = attributes(self.regular), task_count(self.regular, sum(self.regular_by_size.values()))
+        entries = F.collect_list(F.struct("term", "weight")).alias("entries")
+        rows = self.regular.repartition(tasks, "id").groupBy(*keys).agg(entries, F.expr(_LENGTH))
+        return rows.selectExpr(*keys, "length", "entries.term AS terms", "entries.weight AS weights")
+
+    def lengths(self) -> DataFrame:
+        return self.whole.groupBy("id").agg(F.expr(_LENGTH))
 
     def cells_needed(self, limits: Limits) -> int:
         """Enough cells, given that a vector is stored in as many of them as it has terms."""
-        cells = 1
-        while sum(n * size * min(size, cells) for size, n in self.lengths.items()) > cells * limits.entries_per_cell:
+        cells, sizes = 1, self.regular_by_size.items()
+        while sum(count * size * min(size, cells) for size, count in sizes) > cells * limits.entries_per_cell:
             cells *= 2
         return cells
 
@@ -86,19 +98,26 @@ def top_matches(
     Items may have a ``bonus`` that adds to their score. The pairs ``id, other_id`` in ``excluded``
     are passed over. Equal rounded scores rank by ``other_id``.
     """
-    if excluded is not None:
-        wanted = excluded.groupBy("id").agg((F.count("*") + k).alias("k"))
-        queries = lookup(queries, wanted, "id", "left").fillna(k, ["k"])
-    asking, stock = _measure_both(queries, items, limits)
-    probes = asking.regular if excluded is not None else asking.regular.withColumn("k", F.lit(k))
+    wanted = None if excluded is None else excluded.groupBy("id").agg((F.count("*") + k).alias("k"))
+
+    def with_k(packed: DataFrame) -> DataFrame:
+        return packed.withColumn("k", F.lit(k)) if wanted is None else packed.join(wanted, "id", "left").fillna(k, "k")
+
+    if queries is items and wanted is None:
+        asking = stock = _Side.measure(items, limits)
+    else:
+        asking, stock = in_parallel(
+            items.sparkSession, lambda: _Side.measure(queries, limits, wanted), lambda: _Side.measure(items, limits)
+        )
     id_type, other_type = (side.schema["id"].dataType.simpleString() for side in (queries, items))
     schema = f"id {id_type}, other_id {other_type}, cosine double, n_common bigint, score double"
 
     cells = stock.cells_needed(limits)
     if cells == 1:
-        found = _search_broadcast(probes, asking, stock, partial(scoring.best_matches, rule), schema)
+        kernel = partial(scoring.best_matches, rule)
+        found = match_broadcast(with_k(asking.packed()), stock.packed(), kernel, schema)
     else:
-        found = _search_in_waves(probes, stock.regular, cells, rule, schema)
+        found = _search_in_waves(asking.regular, stock.regular, with_k, cells, rule, schema)
     score = rule.cosine_weight * F.col("cosine") + (F.col("bonus") if "bonus" in items.columns else 0.0)
     joined = (pairs.withColumn("score", score).select(*found.columns) for pairs in _oversized_pairs(asking, stock, rule))
     found = union_all(found, *joined)
@@ -108,17 +127,37 @@ def top_matches(
 
 
 def nearest_neighbors(
-    vectors: DataFrame, k: int, min_cosine: float = ABOVE_ZERO, effort_floor: float = 0.0, limits: Limits = Limits()
+    vectors: DataFrame,
+    k: int,
+    min_cosine: float = ABOVE_ZERO,
+    explore_from: float | None = None,
+    limits: Limits = Limits(),
 ) -> DataFrame:
-    """:func:`top_matches` of every vector among the others."""
-    return top_matches(vectors, vectors, k, Rule(min_cosine, True, effort_floor), limits=limits)
+    """:func:`top_matches` of every vector among the others. Neighbours below ``explore_from`` may be missed."""
+    return top_matches(vectors, vectors, k, Rule(min_cosine, True, explore_from), limits=limits)
 
 
-def similar_pairs(
-    vectors: DataFrame, min_cosine: float, effort_floor: float = 0.0, limits: Limits = Limits()
-) -> DataFrame:
+def similar_pairs(vectors: DataFrame, min_cosine: float, limits: Limits = Limits()) -> DataFrame:
     """``id, other_id, cosine`` with the lower id first, for all pairs that reach a positive ``min_cosine``."""
+    return _list_pairs(vectors, Rule(min_cosine, skip_self=True), limits)
+
 
+def likely_pairs(vectors: DataFrame, min_cosine: float, lead_share: float, limits: Limits = Limits()) -> DataFrame:
+    """Those :func:`similar_pairs` of unit text vectors that have a leading term in common, for a far smaller index.
+
+    A text's leading terms are its heaviest, up to ``lead_share`` of its squared length. No pair
+    without a common one can have a cosine above ``2 * sqrt(lead_share * (1 - lead_share))``.
+    """
+    text = Window.partitionBy("id")
+    covered = F.sum(F.expr("weight * weight")).over(text.orderBy(F.desc("weight")))
+    leading = vectors.withColumn("lead_weight", F.when(covered >= lead_share, F.col("weight")))
+    leading = leading.withColumn("lead_weight", F.max("lead_weight").over(text) - SLACK)
+    # The common leading term need not be a pair's rarest, so its posting has to promise less.
+    found = _list_pairs(leading, Rule(min_cosine, skip_self=True, explore_from=min_cosine / 4), limits)
+    return found.groupBy("id", "other_id").agg(F.max("cosine").alias("cosine"))
+
+
+def _list_pairs(vectors: DataFrame, rule: Rule, limits: Limits) -> DataFrame:
     def emit(probes, stock, probe, item, cosine) -> Batches:
         ids, others = values(probes, "id")[probe], values(stock, "id")[item]
         ordered = ids < others
@@ -127,7 +166,6 @@ def similar_pairs(
     def emit_joined(pairs: DataFrame) -> DataFrame:
         return pairs.where("id < other_id").select("id", "other_id", "cosine")
 
-    rule = Rule(min_cosine, True, effort_floor)
     return reduce_pairs(vectors, rule, emit, emit_joined, "id bigint, other_id bigint, cosine double", limits)
 
 
@@ -151,40 +189,26 @@ def reduce_pairs(
     side = _Side.measure(vectors, limits)
     cells = side.cells_needed(limits)
     if cells == 1:
-        found = _search_broadcast(side.regular, side, side, kernel, schema)
+        found = match_broadcast(side.packed(), side.packed(), kernel, schema)
     else:
-        index = TermIndex.build(side.regular, cells, min_postings=2, rivals=None)
-        probes = index.route(index.pack(side.regular), F.lit(max(rule.min_cosine, rule.effort_floor)))
+        index = TermIndex.build(side.regular, cells, rule)
+        probes = index.route(index.pack(side.regular), F.lit(rule.least_promise))
         found = match_in_cells(probes, index.stock, kernel, schema)
     return union_all(found, *map(emit_joined, _oversized_pairs(side, side, rule)))
 
 
-def _measure_both(queries: DataFrame, items: DataFrame, limits: Limits) -> list[_Side]:
-    if queries is items:
-        return [_Side.measure(items, limits)] * 2
-    return in_parallel(items.sparkSession, *(partial(_Side.measure, side, limits) for side in (queries, items)))
-
-
-def _packed(vectors: DataFrame) -> DataFrame:
-    entries = vectors.groupBy(*attributes(vectors)).agg(F.collect_list(F.struct("term", "weight")).alias("entries"))
-    return entries.selectExpr(*attributes(vectors), "entries.term AS terms", "entries.weight AS weights")
-
-
-def _search_broadcast(probes: DataFrame, asking: _Side, stock: _Side, kernel: Kernel, schema: str) -> DataFrame:
-    tasks = task_count(probes, sum(asking.lengths.values()))
-    return match_broadcast(_packed(probes.repartition(tasks, "id")), _packed(stock.regular), kernel, schema)
-
-
-def _search_in_waves(probes: DataFrame, items: DataFrame, cells: int, rule: Rule, schema: str) -> DataFrame:
+def _search_in_waves(
+    queries: DataFrame, items: DataFrame, with_k: Callable[[DataFrame], DataFrame], cells: int, rule: Rule, schema: str
+) -> DataFrame:
     """Search rare terms first. What a query has found by then keeps it out of most cells of the common terms."""
-    most = probes.agg(F.max("k")).first()[0] or 1
+    most = with_k(queries.select("id").distinct()).agg(F.max("k")).first()[0] or 1
     top_bonus = items.agg(F.max("bonus")).first()[0] if "bonus" in items.columns else 0.0
-    index = TermIndex.build(items, cells, min_postings=2 if rule.skip_self else 1, rivals=most + 1)
-    packed = index.pack(probes)
+    index = TermIndex.build(items, cells, rule, rivals=most + 1)
+    packed = with_k(index.pack(queries))
     to_rank = (F.col("floor") - top_bonus - SLACK) / rule.cosine_weight
-    need = F.greatest(to_rank, F.lit(max(rule.min_cosine, rule.effort_floor)))
+    need = F.greatest(to_rank, F.lit(rule.least_promise))
 
-    found = probes.sparkSession.createDataFrame([], schema).limit(0)
+    found = queries.sparkSession.createDataFrame([], schema).limit(0)
     for wave in WAVES:
         floors = (
             best_k(found, ["id"], "score", "other_id", most)
@@ -208,7 +232,10 @@ def _oversized_pairs(asking: _Side, stock: _Side, rule: Rule) -> Iterator[DataFr
         pairs = (
             lookup(queries.selectExpr("id", "term", "weight AS own_weight"), others, "term")
             .groupBy("id", *attributes(others))
-            .agg(F.expr("sum(own_weight * weight)").alias("cosine"), F.count("*").alias("n_common"))
+            .agg(F.expr("sum(own_weight * weight)").alias("dot"), F.count("*").alias("n_common"))
+            .transform(lookup, asking.lengths(), "id")
+            .transform(lookup, stock.lengths().toDF("other_id", "other_length"), "other_id")
+            .withColumn("cosine", F.expr("dot / length / other_length"))
             .where(rounded("cosine") >= rule.min_cosine)
         )
         yield pairs.where("id != other_id") if rule.skip_self else pairs

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.arrays import SLACK
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.ranking import top_k
+from shelfwise.operators.sparse.scoring import Rule
 from shelfwise.session import checkpoint
 
 RARE_TERM_POSTINGS = 256
@@ -36,8 +37,8 @@ class TermIndex:
     prefixes_only: bool
 
     @classmethod
-    def build(cls, items: DataFrame, cells: int, min_postings: int, rivals: int | None) -> TermIndex:
-        """Index the terms of ``items`` that have at least ``min_postings``.
+    def build(cls, items: DataFrame, cells: int, rule: Rule, rivals: int | None = None) -> TermIndex:
+        """Index the postings of ``items`` that can lead to a match under ``rule``.
 
         A top-k search gives ``rivals``, the most matches that a probe wants. It needs no more than
         that many postings with the same prefix, and no vector beyond the term it is sent for.
@@ -45,13 +46,13 @@ class TermIndex:
         ranks = checkpoint(
             items.groupBy("term")
             .count()
-            .where(F.col("count") >= min_postings)
+            .where(F.col("count") > int(rule.skip_self))
             .orderBy(F.desc("count"), "term")
             .selectExpr("term", "monotonically_increasing_id() AS rank", f"count <= {RARE_TERM_POSTINGS} AS rare")
         )
         packed = _pack(items, ranks)
         extras = [column for column in ("bonus",) if column in items.columns]
-        postings = packed.select("id", *extras, F.inline("entries")).drop("weight")
+        postings = _promising(packed, F.lit(rule.least_promise))
         if rivals is not None:
             postings = top_k(postings, ["term", "prefix", *extras], ["id"], rivals)
         postings = checkpoint(
@@ -79,9 +80,8 @@ class TermIndex:
 
     def route(self, packed: DataFrame, need: Column, wave: str = "true") -> DataFrame:
         """One probe for each query and cell where a cosine of ``need`` is possible."""
-        postings = packed.select("id", need.alias("need"), F.inline("entries")).select("id", "need", "term", "reach")
         visits = (
-            lookup(postings.where(f"reach >= need - {SLACK}"), self.directory.where(wave), "term")
+            lookup(_promising(packed, need).drop("rare"), self.directory.where(wave), "term")
             .where(f"reach * best_reach >= need - {SLACK}")
             .select("id", "term", F.explode(F.sequence("low", "high")).alias("cell"))
             .groupBy("id", "cell")
@@ -99,10 +99,21 @@ def _pack(vectors: DataFrame, ranks: DataFrame) -> DataFrame:
         F.sqrt(F.sum(F.expr("weight * weight")).over(so_far)).alias("reach"),
         F.bit_xor(F.xxhash64("rank", F.rint(F.col("weight") * 2.0**40))).over(so_far).alias("prefix"),
     )
-    ranked = lookup(vectors, ranks, "term").withColumn("entry", entry)
+    ranked = (
+        lookup(vectors, ranks, "term", "left")
+        .withColumn("weight", F.expr("weight / sqrt(sum(weight * weight) OVER (PARTITION BY id))"))
+        .where("rank IS NOT NULL")
+        .withColumn("entry", entry)
+    )
     return checkpoint(ranked.groupBy(*attributes(vectors)).agg(F.sort_array(F.collect_list("entry")).alias("entries")))
 
 
+def _promising(packed: DataFrame, need: Column) -> DataFrame:
+    postings = packed.select("*", need.alias("need"), F.inline("entries")).drop("entries")
+    postings = postings.where(f"reach >= need - {SLACK}")
+    return postings.where("weight >= lead_weight") if "lead_weight" in packed.columns else postings
+
+
 def _shipped(visits: DataFrame, packed: DataFrame, prefixes_only: bool) -> DataFrame:
     vectors = packed.selectExpr("* EXCEPT (entries)", "entries.term AS terms", "entries.weight AS weights")
     shipped = visits.join(vectors.hint("merge"), "id")

@@ -37,9 +37,3 @@ def weigh(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("id")))
     known = lookup(counts, vocabulary.where("idf > 0").select("term", "idf"), "term")
     return known.select("id", "term", "tf", (raw / length).alias("weight"))
-
-
-def unit_length(vectors: DataFrame) -> DataFrame:
-    """Scale vectors of any size to length 1."""
-    lengths = vectors.groupBy("id").agg(F.expr("sqrt(sum(weight * weight))").alias("length"))
-    return lookup(vectors, lengths, "id").withColumn("weight", F.expr("weight / length")).drop("length")

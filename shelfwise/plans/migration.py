@@ -58,15 +58,16 @@ def new_languages(usage: DataFrame, names: DataFrame) -> DataFrame:
     return used.join(of_kind(names, "language"), "name", "left_anti")
 
 
-def new_names(usage: DataFrame, names: DataFrame) -> DataFrame:
-    """The used publishers, authors and subjects that ``names`` lacks, as rows of it with fresh ids."""
-    missing = usage.select("kind", "name").join(names, ["kind", "name"], "left_anti")
-    return assign_ids(missing, names, ["kind", "name"], "name_id").withColumn("detail", F.lit(None).cast("string"))
+def new_names(usage: DataFrame, catalog: Catalog) -> DataFrame:
+    """The used publishers, authors and subjects that the catalogue lacks, as rows of its names with fresh ids."""
+    missing = usage.select("kind", "name").join(catalog.names, ["kind", "name"], "left_anti")
+    identified = assign_ids(missing, ["kind", "name"], "name_id", catalog.taken_name_ids())
+    return identified.withColumn("detail", F.lit(None).cast("string"))
 
 
 def new_book_ids(keys: DataFrame, books: DataFrame) -> DataFrame:
-    """A fresh ``book_id`` for each of the distinct ``isbn13`` keys that ``books`` lacks."""
-    return assign_ids(keys.select("isbn13").join(books, "isbn13", "left_anti"), books, ["isbn13"], "book_id")
+    """The next ``book_id`` values for the distinct ``isbn13`` keys that ``books`` lacks."""
+    return assign_ids(keys.select("isbn13").join(books, "isbn13", "left_anti"), ["isbn13"], "book_id", books)
 
 
 def labelled_links(catalog: Catalog) -> DataFrame:
@@ -77,15 +78,15 @@ def labelled_links(catalog: Catalog) -> DataFrame:
     return union_all(related.select("book_id", "kind", "label", "rel_value"), named.select("book_id", "kind", "label"))
 
 
-def _identified_books(typed: DataFrame, books: DataFrame) -> DataFrame:
+def _identified_books(typed: DataFrame, catalog: Catalog) -> DataFrame:
     """The book entities with a ``book_id``. A stored book keeps its ISBN-10, and no new book may take it."""
-    stored = books.select("isbn13", "book_id", F.col("isbn10").alias("stored_isbn10"), *_MEASUREMENTS)
+    stored = catalog.books.select("isbn13", "book_id", F.col("isbn10").alias("stored_isbn10"), *_MEASUREMENTS)
     matched = checkpoint(book_records.book_entities(typed).join(stored, "isbn13", "left"))
-    taken = books.select("isbn10").distinct().withColumn("taken", F.lit(True))
+    taken = catalog.books.select("isbn10").distinct().withColumn("taken", F.lit(True))
     new = lookup(matched.where("book_id IS NULL"), taken, "isbn10", "left")
     new = new.withColumn("isbn10", F.when(F.isnull("taken"), F.col("isbn10"))).drop("taken")
     known = matched.where("book_id IS NOT NULL").withColumn("isbn10", F.col("stored_isbn10"))
-    return known.unionByName(assign_ids(new, books, ["isbn13"], "book_id"))
+    return known.unionByName(assign_ids(new, ["isbn13"], "book_id", catalog.taken_book_ids()))
 
 
 def _missing_links(typed: DataFrame, catalog: Catalog, kinds: Sequence[str]) -> DataFrame:
@@ -107,8 +108,8 @@ def plan_changes(typed: DataFrame, catalog: Catalog, link_kinds: Sequence[str] =
     """What migrating ``typed`` changes in ``catalog``. The links also carry their ``isbn13`` and ``label``."""
     added_names, books, links = in_parallel(
         typed.sparkSession,
-        lambda: new_names(book_records.name_usage(typed), catalog.names),
-        lambda: _identified_books(typed, catalog.books),
+        lambda: new_names(book_records.name_usage(typed), catalog),
+        lambda: _identified_books(typed, catalog),
         lambda: checkpoint(_missing_links(typed, catalog, link_kinds)),
     )
     ids = name_ids(union_all(catalog.names, added_names))

@@ -9,7 +9,8 @@ from shelfwise.operators.clustering.sparse_kmeans import sparse_kmeans
 from shelfwise.operators.dense.points import valid_points
 from shelfwise.plans import corpus
 from shelfwise.plans.text_clusters import TextClusters
-from shelfwise.queries.features import by_book, corpus_books, scale_numeric
+from shelfwise.queries._inputs import by_book, corpus_books
+from shelfwise.queries.features import scale_numeric
 
 
 def _text_clusters(spark: SparkSession, folder: str) -> TextClusters:

@@ -11,7 +11,7 @@ from shelfwise.operators.clustering import agreement, dbscan, divisive, hdbscan,
 from shelfwise.operators.dense import search
 from shelfwise.operators.dense.points import valid_points
 from shelfwise.operators.joins import lookup
-from shelfwise.queries.features import by_book
+from shelfwise.queries._inputs import by_book
 from shelfwise.session import checkpoint, in_parallel
 from shelfwise.sources.snapshot import Snapshot
 from shelfwise.sources.warehouse import Warehouse

@@ -8,22 +8,13 @@ from shelfwise.operators import lemmas
 from shelfwise.operators.ranking import best_k
 from shelfwise.operators.sparse.tfidf import fit, weigh
 from shelfwise.plans import corpus
+from shelfwise.queries._inputs import by_book, corpus_books
 from shelfwise.sources.snapshot import Snapshot
 from shelfwise.sources.warehouse import Warehouse
 
 KEYWORDS = 5
 
 
-def corpus_books(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned corpus with all its columns."""
-    return corpus.clean(Snapshot(spark, folder).read_spread("book_corpus"))
-
-
-def by_book(result: DataFrame) -> DataFrame:
-    """An operator's result with its ``id`` named for what it is here."""
-    return result.withColumnRenamed("id", "book_id")
-
-
 def _tokens(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.tokens(corpus_books(spark, folder))
 

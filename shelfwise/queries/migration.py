@@ -49,14 +49,14 @@ def dim_names(spark: SparkSession, folder: str) -> DataFrame:
     """Add the new publishers, authors and subjects, and return all with the number of records that name them."""
     snapshot = Snapshot(spark, folder)
     warehouse = Warehouse.scratch(snapshot)
-    stored = snapshot.read("catalog_names")
+    stored = snapshot.catalog()
     usage = checkpoint(book_records.name_usage(snapshot.read("typed_books")))
     added = migration.new_names(usage, stored)
     warehouse.publish(append={table: stored_table(added, table) for table in ("publishers", "authors", "subjects")})
     key = ["kind", "name"]
     return (
         migration.name_ids(Catalog.from_tables(warehouse.read).names)
-        .join(migration.name_ids(stored).withColumnRenamed("name_id", "stored_name_id"), key, "left")
+        .join(migration.name_ids(stored.names).withColumnRenamed("name_id", "stored_name_id"), key, "left")
         .join(usage, key, "left")
         .fillna(0, ["n_records"])
     )

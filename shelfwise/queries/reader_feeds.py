@@ -44,7 +44,7 @@ def upsert_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _classified_ratings(snapshot: Snapshot) -> DataFrame:
-    users = reader_load.user_ids_after(snapshot.read("user_lines"), snapshot.read("users"))
+    users = reader_load.user_ids_after(snapshot.read_spread("user_lines"), snapshot.read("users"))
     return reader_load.classify_ratings(snapshot.read_spread("rating_lines"), users, snapshot.read("ratings"))
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from shelfwise.functions import words
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.sparse import tfidf
-from shelfwise.operators.sparse.search import nearest_neighbors, similar_pairs
+from shelfwise.operators.sparse.search import likely_pairs, nearest_neighbors, similar_pairs
 from shelfwise.plans import catalog_views, corpus, similarity
-from shelfwise.queries.features import by_book, corpus_books
+from shelfwise.queries._inputs import by_book, corpus_books
 from shelfwise.session import checkpoint
 from shelfwise.sources.snapshot import Snapshot
 
@@ -34,7 +34,7 @@ def similar_books_approx(spark: SparkSession, folder: str) -> DataFrame:
 
     Every neighbour with a cosine of 0.3 or more is still found.
     """
-    return by_book(nearest_neighbors(_vectors(spark, folder), NEIGHBORS, effort_floor=0.3)).select(*_RANKED)
+    return by_book(nearest_neighbors(_vectors(spark, folder), NEIGHBORS, explore_from=0.3)).select(*_RANKED)
 
 
 def similar_books_hybrid(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,8 +65,8 @@ def cosine_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cosine_pairs_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Nearly all of :func:`cosine_pairs`, for the effort of a search at 0.7. No pair above that is missed."""
-    return similar_pairs(_vectors(spark, folder), PAIR_COSINE, effort_floor=0.7).toDF("id_a", "id_b", "cosine")
+    """Nearly all of :func:`cosine_pairs`, looking up only each book's few leading terms."""
+    return likely_pairs(_vectors(spark, folder), PAIR_COSINE, lead_share=0.75).toDF("id_a", "id_b", "cosine")
 
 
 def similarity_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.plans import catalog_views, rating_stats
-from shelfwise.queries.features import corpus_books
+from shelfwise.queries._inputs import corpus_books
 from shelfwise.sources.catalog import Catalog
 from shelfwise.sources.feeds import Format
 from shelfwise.sources.snapshot import Snapshot

@@ -17,8 +17,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.checkpoint.compress": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -49,9 +47,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once into a table in the shared folder, where it outlives any executor.
+
+    Unlike ``DataFrame.checkpoint``, a Parquet table lets readers prune columns and tells the
+    optimiser its true size, instead of an estimate that compounds from one iteration to the next.
+    """
+    path = scratch_path(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def checkpoint_measured(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

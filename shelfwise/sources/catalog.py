@@ -58,3 +58,11 @@ class Catalog:
             return union_all(*parts)
 
         return cls(read("books"), combined(NAME_TABLES), combined(LINK_TABLES))
+
+    def taken_book_ids(self) -> DataFrame:
+        """Every ``book_id`` in use, by dangling links too: a new book must not inherit those."""
+        return self.books.select("book_id").union(self.links.select("book_id"))
+
+    def taken_name_ids(self) -> DataFrame:
+        """Every ``name_id`` in use, by dangling rows too."""
+        return self.names.select("name_id").union(self.links.select("name_id")).union(self.books.select("publisher_id"))
