@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,16 @@ Rows = pa.Table | pa.RecordBatch
 SLACK = 2 * 10.0**-DECIMALS
 
 
+class Pairs(NamedTuple):
+    """A portion of a search's results: rows of ``probes`` and of ``stock``, and a distance or cosine for each."""
+
+    probes: Rows
+    stock: Rows
+    probe: np.ndarray
+    item: np.ndarray
+    measure: np.ndarray
+
+
 def values(rows: Rows, column: str, default: float | None = None) -> np.ndarray:
     """A column as an array. With a ``default``, the column may be absent or hold nulls."""
     if default is None:
@@ -35,6 +46,18 @@ def list_column(table: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(table) + 1, dtype=np.int32) * table.shape[1], table.ravel())
 
 
+def flattened(rows: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray]:
+    """For all elements of a list column: the row, and the element."""
+    return pc.list_parent_indices(rows[column]).to_numpy(), rows[column].flatten().to_numpy()
+
+
+def with_elements(rows: pa.RecordBatch, column: str, elements: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """``rows`` with other elements in the lists of one column."""
+    offsets = rows[column].offsets.to_numpy()
+    lists = pa.ListArray.from_arrays(offsets - offsets[0], elements)
+    return rows.set_column(rows.column_names.index(column), column, lists)
+
+
 def rounded(numbers: np.ndarray) -> np.ndarray:
     """Round as Spark does for comparison: halves go up."""
     scale = 10.0**DECIMALS

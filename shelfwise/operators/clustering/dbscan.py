@@ -15,7 +15,7 @@ from shelfwise.operators.clustering.neighborhoods import Neighborhoods
 from shelfwise.operators.components import connected_components
 from shelfwise.operators.dense.points import for_members
 from shelfwise.operators.joins import lookup
-from shelfwise.session import checkpoint
+from shelfwise.session import checkpoint, checkpoint_measured
 
 _POINT_TYPE = "CASE WHEN core THEN 'core' WHEN beside IS NOT NULL THEN 'border' ELSE 'noise' END AS point_type"
 
@@ -53,8 +53,8 @@ def clusters(near: Neighborhoods, min_samples: Sequence[int] | None = None) -> D
     All settings share one neighbour search and one run of connected components. Noise has no cluster.
     """
     sites, links = _counts_and_links(near, min_samples or [near.min_samples])
-    links = checkpoint(links)
-    components = connected_components(links.where("core"))
+    links, measured = checkpoint_measured(links, between_cores=F.count_if("core"))
+    components = connected_components(links.where("core"), measured["between_cores"])
     borders = (
         lookup(links.where("NOT core"), components.withColumnRenamed("id", "other_id"), ["layer", "other_id"], "left")
         .groupBy("layer", "id")

@@ -16,14 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.arrays import SLACK, rounded, values
+from shelfwise.operators.arrays import SLACK, Pairs, rounded, values
 from shelfwise.operators.components import connected_components, join_sets
 from shelfwise.operators.dense import distances
 from shelfwise.operators.dense.pivot_tree import POINTS_PER_CELL, PivotTree
 from shelfwise.operators.dense.points import Sites
 from shelfwise.operators.joins import lookup, union_all
 from shelfwise.operators.ranking import DECIMALS
-from shelfwise.operators.sparse import search as sparse_search
+from shelfwise.operators.sparse.search import Limits, Rule, reduce_pairs
+from shelfwise.operators.sparse.vectors import Vectors
 from shelfwise.operators.tiles import Batches
 from shelfwise.session import checkpoint, checkpoint_counted
 
@@ -68,41 +69,36 @@ def of_points(
 
 
 def of_sparse_vectors(
-    ids: DataFrame,
-    vectors: DataFrame,
-    eps: float,
-    min_samples: int,
-    limits: sparse_search.Limits = sparse_search.Limits(),
+    ids: DataFrame, vectors: Vectors, eps: float, min_samples: int, limits: Limits = Limits()
 ) -> Neighborhoods:
-    """The neighbourhoods of unit vectors ``id, term, weight`` by cosine distance, for an ``eps`` below 1.
+    """The neighbourhoods of sparse vectors by cosine distance, for an ``eps`` below 1.
 
     Vectors with the same 128-bit fingerprint form one site. One of the ``ids`` without a vector stands alone.
     """
-    entry = ["term", F.rint(F.col("weight") * 2.0**40), F.when(F.isnull("term"), F.col("id"))]
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), *entry)) for seed in (0, 1))).alias("fingerprint")
-    prints = checkpoint(ids.join(vectors, "id", "left").groupBy(F.col("id").alias("member")).agg(fingerprint))
+    entries = F.sort_array(F.arrays_zip("terms", F.transform("weights", lambda weight: F.rint(weight * 2.0**40))))
+    prints = vectors.packed.withColumn("entries", entries).selectExpr("id", "xxhash64(entries)", "xxhash64(1, entries)")
+    prints = ids.join(prints.toDF("id", "high", "low"), "id", "left")
+    prints = checkpoint(prints.selectExpr("id AS member", "struct(high, coalesce(low, id) AS low) AS fingerprint"))
     sites = checkpoint(prints.groupBy("fingerprint").agg(F.min("member").alias("id"), F.count("*").alias("mass")))
 
-    def emit(probes, stock, probe, item, cosine) -> Batches:
-        return _summarize([eps], min_samples, probes, stock, probe, item, 1 - cosine)
-
-    findings = sparse_search.reduce_pairs(
-        lookup(vectors, sites.select("id", "mass"), "id"),
-        sparse_search.Rule(round(1 - eps, DECIMALS), skip_self=True),
-        emit,
+    findings = reduce_pairs(
+        vectors,
+        Rule(round(1 - eps, DECIMALS)),
+        lambda pairs: _summarize([eps], min_samples, pairs._replace(measure=1 - pairs.measure)),
         lambda pairs: pairs.selectExpr("0 AS eps_no", "id", "other_id", "mass AS found"),
         _FINDINGS,
+        sites.select("id", "mass"),
         limits,
     )
-    findings = checkpoint(findings).unionByName(sites.selectExpr("0 AS eps_no", "id", "id AS other_id", "mass AS found"))
+    own = sites.selectExpr("0 AS eps_no", "id", "id AS other_id", "mass AS found")
     members = lookup(prints, sites, "fingerprint").select("member", "id")
-    return Neighborhoods(members, findings, [eps], min_samples)
+    return Neighborhoods(members, checkpoint(findings).unionByName(own), [eps], min_samples)
 
 
 def _search_tree(tree: PivotTree, eps: Sequence[float], min_samples: int, exact_counts: bool, reach: float) -> DataFrame:
     def kernel(stock: pa.Table, batches: Batches) -> Batches:
-        for portion in distances.close_pairs(stock, batches):
-            yield from _summarize(eps, min_samples, *portion)
+        for pairs in distances.close_pairs(stock, batches):
+            yield from _summarize(eps, min_samples, pairs)
 
     def search(queries: DataFrame, points: DataFrame) -> DataFrame:
         part = tree.over(points)
@@ -139,8 +135,9 @@ def _search_tree(tree: PivotTree, eps: Sequence[float], min_samples: int, exact_
     return union_all(joined, search(loose, loose), search(union_all(crowded, loose), crowded))
 
 
-def _summarize(eps: Sequence[float], min_samples: int, probes, stock, probe, point, distance) -> Batches:
+def _summarize(eps: Sequence[float], min_samples: int, pairs: Pairs) -> Batches:
     """The findings for a portion of pairs."""
+    probes, stock, probe, point, distance = pairs
     ids = np.concatenate([values(probes, "id"), values(stock, "id")])
     mass = np.concatenate([values(probes, "mass"), values(stock, "mass")])
     distance, everyone = rounded(distance), np.arange(len(ids))

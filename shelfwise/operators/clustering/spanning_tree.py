@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.arrays import matrix, values
 from shelfwise.operators.components import connected_components
+from shelfwise.operators.dense.distances import close_pairs
 from shelfwise.operators.dense.pivot_tree import PivotTree
-from shelfwise.operators.dense.search import UNLIMITED, find_in_cells
+from shelfwise.operators.dense.search import UNLIMITED
 from shelfwise.operators.joins import lookup, union_all
 from shelfwise.operators.ranking import first_per_key
-from shelfwise.session import checkpoint, checkpoint_counted, checkpoint_measured
+from shelfwise.operators.tiles import Batches
+from shelfwise.session import checkpoint_counted, checkpoint_measured
 
 _EDGES = "id bigint, other_id bigint, distance double"
+_LABELLED_EDGES = "id bigint, label bigint, other_id bigint, other_label bigint, distance double"
 
 
 def spanning_tree(tree: PivotTree) -> DataFrame:
@@ -28,39 +31,52 @@ def spanning_tree(tree: PivotTree) -> DataFrame:
     if tree.depth == 0:
         return tree.points.drop("path").groupBy("cell").applyInArrow(_span_one_cell, _EDGES)
 
-    points, fragments, chosen = tree.points.withColumn("label", F.col("id")), tree.count, []
-    while fragments > 1:
-        shortest = _shortest_edges(tree.over(points))
+    points, chosen = tree.points.withColumn("label", F.col("id")), []
+    while True:
+        shortest, n_edges = _shortest_edges(tree.over(points))
         chosen.append(shortest.select("id", "other_id", "distance"))
-        ends = lookup(shortest, points.selectExpr("id AS other_id", "label AS other_label"), "other_id")
-        merged = connected_components(ends.selectExpr("label AS id", "other_label AS other_id"))
+        merged = connected_components(shortest.selectExpr("label AS id", "other_label AS other_id"), n_edges)
         relabelled = lookup(points, merged.withColumnRenamed("id", "label"), "label", "left")
         points, measured = checkpoint_measured(
             relabelled.withColumn("label", F.coalesce("component", "label")).drop("component"),
             fragments=F.count_if(F.col("id") == F.col("label")),
         )
-        fragments = measured["fragments"]
-    return union_all(*chosen)
-
-
-def _shortest_edges(tree: PivotTree) -> DataFrame:
-    """The shortest edge out of every fragment but the largest, which is costly to search from and is found anyway."""
-    largest = tree.points.groupBy("label").count().orderBy(F.desc("count"), "label").first()["label"]
-    askers = tree.points.where(F.col("label") != largest).selectExpr("id", "vector", "core", "label", "cell AS home")
-
-    def shortest(probes: DataFrame, *known: DataFrame) -> DataFrame:
-        found = find_in_cells(tree, probes, k=1).join(askers.select("id", "label"), "id")
-        return checkpoint(first_per_key(union_all(found, *known), ["label"], "distance", "id", "other_id"))
-
-    # An edge within the cells of a fragment bounds its search of all others. A fragment that fills
-    # its cells gets that bound from one of its points, which is sent everywhere.
-    unlimited = askers.withColumn("radius", F.lit(UNLIMITED))
-    best = shortest(unlimited.withColumn("cell", F.col("home")))
-    scouts, n_scouts = checkpoint_counted(unlimited.where("id = label").join(best, "label", "left_anti"))
-    if n_scouts:
-        best = shortest(tree.route(scouts), best)
-    hopeful = lookup(askers, best.selectExpr("label", "distance AS radius"), "label").where("core < radius")
-    return shortest(tree.route(hopeful).where("cell != home"), best)
+        if measured["fragments"] == 1:
+            return union_all(*chosen)
+
+
+def _shortest_edges(tree: PivotTree) -> tuple[DataFrame, int]:
+    """The shortest edge out of each fragment, and their number. The largest is costly to search from and sits out."""
+    # An edge within the cells of a fragment bounds its search of all others.
+    unlimited = tree.over(tree.points.withColumn("radius", F.lit(UNLIMITED)))
+    members = tree.points.select("label", F.lit(UNLIMITED).alias("distance"), "mass")
+    best, seen = checkpoint_measured(
+        union_all(unlimited.visit_own_cells(_nearest_stranger, _LABELLED_EDGES), members)
+        .groupBy("label")
+        .agg(F.min(F.struct("distance", "id", "other_id", "other_label")).alias("edge"), F.sum("mass").alias("size"))
+        .select("label", "edge.*", "size"),
+        largest=F.max_by("label", F.struct("size", "label")),
+        unbounded=F.count_if(F.isnull("id")),
+    )
+    best = best.where(F.col("label") != seen["largest"]).drop("size")
+
+    def search(askers: DataFrame, known: DataFrame) -> tuple[DataFrame, int]:
+        askers = askers.selectExpr("id", "vector", "core", "label", "cell AS home")
+        hopeful = lookup(askers, known.selectExpr("label", "distance AS radius"), "label").where("core < radius")
+        found = tree.visit(tree.route(hopeful).where("cell != home"), _nearest_stranger, _LABELLED_EDGES)
+        return checkpoint_counted(first_per_key(found.unionByName(known), ["label"], "distance", "id", "other_id"))
+
+    # A fragment that fills its cells gets that bound from one of its points, which is sent everywhere.
+    if seen["unbounded"]:
+        best, _ = search(tree.points.where("id = label"), best)
+    return search(tree.points, best)
+
+
+def _nearest_stranger(stock: pa.Table, batches: Batches) -> Batches:
+    for probes, _, probe, point, distance in close_pairs(stock, batches, k=1):
+        own = {name: values(probes, name)[probe] for name in ("id", "label")}
+        other = {f"other_{name}": values(stock, name)[point] for name in ("id", "label")}
+        yield pa.record_batch(own | other | {"distance": distance})
 
 
 def _span_one_cell(cell: pa.Table) -> pa.Table:

@@ -26,20 +26,23 @@ def join_sets(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndar
             roots = higher
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, n_edges: int | None = None, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """``id, component`` for the vertices that the edges ``id, other_id`` join to another one.
 
     A component is named by its lowest id. If the edges have an integer ``layer``, each layer is a
-    graph of its own, and all are solved together.
+    graph of its own, and all are solved together. ``n_edges`` says that they are saved and counted already.
 
     The graph is contracted until it is counted to fit one task. Each step merges every vertex into
     its neighbour with the lowest hash (randomised contraction, Bögeholz et al. 2020), which is
     expected to remove a fixed share of the vertices whatever the shape, long chains included.
     """
     if "layer" not in edges.columns:
-        return connected_components(edges.withColumn("layer", F.lit(0)), edges_per_task).drop("layer")
+        return connected_components(edges.withColumn("layer", F.lit(0)), n_edges, edges_per_task).drop("layer")
 
-    edges, remaining = checkpoint_counted(edges.select("layer", "id", "other_id").where("id != other_id"))
+    edges = edges.select("layer", "id", "other_id").where("id != other_id")
+    edges, remaining = checkpoint_counted(edges) if n_edges is None else (edges, n_edges)
     merges = []
     while remaining > edges_per_task:
         merges.append(checkpoint(_choose_leaders(edges, seed=len(merges))))

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from shelfwise.operators.arrays import Rows, matrix, rank_in_runs, values
+from shelfwise.operators.arrays import Pairs, Rows, matrix, rank_in_runs, values
 from shelfwise.operators.tiles import Batches
 
 _DISTANCES_AT_ONCE = 500_000
@@ -34,8 +34,8 @@ def same_label(probes: Rows, stock: Rows) -> np.ndarray:
     return values(probes, "label", _NO_LABEL)[:, None] == values(stock, "label", _NO_LABEL + 1)
 
 
-def close_pairs(stock: pa.Table, batches: Batches, k: int | None = None) -> Iterator[tuple]:
-    """Portions of ``probes, stock, probe row, stock row, distance`` within each probe's ``radius``.
+def close_pairs(stock: pa.Table, batches: Batches, k: int | None = None) -> Iterator[Pairs]:
+    """The pairs within each probe's ``radius``, with their distance.
 
     With ``k``, only a probe's ``k`` nearest are kept. Points with the probe's ``label`` are passed
     over, and if the points have a ``core`` distance, no pair counts as closer than either core.
@@ -70,4 +70,4 @@ def close_pairs(stock: pa.Table, batches: Batches, k: int | None = None) -> Iter
         if k is not None:
             kept = kept[np.lexsort((ids[point[kept]], distance[kept], probe[kept]))]
             kept = kept[rank_in_runs(probe[kept]) < k]
-        yield block, stock, probe[kept], point[kept], distance[kept]
+        yield Pairs(block, stock, probe[kept], point[kept], distance[kept])

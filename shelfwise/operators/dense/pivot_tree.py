@@ -20,7 +20,7 @@ from shelfwise.operators.arrays import SLACK, matrix, values
 from shelfwise.operators.dense.distances import blocks, same_label, squared_distances
 from shelfwise.operators.joins import broadcast_if_small, union_all
 from shelfwise.operators.ranking import top_k
-from shelfwise.operators.tiles import Batches, Kernel, match_broadcast, match_in_cells, task_count
+from shelfwise.operators.tiles import Batches, Kernel, match_broadcast, match_in_all_cells, match_in_cells, task_count
 from shelfwise.session import checkpoint, checkpoint_counted
 
 POINTS_PER_CELL = 8192
@@ -50,12 +50,9 @@ class PivotTree:
         if count <= capacity:
             return cls(unplaced, count, (), capacity)
 
-        full = F.broadcast(points.sparkSession.range(1).select(F.col("id").alias("cell"), F.lit(count).alias("count")))
         placed, levels = [], []
-        fan_out = min(FAN_OUT, math.ceil(_HEADROOM * count / capacity))
+        pivots = unplaced.orderBy(F.xxhash64("id")).limit(min(FAN_OUT, math.ceil(_HEADROOM * count / capacity)))
         while True:
-            sampled = top_k(unplaced, ["cell"], [F.xxhash64("id", F.lit(len(levels)))], fan_out).join(full, "cell")
-            pivots = sampled.where(f"rank <= ceil({_HEADROOM} * count / {capacity})")
             levels.append(checkpoint(pivots.selectExpr("cell", "id AS node", "vector AS pivot")))
             schema = f"{unplaced.schema.toNullable().toDDL()}, node bigint, distance double"
             moved = checkpoint(
@@ -69,6 +66,8 @@ class PivotTree:
             full = broadcast_if_small(full, full_cells)
             placed.append(moved.join(full, "cell", "left_anti"))
             unplaced = moved.join(full, "cell", "left_semi")
+            sampled = top_k(unplaced, ["cell"], [F.xxhash64("id", F.lit(len(levels)))], FAN_OUT).join(full, "cell")
+            pivots = sampled.where(f"rank <= ceil({_HEADROOM} * count / {capacity})")
 
     @property
     def depth(self) -> int:
@@ -101,7 +100,21 @@ class PivotTree:
 
     def visit(self, probes: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
         """Run ``kernel`` on each probe and the points of its ``cell``."""
-        return _at_level(self.depth, probes.drop("path"), self.points.drop("path"), kernel, schema, self.count)
+        probes, stock = probes.drop("path"), self.points.drop("path")
+        if self.depth == 0:
+            return match_in_all_cells(probes.drop("cell"), self.count, stock.drop("cell"), 1, kernel, schema)
+        return match_in_cells(probes, stock, kernel, schema)
+
+    def visit_own_cells(self, kernel: Kernel, schema: str) -> DataFrame:
+        """:meth:`visit` with the points themselves as probes. No cell can draw more than it holds."""
+
+        def run(cell: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(kernel(cell.combine_chunks(), iter(cell.to_batches())))
+
+        if self.depth == 0:
+            return self.visit(self.points, kernel, schema)
+        cells = self.points.drop("path").repartition(task_count(self.points, self.count), "cell").groupBy("cell")
+        return cells.applyInArrow(run, schema)
 
     def _node_extents(self) -> DataFrame:
         """For each node: the shell around its pivot that holds its points, their mass and their common label."""
@@ -119,7 +132,7 @@ class PivotTree:
 
 
 def _at_level(level: int, probes: DataFrame, stock: DataFrame, kernel: Kernel, schema: str, count: int) -> DataFrame:
-    """The root holds at most a cell of points or ``FAN_OUT`` pivots and is broadcast. Lower levels are shuffled."""
+    """The root holds at most ``FAN_OUT`` pivots and is broadcast. Lower levels are shuffled."""
     if level == 0:
         return match_broadcast(probes.repartition(task_count(probes, count), "id"), stock, kernel, schema)
     return match_in_cells(probes, stock, kernel, schema)

@@ -29,7 +29,7 @@ def _pair_rows(k: int | None, stock: pa.Table, batches: Batches) -> Batches:
         yield pa.record_batch({"id": ids, "other_id": others, "distance": distance, "other_mass": masses})
 
 
-def find_in_cells(tree: PivotTree, probes: DataFrame, k: int | None = None) -> DataFrame:
+def _find_in_cells(tree: PivotTree, probes: DataFrame, k: int | None = None) -> DataFrame:
     """``id, other_id, distance, other_mass`` for all, or the ``k`` nearest, points in each probe's cell and radius."""
     return tree.visit(probes, partial(_pair_rows, k), _PAIRS)
 
@@ -37,13 +37,14 @@ def find_in_cells(tree: PivotTree, probes: DataFrame, k: int | None = None) -> D
 def nearest_sites(tree: PivotTree, k: int, reach: float = 1.0) -> DataFrame:
     """Each point's ``k`` nearest, itself included. Its own cell is searched first and limits how far it travels."""
     order = ["distance", "other_id"]
-    at_home = find_in_cells(tree, tree.points.withColumn("radius", F.lit(UNLIMITED)), k)
+    unlimited = tree.over(tree.points.withColumn("radius", F.lit(UNLIMITED)))
+    at_home = unlimited.visit_own_cells(partial(_pair_rows, k), _PAIRS)
     if tree.depth == 0:
         return top_k(at_home, ["id"], order, k)
     at_home = checkpoint(at_home)
     radii = at_home.groupBy("id").agg(F.when(F.count("*") == k, F.max("distance")).otherwise(UNLIMITED).alias("radius"))
     queries = tree.points.selectExpr("id", "vector", "cell AS home").join(radii, "id")
-    abroad = find_in_cells(tree, tree.route(queries, reach).where("cell != home"), k)
+    abroad = _find_in_cells(tree, tree.route(queries, reach).where("cell != home"), k)
     return top_k(at_home.unionByName(abroad), ["id"], order, k)
 
 
@@ -70,7 +71,7 @@ def pairs_within(points: DataFrame, eps: float, capacity: int = POINTS_PER_CELL)
     sites = Sites.of(points)
     tree = PivotTree.build(sites.table, sites.count, capacity)
     probes = tree.route(tree.points.select("id", "vector", F.lit(eps + SLACK).alias("radius")))
-    close = find_in_cells(tree, probes).where((F.col("id") <= F.col("other_id")) & (rounded("distance") <= eps))
+    close = _find_in_cells(tree, probes).where((F.col("id") <= F.col("other_id")) & (rounded("distance") <= eps))
 
     # All pairs of copies belong in this result. Salting by the number of copies spreads their making.
     members = checkpoint(lookup(sites.members(), sites.table.select("id", "mass"), "id"))

@@ -1 +1 @@
-"""Sparse vectors as rows of ``id, term, weight``: TF-IDF and exact cosine search."""
+"""Sparse vectors with positive weights: TF-IDF and exact cosine search."""

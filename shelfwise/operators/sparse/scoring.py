@@ -1,230 +1,99 @@
-"""Scoring the probes of one cell against its stock of sparse vectors, all scaled to unit length.
-
-Terms are ordered from common to rare, and a vector's *reach* at a term is the length of its part
-up to that term. Two vectors share nothing after their rarest shared term, so their cosine is at
-most the product of their reaches there (Anastasiu and Karypis 2014). A term's postings are sorted
-by reach, and a probe reads only as far as that product can still beat what it needs. For common
-terms, whose reach is small, that is hardly at all.
-"""
+"""The two things that a task does with a cell: find each probe's best matches, or all its close pairs."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from shelfwise.operators.arrays import SLACK, Rows, expand_ranges, portions, rank_in_runs, rounded, values
+from shelfwise.operators.arrays import SLACK, Pairs, rank_in_runs, rounded, values
+from shelfwise.operators.ranking import DECIMALS
+from shelfwise.operators.sparse.cell import Candidates, Cell
 from shelfwise.operators.tiles import Batches
 
-_ENTRIES_AT_ONCE = 10_000
-_PRODUCTS_AT_ONCE = 500_000
+# The least cosine that does not round to zero.
+ABOVE_ZERO = 10.0**-DECIMALS
+
+# Postings per term in the quick reads that give a top-k search a score to beat.
+_SKIM_DEPTHS = (8, 128)
 
 
 @dataclass(frozen=True)
 class Rule:
     """What counts as a match, and how matches rank: by ``cosine_weight * cosine + bonus``.
 
-    Postings that cannot promise a cosine of ``explore_from`` are not read. The search is exact
-    unless that is set above ``min_cosine``.
+    Matches with a cosine below ``sure_from`` may be missed, which saves reading most postings.
     """
 
-    min_cosine: float
-    skip_self: bool
-    explore_from: float | None = None
+    min_cosine: float = ABOVE_ZERO
+    sure_from: float = 0.0
     cosine_weight: float = 1.0
 
     @property
-    def least_promise(self) -> float:
-        return self.min_cosine if self.explore_from is None else self.explore_from
-
-
-class _Entries:
-    """The entries of some packed vectors, by vector and then from common to rare. Other terms are dropped."""
-
-    def __init__(self, rows: Rows, term: np.ndarray):
-        row = pc.list_parent_indices(rows["terms"]).to_numpy()
-        order = np.flatnonzero(term >= 0)
-        order = order[np.argsort(row[order] << 32 | term[order], kind="stable")]
-        self.rows, self.row, self.term = rows, row[order], term[order]
-        self.weight = pc.list_flatten(rows["weights"]).to_numpy()[order] / values(rows, "length", 1.0)[self.row]
-        self.start = np.searchsorted(self.row, np.arange(rows.num_rows + 1))
-        squares = self.running_sum(self.weight**2) + 1e-9
-        self.reach, self.reach_before = np.sqrt(squares), np.sqrt(squares - self.weight**2)
-        self.leading = self.weight >= values(rows, "lead_weight", 0.0)[self.row]
-
-    def running_sum(self, amounts: np.ndarray) -> np.ndarray:
-        total = np.cumsum(amounts)
-        return total - (total - amounts)[self.start[self.row]]
-
-
-class _Cell:
-    """An inverted index over a cell's stock. With a column ``owned``, only those terms get postings."""
-
-    def __init__(self, stock: pa.Table):
-        stock = stock.sort_by("id").combine_chunks().to_batches()[0]
-        terms = pc.list_flatten(stock["terms"])
-        found = pc.value_counts(terms)
-        # Cells that share a search must agree on the order, so there the terms are ranks already.
-        order = found.field("values") if "owned" in stock.column_names else pc.negate(found.field("counts"))
-        self.vocabulary = found.field("values").take(pc.sort_indices(order))
-        self.items = items = _Entries(stock, self._encode(terms))
-        self.bonus = values(stock, "bonus", 0.0)
-        self.posted = np.flatnonzero(items.leading)
-        if "owned" in stock.column_names:
-            owner = pc.list_parent_indices(stock["owned"]).to_numpy()
-            owned = owner << 32 | self._encode(pc.list_flatten(stock["owned"]))
-            self.posted = np.searchsorted(items.row << 32 | items.term, np.sort(owned))
-        self.postings = cache(self._postings)
-
-    def _encode(self, terms: pa.Array) -> np.ndarray:
-        return pc.index_in(terms, self.vocabulary).fill_null(-1).to_numpy().astype(np.int64)
-
-    def _postings(self, rivals: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The posted entries by term and falling reach, their sort keys, and where each term's begin.
-
-        Vectors that agree up to a term are interchangeable there. So an entry is left out if
-        ``rivals`` such vectors outrank it, which keeps a crowd of copies from being scored in full.
-        """
-        items, entry = self.items, self.posted
-        if rivals is not None:
-            mixed = (np.rint(items.weight * 2.0**40).astype(np.int64) + (items.term << 41)).astype(np.uint64)
-            for _ in range(3):
-                mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
-            prefix, bonus = items.running_sum(mixed)[entry], self.bonus[items.row[entry]]
-            order = np.lexsort((-bonus, prefix))
-            entry, prefix, bonus = entry[order], prefix[order], bonus[order]
-            lead = bonus[:-rivals] - bonus[rivals:]
-            outranked = (prefix[:-rivals] == prefix[rivals:]) & ((lead == 0) | (lead > SLACK))
-            entry = np.delete(entry, np.flatnonzero(outranked) + rivals)
-        key = _posting_key(items.term[entry], items.reach[entry])
-        order = np.argsort(key)
-        return entry[order], key[order], np.searchsorted(key[order], np.arange(len(self.vocabulary) + 1) << 32)
-
-    def probe_groups(self, batches: Batches, rule: Rule) -> Iterator[_Probes]:
-        for batch in batches:
-            term = self._encode(pc.list_flatten(batch["terms"]))
-            sizes = pc.list_value_length(batch["terms"]).to_numpy()
-            start = np.concatenate([[0], np.cumsum(sizes)])
-            own = np.full(batch.num_rows, -1)
-            if rule.skip_self:
-                own = pc.index_in(batch["id"], self.items.rows["id"]).fill_null(-1).to_numpy()
-            for part in portions(sizes + 10, _ENTRIES_AT_ONCE):
-                yield _Probes(self, batch[part], term[start[part.start] : start[part.stop]], own[part])
-
-
-def _posting_key(term: np.ndarray, reach: np.ndarray) -> np.ndarray:
-    return term << 32 | ((2 - np.clip(reach, 0, 2)) * 2**30).astype(np.int64)
-
-
-class _Probes(_Entries):
-    """A group of probes small enough to lay out as a dense table of weights."""
-
-    def __init__(self, cell: _Cell, rows: pa.RecordBatch, term: np.ndarray, own: np.ndarray):
-        super().__init__(rows, term)
-        self.cell, self.own = cell, own
-        # The entries whose postings are not exhausted yet.
-        self.live = np.flatnonzero(self.leading)
-        used = np.unique(self.term)
-        self.column = np.zeros(len(cell.vocabulary), dtype=np.int32)
-        self.column[used] = np.arange(1, len(used) + 1)
-        self.width = len(used) + 1
-        self.table = np.zeros(rows.num_rows * self.width)
-        self.table[self.row * self.width + self.column[self.term]] = self.weight
-
-    def candidates(
-        self, need: np.ndarray, rivals: int | None = None, depth: tuple[int, float] = (0, np.inf)
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of a probe and a stock entry, from the given ``depth`` of the postings, that may reach ``need``."""
-        items = self.cell.items
-        posted, keys, term_start = self.cell.postings(rivals)
-        live = self.live
-        first = term_start[self.term[live]]
-        cutoff = _posting_key(self.term[live], need[self.row[live]] / self.reach[live])
-        in_order, count = np.argsort(cutoff), -first
-        count[in_order] += np.searchsorted(keys, cutoff[in_order], side="right")
-        self.live = live[count > depth[1]]
-        count = np.clip(count, *depth).astype(np.int64) - depth[0]
-        for part in portions(count, _PRODUCTS_AT_ONCE):
-            owner, place = expand_ranges(first[part] + depth[0], count[part])
-            mine, theirs = live[part][owner], posted[place]
-            probe = self.row[mine]
-            bound = self.weight[mine] * items.weight[theirs] + self.reach_before[mine] * items.reach_before[theirs]
-            hopeful = (bound >= need[probe]) & (items.row[theirs] != self.own[probe])
-            pairs = np.sort(probe[hopeful] << 32 | theirs[hopeful])[::-1]
-            probe, theirs = pairs >> 32, pairs & 0xFFFFFFFF
-            rarest = rank_in_runs(probe << 32 | items.row[theirs]) == 0
-            yield probe[rarest], theirs[rarest]
-
-    def dot(self, probe: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each probe's dot product with a range of stock entries, and the number of terms they share."""
-        items, lengths = self.cell.items, stop - start
-        total, shared = np.zeros(len(probe)), np.zeros(len(probe), dtype=np.int64)
-        for part in portions(lengths, _PRODUCTS_AT_ONCE):
-            pair, entry = expand_ranges(start[part], lengths[part])
-            weight = self.table[(probe[part] * self.width)[pair] + self.column[items.term[entry]]]
-            hit, size = np.flatnonzero(weight != 0), part.stop - part.start
-            total[part] = np.bincount(pair[hit], weight[hit] * items.weight[entry[hit]], size)
-            shared[part] = np.bincount(pair[hit], minlength=size)
-        return total, shared
-
-
-def best_matches(rule: Rule, stock: pa.Table, batches: Batches) -> Batches:
-    """Each probe's ``k`` best matches in this cell, if they reach its ``floor`` from other cells.
-
-    A pair is scored up to the term where it is found. That is its full cosine at its rarest shared
-    term and less at any other, so the highest score of a pair over all cells is the true one.
-    """
-    cell = _Cell(stock)
-    items, top_bonus = cell.items, cell.bonus.max()
-    for probes in cell.probe_groups(batches, rule):
-        k, floor = values(probes.rows, "k"), values(probes.rows, "floor", -np.inf).copy()
-        rivals, depth = 4 ** int(np.log2(k.max()) // 2 + 1), (0, 2)
-        probe, item, shared, cosine = *np.zeros((3, 0), dtype=np.int64), np.zeros(0)
-        while len(probes.live):
-            to_rank = np.maximum((floor - top_bonus - SLACK) / rule.cosine_weight, rule.min_cosine - SLACK)
-            for new_probe, entry in probes.candidates(np.maximum(to_rank, rule.least_promise - SLACK), rivals, depth):
-                new_cosine, new_shared = probes.dot(new_probe, items.start[items.row[entry]], entry + 1)
-                good = (new_cosine >= to_rank[new_probe]) & (rounded(new_cosine) >= rule.min_cosine)
-                old_and_new = zip((probe, item, shared, cosine), (new_probe, items.row[entry], new_shared, new_cosine))
-                probe, item, shared, cosine = (np.concatenate([old, new[good]]) for old, new in old_and_new)
-
-                score = rounded(rule.cosine_weight * cosine + cell.bonus[item])
-                order = np.lexsort((-shared, probe << 32 | item))
-                order = order[rank_in_runs((probe << 32 | item)[order]) == 0]
-                order = order[np.lexsort((-score[order], probe[order]))]
-                to_go = k[probe[order]] - 1 - rank_in_runs(probe[order])
-                floor[probe[order[to_go == 0]]] = score[order[to_go == 0]]
-                probe, item, shared, cosine = (column[order[to_go >= 0]] for column in (probe, item, shared, cosine))
-            depth = (depth[1], depth[1] * 4)
-        yield pa.record_batch(
-            {
-                "id": probes.rows["id"].take(probe),
-                "other_id": items.rows["id"].take(item),
-                "cosine": cosine,
-                "n_common": shared,
-                "score": rule.cosine_weight * cosine + cell.bonus[item],
-            }
-        )
-
-
-def close_pairs(rule: Rule, stock: pa.Table, batches: Batches) -> Iterator[tuple]:
-    """Portions of ``probes, stock, probe row, stock row, cosine`` for all pairs that reach ``min_cosine``.
-
-    A pair is reported only at its rarest shared term, and so once over all cells. Vectors with a
-    ``lead_weight`` meet only at terms that are at least that heavy in both, and may do so repeatedly.
+    def exact(self) -> bool:
+        return self.sure_from <= self.min_cosine
+
+    @property
+    def least_sought(self) -> float:
+        return max(self.min_cosine, self.sure_from) - SLACK
+
+
+def best_matches(rule: Rule, k: int, stock: pa.Table, batches: Batches) -> Batches:
+    """Each probe's ``k`` best matches in this cell, if they reach its ``floor`` from other cells."""
+    cell = Cell(stock)
+    top_bonus = cell.bonus.max()
+    score_range = rule.cosine_weight + np.ptp(cell.bonus) + 1
+
+    def score(cosine: np.ndarray, item: np.ndarray) -> np.ndarray:
+        return rule.cosine_weight * cosine + cell.bonus[item]
+
+    def cosine_needed(floor: np.ndarray) -> np.ndarray:
+        return np.maximum((floor - top_bonus - SLACK) / rule.cosine_weight, rule.least_sought)
+
+    def raise_floor(floor: np.ndarray, found: Candidates) -> None:
+        assured = score(found.at_least, found.item)
+        better = np.flatnonzero((assured > floor[found.probe]) & (found.at_least >= rule.min_cosine))
+        probe, assured = found.probe[better], assured[better]
+        kth = np.argsort(probe * score_range - assured)[rank_in_runs(probe) == k - 1]
+        floor[probe[kth]] = assured[kth]
+
+    for probes in cell.probe_groups(batches, k):
+        floor = values(probes.rows, "floor", -np.inf).copy()
+        for limit in _SKIM_DEPTHS:
+            for found in probes.skim(cosine_needed(floor), limit):
+                raise_floor(floor, found)
+        for found in probes.candidates(cosine_needed(floor)):
+            raise_floor(floor, found)
+            hoped = np.where(found.at_most >= rule.least_sought, found.at_most, found.at_least)
+            hopeful = (hoped >= rule.min_cosine) & (score(hoped, found.item) >= floor[found.probe] - SLACK)
+            probe, item = found.probe[hopeful], found.item[hopeful]
+            cosine, shared, _ = probes.multiply(probe, item)
+            best = np.flatnonzero(rounded(cosine) >= rule.min_cosine)
+            best = best[np.lexsort((-rounded(score(cosine, item)[best]), probe[best]))]
+            best = best[rank_in_runs(probe[best]) < k]
+            yield pa.record_batch(
+                {
+                    "id": probes.rows["id"].take(probe[best]),
+                    "other_id": cell.items.rows["id"].take(item[best]),
+                    "cosine": cosine[best],
+                    "n_common": shared[best],
+                    "score": score(cosine[best], item[best]),
+                }
+            )
+
+
+def close_pairs(rule: Rule, stock: pa.Table, batches: Batches) -> Iterator[Pairs]:
+    """All pairs that reach ``min_cosine``, with their cosine.
+
+    A pair is reported where its rarest shared term is owned, and so once over all cells.
     """
-    cell = _Cell(stock)
-    items, anywhere = cell.items, "lead_weight" in stock.column_names
-    for probes in cell.probe_groups(batches, rule):
-        for probe, entry in probes.candidates(np.full(probes.rows.num_rows, rule.least_promise - SLACK)):
-            item = items.row[entry]
-            end = items.start[item + 1]
-            stop = end if anywhere else entry + 1
-            cosine, _ = probes.dot(probe, items.start[item], stop)
-            close = np.flatnonzero(rounded(cosine) >= rule.min_cosine)
-            close = close[probes.dot(probe[close], stop[close], end[close])[1] == 0]
-            yield probes.rows, items.rows, probe[close], item[close], cosine[close]
+    cell = Cell(stock)
+    for probes in cell.probe_groups(batches):
+        for found in probes.candidates(np.full(probes.rows.num_rows, rule.least_sought)):
+            hopeful = found.at_most >= rule.min_cosine
+            probe, item = found.probe[hopeful], found.item[hopeful]
+            cosine, _, rarest = probes.multiply(probe, item)
+            close = (rounded(cosine) >= rule.min_cosine) & cell.owned[rarest]
+            yield Pairs(probes.rows, cell.items.rows, probe[close], item[close], cosine[close])

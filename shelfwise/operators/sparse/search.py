@@ -1,241 +1,191 @@
-"""Exact cosine search over sparse vectors with positive weights.
+"""Exact cosine search over sparse vectors.
 
 Joining postings on their term makes a number of pairs that grows with the square of the term's
-frequency. Here no pair is shuffled unless it is a result. The vectors are measured first, and then
-take one of three exact ways:
+frequency. Here no pair is shuffled unless it is a result. The stock is cut into cells that fit a
+task, and by its measured size a search takes one of these ways:
 
-* a stock that fits one cell is broadcast;
-* a larger one is spread over a :class:`TermIndex`, to which the probes are routed;
-* a vector too long to pack into a row, such as the book that everyone has rated, is joined term
-  by term, at a cost of one pass over the other side.
+* while there are about as few cells as a vector has terms, each query visits them all;
+* beyond that the cells form a :class:`TermIndex`, and a query visits only those of its terms;
+* an oversized vector is joined term by term, at a cost of one pass over the other side.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+import math
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from shelfwise.operators.arrays import SLACK, values
+from shelfwise.operators.arrays import SLACK, Pairs, values
 from shelfwise.operators.joins import lookup, union_all
-from shelfwise.operators.ranking import DECIMALS, best_k, rounded
+from shelfwise.operators.ranking import best_k, rounded
 from shelfwise.operators.sparse import scoring
 from shelfwise.operators.sparse.scoring import Rule
-from shelfwise.operators.sparse.term_index import WAVES, TermIndex, attributes
-from shelfwise.operators.tiles import Batches, Kernel, match_broadcast, match_in_cells, task_count
-from shelfwise.session import checkpoint, in_parallel
-
-ABOVE_ZERO = 10.0**-DECIMALS
-
-_LENGTH = "sqrt(sum(weight * weight)) AS length"
+from shelfwise.operators.sparse.term_index import WAVES, TermIndex
+from shelfwise.operators.sparse.vectors import ENTRIES_PER_ROW, Vectors, unpack
+from shelfwise.operators.tiles import Batches, match_in_all_cells, match_in_cells
+from shelfwise.session import checkpoint
 
 
 @dataclass(frozen=True)
 class Limits:
-    """Memory bounds. They choose how a search runs, never what it returns."""
+    """Memory bounds. They choose how an exact search runs, never what it returns."""
 
     entries_per_cell: int = 4_000_000
-    entries_per_vector: int = 16_384
-    matches_per_probe: int = 999
+    cells_without_index: int = 32
+    entries_per_row: int = ENTRIES_PER_ROW
+    # The index holds a vector once for each of its terms, so it takes only shorter ones.
+    entries_per_indexed_row: int = 8192
 
+    def cells(self, stock: Vectors) -> int:
+        return max(math.ceil(stock.entries / self.entries_per_cell), 1)
 
-@dataclass(frozen=True)
-class _Side:
-    """One side's vectors, split into those that can be packed and the ``oversized`` rest, if any."""
-
-    whole: DataFrame
-    regular: DataFrame
-    oversized: DataFrame | None
-    regular_by_size: dict[int, int]
-
-    @classmethod
-    def measure(cls, vectors: DataFrame, limits: Limits, wanted: DataFrame | None = None) -> _Side:
-        vectors = checkpoint(vectors)
-        sizes = vectors.groupBy("id").agg(F.when(F.count("*") <= limits.entries_per_vector, F.count("*")).alias("size"))
-        if wanted is not None:
-            greedy = wanted.where(F.col("k") > limits.matches_per_probe)
-            sizes = sizes.join(greedy, "id", "left").selectExpr("id", "if(k IS NULL, size, NULL) AS size")
-        # At most one row for each size up to the limit.
-        by_size = dict(sizes.groupBy("size").count().collect())
-        if by_size.pop(None, 0) == 0:
-            return cls(vectors, vectors, None, by_size)
-        ids = checkpoint(sizes.where("size IS NULL").select("id"))
-        oversized = checkpoint(lookup(vectors, ids, "id", "left_semi"))
-        return cls(vectors, lookup(vectors, ids, "id", "left_anti"), oversized, by_size)
-
-    def packed(self) -> DataFrame:
-        """The regular vectors with one row each, spread over enough tasks to score them."""
-        keys, tasks = attributes(self.regular), task_count(self.regular, sum(self.regular_by_size.values()))
-        entries = F.collect_list(F.struct("term", "weight")).alias("entries")
-        rows = self.regular.repartition(tasks, "id").groupBy(*keys).agg(entries, F.expr(_LENGTH))
-        return rows.selectExpr(*keys, "length", "entries.term AS terms", "entries.weight AS weights")
-
-    def lengths(self) -> DataFrame:
-        return self.whole.groupBy("id").agg(F.expr(_LENGTH))
-
-    def cells_needed(self, limits: Limits) -> int:
-        """Enough cells, given that a vector is stored in as many of them as it has terms."""
-        cells, sizes = 1, self.regular_by_size.items()
-        while sum(count * size * min(size, cells) for size, count in sizes) > cells * limits.entries_per_cell:
-            cells *= 2
-        return cells
-
-
-def top_matches(
-    queries: DataFrame,
-    items: DataFrame,
-    k: int,
-    rule: Rule = Rule(ABOVE_ZERO, skip_self=False),
-    excluded: DataFrame | None = None,
-    limits: Limits = Limits(),
-) -> DataFrame:
-    """``id, other_id, cosine, n_common, score, rank`` for the ``k`` best items of each query.
+    def need_index(self, stock: Vectors) -> bool:
+        return self.cells(stock) > self.cells_without_index
 
-    Items may have a ``bonus`` that adds to their score. The pairs ``id, other_id`` in ``excluded``
-    are passed over. Equal rounded scores rank by ``other_id``.
-    """
-    wanted = None if excluded is None else excluded.groupBy("id").agg((F.count("*") + k).alias("k"))
 
-    def with_k(packed: DataFrame) -> DataFrame:
-        return packed.withColumn("k", F.lit(k)) if wanted is None else packed.join(wanted, "id", "left").fillna(k, "k")
+def top_matches(queries: Vectors, items: Vectors, k: int, limits: Limits = Limits()) -> DataFrame:
+    """``id, other_id, cosine, n_common, score, rank`` for the ``k`` closest items of each query.
 
-    if queries is items and wanted is None:
-        asking = stock = _Side.measure(items, limits)
-    else:
-        asking, stock = in_parallel(
-            items.sparkSession, lambda: _Side.measure(queries, limits, wanted), lambda: _Side.measure(items, limits)
-        )
-    id_type, other_type = (side.schema["id"].dataType.simpleString() for side in (queries, items))
-    schema = f"id {id_type}, other_id {other_type}, cosine double, n_common bigint, score double"
-
-    cells = stock.cells_needed(limits)
-    if cells == 1:
-        kernel = partial(scoring.best_matches, rule)
-        found = match_broadcast(with_k(asking.packed()), stock.packed(), kernel, schema)
-    else:
-        found = _search_in_waves(asking.regular, stock.regular, with_k, cells, rule, schema)
-    score = rule.cosine_weight * F.col("cosine") + (F.col("bonus") if "bonus" in items.columns else 0.0)
-    joined = (pairs.withColumn("score", score).select(*found.columns) for pairs in _oversized_pairs(asking, stock, rule))
-    found = union_all(found, *joined)
-    if excluded is not None:
-        found = found.join(excluded, ["id", "other_id"], "left_anti")
-    return best_k(found, ["id"], "score", "other_id", k)
+    Equal rounded scores rank by ``other_id``.
+    """
+    nothing = F.array().cast(ArrayType(items.packed.schema["id"].dataType))
+    queries = replace(queries, packed=queries.packed.withColumn("excluded", nothing))
+    return _best_matches(queries, items, k, Rule(), limits, lambda pairs: pairs)
 
 
 def nearest_neighbors(
-    vectors: DataFrame,
-    k: int,
-    min_cosine: float = ABOVE_ZERO,
-    explore_from: float | None = None,
-    limits: Limits = Limits(),
+    vectors: Vectors, k: int, rule: Rule = Rule(), bonuses: DataFrame | None = None, limits: Limits = Limits()
 ) -> DataFrame:
-    """:func:`top_matches` of every vector among the others. Neighbours below ``explore_from`` may be missed."""
-    return top_matches(vectors, vectors, k, Rule(min_cosine, True, explore_from), limits=limits)
+    """:func:`top_matches` of every vector among the others. ``bonuses`` holds an ``id, bonus`` for each."""
+    vectors = _apart_from_themselves(vectors, bonuses)
+    return _best_matches(vectors, vectors, k, rule, limits, partial(_of_different_vectors, bonuses))
 
 
-def similar_pairs(vectors: DataFrame, min_cosine: float, limits: Limits = Limits()) -> DataFrame:
-    """``id, other_id, cosine`` with the lower id first, for all pairs that reach a positive ``min_cosine``."""
-    return _list_pairs(vectors, Rule(min_cosine, skip_self=True), limits)
+def closest_to_sums(parts: DataFrame, items: Vectors, k: int, limits: Limits = Limits()) -> DataFrame:
+    """:func:`top_matches` of each of the :meth:`Vectors.weighted_sums` among the items that are no part of it."""
 
+    def unrelated(pairs: DataFrame) -> DataFrame:
+        return pairs.join(parts, ["id", "other_id"], "left_anti")
 
-def likely_pairs(vectors: DataFrame, min_cosine: float, lead_share: float, limits: Limits = Limits()) -> DataFrame:
-    """Those :func:`similar_pairs` of unit text vectors that have a leading term in common, for a far smaller index.
+    return _best_matches(items.weighted_sums(parts, limits.entries_per_row), items, k, Rule(), limits, unrelated)
 
-    A text's leading terms are its heaviest, up to ``lead_share`` of its squared length. No pair
-    without a common one can have a cosine above ``2 * sqrt(lead_share * (1 - lead_share))``.
-    """
-    text = Window.partitionBy("id")
-    covered = F.sum(F.expr("weight * weight")).over(text.orderBy(F.desc("weight")))
-    leading = vectors.withColumn("lead_weight", F.when(covered >= lead_share, F.col("weight")))
-    leading = leading.withColumn("lead_weight", F.max("lead_weight").over(text) - SLACK)
-    # The common leading term need not be a pair's rarest, so its posting has to promise less.
-    found = _list_pairs(leading, Rule(min_cosine, skip_self=True, explore_from=min_cosine / 4), limits)
-    return found.groupBy("id", "other_id").agg(F.max("cosine").alias("cosine"))
-
-
-def _list_pairs(vectors: DataFrame, rule: Rule, limits: Limits) -> DataFrame:
-    def emit(probes, stock, probe, item, cosine) -> Batches:
-        ids, others = values(probes, "id")[probe], values(stock, "id")[item]
+
+def similar_pairs(vectors: Vectors, rule: Rule, limits: Limits = Limits()) -> DataFrame:
+    """``id, other_id, cosine`` with the lower id first, for all pairs that reach a positive ``min_cosine``."""
+
+    def emit(pairs: Pairs) -> Batches:
+        ids, others = values(pairs.probes, "id")[pairs.probe], values(pairs.stock, "id")[pairs.item]
         ordered = ids < others
-        yield pa.record_batch({"id": ids[ordered], "other_id": others[ordered], "cosine": cosine[ordered]})
+        yield pa.record_batch({"id": ids[ordered], "other_id": others[ordered], "cosine": pairs.measure[ordered]})
 
     def emit_joined(pairs: DataFrame) -> DataFrame:
         return pairs.where("id < other_id").select("id", "other_id", "cosine")
 
-    return reduce_pairs(vectors, rule, emit, emit_joined, "id bigint, other_id bigint, cosine double", limits)
+    return reduce_pairs(vectors, rule, emit, emit_joined, "id bigint, other_id bigint, cosine double", limits=limits)
 
 
 def reduce_pairs(
-    vectors: DataFrame,
+    vectors: Vectors,
     rule: Rule,
-    emit: Callable[..., Batches],
+    emit: Callable[[Pairs], Batches],
     emit_joined: Callable[[DataFrame], DataFrame],
     schema: str,
+    details: DataFrame | None = None,
     limits: Limits = Limits(),
 ) -> DataFrame:
     """Pass every matching ordered pair to ``emit`` inside the task that finds it, so it need not be shuffled.
 
-    The pairs of oversized vectors go to ``emit_joined`` as rows, with the attributes of ``other_id``.
+    The pairs of oversized vectors go to ``emit_joined`` as rows. With ``details``, only the vectors
+    whose ``id`` is in that table take part, and they bring its columns along.
     """
 
     def kernel(stock: pa.Table, batches: Batches) -> Batches:
-        for portion in scoring.close_pairs(rule, stock, batches):
-            yield from emit(*portion)
+        for pairs in scoring.close_pairs(rule, stock, batches):
+            yield from emit(pairs)
+
+    vectors = _apart_from_themselves(vectors, details)
+    if limits.need_index(vectors):
+        vectors = vectors.packed_up_to(limits.entries_per_indexed_row)
+        index = TermIndex.build(vectors.packed, vectors.packed, limits.entries_per_cell, rule)
+        found = match_in_cells(index.route(index.queries, F.lit(rule.least_sought)), index.stock, kernel, schema)
+    else:
+        found = match_in_all_cells(vectors.packed, vectors.count, vectors.packed, limits.cells(vectors), kernel, schema)
+    joined = (_of_different_vectors(details, pairs) for pairs in _oversized_pairs(vectors, vectors, rule))
+    return union_all(found, *map(emit_joined, joined))
+
+
+def _apart_from_themselves(vectors: Vectors, details: DataFrame | None) -> Vectors:
+    packed, oversized = vectors.packed.withColumn("excluded", F.array("id")), vectors.oversized
+    if details is not None:
+        packed = packed.join(details, "id")
+        oversized = None if oversized is None else lookup(oversized, details, "id", "left_semi")
+    return replace(vectors, packed=packed, oversized=oversized)
+
 
-    side = _Side.measure(vectors, limits)
-    cells = side.cells_needed(limits)
-    if cells == 1:
-        found = match_broadcast(side.packed(), side.packed(), kernel, schema)
+def _of_different_vectors(details: DataFrame | None, pairs: DataFrame) -> DataFrame:
+    pairs = pairs.where("id != other_id")
+    return pairs if details is None else lookup(pairs, details.withColumnRenamed("id", "other_id"), "other_id")
+
+
+def _best_matches(
+    queries: Vectors, items: Vectors, k: int, rule: Rule, limits: Limits, admit: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Packed queries pass over their ``excluded`` items; for oversized vectors ``admit`` filters the pairs."""
+    id_type, other_type = (side.packed.schema["id"].dataType.simpleString() for side in (queries, items))
+    schema = f"id {id_type}, other_id {other_type}, cosine double, n_common bigint, score double"
+    if limits.need_index(items):
+        among_themselves, items = queries is items, items.packed_up_to(limits.entries_per_indexed_row)
+        queries = items if among_themselves else queries.packed_up_to(limits.entries_per_indexed_row)
+        found = _search_in_waves(queries.packed, items.packed, k, rule, limits, schema)
     else:
-        index = TermIndex.build(side.regular, cells, rule)
-        probes = index.route(index.pack(side.regular), F.lit(rule.least_promise))
-        found = match_in_cells(probes, index.stock, kernel, schema)
-    return union_all(found, *map(emit_joined, _oversized_pairs(side, side, rule)))
+        kernel = partial(scoring.best_matches, rule, k)
+        found = match_in_all_cells(queries.packed, queries.count, items.packed, limits.cells(items), kernel, schema)
+    score = rule.cosine_weight * F.col("cosine") + (F.col("bonus") if "bonus" in items.packed.columns else 0.0)
+    for pairs in _oversized_pairs(queries, items, rule):
+        found = found.union(admit(pairs).withColumn("score", score).select(*found.columns))
+    return best_k(found, ["id"], "score", "other_id", k)
 
 
 def _search_in_waves(
-    queries: DataFrame, items: DataFrame, with_k: Callable[[DataFrame], DataFrame], cells: int, rule: Rule, schema: str
+    queries: DataFrame, items: DataFrame, k: int, rule: Rule, limits: Limits, schema: str
 ) -> DataFrame:
-    """Search rare terms first. What a query has found by then keeps it out of most cells of the common terms."""
-    most = with_k(queries.select("id").distinct()).agg(F.max("k")).first()[0] or 1
+    """Search rare terms first. What a query has found by then keeps it out of most cells of the common terms.
+
+    A cell scores a pair up to the terms that it holds, so the highest score over all cells is the true one.
+    """
+    rivals = k + (queries.agg(F.max(F.size("excluded"))).first()[0] or 0)
     top_bonus = items.agg(F.max("bonus")).first()[0] if "bonus" in items.columns else 0.0
-    index = TermIndex.build(items, cells, rule, rivals=most + 1)
-    packed = with_k(index.pack(queries))
-    to_rank = (F.col("floor") - top_bonus - SLACK) / rule.cosine_weight
-    need = F.greatest(to_rank, F.lit(rule.least_promise))
+    index = TermIndex.build(queries, items, limits.entries_per_cell, rule, rivals)
+    need = F.greatest((F.col("floor") - top_bonus - SLACK) / rule.cosine_weight, F.lit(rule.least_sought))
+    fullest = [F.max(column).alias(column) for column in ("cosine", "n_common", "score")]
 
-    found = queries.sparkSession.createDataFrame([], schema).limit(0)
+    found = queries.sparkSession.createDataFrame([], f"{schema}, rank int").limit(0)
     for wave in WAVES:
-        floors = (
-            best_k(found, ["id"], "score", "other_id", most)
-            .select("id", F.col("rank").alias("k"), rounded("score").alias("floor"))
-            .hint("merge")
-        )
-        routed = index.route(packed.join(floors, ["id", "k"], "left"), need, wave)
-        matches = match_in_cells(routed, index.stock, partial(scoring.best_matches, rule), schema)
-        fullest = (F.max(column).alias(column) for column in ("cosine", "n_common", "score"))
-        merged = found.unionByName(matches).groupBy("id", "other_id").agg(*fullest)
-        found = checkpoint(best_k(merged, ["id"], "score", "other_id", most).drop("rank"))
-    return found
-
-
-def _oversized_pairs(asking: _Side, stock: _Side, rule: Rule) -> Iterator[DataFrame]:
-    """The matching pairs in which the query or the item is oversized."""
-    for queries, items in ((asking.oversized, stock.whole), (asking.regular, stock.oversized)):
-        if queries is None or items is None:
-            continue
-        others = items.withColumnsRenamed({"id": "other_id"})
-        pairs = (
-            lookup(queries.selectExpr("id", "term", "weight AS own_weight"), others, "term")
-            .groupBy("id", *attributes(others))
-            .agg(F.expr("sum(own_weight * weight)").alias("dot"), F.count("*").alias("n_common"))
-            .transform(lookup, asking.lengths(), "id")
-            .transform(lookup, stock.lengths().toDF("other_id", "other_length"), "other_id")
-            .withColumn("cosine", F.expr("dot / length / other_length"))
-            .where(rounded("cosine") >= rule.min_cosine)
-        )
-        yield pairs.where("id != other_id") if rule.skip_self else pairs
+        floors = found.where(F.col("rank") == k).select("id", rounded("score").alias("floor"))
+        routed = index.route(index.queries.join(floors, "id", "left"), need, wave)
+        matches = match_in_cells(routed, index.stock, partial(scoring.best_matches, rule, k), schema)
+        merged = union_all(found, matches).groupBy("id", "other_id").agg(*fullest)
+        found = checkpoint(best_k(merged, ["id"], "score", "other_id", k))
+    return found.drop("rank")
+
+
+def _oversized_pairs(queries: Vectors, items: Vectors, rule: Rule) -> list[DataFrame]:
+    """``id, other_id, cosine, n_common`` for the matching pairs in which the query or the item is oversized."""
+    sides = []
+    if queries.oversized is not None:
+        sides.append((queries.oversized, items.weights()))
+    if items.oversized is not None:
+        sides.append((unpack(queries.packed), items.oversized))
+    return [
+        lookup(own, other.toDF("other_id", "term", "other_weight"), "term")
+        .groupBy("id", "other_id")
+        .agg(F.expr("sum(weight * other_weight)").alias("cosine"), F.count("*").alias("n_common"))
+        .where(rounded("cosine") >= rule.min_cosine)
+        for own, other in sides
+    ]

@@ -1,22 +1,23 @@
-"""An inverted index spread over cells, for a stock of vectors too large to broadcast.
+"""An inverted index spread over cells, for a stock of vectors too large for a query to visit all of it.
 
-The postings are sorted by term and falling reach (see :mod:`scoring`) and cut into cells of equal
-size. Rare terms share a cell and a common term spans many. A probe travels only to the cells
+The postings are sorted by term and falling reach (see :mod:`cell`) and cut into cells of equal
+size. Rare terms share a cell and a common term spans many. A query travels only to the cells
 where its reach, times the best reach there, is enough for a match.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.arrays import SLACK
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.ranking import top_k
 from shelfwise.operators.sparse.scoring import Rule
-from shelfwise.session import checkpoint
+from shelfwise.operators.sparse.vectors import unpack
+from shelfwise.session import checkpoint, checkpoint_measured, in_parallel
 
 RARE_TERM_POSTINGS = 256
 
@@ -24,73 +25,69 @@ RARE_TERM_POSTINGS = 256
 WAVES = ("rare", "NOT rare AND band = 0", "NOT rare AND band > 0")
 
 
-def attributes(vectors: DataFrame) -> list[str]:
-    """The columns that describe a whole vector and so repeat on each of its rows."""
-    return [column for column in vectors.columns if column not in ("term", "weight")]
-
-
 @dataclass(frozen=True)
 class TermIndex:
-    ranks: DataFrame
+    """The ``stock`` of each cell, the ``directory`` of each term's cells, and the ``queries`` ready for routing."""
+
+    queries: DataFrame
     stock: DataFrame
     directory: DataFrame
     prefixes_only: bool
 
     @classmethod
-    def build(cls, items: DataFrame, cells: int, rule: Rule, rivals: int | None = None) -> TermIndex:
-        """Index the postings of ``items`` that can lead to a match under ``rule``.
-
-        A top-k search gives ``rivals``, the most matches that a probe wants. It needs no more than
-        that many postings with the same prefix, and no vector beyond the term it is sent for.
+    def build(
+        cls, queries: DataFrame, items: DataFrame, entries_per_cell: int, rule: Rule, rivals: int | None = None
+    ) -> TermIndex:
+        """Index the postings of the packed ``items`` that can lead to a match under ``rule``.
+
+        A top-k search gives ``rivals``, the most matches that a query wants or passes over. It needs
+        no more postings with the same prefix than that. If it is exact, it meets each match at their
+        rarest shared term, and so needs no vector beyond the term that it is sent for.
         """
+        among_themselves, prefixes_only = queries is items, rivals is not None and rule.exact
         ranks = checkpoint(
-            items.groupBy("term")
+            unpack(items)
+            .groupBy("term")
             .count()
-            .where(F.col("count") > int(rule.skip_self))
+            .where(F.col("count") > int(among_themselves))
             .orderBy(F.desc("count"), "term")
             .selectExpr("term", "monotonically_increasing_id() AS rank", f"count <= {RARE_TERM_POSTINGS} AS rare")
         )
-        packed = _pack(items, ranks)
-        extras = [column for column in ("bonus",) if column in items.columns]
-        postings = _promising(packed, F.lit(rule.least_promise))
+        ranked = _ranked(items, ranks)
+        postings = _promising(ranked.drop("excluded").withColumn("size", F.size("entries")), F.lit(rule.least_sought))
         if rivals is not None:
-            postings = top_k(postings, ["term", "prefix", *extras], ["id"], rivals)
-        postings = checkpoint(
-            postings.select("id", "term", "rare", "reach")
-            .repartitionByRange(cells, "rare", F.xxhash64("term"), "term", F.desc("reach"), "id")
-            .withColumn("cell", F.spark_partition_id().cast("bigint"))
+            alike = [column for column in ("term", "prefix", "bonus") if column in postings.columns]
+            postings = top_k(postings, alike, ["id"], rivals)
+        postings, measured = checkpoint_measured(
+            postings.select("id", "size", "term", "rare", "reach"), entries=F.sum("size")
         )
+        cells = math.ceil((measured["entries"] or 1) / entries_per_cell)
+        in_order = postings.repartitionByRange(cells, "rare", F.xxhash64("term"), "term", F.desc("reach"), "id")
+        postings = checkpoint(in_order.withColumn("cell", F.spark_partition_id().cast("bigint")))
+
         holders = postings.groupBy("id", "cell").agg(F.collect_list("term").alias("owned"), F.max("term").alias("last"))
-        stock = _shipped(holders, packed, rivals is not None)
-
-        # A term's cells are listed in bands of doubling width, so even the commonest term has few rows.
-        first_cell = F.min("cell").over(Window.partitionBy("term"))
-        directory = (
-            postings.groupBy("term", "rare", "cell")
-            .agg(F.max("reach").alias("best_reach"))
-            .withColumn("band", F.floor(F.log2(F.col("cell") - first_cell + 1)))
-            .groupBy("term", "rare", "band")
-            .agg(F.max("best_reach").alias("best_reach"), F.min("cell").alias("low"), F.max("cell").alias("high"))
+        parts = in_parallel(
+            items.sparkSession,
+            lambda: ranked if among_themselves else _ranked(queries, ranks),
+            lambda: checkpoint(_shipped(holders, ranked.drop("excluded"), prefixes_only)),
+            lambda: checkpoint(_directory(postings)),
         )
-        return cls(ranks, checkpoint(stock), checkpoint(directory), rivals is not None)
+        return cls(*parts, prefixes_only)
 
-    def pack(self, queries: DataFrame) -> DataFrame:
-        """The queries in the form that :meth:`route` takes."""
-        return _pack(queries, self.ranks)
-
-    def route(self, packed: DataFrame, need: Column, wave: str = "true") -> DataFrame:
+    def route(self, queries: DataFrame, need: Column, wave: str = "true") -> DataFrame:
         """One probe for each query and cell where a cosine of ``need`` is possible."""
         visits = (
-            lookup(_promising(packed, need).drop("rare"), self.directory.where(wave), "term")
-            .where(f"reach * best_reach >= need - {SLACK}")
+            lookup(_promising(queries, need).drop("rare"), self.directory.where(wave), "term")
+            .where("reach * best_reach >= need")
             .select("id", "term", F.explode(F.sequence("low", "high")).alias("cell"))
             .groupBy("id", "cell")
             .agg(F.max("term").alias("last"))
         )
-        return _shipped(visits, packed, self.prefixes_only)
+        return _shipped(visits, queries, self.prefixes_only)
 
 
-def _pack(vectors: DataFrame, ranks: DataFrame) -> DataFrame:
+def _ranked(packed: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The vectors with ``entries`` from common to rare, each with its reach and a hash of the vector up to it."""
     so_far = Window.partitionBy("id").orderBy("rank")
     entry = F.struct(
         F.col("rank").alias("term"),
@@ -99,23 +96,33 @@ def _pack(vectors: DataFrame, ranks: DataFrame) -> DataFrame:
         F.sqrt(F.sum(F.expr("weight * weight")).over(so_far)).alias("reach"),
         F.bit_xor(F.xxhash64("rank", F.rint(F.col("weight") * 2.0**40))).over(so_far).alias("prefix"),
     )
-    ranked = (
-        lookup(vectors, ranks, "term", "left")
-        .withColumn("weight", F.expr("weight / sqrt(sum(weight * weight) OVER (PARTITION BY id))"))
-        .where("rank IS NOT NULL")
+    entries = (
+        lookup(unpack(packed), ranks, "term")
         .withColumn("entry", entry)
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
     )
-    return checkpoint(ranked.groupBy(*attributes(vectors)).agg(F.sort_array(F.collect_list("entry")).alias("entries")))
+    return checkpoint(entries.join(packed.drop("terms", "weights"), "id"))
+
 
+def _promising(ranked: DataFrame, need: Column) -> DataFrame:
+    return ranked.select("*", need.alias("need"), F.inline("entries")).drop("entries").where("reach >= need")
 
-def _promising(packed: DataFrame, need: Column) -> DataFrame:
-    postings = packed.select("*", need.alias("need"), F.inline("entries")).drop("entries")
-    postings = postings.where(f"reach >= need - {SLACK}")
-    return postings.where("weight >= lead_weight") if "lead_weight" in packed.columns else postings
+
+def _directory(postings: DataFrame) -> DataFrame:
+    """A term's cells are listed in bands of doubling width, so even the commonest term has few rows."""
+    first_cell = F.min("cell").over(Window.partitionBy("term"))
+    return (
+        postings.groupBy("term", "rare", "cell")
+        .agg(F.max("reach").alias("best_reach"))
+        .withColumn("band", F.floor(F.log2(F.col("cell") - first_cell + 1)))
+        .groupBy("term", "rare", "band")
+        .agg(F.max("best_reach").alias("best_reach"), F.min("cell").alias("low"), F.max("cell").alias("high"))
+    )
 
 
-def _shipped(visits: DataFrame, packed: DataFrame, prefixes_only: bool) -> DataFrame:
-    vectors = packed.selectExpr("* EXCEPT (entries)", "entries.term AS terms", "entries.weight AS weights")
+def _shipped(visits: DataFrame, ranked: DataFrame, prefixes_only: bool) -> DataFrame:
+    vectors = ranked.selectExpr("* EXCEPT (entries)", "entries.term AS terms", "entries.weight AS weights")
     shipped = visits.join(vectors.hint("merge"), "id")
     if prefixes_only:
         length = F.array_position("terms", F.col("last")).cast("int")

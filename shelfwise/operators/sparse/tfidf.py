@@ -6,34 +6,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import lookup
-from shelfwise.session import checkpoint_measured
+from shelfwise.session import checkpoint, checkpoint_counted
 
 
 def term_counts(tokens: DataFrame) -> DataFrame:
-    """``id, term, tf`` from ``id, tokens``. Each text has one row that ``opens`` it, with a null term if it is empty."""
+    """``id, terms, counts`` from ``id, tokens``: the runs in each text's sorted tokens, found without a shuffle."""
+    run_ends = "filter(sequence(0, size(tokens)), i -> i > 0 AND NOT tokens[i - 1] <=> get(tokens, i))"
     return (
-        tokens.select("id", F.posexplode_outer("tokens").alias("position", "term"))
-        .groupBy("id", "term")
-        .agg(F.count("*").alias("tf"), F.expr("coalesce(min(position), 0) = 0").alias("opens"))
+        tokens.withColumn("tokens", F.sort_array("tokens"))
+        .withColumn("ends", F.expr(run_ends))
+        .selectExpr(
+            "id",
+            "transform(ends, i -> tokens[i - 1]) AS terms",
+            "transform(ends, (i, run) -> i - coalesce(get(ends, run - 1), 0L)) AS counts",
+        )
     )
 
 
+def _per_term(counts: DataFrame) -> DataFrame:
+    return counts.select("id", F.inline(F.arrays_zip("terms", "counts")).alias("term", "tf"))
+
+
 def fit(tokens: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The term counts, and the vocabulary ``term, df, n_occurrences, idf`` with ``idf = ln((N + 1) / (df + 1))``."""
-    counts, measured = checkpoint_measured(term_counts(tokens), texts=F.count_if("opens"))
+    counts, n_texts = checkpoint_counted(term_counts(tokens))
     vocabulary = (
-        counts.where("term IS NOT NULL")
+        _per_term(counts)
         .groupBy("term")
         .agg(F.count("*").alias("df"), F.sum("tf").alias("n_occurrences"))
-        .withColumn("idf", F.ln((measured["texts"] + 1) / (F.col("df") + 1)))
+        .withColumn("idf", F.ln((n_texts + 1) / (F.col("df") + 1)))
     )
-    return counts, vocabulary
+    return counts, checkpoint(vocabulary)
 
 
 def weigh(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """``id, term, tf, weight`` with unit length per text. Unknown terms and those with idf 0 drop out."""
-    raw = F.col("tf") * F.col("idf")
-    # A window is safe here: a text's terms all came out of a single row.
-    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("id")))
-    known = lookup(counts, vocabulary.where("idf > 0").select("term", "idf"), "term")
-    return known.select("id", "term", "tf", (raw / length).alias("weight"))
+    """``id, term, tf, weight``, the weight being ``tf * idf``. Unknown terms and those with idf 0 drop out."""
+    known = lookup(_per_term(counts), vocabulary.where("idf > 0").select("term", "idf"), "term")
+    return known.selectExpr("id", "term", "tf", "tf * idf AS weight")
+
+
+def unit_length(weights: DataFrame) -> DataFrame:
+    """Scale each text's weights to length 1. A window is safe here: a text's terms all came out of a single row."""
+    length = F.sqrt(F.sum(F.expr("weight * weight")).over(Window.partitionBy("id")))
+    return weights.withColumn("weight", F.col("weight") / length)

@@ -1,14 +1,15 @@
 """Bringing probes together with the rows they must be compared with, in tasks of bounded size.
 
-A search splits its ``stock`` into cells that fit in memory and sends each probe only to the cells
-that can hold a match. The ``kernel`` gets a cell's stock once and its probes as a stream of batches.
+A search splits its ``stock`` into cells that fit in memory. A cell that draws more than a task's
+share of the probes is salted: they are dealt into slices by ``id``, and each slice gets a copy of
+the cell's stock. The ``kernel`` gets that stock once, and the probes as a stream of batches.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import chain, groupby
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,42 +24,49 @@ Batches = Iterator[pa.RecordBatch]
 Kernel = Callable[[pa.Table, Batches], Batches]
 
 MIN_PROBES_PER_TASK = 500
-MAX_PROBES_PER_TASK = 100_000
+MAX_PROBES_PER_TASK = 250_000
 
 
 def task_count(df: DataFrame, probes: int) -> int:
-    """Enough tasks to use every core, none of them trivial or overlong."""
+    """Enough tasks to keep every core busy until the end, none of them trivial or overlong."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return max(min(cores, probes // MIN_PROBES_PER_TASK), math.ceil(probes / MAX_PROBES_PER_TASK), 1)
+    return max(min(cores * math.ceil(probes / MAX_PROBES_PER_TASK / cores), probes // MIN_PROBES_PER_TASK), 1)
 
 
-def match_broadcast(probes: DataFrame, stock: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
-    """Run ``kernel`` where the probes are. The caller has counted that all of ``stock`` fits one cell."""
-    shared = probes.sparkSession.sparkContext.broadcast(stock.toArrow().combine_chunks())
-
-    def run(batches: Batches) -> Batches:
-        filled = (batch for batch in batches if batch.num_rows and shared.value.num_rows)
-        if (first := next(filled, None)) is not None:
-            yield from kernel(shared.value, chain([first], filled))
-
-    return probes.mapInArrow(run, schema)
+def match_in_all_cells(
+    probes: DataFrame, n_probes: int, stock: DataFrame, cells: int, kernel: Kernel, schema: str
+) -> DataFrame:
+    """Deal ``stock`` into a few ``cells``, which the caller has counted it to fit, and run every probe in each."""
+    slices = max(task_count(probes, n_probes * cells) // cells, 1)
+    return _run_tiles(
+        probes.selectExpr("*", f"explode(sequence(0L, {cells - 1})) AS cell", f"{slices} AS slices"),
+        stock.selectExpr("*", f"pmod(xxhash64(id), {cells}) AS cell", f"{slices} AS slices"),
+        lambda rows: rows.repartitionById(cells * slices, F.expr(f"CAST(cell * {slices} + slice AS int)")),
+        kernel,
+        schema,
+    )
 
 
 def match_in_cells(probes: DataFrame, stock: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
-    """Run ``kernel`` on the probes and the stock of each ``cell``.
-
-    A cell that draws more than a task's share of the probes is salted: they are dealt into slices
-    by ``id``, and each slice gets a copy of the cell's stock.
-    """
-    probe_columns, stock_columns = probes.columns, stock.columns
+    """Run ``kernel`` on the probes and the stock of each ``cell``."""
     probes, total = checkpoint_counted(probes)
     tasks = task_count(probes, total)
     share = max(math.ceil(total / tasks / 2), MIN_PROBES_PER_TASK)
     demand, cells = checkpoint_counted(probes.groupBy("cell").agg(F.ceil(F.count("*") / share).alias("slices")))
     demand = broadcast_if_small(demand, cells)
+    task = F.pmod(F.hash("cell") + F.col("slice"), F.lit(tasks)).cast("int")
+    probes, stock = (side.join(demand, "cell").select(*side.columns, "slices") for side in (probes, stock))
+    return _run_tiles(probes, stock, lambda rows: rows.repartitionById(tasks, task), kernel, schema)
+
+
+def _run_tiles(
+    probes: DataFrame, stock: DataFrame, distribute: Callable[[DataFrame], DataFrame], kernel: Kernel, schema: str
+) -> DataFrame:
+    """Both sides have their ``cell``, and its number of ``slices`` as their last column."""
+    probe_columns, stock_columns = probes.columns[:-1], stock.columns[:-1]
     rows = union_all(
-        stock.join(demand, "cell").selectExpr("*", "explode(sequence(0, slices - 1)) AS slice", "0 AS side"),
-        probes.join(demand, "cell").selectExpr("*", "pmod(xxhash64(id), slices) AS slice", "1 AS side"),
+        stock.selectExpr("*", "explode(sequence(0, slices - 1)) AS slice", "0 AS side"),
+        probes.selectExpr("*", "pmod(xxhash64(id), slices) AS slice", "1 AS side"),
     ).drop("slices")
 
     def run(batches: Batches) -> Batches:
@@ -69,8 +77,7 @@ def match_in_cells(probes: DataFrame, stock: DataFrame, kernel: Kernel, schema:
             elif tile == stocked:
                 yield from kernel(held.combine_chunks(), (batch.select(probe_columns) for _, batch in runs))
 
-    task = F.pmod(F.hash("cell") + F.col("slice"), F.lit(tasks)).cast("int")
-    return rows.repartitionById(tasks, task).sortWithinPartitions("cell", "slice", "side").mapInArrow(run, schema)
+    return distribute(rows).sortWithinPartitions("cell", "slice", "side").mapInArrow(run, schema)
 
 
 def _runs(batches: Batches) -> Iterator[tuple[list[int], pa.RecordBatch]]:
@@ -80,3 +87,9 @@ def _runs(batches: Batches) -> Iterator[tuple[list[int], pa.RecordBatch]]:
         cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
         for start, end in zip([0, *cuts], [*cuts, len(keys)]):
             yield keys[start].tolist(), batch.slice(start, end - start)
+
+
+def match_broadcast(probes: DataFrame, stock: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+    """Run ``kernel`` where the probes are. The caller has a small, fixed bound on the size of ``stock``."""
+    shared = probes.sparkSession.sparkContext.broadcast(stock.toArrow().combine_chunks())
+    return probes.mapInArrow(lambda batches: kernel(shared.value, batches) if len(shared.value) else iter(()), schema)

@@ -9,6 +9,7 @@ from shelfwise.functions import words
 from shelfwise.functions.strings import has_content
 from shelfwise.operators.scaling import scale
 from shelfwise.operators.sparse import tfidf
+from shelfwise.operators.sparse.vectors import Vectors
 
 
 def clean(corpus: DataFrame) -> DataFrame:
@@ -40,13 +41,18 @@ def vocabulary(books: DataFrame) -> DataFrame:
     return tfidf.fit(tokens(books))[1]
 
 
-def vectors(books: DataFrame) -> DataFrame:
-    """``id, term, weight``: each book's TF-IDF vector of unit length."""
-    return tfidf.weigh(*tfidf.fit(tokens(books))).drop("tf")
+def weights(books: DataFrame) -> DataFrame:
+    """``id, term, tf, weight``: each book's TF-IDF weights, scaled to unit length."""
+    return tfidf.unit_length(tfidf.weigh(*tfidf.fit(tokens(books))))
 
 
-def record_vectors(typed: DataFrame, id_column: str, fitted: DataFrame) -> DataFrame:
-    """The vectors of the typed records that have a title and a synopsis, under a ``fitted`` vocabulary."""
+def vectors(books: DataFrame) -> Vectors:
+    """The :func:`weights` in the form that searches take."""
+    return Vectors.of_texts(tfidf.weigh(*tfidf.fit(tokens(books))))
+
+
+def record_weights(typed: DataFrame, id_column: str, fitted: DataFrame) -> DataFrame:
+    """The unscaled weights of the typed records that have a title and a synopsis, under a ``fitted`` vocabulary."""
     described = typed.where(has_content("title") & has_content("synopsis"))
     as_entries = described.selectExpr(f"{id_column} AS book_id", "title", "subjects AS tags", "synopsis AS description")
     return tfidf.weigh(tfidf.term_counts(tokens(as_entries)), fitted).drop("tf")

@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import union_all
+from shelfwise.operators.merge import assign_ids
 from shelfwise.plans import book_load, migration, reader_load
 from shelfwise.schemas import STORED_TABLES
+from shelfwise.session import in_parallel
 from shelfwise.sources import files
+from shelfwise.sources.catalog import NAME_KINDS, Catalog, of_kind
 from shelfwise.sources.feeds import Feed
-from shelfwise.sources.snapshot import Snapshot
+from shelfwise.sources.snapshot import EXPORTED_TABLES, Snapshot
 from shelfwise.sources.warehouse import Warehouse
 
 GROUPS = ("json", "catalog", "csv")
@@ -40,6 +43,18 @@ def import_snapshot(warehouse: Warehouse, snapshot: Snapshot) -> None:
     warehouse.publish(replace={name: snapshot.stored(name) for name in STORED_TABLES})
 
 
+def export_snapshot(warehouse: Warehouse, snapshot: Snapshot) -> None:
+    """Write the stored tables as an export. No table that is already there is overwritten."""
+    catalog = Catalog.from_tables(warehouse.read)
+    # Languages are stored by their code alone, but every exported name has an id.
+    languages = assign_ids(of_kind(catalog.names, "language"), ["name"], "name_id", catalog.taken_name_ids())
+    tables = {name: warehouse.read(name) for name in STORED_TABLES if name in EXPORTED_TABLES} | {
+        "catalog_names": of_kind(catalog.names, *NAME_KINDS).unionByName(languages),
+        "book_links": catalog.links,
+    }
+    in_parallel(warehouse.spark, *(partial(snapshot.write, name, rows) for name, rows in tables.items()))
+
+
 def reset(warehouse: Warehouse, group: str | None = None) -> None:
     """Empty the tables of one group, or all of them, and create any that are missing."""
     if group is not None and group not in GROUPS:

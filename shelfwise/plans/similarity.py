@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.ranking import best_k, rounded
-from shelfwise.operators.sparse.search import Rule, top_matches
+from shelfwise.operators.sparse import tfidf
+from shelfwise.operators.sparse.search import Rule, nearest_neighbors
+from shelfwise.operators.sparse.vectors import Vectors, unpack
 from shelfwise.plans import corpus
 from shelfwise.session import checkpoint, in_parallel
 
@@ -20,17 +22,18 @@ def hybrid_neighbors(
         books.sparkSession, lambda: corpus.vectors(books), lambda: corpus.scaled_figures(books)
     )
     bonus = rating * F.col("rating_minmax") + popularity * F.col("count_minmax")
-    vectors = vectors.join(figures.fillna(0.0).select(F.col("book_id").alias("id"), bonus.alias("bonus")), "id")
-    return top_matches(vectors, vectors, k, Rule(min_cosine, skip_self=True, cosine_weight=text))
+    bonuses = figures.fillna(0.0).select(F.col("book_id").alias("id"), bonus.alias("bonus"))
+    return nearest_neighbors(vectors, k, Rule(min_cosine, cosine_weight=text), bonuses)
 
 
-def leading_terms(pairs: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """The ``k`` shared terms that add most to the ``cosine`` of each pair, with their ``contribution`` and ``share``."""
+def leading_terms(pairs: DataFrame, vectors: Vectors, k: int) -> DataFrame:
+    """The ``k`` shared terms that add most to each pair's ``cosine``, with their ``contribution`` and ``share``."""
+    weights = vectors.packed.select("id", F.map_from_arrays("terms", "weights").alias("own"))
+    products = F.map_zip_with("own", "other", lambda _, own, other: own * other)
     contributions = (
-        pairs.select("id", "other_id", "cosine")
-        .join(vectors, "id")
-        .transform(lookup, vectors.toDF("other_id", "term", "other_weight"), ["other_id", "term"])
-        .withColumn("contribution", F.expr("weight * other_weight"))
+        lookup(pairs.join(weights, "id"), weights.toDF("other_id", "other"), "other_id")
+        .select("id", "other_id", "cosine", F.explode(products).alias("term", "contribution"))
+        .where("contribution IS NOT NULL")
     )
     ranked = best_k(contributions, ["id", "other_id"], "contribution", "term", k)
     return ranked.selectExpr("id", "other_id", "term", "rank", "contribution", "contribution / cosine AS share")
@@ -51,8 +54,11 @@ def _gram_matrix(chosen: DataFrame, vectors: DataFrame) -> DataFrame:
 def most_rated_matrix(books: DataFrame, size: int) -> DataFrame:
     """``row_id, col_id, cosine``: the full matrix of the ``size`` most rated books, weighted over all books."""
     chosen = books.orderBy(F.desc_nulls_last("n_ratings"), "book_id").limit(size).select(F.col("book_id").alias("id"))
-    chosen, vectors = in_parallel(books.sparkSession, lambda: checkpoint(chosen), lambda: corpus.vectors(books))
-    return _gram_matrix(chosen, checkpoint(vectors.join(F.broadcast(chosen), "id"))).toDF("row_id", "col_id", "cosine")
+    chosen, (counts, vocabulary) = in_parallel(
+        books.sparkSession, lambda: checkpoint(chosen), lambda: tfidf.fit(corpus.tokens(books))
+    )
+    weights = tfidf.unit_length(tfidf.weigh(counts.join(F.broadcast(chosen), "id"), vocabulary))
+    return _gram_matrix(chosen, checkpoint(weights.drop("tf"))).toDF("row_id", "col_id", "cosine")
 
 
 def tag_matrix(books: DataFrame, size: int) -> DataFrame:
@@ -62,18 +68,15 @@ def tag_matrix(books: DataFrame, size: int) -> DataFrame:
     vectors, less the pairs of a book with itself. So no pair of books is ever formed.
     """
     tagged = books.selectExpr("book_id", "explode(array_distinct(tags)) AS id").where("id != ''")
-    tagged, vectors = in_parallel(
-        books.sparkSession,
-        lambda: checkpoint(tagged),
-        lambda: checkpoint(corpus.vectors(books).withColumnRenamed("id", "book_id")),
-    )
+    tagged, vectors = in_parallel(books.sparkSession, lambda: checkpoint(tagged), lambda: corpus.vectors(books))
     chosen = checkpoint(tagged.groupBy("id").count().orderBy(F.desc("count"), "id").limit(size))
     tagged = tagged.join(F.broadcast(chosen), "id", "left_semi")
-    sums = checkpoint(tagged.join(vectors, "book_id").groupBy("id", "term").agg(F.sum("weight")))
+    packed = vectors.packed.withColumnRenamed("id", "book_id")
+    sums = checkpoint(unpack(tagged.join(packed, "book_id")).groupBy("id", "term").agg(F.sum("weight")))
     in_both = (
         tagged.toDF("row", "book_id")
         .join(tagged.toDF("col", "book_id"), "book_id")
-        .join(vectors.groupBy("book_id").agg(F.expr("sum(weight * weight)").alias("own")), "book_id", "left")
+        .join(packed.select("book_id", F.lit(1).alias("own")), "book_id", "left")
         .groupBy("row", "col")
         .agg(F.count("*").alias("n_both"), F.sum("own").alias("own"))
     )

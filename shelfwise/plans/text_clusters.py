@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from shelfwise.operators.clustering import dbscan, neighborhoods
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.ranking import best_k, rounded
 from shelfwise.operators.sparse.search import nearest_neighbors
+from shelfwise.operators.sparse.vectors import Vectors
 from shelfwise.plans import corpus
 from shelfwise.session import checkpoint
 
@@ -20,12 +21,12 @@ class TextClusters:
     """The ``labels`` (``id, n_neighbors, point_type, cluster_id``) and the ``vectors`` of some books."""
 
     labels: DataFrame
-    vectors: DataFrame
+    vectors: Vectors
 
     @classmethod
     def by_density(cls, books: DataFrame, eps: float, min_samples: int) -> TextClusters:
         """DBSCAN by cosine distance. A book without weights is its own only neighbour."""
-        vectors = checkpoint(corpus.vectors(books))
+        vectors = corpus.vectors(books)
         ids = books.select(F.col("book_id").alias("id"))
         labels = dbscan.clusters(neighborhoods.of_sparse_vectors(ids, vectors, eps, min_samples))
         return cls(labels.select("id", "n_neighbors", "point_type", "cluster_id"), vectors)
@@ -36,8 +37,10 @@ class TextClusters:
     def neighbors_within(self, k: int) -> DataFrame:
         """Each clustered book's ``k`` closest others of its cluster. Terms are made private to their cluster."""
         members = self._members()
-        private = self.vectors.join(members, "id").selectExpr("id", "concat(cluster_id, ' ', term) AS term", "weight")
-        return nearest_neighbors(private, k).join(members, "id").select("id", "other_id", "cluster_id", "rank", "cosine")
+        terms = "transform(terms, term -> concat(cluster_id, ' ', term)) AS terms"
+        private = self.vectors.packed.join(members, "id").selectExpr("id", terms, "weights")
+        neighbors = nearest_neighbors(replace(self.vectors, packed=private), k)
+        return neighbors.join(members, "id").select("id", "other_id", "cluster_id", "rank", "cosine")
 
     def profiles(self, n_terms: int) -> DataFrame:
         """Each cluster's sizes, the heaviest terms of its mean vector, and the book closest to that mean."""
@@ -45,7 +48,7 @@ class TextClusters:
         sizes = members.groupBy("cluster_id").agg(
             F.count("*").alias("n_books"), F.count_if(F.col("point_type") == "core").alias("n_core")
         )
-        postings = self.vectors.join(members, "id")
+        postings = self.vectors.weights().join(members, "id")
         sums = postings.groupBy("cluster_id", "term").agg(F.sum("weight").alias("total"))
         centres = checkpoint(lookup(sums, sizes, "cluster_id").withColumn("mean", F.expr("total / n_books")))
         themes = (

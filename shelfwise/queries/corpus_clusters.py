@@ -34,7 +34,7 @@ def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_books(spark: SparkSession, folder: str) -> DataFrame:
     """Eight broad groups of books by text."""
-    return by_book(sparse_kmeans(corpus.vectors(corpus_books(spark, folder)), 8))
+    return by_book(sparse_kmeans(corpus.weights(corpus_books(spark, folder)), 8))
 
 
 def dbscan_numeric(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import lemmas
 from shelfwise.operators.ranking import best_k
-from shelfwise.operators.sparse.tfidf import fit, weigh
+from shelfwise.operators.sparse.tfidf import unit_length
 from shelfwise.plans import corpus
 from shelfwise.queries._inputs import by_book, corpus_books
 from shelfwise.sources.snapshot import Snapshot
@@ -47,12 +47,12 @@ def term_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def tfidf(spark: SparkSession, folder: str) -> DataFrame:
     """Every book as a sparse TF-IDF vector of unit length."""
-    return by_book(weigh(*fit(_tokens(spark, folder))))
+    return by_book(corpus.weights(corpus_books(spark, folder)))
 
 
 def book_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """Each book's five heaviest terms."""
-    ranked = best_k(corpus.vectors(corpus_books(spark, folder)), ["id"], "weight", "term", KEYWORDS)
+    ranked = best_k(corpus.weights(corpus_books(spark, folder)), ["id"], "weight", "term", KEYWORDS)
     return by_book(ranked).select("book_id", "term", "rank", "weight")
 
 
@@ -61,8 +61,8 @@ def tfidf_new_books(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     warehouse = Warehouse.scratch(snapshot)
     warehouse.publish(replace={"vocabulary": term_vocabulary(spark, folder)})
-    vectors = corpus.record_vectors(snapshot.read_spread("typed_books"), "isbn", warehouse.read("vocabulary"))
-    return vectors.withColumnRenamed("id", "isbn")
+    weights = corpus.record_weights(snapshot.read_spread("typed_books"), "isbn", warehouse.read("vocabulary"))
+    return unit_length(weights).withColumnRenamed("id", "isbn")
 
 
 def scale_numeric(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,7 +45,8 @@ def upsert_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def _classified_ratings(snapshot: Snapshot) -> DataFrame:
     users = reader_load.user_ids_after(snapshot.read_spread("user_lines"), snapshot.read("users"))
-    return reader_load.classify_ratings(snapshot.read_spread("rating_lines"), users, snapshot.read("ratings"))
+    cleaned = reader_load.clean_ratings(snapshot.read_spread("rating_lines"))
+    return reader_load.classify_ratings(cleaned, users, snapshot.read("ratings"))
 
 
 def classify_rating_lines(spark: SparkSession, folder: str) -> DataFrame:

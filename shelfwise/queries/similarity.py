@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from shelfwise.functions import words
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.sparse import tfidf
-from shelfwise.operators.sparse.search import likely_pairs, nearest_neighbors, similar_pairs
+from shelfwise.operators.sparse.search import Rule, nearest_neighbors, similar_pairs
+from shelfwise.operators.sparse.vectors import Vectors
 from shelfwise.plans import catalog_views, corpus, similarity
 from shelfwise.queries._inputs import by_book, corpus_books
-from shelfwise.session import checkpoint
 from shelfwise.sources.snapshot import Snapshot
 
 NEIGHBORS = 5
@@ -20,7 +20,7 @@ PAIR_COSINE = 0.5
 _RANKED = ["book_id", "other_id", "rank", "cosine"]
 
 
-def _vectors(spark: SparkSession, folder: str) -> DataFrame:
+def _vectors(spark: SparkSession, folder: str) -> Vectors:
     return corpus.vectors(corpus_books(spark, folder))
 
 
@@ -34,7 +34,7 @@ def similar_books_approx(spark: SparkSession, folder: str) -> DataFrame:
 
     Every neighbour with a cosine of 0.3 or more is still found.
     """
-    return by_book(nearest_neighbors(_vectors(spark, folder), NEIGHBORS, explore_from=0.3)).select(*_RANKED)
+    return by_book(nearest_neighbors(_vectors(spark, folder), NEIGHBORS, Rule(sure_from=0.3))).select(*_RANKED)
 
 
 def similar_books_hybrid(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +45,7 @@ def similar_books_hybrid(spark: SparkSession, folder: str) -> DataFrame:
 
 def explain_similar_books(spark: SparkSession, folder: str) -> DataFrame:
     """The three shared terms that add most to each row of :func:`similar_books`."""
-    vectors = checkpoint(_vectors(spark, folder))
+    vectors = _vectors(spark, folder)
     return by_book(similarity.leading_terms(nearest_neighbors(vectors, NEIGHBORS), vectors, 3))
 
 
@@ -54,19 +54,19 @@ def similar_catalog_books(spark: SparkSession, folder: str) -> DataFrame:
     catalog = Snapshot(spark, folder).catalog()
     documents = catalog_views.book_documents(catalog)
     tokens = documents.select(F.col("book_id").alias("id"), words.tokenize("text").alias("tokens"))
-    ranked = nearest_neighbors(tfidf.weigh(*tfidf.fit(tokens)).drop("tf"), NEIGHBORS)
+    ranked = nearest_neighbors(Vectors.of_texts(tfidf.weigh(*tfidf.fit(tokens))), NEIGHBORS)
     numbered = lookup(ranked, catalog.books.selectExpr("book_id AS other_id", "isbn13 AS other_isbn13"), "other_id")
     return by_book(numbered).select("book_id", "other_id", "other_isbn13", "rank", "cosine")
 
 
 def cosine_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """All pairs of books with a cosine of at least 0.5."""
-    return similar_pairs(_vectors(spark, folder), PAIR_COSINE).toDF("id_a", "id_b", "cosine")
+    return similar_pairs(_vectors(spark, folder), Rule(PAIR_COSINE)).toDF("id_a", "id_b", "cosine")
 
 
 def cosine_pairs_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Nearly all of :func:`cosine_pairs`, looking up only each book's few leading terms."""
-    return likely_pairs(_vectors(spark, folder), PAIR_COSINE, lead_share=0.75).toDF("id_a", "id_b", "cosine")
+    """Nearly all of :func:`cosine_pairs`, from fewer postings. Every pair with a cosine of 0.6 is still found."""
+    return similar_pairs(_vectors(spark, folder), Rule(PAIR_COSINE, sure_from=0.6)).toDF("id_a", "id_b", "cosine")
 
 
 def similarity_matrix(spark: SparkSession, folder: str) -> DataFrame:

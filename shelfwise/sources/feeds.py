@@ -10,6 +10,8 @@ records were written before it. Other files follow each other in the order of th
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum
 
@@ -32,6 +34,8 @@ MAX_LINES_PER_RECORD = 1000
 _SPLIT = ["file_name", "path", "block"]
 _PLACE = ["path", "block", "seq"]
 
+Aggregate = Callable[[Column], Column]
+
 
 class Format(Enum):
     JSON_LINES = "jsonl"
@@ -119,34 +123,53 @@ def _records(scanned: DataFrame, text_format: Format) -> DataFrame:
     return records.withColumns(numbered).select(*column_names(FEED_LINES))
 
 
-def _with_split_start(lines: DataFrame, amount: Column) -> DataFrame:
-    """Add the first ``seq`` of each line's split, and the sum of ``amount`` over the file ``before`` it."""
-    splits = lines.groupBy(*_SPLIT).agg(F.sum(amount).alias("amount"), F.min("seq").alias("first_seq"))
-    so_far = F.sum("amount").over(Window.partitionBy("file_name").orderBy("path", "block"))
-    return lines.join(splits.select(*_SPLIT, "first_seq", (so_far - F.col("amount")).alias("before")), _SPLIT)
+def _with_split_start(lines: DataFrame, value: Column, aggregate: Aggregate = F.sum) -> DataFrame:
+    """Add the first ``seq`` of each line's split, and an aggregate of ``value`` over the file ``before`` the split."""
+    splits = lines.groupBy(*_SPLIT).agg(aggregate(value).alias("value"), F.min("seq").alias("first_seq"))
+    earlier = Window.partitionBy("file_name").orderBy("path", "block").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(aggregate(F.col("value")).over(earlier), F.lit(0))
+    return lines.join(splits.select(*_SPLIT, "first_seq", before.alias("before")), _SPLIT)
 
 
-def _running_total(lines: DataFrame, amount: Column, name: str) -> DataFrame:
-    """The sum of ``amount`` from the start of each file, with windows no larger than a split."""
-    within_split = F.sum(amount).over(Window.partitionBy(*_SPLIT).orderBy("seq"))
-    return _with_split_start(lines, amount).withColumn(name, F.col("before") + within_split).drop("before", "first_seq")
+def _running(
+    lines: DataFrame, name: str, value: Column, aggregate: Aggregate = F.sum, combine: Callable = operator.add
+) -> DataFrame:
+    """Add an aggregate of ``value`` from the start of each file, with windows no larger than a split."""
+    within_split = aggregate(value).over(Window.partitionBy(*_SPLIT).orderBy("seq"))
+    started = _with_split_start(lines, value, aggregate)
+    return started.withColumn(name, combine(F.col("before"), within_split)).drop("before", "first_seq")
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
     return _with_split_start(lines, F.lit(1)).withColumn("line_no", F.expr("before + seq - first_seq + 1"))
 
 
-def _number_multiline_records(lines: DataFrame) -> DataFrame:
-    """Join the lines between an opening and a closing quote into one record, then number the records.
+def _with_spans(lines: DataFrame) -> DataFrame:
+    """Give the lines from an opening quote to the closing one a common ``span``.
 
-    Lines that make no valid record together stay apart, so a stray quote swallows nothing.
+    Lines with an unpaired quote open and close in turn. A stray quote would reverse that for the
+    rest of its file, so every line that cannot be both an opening and a closing one sets it right.
     """
-    quotes = F.col("quotes")
-    lines = checkpoint(
-        _running_total(lines, F.col("unpaired").cast("int"), "quotes")
-        .withColumn("span", F.when(F.col("unpaired") | (quotes % 2 == 1), F.ceil(quotes / 2)))
-        .drop("quotes", "unpaired")
+    line, quotes, unpaired, quote = F.col("line"), F.col("quotes"), F.col("unpaired"), F.lit('"')
+    opens = csv_records.is_record(F.concat(line, quote))
+    closes = csv_records.is_record(F.concat(quote, _without_carriage_return(line)))
+    out_of_turn = F.when(unpaired & ~(opens & closes), (quotes + opens.cast("int")) % 2)
+    lines, seen = checkpoint_measured(
+        _running(lines, "quotes", unpaired.cast("int")).withColumn("out_of_turn", out_of_turn),
+        strays=F.sum("out_of_turn"),
     )
+    inside = quotes % 2 == 1
+    if seen["strays"]:
+        # The quotes only grow, so the highest of these values is the latest, and its last bit the correction.
+        lines = _running(lines, "out_of_turn", F.expr("coalesce(2 * quotes + out_of_turn, 0)"), F.max, F.greatest)
+        inside = (quotes + F.col("out_of_turn")) % 2 == 1
+    span = F.when(inside, quotes).when(unpaired, quotes - 1)
+    return lines.withColumn("span", span).drop("quotes", "unpaired", "out_of_turn")
+
+
+def _number_multiline_records(lines: DataFrame) -> DataFrame:
+    """Join the lines of each span into one record, unless they make no valid one, and number the records."""
+    lines = _with_spans(lines)
     spanned = lines.where("span IS NOT NULL")
     joined = (
         top_k(spanned, ["file_name", "span"], _PLACE, MAX_LINES_PER_RECORD)
@@ -159,4 +182,4 @@ def _number_multiline_records(lines: DataFrame) -> DataFrame:
     )
     apart = lookup(spanned, joined.select("file_name", "span"), ["file_name", "span"], "left_anti")
     records = checkpoint(lines.where("span IS NULL").unionByName(joined).unionByName(apart))
-    return _running_total(records, F.lit(1), "line_no")
+    return _running(records, "line_no", F.lit(1))

@@ -1,4 +1,4 @@
-"""A read-only export of the tables: one folder with a ``<table>.parquet`` for each."""
+"""An export of the tables: one folder with a ``<table>.parquet`` for each."""
 
 from __future__ import annotations
 
@@ -43,6 +43,10 @@ class Snapshot:
         """A table whose first column is its key, spread over all cores for costly per-row work."""
         return spread(self.read(name), schemas.column_names(EXPORTED_TABLES[name])[0])
 
+    def write(self, name: str, rows: DataFrame) -> None:
+        """Add a table that the export does not have yet."""
+        rows.select(*schemas.column_names(EXPORTED_TABLES[name])).write.parquet(self.path(name))
+
     def catalog(self) -> Catalog:
         return Catalog(self.read("books"), self.read("catalog_names"), self.read("book_links"))
 

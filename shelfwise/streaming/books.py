@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwise.operators.merge import newer_rows
 from shelfwise.operators.sparse import tfidf
 from shelfwise.operators.sparse.search import top_matches
+from shelfwise.operators.sparse.vectors import Vectors
 from shelfwise.plans import book_load, corpus, migration
 from shelfwise.session import checkpoint, in_parallel
 from shelfwise.sources.catalog import Catalog
@@ -72,10 +73,14 @@ def daily_counters(stream: Stream) -> StreamingQuery:
     return stream.publish("daily_counters", counters, lambda rows, _: {"replace": {"daily_book_counters": rows}}, "complete")
 
 
-def fit_corpus(warehouse: Warehouse, books: DataFrame) -> None:
+def fit_corpus(warehouse: Warehouse, entries: DataFrame) -> None:
     """Publish the ``vocabulary`` and the ``corpus_vectors`` that :func:`match_new_books` compares with."""
-    counts, vocabulary = tfidf.fit(corpus.tokens(books))
-    warehouse.publish(replace={"vocabulary": vocabulary, "corpus_vectors": tfidf.weigh(counts, vocabulary).drop("tf")})
+    counts, vocabulary = tfidf.fit(corpus.tokens(corpus.clean(entries)))
+    vectors = Vectors.of_texts(tfidf.weigh(counts, vocabulary))
+    warehouse.publish(
+        replace={"vocabulary": vocabulary, "corpus_vectors": vectors.packed},
+        progress={"corpus_size": [vectors.count, vectors.entries]},
+    )
 
 
 def match_new_books(stream: Stream, k: int = 5) -> StreamingQuery:
@@ -85,8 +90,8 @@ def match_new_books(stream: Stream, k: int = 5) -> StreamingQuery:
     def step(lines: DataFrame, _: int) -> dict:
         records = book_load.typed_records(book_load.valid_lines(lines))
         records = checkpoint(records.select("line_id", "isbn", "title", "subjects", "synopsis"))
-        vectors = corpus.record_vectors(records, "line_id", warehouse.read("vocabulary"))
-        matches = top_matches(vectors, warehouse.read("corpus_vectors"), k)
+        vectors = Vectors.of_texts(corpus.record_weights(records, "line_id", warehouse.read("vocabulary")))
+        matches = top_matches(vectors, Vectors(warehouse.read("corpus_vectors"), *warehouse.progress("corpus_size")), k)
         matches = matches.withColumnsRenamed({"id": "line_id", "other_id": "book_id"})
         return {"append": {"new_book_matches": matches.join(records.select("line_id", "isbn"), "line_id")}}
 

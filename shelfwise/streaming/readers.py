@@ -38,7 +38,8 @@ def insert_ratings(stream: Stream) -> StreamingQuery:
 
     def step(lines: DataFrame, batch_id: int) -> dict:
         users, ratings = warehouse.read("users"), warehouse.read("ratings")
-        classified = checkpoint(reader_load.classify_ratings(lines, users, ratings, F.struct("landed_at", "line_id")))
+        cleaned = reader_load.clean_ratings(lines)
+        classified = checkpoint(reader_load.classify_ratings(cleaned, users, ratings, F.struct("landed_at", "line_id")))
         added = reader_load.inserted_ratings(classified)
         report = classified.agg(F.lit(batch_id).cast("bigint").alias("batch_id"), *reader_load.rating_counters())
         upserts = {"rating_quarantine": reader_load.rejected_ratings(classified)}

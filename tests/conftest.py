@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from shelfwise.session import build_session
+from shelfwise.sources.feeds import Feed, Format
 from shelfwise.sources.snapshot import Snapshot
 from shelfwise.sources.warehouse import Warehouse
 from tests.support import awkward
@@ -23,6 +25,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
+        # Small inputs never pay back the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("sql")),
         "spark.ui.showConsoleProgress": "false",
@@ -50,7 +54,7 @@ def export(request, tmp_path_factory) -> Export:
 def _query_runs(request, spark, export):
     """All selected queries, started side by side: on small exports each of them mostly waits."""
     chosen = (item.callspec.params.get("query") for item in request.session.items if hasattr(item, "callspec"))
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {
             query: pool.submit(lambda query=query: rows_of(query(spark, str(export.folder))))
             for query in dict.fromkeys(filter(None, chosen))
@@ -69,6 +73,35 @@ def snapshot(spark, awkward_export) -> Snapshot:
     return Snapshot(spark, str(awkward_export.folder))
 
 
+@pytest.fixture
+def settings(spark) -> Iterator[Callable[[dict], None]]:
+    """A function that changes settings of the session until the end of the test."""
+    before = {}
+
+    def change(values: dict) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def land(tmp_path) -> Callable[..., Feed]:
+    """A function that writes lines to a file such as ``users/users_1.csv`` and returns the feed of its folder."""
+
+    def write(name: str, *lines: str | bytes | dict) -> Feed:
+        file = tmp_path / name
+        file.parent.mkdir(exist_ok=True)
+        texts = (json.dumps(line) if isinstance(line, dict) else line for line in lines)
+        file.write_bytes(b"".join((text.encode() if isinstance(text, str) else text) + b"\n" for text in texts))
+        return Feed(str(file.parent), Format(file.suffix[1:]))
+
+    return write
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     """A warehouse without tables."""

@@ -55,7 +55,7 @@ DATES = ["2020-05-17", "2020-05-17T08:00:00Z", 2020, "2020-05", "2020-02-30", "2
 DATES += ["0000", "0000-01-01", "0001", "1582-10-10", "9999-12-31", " ", 999, None, "1900-02-29"]
 
 ODD_CSV = ["", ";;", '"";a;1', "x;a;1", "1.0;a;1", " +3 ;a;1", "4\t;a;1", f"{2**63};a;1", "5;a", "5;a;1;", '6;"a"b;1']
-ODD_CSV += ['7;"a;""b""";"1"', '8;"two\nlines";9', '9;"ends\n";"\n9"', '2;"a\r\n\nb";', "3;a\;1", "user_id;location;age"]
+ODD_CSV += ['7;"a;""b""";"1"', '8;"two\nlines";9', '9;"ends\n";"\n9"', '2;"a\r\n\nb";', r"3;a\;1", "user_id;location;age"]
 NUMBERS = ["", '""', "5", "120", "121", "34 yrs", "-30", "9.0", "25.0", "NULL", "7-8", "-", "40000", " 8 ", "0" * 30 + "9"]
 
 

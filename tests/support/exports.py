@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
@@ -73,6 +74,17 @@ def rows_of(df: DataFrame) -> list[dict]:
     return df.toArrow().to_pylist()
 
 
+def tuples_of(df: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, in a fixed order."""
+    return sorted(map(tuple, df.select(*columns or df.columns).collect()), key=str)
+
+
+def side_by_side(cases: dict[str, Callable[[], DataFrame]]) -> dict[str, Future]:
+    """Start computing the rows of several DataFrames at once: on small input each of them mostly waits."""
+    pool = ThreadPoolExecutor(6)
+    return {name: pool.submit(lambda make=make: rows_of(make())) for name, make in cases.items()}
+
+
 def pick(rows, *columns: str) -> list[dict]:
     return [{column: row[column] for column in columns} for row in rows]
 
