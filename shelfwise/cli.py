@@ -5,12 +5,13 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
 from shelfwise.plans import book_load, bulk_load, flat_catalog, maintenance, migration, reader_load
 from shelfwise.queries import all_queries
-from shelfwise.session import build_session
+from shelfwise.session import build_session, scratch_scope
 from shelfwise.sources.feeds import Feed, Format
 from shelfwise.sources.snapshot import Snapshot
 from shelfwise.sources.warehouse import Warehouse
@@ -32,7 +33,8 @@ STREAMS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if an all-or-nothing load refused its input."""
     args = _parser().parse_args(argv)
-    return args.run(args) or 0
+    with nullcontext() if args.run is list_queries else scratch_scope(build_session()):
+        return args.run(args) or 0
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:

@@ -5,5 +5,5 @@ from pyspark.sql import functions as F
 
 
 def computed_once(value: Column) -> Column:
-    """A costly ``value`` for ``withColumn``, which the optimiser would otherwise repeat in every filter it pushes down."""
+    """A costly ``value`` for ``withColumn``, which the optimiser would otherwise repeat in each pushed filter."""
     return F.explode_outer(F.array(value))

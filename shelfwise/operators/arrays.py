@@ -16,6 +16,9 @@ Rows = pa.Table | pa.RecordBatch
 # More than rounding can move a value, so a bound loosened by this much loses no tie.
 SLACK = 2 * 10.0**-DECIMALS
 
+# 2**64 divided by the golden ratio, which scatters neighbouring integers.
+HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 class Pairs(NamedTuple):
     """A portion of a search's results: rows of ``probes`` and of ``stock``, and a distance or cosine for each."""

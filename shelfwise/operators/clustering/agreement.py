@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 def contingency(first: DataFrame, second: DataFrame) -> DataFrame:
     """``first_id, second_id, n_points`` from two tables of ``id, cluster_id``. Null is a label like any other."""
-    both = first.selectExpr("id", "cluster_id AS first_id").join(second.selectExpr("id", "cluster_id AS second_id"), "id")
-    return both.groupBy("first_id", "second_id").agg(F.count("*").alias("n_points"))
+    first, second = first.selectExpr("id", "cluster_id AS first_id"), second.selectExpr("id", "cluster_id AS second_id")
+    return first.join(second, "id").groupBy("first_id", "second_id").agg(F.count("*").alias("n_points"))
 
 
 def adjusted_rand(table: DataFrame) -> DataFrame:

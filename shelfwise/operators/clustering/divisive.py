@@ -35,7 +35,8 @@ class _Spread:
     def __add__(self, other: _Spread) -> _Spread:
         size, gap = self.size + other.size, other.mean - self.mean
         share = other.size / max(size, 1)
-        return _Spread(size, self.mean + gap * share, self.scatter + other.scatter + np.outer(gap, gap) * self.size * share)
+        between = np.outer(gap, gap) * self.size * share
+        return _Spread(size, self.mean + gap * share, self.scatter + other.scatter + between)
 
     @property
     def error(self) -> float:
@@ -59,7 +60,10 @@ def divisive_clusters(points: DataFrame, k: int, min_error: float, unsettled_sha
     with Blocks.cached(points) as blocks:
         everything = blocks.summarize(lambda _, vectors: _Spread.of(vectors), _Spread.__add__)
         leaves, prepared = {"": everything} if everything else {}, {}
-        while len(leaves) < k and (divisible := {path: leaf for path, leaf in leaves.items() if leaf.error > min_error}):
+        while len(leaves) < k:
+            divisible = {path: leaf for path, leaf in leaves.items() if leaf.error > min_error}
+            if not divisible:
+                break
             worst = max(divisible, key=lambda path: divisible[path].error)
             if worst not in prepared:
                 starts = {path: leaf.starting_centres() for path, leaf in divisible.items() if path not in prepared}

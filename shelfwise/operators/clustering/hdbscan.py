@@ -60,7 +60,8 @@ def hdbscan(
     labels = labels.select("id", "cluster_id")
     for steps in reversed(earlier):
         inherited = lookup(steps, labels.toDF("joins", "ancestor"), "joins", "left")
-        labels = checkpoint(upsert(labels, inherited.selectExpr("id", "coalesce(ancestor, cluster_id) AS cluster_id"), ["id"]))
+        inherited = inherited.selectExpr("id", "coalesce(ancestor, cluster_id) AS cluster_id")
+        labels = checkpoint(upsert(labels, inherited, ["id"]))
     return for_members(labels, sites.members())
 
 
@@ -73,9 +74,7 @@ def _sweep(edges: DataFrame, groups: DataFrame, min_size: int, edges_per_piece:
             whole = F.lit(0).cast("bigint")
             return [*bands, _merge(edges.withColumn("piece", whole), groups.withColumn("piece", whole), min_size)]
 
-        limit, pieces = _next_band(edges, edges_per_piece)
-        band = lookup(edges.where(F.col("distance") <= limit), pieces, "id")
-        steps = _merge(band, groups.join(pieces, "id"), min_size)
+        limit, steps = _merge_next_band(edges, groups, min_size, edges_per_piece)
         bands.append(steps)
         grown = steps.where("id = joins").select(*groups.columns)
         groups = checkpoint(groups.join(steps, "id", "left_anti").unionByName(grown))
@@ -86,21 +85,45 @@ def _sweep(edges: DataFrame, groups: DataFrame, min_size: int, edges_per_piece:
         edges = edges.where("id != other_id")
 
 
-def _next_band(edges: DataFrame, edges_per_piece: int) -> tuple[float, DataFrame]:
-    """A distance up to which the edges fall into pieces that fit a task, and each group's ``piece``.
+def _merge_next_band(
+    edges: DataFrame, groups: DataFrame, min_size: int, edges_per_piece: int
+) -> tuple[float, DataFrame]:
+    """The steps along the shorter edges, and the distance up to which they go.
 
-    Edges of equal distance act together and are never parted.
+    The band is halved until its pieces fit a task, or until all its edges are equally long.
     """
     band = edges
     while True:
-        shortest, median, longest = band.agg(
-            F.min("distance"), F.percentile_approx("distance", 0.5), F.max("distance")
+        shortest, median, longest = band.selectExpr(
+            "min(distance)", "percentile_approx(distance, 0.5)", "max(distance)"
         ).first()
         limit = median if median < longest else (shortest + longest) / 2
         band = edges.where(F.col("distance") <= limit)
         pieces = connected_components(band).withColumnRenamed("component", "piece")
-        if shortest == longest or pieces.groupBy("piece").count().agg(F.max("count")).first()[0] <= edges_per_piece:
-            return limit, pieces
+        if limit == shortest:
+            return limit, _merge_at_once(groups.join(pieces, "id"), limit, min_size)
+        if pieces.groupBy("piece").count().where(F.col("count") > edges_per_piece).isEmpty():
+            return limit, _merge(lookup(band, pieces, "id"), groups.join(pieces, "id"), min_size)
+
+
+def _merge_at_once(groups: DataFrame, distance: float, min_size: int) -> DataFrame:
+    """:meth:`_Group.joining` as an aggregation, for pieces of any size that form at a single distance."""
+    is_cluster = (F.col("size") >= min_size) & (F.col("formed") < distance)
+    parts = groups.withColumn("stability", F.when(is_cluster, F.col("leaving") - F.col("size") / distance))
+    continues = F.count("stability") == 1
+    best = F.when(is_cluster, F.greatest("stability", "below"))
+    joined = parts.groupBy("piece").agg(
+        F.min("id").alias("joins"),
+        continues.alias("continues"),
+        F.struct(
+            F.sum("size").alias("size"),
+            F.lit(distance).alias("formed"),
+            (F.sum("size") / distance + F.when(continues, F.sum("stability")).otherwise(0)).alias("leaving"),
+            F.coalesce(F.when(continues, F.sum("below")), F.sum(best), F.lit(0)).alias("below"),
+        ).alias("grown"),
+    )
+    winner = "if(NOT continues AND stability >= below, id, NULL) AS cluster_id"
+    return checkpoint(lookup(parts, joined, "piece").selectExpr("id", "joins", winner, "grown.*"))
 
 
 def _merge(edges: DataFrame, groups: DataFrame, min_size: int) -> DataFrame:

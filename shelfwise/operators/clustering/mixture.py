@@ -63,7 +63,8 @@ def fit(points: DataFrame, k: int, tolerance: float = 1e-3, max_iterations: int
     def measure(model: Mixture, before: Mixture, _, vectors: np.ndarray) -> tuple:
         (probabilities, density), (earlier, earlier_density) = model.expect(vectors), before.expect(vectors)
         changed = np.count_nonzero(probabilities.argmax(axis=1) != earlier.argmax(axis=1))
-        return model.moments(vectors, probabilities), np.array([len(vectors), changed, (density - earlier_density).sum()])
+        gain = (density - earlier_density).sum()
+        return model.moments(vectors, probabilities), np.array([len(vectors), changed, gain])
 
     with Blocks.cached(points) as blocks:
         sample = blocks.first_distinct(_STARTING_SAMPLE, shuffled=True)

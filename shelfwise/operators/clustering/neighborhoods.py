@@ -95,7 +95,9 @@ def of_sparse_vectors(
     return Neighborhoods(members, checkpoint(findings).unionByName(own), [eps], min_samples)
 
 
-def _search_tree(tree: PivotTree, eps: Sequence[float], min_samples: int, exact_counts: bool, reach: float) -> DataFrame:
+def _search_tree(
+    tree: PivotTree, eps: Sequence[float], min_samples: int, exact_counts: bool, reach: float
+) -> DataFrame:
     def kernel(stock: pa.Table, batches: Batches) -> Batches:
         for pairs in distances.close_pairs(stock, batches):
             yield from _summarize(eps, min_samples, pairs)

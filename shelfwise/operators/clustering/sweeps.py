@@ -48,4 +48,5 @@ def kmeans_sweep(points: DataFrame, ks: Sequence[int]) -> DataFrame:
             F.max("size").alias("largest_cluster"),
         )
     )
-    return points.sparkSession.range(1).select(F.explode(F.lit(list(ks))).alias("k")).join(figures, "k", "left").fillna(0)
+    grid = points.sparkSession.range(1).select(F.explode(F.lit(list(ks))).alias("k"))
+    return grid.join(figures, "k", "left").fillna(0)

@@ -13,11 +13,15 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.arrays import matrix, values
+from shelfwise.operators.arrays import HASH_MULTIPLIER, matrix, values
 from shelfwise.operators.tiles import Batches
+from shelfwise.session import is_narrow, spread
 
 MAX_PARTIALS = 256
 
+# Fewer points than this are passed over sooner than further tasks are started.
+_POINTS_WORTH_SPREADING = 20_000
+
 Summary = Callable[[np.ndarray, np.ndarray], object]
 
 
@@ -45,9 +49,11 @@ class Blocks:
             for batch in batches:
                 yield pa.record_batch({"ids": [values(batch, "id").tobytes()], "vectors": [matrix(batch).tobytes()]})
 
+        if is_narrow(points) and points.count() >= _POINTS_WORTH_SPREADING:
+            points = spread(points, "id").sortWithinPartitions("id")
         table = points.mapInArrow(pack, "ids binary, vectors binary").persist()
         try:
-            yield cls(table, points.rdd.getNumPartitions())
+            yield cls(table, table.rdd.getNumPartitions())
         finally:
             table.unpersist()
 
@@ -73,19 +79,22 @@ class Blocks:
         def unpacked(table: pa.Table):
             return map(cloudpickle.loads, table.sort_by("part")["partial"].to_pylist())
 
+        def per_lane(lane: pa.Table) -> pa.Table:
+            return pa.table(packed(lane["lane"][0].as_py(), unpacked(lane)))
+
         schema = "part bigint, partial binary"
         partials = self.table.mapInArrow(per_partition, schema)
         if self.partitions > MAX_PARTIALS:
             lanes = partials.withColumn("lane", F.col("part") % MAX_PARTIALS).groupBy("lane")
-            partials = lanes.applyInArrow(lambda lane: pa.table(packed(lane["lane"][0].as_py(), unpacked(lane))), schema)
+            partials = lanes.applyInArrow(per_lane, schema)
         collected = partials.toArrow()
         return reduce(combine, unpacked(collected)) if collected.num_rows else None
 
     def first_distinct(self, count: int, decimals: int | None = None, shuffled: bool = False):
-        """The ids and vectors of the first ``count`` distinct vectors by id, or by a hash of it; None without points."""
+        """The ids and vectors of the first ``count`` distinct vectors by id, or by its hash; None without points."""
 
         def first(ids: np.ndarray, vectors: np.ndarray):
-            order = np.argsort(ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) if shuffled else ids)
+            order = np.argsort(ids.astype(np.uint64) * HASH_MULTIPLIER if shuffled else ids)
             compared = vectors[order] if decimals is None else vectors[order].round(decimals) + 0.0
             chosen = order[np.sort(np.unique(compared, axis=0, return_index=True)[1])[:count]]
             return ids[chosen], vectors[chosen]

@@ -51,14 +51,14 @@ def close_pairs(stock: pa.Table, batches: Batches, k: int | None = None) -> Iter
         probes, radius, own_cores = matrix(block), values(block, "radius"), values(block, "core", 0.0)
         lengths = ((probes - origin) ** 2).sum(axis=1)
         at_least = np.column_stack([probes - origin, np.ones(len(probes)), lengths * (1 - _PRODUCT_ERROR)]) @ right
-        if "core" in stock.column_names:
-            np.maximum(at_least, cores**2 * (1 - _PRODUCT_ERROR), out=at_least)
-        if "label" in stock.column_names:
-            at_least[same_label(block, stock)] = np.inf
-
         limit = np.minimum(radius**2, np.finfo(float).max)
         within = at_least <= limit[:, None]
+        if "label" in stock.column_names:
+            within &= ~same_label(block, stock)
         if k is not None and np.count_nonzero(within) > 8 * k * len(probes):
+            if "core" in stock.column_names:
+                np.maximum(at_least, cores**2 * (1 - _PRODUCT_ERROR), out=at_least)
+            np.copyto(at_least, np.inf, where=~within)
             kth = at_least.min(axis=1) if k == 1 else np.partition(at_least, k - 1, axis=1)[:, k - 1]
             within = at_least <= np.minimum(limit, kth + 16 * _PRODUCT_ERROR * (lengths + np.abs(kth)))[:, None]
 

@@ -26,8 +26,8 @@ from shelfwise.session import checkpoint, checkpoint_counted
 POINTS_PER_CELL = 8192
 FAN_OUT = 256
 
-# Splitting aims at a quarter of the capacity, so that an uneven split rarely needs another level.
-_HEADROOM = 4
+# Splitting aims at an eighth of the capacity, so that an uneven split rarely needs another level.
+_HEADROOM = 8
 _TOLERANCE = 1e-9
 
 

@@ -17,7 +17,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfwise.operators.arrays import SLACK, expand_ranges, flattened, portions, values, with_elements
+from shelfwise.operators.arrays import (
+    HASH_MULTIPLIER,
+    SLACK,
+    expand_ranges,
+    flattened,
+    portions,
+    rank_in_runs,
+    rounded,
+    values,
+    with_elements,
+)
 from shelfwise.operators.tiles import Batches
 
 # Sizes that keep the arrays of one step in the processor's cache.
@@ -53,6 +63,14 @@ class _Entries:
         total = np.cumsum(amounts)
         return total - (total - amounts)[self.start[self.row]]
 
+    def prefix_hashes(self) -> np.ndarray:
+        """For each entry, a 64-bit hash of its vector up to there."""
+        mixed = (np.rint(self.weight * 2.0**40).astype(np.int64) + (self.term << 41)).astype(np.uint64)
+        for _ in range(3):
+            mixed ^= mixed >> np.uint64(31)
+            mixed *= HASH_MULTIPLIER
+        return self.running_sum(mixed)
+
     def row_sums(self, amounts: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, amounts, len(self.size))
 
@@ -97,11 +115,13 @@ class Cell:
     def __init__(self, stock: pa.Table):
         stock = stock.sort_by("id").combine_chunks().to_batches()[0]
         terms = stock["terms"].flatten().dictionary_encode()
-        # Cells that divide the terms among them must agree on the order, so there the terms are ranks already.
         divided = "owned" in stock.column_names
-        order = pc.sort_indices(terms.dictionary).to_numpy()
-        if not divided:
-            order = order[np.argsort(-np.bincount(terms.indices)[order], kind="stable")]
+        if divided:
+            # Cells that divide the terms among them must agree on the order, so there the terms are ranks already.
+            order = np.argsort(terms.dictionary)
+        else:
+            total_weight = np.bincount(terms.indices, stock["weights"].flatten())
+            order = np.lexsort((rounded(total_weight), -np.bincount(terms.indices)))
         self.vocabulary = terms.dictionary.take(order)
         self.items = _Entries(with_elements(stock, "terms", np.argsort(order)[terms.indices]))
         self.bonus = values(stock, "bonus", 0.0)
@@ -113,26 +133,25 @@ class Cell:
 
     def _postings(self, rivals: int | None) -> _Postings:
         """An entry is left out if ``rivals`` better vectors are the same up to it, so copies are not all scored."""
-        items, posted = self.items, self.owned.copy()
+        posted = self.owned.copy()
         if rivals is not None:
-            mixed = (np.rint(items.weight * 2.0**40).astype(np.int64) + (items.term << 41)).astype(np.uint64)
-            for _ in range(3):
-                mixed ^= mixed >> np.uint64(31)
-                mixed *= np.uint64(0x9E3779B97F4A7C15)
-            prefix = items.running_sum(mixed)
+            prefix = self.items.prefix_hashes()
             ordered = np.sort(prefix)
             frequent = pa.array(ordered[rivals:][ordered[rivals:] == ordered[:-rivals]])
             entry = np.flatnonzero(posted & pc.is_in(prefix, frequent))
-            entry = entry[np.lexsort((-self.bonus[items.row[entry]], prefix[entry]))]
-            ahead, behind = entry[:-rivals], entry[rivals:]
-            lead = self.bonus[items.row[ahead]] - self.bonus[items.row[behind]]
-            posted[behind[(prefix[ahead] == prefix[behind]) & ((lead == 0) | (lead > SLACK))]] = False
-        return _Postings(items, posted)
+            entry = entry[np.lexsort((-self.bonus[self.items.row[entry]], prefix[entry]))]
+            bonus, place = self.bonus[self.items.row[entry]], rank_in_runs(prefix[entry])
+            late = np.flatnonzero(place >= rivals)
+            # Rivals win by their lower ids on an equal bonus, or by more of it than rounding can take away.
+            tied, lead = bonus[late - rivals] == bonus[late], bonus[late - place[late] + rivals - 1] - bonus[late]
+            posted[entry[late[tied | (lead > SLACK)]]] = False
+        return _Postings(self.items, posted)
 
     def probe_groups(self, batches: Batches, k: int | None = None) -> Iterator[Probes]:
         """The probes in small groups. With ``k``, no more than that many matches of each are wanted."""
         for batch in batches:
             batch = _numbered(_numbered(batch, "terms", self.vocabulary), "excluded", self.items.rows["id"])
+            batch = batch.take(pc.sort_indices(batch["excluded"].value_lengths()))
             for part in portions(batch["terms"].value_lengths().to_numpy() + 4, _ENTRIES_AT_ONCE):
                 yield Probes(self, batch[part], k)
 

@@ -1,4 +1,4 @@
-"""TF-IDF weights from token lists."""
+"""TF-IDF from token lists: a term's count times ``ln((N + 1) / (df + 1))``, scaled to unit length per text."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import lookup
+from shelfwise.operators.sparse.vectors import Vectors
 from shelfwise.session import checkpoint, checkpoint_counted
 
 
@@ -28,24 +29,30 @@ def _per_term(counts: DataFrame) -> DataFrame:
 
 
 def fit(tokens: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The term counts, and the vocabulary ``term, df, n_occurrences, idf`` with ``idf = ln((N + 1) / (df + 1))``."""
+    """The term counts, and the vocabulary ``term, df, n_occurrences, idf, term_no``."""
     counts, n_texts = checkpoint_counted(term_counts(tokens))
     vocabulary = (
         _per_term(counts)
         .groupBy("term")
         .agg(F.count("*").alias("df"), F.sum("tf").alias("n_occurrences"))
         .withColumn("idf", F.ln((n_texts + 1) / (F.col("df") + 1)))
+        .withColumn("term_no", F.monotonically_increasing_id())
     )
     return counts, checkpoint(vocabulary)
 
 
-def weigh(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """``id, term, tf, weight``, the weight being ``tf * idf``. Unknown terms and those with idf 0 drop out."""
-    known = lookup(_per_term(counts), vocabulary.where("idf > 0").select("term", "idf"), "term")
-    return known.selectExpr("id", "term", "tf", "tf * idf AS weight")
+def _raw_weights(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    return lookup(_per_term(counts), vocabulary.where("idf > 0"), "term").withColumn("weight", F.expr("tf * idf"))
 
 
-def unit_length(weights: DataFrame) -> DataFrame:
-    """Scale each text's weights to length 1. A window is safe here: a text's terms all came out of a single row."""
+def weights(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``id, term, tf, weight``. Terms that the vocabulary lacks, or gives an idf of 0, drop out."""
+    # A window is safe here: a text's terms all came out of a single row.
     length = F.sqrt(F.sum(F.expr("weight * weight")).over(Window.partitionBy("id")))
-    return weights.withColumn("weight", F.col("weight") / length)
+    return _raw_weights(counts, vocabulary).select("id", "term", "tf", (F.col("weight") / length).alias("weight"))
+
+
+def vectors(counts: DataFrame, vocabulary: DataFrame, spelled_out: bool = False) -> Vectors:
+    """The :func:`weights` in the form that searches take. Terms travel as numbers unless they are ``spelled_out``."""
+    term = F.col("term" if spelled_out else "term_no")
+    return Vectors.of_texts(_raw_weights(counts, vocabulary).withColumn("term", term))

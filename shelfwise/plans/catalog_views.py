@@ -29,7 +29,8 @@ def with_link_counts(books: DataFrame, links: DataFrame, how: str = "left") -> D
 def book_summary(catalog: Catalog, earlier_books: DataFrame) -> DataFrame:
     """Each book with its publisher by name, its numbers of links, and ``stored_book_id`` unless it is new."""
     earlier = earlier_books.selectExpr("book_id", "book_id AS stored_book_id")
-    books = with_link_counts(with_publisher(catalog.books, catalog.names), catalog.links).join(earlier, "book_id", "left")
+    books = with_link_counts(with_publisher(catalog.books, catalog.names), catalog.links)
+    books = books.join(earlier, "book_id", "left")
     details = [column.removesuffix("_id") for column in catalog.books.columns if column not in ("book_id", "isbn13")]
     return books.select("isbn13", "book_id", "stored_book_id", *details, *LINK_COUNTS.values())
 
@@ -65,7 +66,8 @@ def book_view(catalog: Catalog) -> DataFrame:
 
 def book_documents(catalog: Catalog) -> DataFrame:
     """One ``text`` of title, subjects and synopsis for each book that has a title and a synopsis."""
-    subjects = _linked_names(catalog, "subject").groupBy("book_id").agg(F.sort_array(F.collect_set("name")).alias("tags"))
+    tags = F.sort_array(F.collect_set("name")).alias("tags")
+    subjects = _linked_names(catalog, "subject").groupBy("book_id").agg(tags)
     described = catalog.books.where(has_content("title") & has_content("synopsis"))
     return described.join(subjects, "book_id", "left").select(
         "book_id",

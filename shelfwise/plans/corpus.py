@@ -37,25 +37,25 @@ def stems(tokenized: DataFrame) -> DataFrame:
 
 
 def vocabulary(books: DataFrame) -> DataFrame:
-    """``term, df, n_occurrences, idf`` over the books."""
+    """``term, df, n_occurrences, idf, term_no`` over the books."""
     return tfidf.fit(tokens(books))[1]
 
 
 def weights(books: DataFrame) -> DataFrame:
     """``id, term, tf, weight``: each book's TF-IDF weights, scaled to unit length."""
-    return tfidf.unit_length(tfidf.weigh(*tfidf.fit(tokens(books))))
+    return tfidf.weights(*tfidf.fit(tokens(books)))
 
 
-def vectors(books: DataFrame) -> Vectors:
-    """The :func:`weights` in the form that searches take."""
-    return Vectors.of_texts(tfidf.weigh(*tfidf.fit(tokens(books))))
+def vectors(books: DataFrame, spelled_out: bool = False) -> Vectors:
+    """The :func:`weights` in the form that searches take. Reports that name terms need them ``spelled_out``."""
+    return tfidf.vectors(*tfidf.fit(tokens(books)), spelled_out)
 
 
-def record_weights(typed: DataFrame, id_column: str, fitted: DataFrame) -> DataFrame:
-    """The unscaled weights of the typed records that have a title and a synopsis, under a ``fitted`` vocabulary."""
+def record_term_counts(typed: DataFrame, id_column: str) -> DataFrame:
+    """The term counts of the typed records that have a title and a synopsis, to weigh by a fitted vocabulary."""
     described = typed.where(has_content("title") & has_content("synopsis"))
     as_entries = described.selectExpr(f"{id_column} AS book_id", "title", "subjects AS tags", "synopsis AS description")
-    return tfidf.weigh(tfidf.term_counts(tokens(as_entries)), fitted).drop("tf")
+    return tfidf.term_counts(tokens(as_entries))
 
 
 def scaled_figures(books: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.constraints import delete_where
-from shelfwise.operators.joins import lookup
 from shelfwise.plans.search import run_searches
 from shelfwise.session import checkpoint
 from shelfwise.sources.catalog import LINK_TABLES, NAME_TABLES, Catalog, stored_table

@@ -23,9 +23,8 @@ def build(warehouse: Warehouse) -> None:
     """Publish ``flat_books`` and ``flat_ratings``, and the books with overlong keys as ``flat_quarantine``."""
     typed = warehouse.read("typed_books").drop("line_id")
     reason = first_match({"isbn13_too_long": F.length("isbn13") > 13, "isbn_too_long": F.length("isbn") > 10})
-    winners = checkpoint(
-        best_records(typed).withColumn("isbn", F.trim("isbn")).select(*column_names(TYPED_BOOKS), reason.alias("reason"))
-    )
+    winners = best_records(typed).withColumn("isbn", F.trim("isbn"))
+    winners = checkpoint(winners.select(*column_names(TYPED_BOOKS), reason.alias("reason")))
     narrowed = {"pages": F.col("pages").try_cast("smallint"), "msrp": F.col("msrp").try_cast("decimal(10,2)")}
     books = winners.where("reason IS NULL").drop("reason").withColumns(narrowed)
     numbers = books.selectExpr("isbn13", "isbn AS isbn10")

@@ -13,7 +13,7 @@ from shelfwise.operators.joins import union_all
 from shelfwise.operators.merge import assign_ids
 from shelfwise.plans import book_load, migration, reader_load
 from shelfwise.schemas import STORED_TABLES
-from shelfwise.session import in_parallel
+from shelfwise.session import in_parallel, scratch_scope
 from shelfwise.sources import files
 from shelfwise.sources.catalog import NAME_KINDS, Catalog, of_kind
 from shelfwise.sources.feeds import Feed
@@ -91,5 +91,6 @@ def refresh(warehouse: Warehouse, feeds: Feeds, run_id: str, steps: Sequence[str
     }
     pending = [step for step in REFRESH_STEPS if step in steps and warehouse.progress(f"refresh_{step}") != run_id]
     for step in pending:
-        jobs[step](progress={f"refresh_{step}": run_id})
+        with scratch_scope(warehouse.spark):
+            jobs[step](progress={f"refresh_{step}": run_id})
     return pending

@@ -118,7 +118,8 @@ def plan_changes(typed: DataFrame, catalog: Catalog, link_kinds: Sequence[str] =
     rows = lookup(books, publishers, "publisher", "left").withColumn("msrp_currency", F.lit(None).cast("string"))
 
     all_books = book_ids(catalog.books.select("isbn13", "book_id").union(books.select("isbn13", "book_id")))
-    links = lookup(lookup(links, all_books, "isbn13"), ids.withColumnRenamed("name", "label"), ["kind", "label"], "left")
+    labels = ids.withColumnRenamed("name", "label")
+    links = lookup(lookup(links, all_books, "isbn13"), labels, ["kind", "label"], "left")
     links = links.selectExpr(
         "*", "if(kind = 'author', 'Author', NULL) AS role", "if(kind = 'related', label, NULL) AS rel_type"
     )
@@ -129,7 +130,9 @@ def plan_changes(typed: DataFrame, catalog: Catalog, link_kinds: Sequence[str] =
     )
 
 
-def migrate(warehouse: Warehouse, link_kinds: Sequence[str] = LINK_KINDS, progress: dict | None = None) -> CatalogChanges:
+def migrate(
+    warehouse: Warehouse, link_kinds: Sequence[str] = LINK_KINDS, progress: dict | None = None
+) -> CatalogChanges:
     """Migrate the whole typed table and publish the eight catalogue tables together."""
     changes = plan_changes(warehouse.read("typed_books"), Catalog.from_tables(warehouse.read), link_kinds)
     warehouse.publish(replace=warehouse.merged({"books": changes.books}), append=changes.additions(), progress=progress)

@@ -57,7 +57,7 @@ def most_rated_matrix(books: DataFrame, size: int) -> DataFrame:
     chosen, (counts, vocabulary) = in_parallel(
         books.sparkSession, lambda: checkpoint(chosen), lambda: tfidf.fit(corpus.tokens(books))
     )
-    weights = tfidf.unit_length(tfidf.weigh(counts.join(F.broadcast(chosen), "id"), vocabulary))
+    weights = tfidf.weights(counts.join(F.broadcast(chosen), "id"), vocabulary)
     return _gram_matrix(chosen, checkpoint(weights.drop("tf"))).toDF("row_id", "col_id", "cosine")
 
 

@@ -24,9 +24,12 @@ class TextClusters:
     vectors: Vectors
 
     @classmethod
-    def by_density(cls, books: DataFrame, eps: float, min_samples: int) -> TextClusters:
-        """DBSCAN by cosine distance. A book without weights is its own only neighbour."""
-        vectors = corpus.vectors(books)
+    def by_density(cls, books: DataFrame, eps: float, min_samples: int, spelled_out: bool = True) -> TextClusters:
+        """DBSCAN by cosine distance. A book without weights is its own only neighbour.
+
+        Only :meth:`profiles` needs the terms ``spelled_out``; the search is faster without.
+        """
+        vectors = corpus.vectors(books, spelled_out)
         ids = books.select(F.col("book_id").alias("id"))
         labels = dbscan.clusters(neighborhoods.of_sparse_vectors(ids, vectors, eps, min_samples))
         return cls(labels.select("id", "n_neighbors", "point_type", "cluster_id"), vectors)

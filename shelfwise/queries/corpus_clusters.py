@@ -13,8 +13,8 @@ from shelfwise.queries._inputs import by_book, corpus_books
 from shelfwise.queries.features import scale_numeric
 
 
-def _text_clusters(spark: SparkSession, folder: str) -> TextClusters:
-    return TextClusters.by_density(corpus_books(spark, folder), eps=0.6, min_samples=5)
+def _text_clusters(spark: SparkSession, folder: str, spelled_out: bool = False) -> TextClusters:
+    return TextClusters.by_density(corpus_books(spark, folder), eps=0.6, min_samples=5, spelled_out=spelled_out)
 
 
 def dbscan_books(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +29,7 @@ def similar_books_in_cluster(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each text cluster's size, five leading terms and most typical book."""
-    return _text_clusters(spark, folder).profiles(5)
+    return _text_clusters(spark, folder, spelled_out=True).profiles(5)
 
 
 def kmeans_books(spark: SparkSession, folder: str) -> DataFrame:

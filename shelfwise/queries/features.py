@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import lemmas
 from shelfwise.operators.ranking import best_k
-from shelfwise.operators.sparse.tfidf import unit_length
+from shelfwise.operators.sparse.tfidf import weights
 from shelfwise.plans import corpus
 from shelfwise.queries._inputs import by_book, corpus_books
 from shelfwise.sources.snapshot import Snapshot
@@ -42,7 +42,7 @@ def lemmatize_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def term_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Every term with its frequencies and its idf."""
-    return corpus.vocabulary(corpus_books(spark, folder))
+    return corpus.vocabulary(corpus_books(spark, folder)).drop("term_no")
 
 
 def tfidf(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,8 +61,8 @@ def tfidf_new_books(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     warehouse = Warehouse.scratch(snapshot)
     warehouse.publish(replace={"vocabulary": term_vocabulary(spark, folder)})
-    weights = corpus.record_weights(snapshot.read_spread("typed_books"), "isbn", warehouse.read("vocabulary"))
-    return unit_length(weights).withColumnRenamed("id", "isbn")
+    counts = corpus.record_term_counts(snapshot.read_spread("typed_books"), "isbn")
+    return weights(counts, warehouse.read("vocabulary")).withColumnRenamed("id", "isbn")
 
 
 def scale_numeric(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,8 @@ def migrate_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def best_record_per_isbn13(spark: SparkSession, folder: str) -> DataFrame:
     """The winning record of each isbn13, and its ISBN-10 unless that is ambiguous."""
     compared = ["title", "title_long", "publisher", "date_published"]
-    winners = book_records.cleaned_winners(Snapshot(spark, folder).read("typed_books").select("isbn", "isbn13", *compared))
+    records = Snapshot(spark, folder).read("typed_books").select("isbn", "isbn13", *compared)
+    winners = book_records.cleaned_winners(records)
     return winners.select("isbn13", "isbn", "isbn10", "title", "publisher", "date_published", "n_records")
 
 

@@ -45,7 +45,7 @@ def similar_books_hybrid(spark: SparkSession, folder: str) -> DataFrame:
 
 def explain_similar_books(spark: SparkSession, folder: str) -> DataFrame:
     """The three shared terms that add most to each row of :func:`similar_books`."""
-    vectors = _vectors(spark, folder)
+    vectors = corpus.vectors(corpus_books(spark, folder), spelled_out=True)
     return by_book(similarity.leading_terms(nearest_neighbors(vectors, NEIGHBORS), vectors, 3))
 
 
@@ -54,7 +54,7 @@ def similar_catalog_books(spark: SparkSession, folder: str) -> DataFrame:
     catalog = Snapshot(spark, folder).catalog()
     documents = catalog_views.book_documents(catalog)
     tokens = documents.select(F.col("book_id").alias("id"), words.tokenize("text").alias("tokens"))
-    ranked = nearest_neighbors(Vectors.of_texts(tfidf.weigh(*tfidf.fit(tokens))), NEIGHBORS)
+    ranked = nearest_neighbors(tfidf.vectors(*tfidf.fit(tokens)), NEIGHBORS)
     numbered = lookup(ranked, catalog.books.selectExpr("book_id AS other_id", "isbn13 AS other_isbn13"), "other_id")
     return by_book(numbered).select("book_id", "other_id", "other_isbn13", "rank", "cosine")
 

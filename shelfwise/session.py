@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.sources.files import locate
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,6 +25,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_paths: ContextVar[list[str]] = ContextVar("scratch_paths")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The jobs also run in any session of your own."""
@@ -34,17 +40,34 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may leave that setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.split("[")[0] != "local":
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="shelfwise-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-"))
+        folder = context.getCheckpointDir()
+    return f"{folder}/shelfwise-{context.applicationId}"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    _scratch_paths.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made within the block when it ends. DataFrames that read them end with it."""
+    made = []
+    outer = _scratch_paths.set(made)
+    try:
+        yield
+    finally:
+        _scratch_paths.reset(outer)
+        for path in made:
+            file_system, located = locate(spark, path)
+            file_system.delete(located, True)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -71,15 +94,18 @@ def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return saved, measured["rows"]
 
 
+def is_narrow(scan: DataFrame) -> bool:
+    """Whether a scan has so few splits that one large row group would leave most cores idle."""
+    return scan.rdd.getNumPartitions() < 2 * scan.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Use every core for costly per-row work on a scan of few splits; a wide scan is left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    """Use every core for costly per-row work on a narrow scan; a wide one is left alone."""
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, key) if is_narrow(scan) else scan
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    shared_folder(spark)
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in started]

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import csv_records
 from shelfwise.functions.strings import null_if_empty
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import broadcast_if_small, lookup
 from shelfwise.operators.ranking import number_rows, top_k
 from shelfwise.schemas import FEED_LINES, column_names
-from shelfwise.session import checkpoint, checkpoint_measured, spread
+from shelfwise.session import checkpoint, checkpoint_counted, checkpoint_measured, spread
 from shelfwise.sources import files
 
 IDS_PER_FILE = 10**10
@@ -123,12 +123,12 @@ def _records(scanned: DataFrame, text_format: Format) -> DataFrame:
     return records.withColumns(numbered).select(*column_names(FEED_LINES))
 
 
-def _with_split_start(lines: DataFrame, value: Column, aggregate: Aggregate = F.sum) -> DataFrame:
-    """Add the first ``seq`` of each line's split, and an aggregate of ``value`` over the file ``before`` the split."""
+def _split_starts(lines: DataFrame, value: Column, aggregate: Aggregate = F.sum) -> DataFrame:
+    """Each split with its first ``seq``, and an aggregate of ``value`` over the part of its file ``before`` it."""
     splits = lines.groupBy(*_SPLIT).agg(aggregate(value).alias("value"), F.min("seq").alias("first_seq"))
     earlier = Window.partitionBy("file_name").orderBy("path", "block").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(aggregate(F.col("value")).over(earlier), F.lit(0))
-    return lines.join(splits.select(*_SPLIT, "first_seq", before.alias("before")), _SPLIT)
+    return splits.select(*_SPLIT, "first_seq", before.alias("before"))
 
 
 def _running(
@@ -136,12 +136,13 @@ def _running(
 ) -> DataFrame:
     """Add an aggregate of ``value`` from the start of each file, with windows no larger than a split."""
     within_split = aggregate(value).over(Window.partitionBy(*_SPLIT).orderBy("seq"))
-    started = _with_split_start(lines, value, aggregate)
+    started = lines.join(_split_starts(lines, value, aggregate), _SPLIT)
     return started.withColumn(name, combine(F.col("before"), within_split)).drop("before", "first_seq")
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
-    return _with_split_start(lines, F.lit(1)).withColumn("line_no", F.expr("before + seq - first_seq + 1"))
+    starts = broadcast_if_small(*checkpoint_counted(_split_starts(lines, F.lit(1))))
+    return spread(lines, "seq").join(starts, _SPLIT).withColumn("line_no", F.expr("before + seq - first_seq + 1"))
 
 
 def _with_spans(lines: DataFrame) -> DataFrame:

@@ -7,14 +7,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of a path, and the path in the form that it takes."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the files and folders that a path or glob pattern matches."""
-    file_system, located = _locate(spark, pattern)
+    file_system, located = locate(spark, pattern)
     return [status.getPath().getName() for status in file_system.globStatus(located) or []]
 
 
@@ -26,7 +27,7 @@ def require(spark: SparkSession, *paths: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     stream = file_system.open(located)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -36,8 +37,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a new file appear whole or not at all. Raise if the path is taken."""
-    file_system, located = _locate(spark, path)
-    _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    file_system, located = locate(spark, path)
+    _, draft = locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())

@@ -27,7 +27,8 @@ def fits_text_files(archive: DataFrame, text_format: Format) -> bool:
         short = F.regexp_count(line, F.lit("\n")) < MAX_LINES_PER_RECORD
         whole = (whole & ~csv_records.has_unpaired_quote(line)) | (csv_records.is_record(line) & short)
     unchanged = whole & ~line.endswith("\r") & ~line.startswith("\N{ZERO WIDTH NO-BREAK SPACE}")
-    gap_free = F.expr("min(line_no) = 1 AND max(line_no) = count(*) AND min(line_id - line_no) = max(line_id - line_no)")
+    offset = F.col("line_id") - F.col("line_no")
+    gap_free = F.expr("min(line_no) = 1 AND max(line_no) = count(*)") & (F.min(offset) == F.max(offset))
     per_file = archive.groupBy("file_name").agg((F.every(unchanged) & gap_free).alias("fits"))
     return bool(per_file.agg(F.every(F.col("fits") & F.col("file_name").rlike(r"\A[\w.-]{1,200}\z"))).first()[0])
 

@@ -70,13 +70,17 @@ def daily_counters(stream: Stream) -> StreamingQuery:
     """Keep the loader's counters per landing day. The state is a row per day, so no line is ever too late."""
     days = book_load.classify(stream.lines()).groupBy(F.to_date("landed_at").alias("landed_on"))
     counters = days.agg(*book_load.counters(F.col("status")))
-    return stream.publish("daily_counters", counters, lambda rows, _: {"replace": {"daily_book_counters": rows}}, "complete")
+
+    def step(totals: DataFrame, _: int) -> dict:
+        return {"replace": {"daily_book_counters": totals}}
+
+    return stream.publish("daily_counters", counters, step, "complete")
 
 
 def fit_corpus(warehouse: Warehouse, entries: DataFrame) -> None:
     """Publish the ``vocabulary`` and the ``corpus_vectors`` that :func:`match_new_books` compares with."""
     counts, vocabulary = tfidf.fit(corpus.tokens(corpus.clean(entries)))
-    vectors = Vectors.of_texts(tfidf.weigh(counts, vocabulary))
+    vectors = tfidf.vectors(counts, vocabulary)
     warehouse.publish(
         replace={"vocabulary": vocabulary, "corpus_vectors": vectors.packed},
         progress={"corpus_size": [vectors.count, vectors.entries]},
@@ -90,7 +94,7 @@ def match_new_books(stream: Stream, k: int = 5) -> StreamingQuery:
     def step(lines: DataFrame, _: int) -> dict:
         records = book_load.typed_records(book_load.valid_lines(lines))
         records = checkpoint(records.select("line_id", "isbn", "title", "subjects", "synopsis"))
-        vectors = Vectors.of_texts(corpus.record_weights(records, "line_id", warehouse.read("vocabulary")))
+        vectors = tfidf.vectors(corpus.record_term_counts(records, "line_id"), warehouse.read("vocabulary"))
         matches = top_matches(vectors, Vectors(warehouse.read("corpus_vectors"), *warehouse.progress("corpus_size")), k)
         matches = matches.withColumnsRenamed({"id": "line_id", "other_id": "book_id"})
         return {"append": {"new_book_matches": matches.join(records.select("line_id", "isbn"), "line_id")}}

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwise.session import scratch_scope
 from shelfwise.sources.feeds import Feed
 from shelfwise.sources.warehouse import Tables, Warehouse
 
@@ -40,7 +41,8 @@ class Stream:
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             if batch_id > self.warehouse.progress(job, -1):
-                self.warehouse.publish(**step(batch, batch_id), progress={job: batch_id})
+                with scratch_scope(self.warehouse.spark):
+                    self.warehouse.publish(**step(batch, batch_id), progress={job: batch_id})
             else:
                 # The batch must still run through, or a stateful query would not save its state.
                 batch.write.format("noop").mode("append").save()

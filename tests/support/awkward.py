@@ -1,4 +1,4 @@
-"""A small export full of odd rows, ties, copies and hot keys. All of it, the corrupt text too, is made up for the tests."""
+"""A small export of odd rows, ties, copies, hot keys and corrupt text, all of it made up for the tests."""
 
 from __future__ import annotations
 
@@ -55,8 +55,10 @@ DATES = ["2020-05-17", "2020-05-17T08:00:00Z", 2020, "2020-05", "2020-02-30", "2
 DATES += ["0000", "0000-01-01", "0001", "1582-10-10", "9999-12-31", " ", 999, None, "1900-02-29"]
 
 ODD_CSV = ["", ";;", '"";a;1', "x;a;1", "1.0;a;1", " +3 ;a;1", "4\t;a;1", f"{2**63};a;1", "5;a", "5;a;1;", '6;"a"b;1']
-ODD_CSV += ['7;"a;""b""";"1"', '8;"two\nlines";9', '9;"ends\n";"\n9"', '2;"a\r\n\nb";', r"3;a\;1", "user_id;location;age"]
-NUMBERS = ["", '""', "5", "120", "121", "34 yrs", "-30", "9.0", "25.0", "NULL", "7-8", "-", "40000", " 8 ", "0" * 30 + "9"]
+ODD_CSV += ['7;"a;""b""";"1"', '8;"two\nlines";9', '9;"ends\n";"\n9"', '2;"a\r\n\nb";', r"3;a\;1"]
+ODD_CSV += ["user_id;location;age"]
+NUMBERS = ["", '""', "5", "120", "121", "34 yrs", "-30", "9.0", "25.0", "NULL", "7-8", "-", "40000", " 8 "]
+NUMBERS += ["0" * 30 + "9"]
 
 
 def _feed(name: str, contents: list[list[str]]) -> list[dict]:
@@ -91,7 +93,8 @@ def _feeds(pick: random.Random) -> dict[str, list[dict]]:
     ]
 
     def user() -> str:
-        return f"{pick.choice([7, pick.randrange(45)])};{pick.choice(['', ' ', 'é' * 250, 'é' * 251])};{pick.choice(NUMBERS)}"
+        user_id, location = pick.choice([7, pick.randrange(45)]), pick.choice(["", " ", "é" * 250, "é" * 251])
+        return f"{user_id};{location};{pick.choice(NUMBERS)}"
 
     def rating() -> str:
         isbn = pick.choice(["", '""', "hot", " hot ", "x" * 45 + str(pick.randrange(3)), f"i{pick.randrange(9)}"])
@@ -176,7 +179,8 @@ def _catalog(pick: random.Random) -> dict[str, list[dict]]:
 
 def _prose(pick: random.Random, topic: int) -> str:
     own = [f"{'klmnopqr'[topic]}word{ending}" for ending in ("a", "b", "ies", "s", "us", "oes")]
-    return " ".join(pick.choices(own, k=6) + pick.sample(["The", "ties", "İt's", "sci-fi", f"a{NBSP}b", "42", "\x0bmice"], 2))
+    odd = ["The", "ties", "İt's", "sci-fi", f"a{NBSP}b", "42", "\x0bmice"]
+    return " ".join(pick.choices(own, k=6) + pick.sample(odd, 2))
 
 
 def _readers_and_corpus(pick: random.Random) -> dict[str, list[dict]]:
@@ -203,7 +207,9 @@ def _readers_and_corpus(pick: random.Random) -> dict[str, list[dict]]:
     return {
         "book_corpus": [entry(n) for n in range(180)],
         "users": [{"user_id": n, "location": "x" * (240 + n), "age": pick.choice([None, 15, 16])} for n in range(30)],
-        "ratings": [{"user_id": user, "isbn": isbn, "book_rating": pick.choice(values)} for user, isbn in sorted(pairs)],
+        "ratings": [
+            {"user_id": user, "isbn": isbn, "book_rating": pick.choice(values)} for user, isbn in sorted(pairs)
+        ],
     }
 
 

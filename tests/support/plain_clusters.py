@@ -50,7 +50,8 @@ def dbscan(ids: list[int], apart: np.ndarray, eps: float, min_samples: int) -> l
     for row, book_id in enumerate(ids):
         cluster = min((ids[first] for first in lowest[near[row] & core]), default=None)
         kind = "core" if core[row] else "noise" if cluster is None else "border"
-        rows.append({"book_id": book_id, "n_neighbors": int(near[row].sum()), "point_type": kind, "cluster_id": cluster})
+        count = int(near[row].sum())
+        rows.append({"book_id": book_id, "n_neighbors": count, "point_type": kind, "cluster_id": cluster})
     return rows
 
 

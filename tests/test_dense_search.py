@@ -94,6 +94,14 @@ def test_most_stable_clusters(found, run):
     assert_same_rows(by_book(found[run], "cluster_id"), plain.hdbscan(IDS, APART))
 
 
+def test_most_stable_clusters_when_many_edges_are_equally_long(spark):
+    starts = (0, 9, 30, 38.25, 100)
+    line = np.array([[start + step] for start in starts for step in range(8)] + [[50.0]])
+    rows = spark.createDataFrame(enumerate(line.tolist()), "id bigint, vector array<double>")
+    labels = hdbscan.hdbscan(checkpoint(rows), 3, 3, edges_per_piece=2).toDF("book_id", "cluster_id")
+    assert_same_rows(rows_of(labels), plain.hdbscan(list(range(len(line))), plain.distances(line), size=3))
+
+
 def test_a_deep_tree_keeps_cells_small_and_searches_exact(points, monkeypatch):
     monkeypatch.setattr(pivot_tree, "FAN_OUT", 4)
     sites = Sites.of(points)

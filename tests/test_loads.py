@@ -115,7 +115,12 @@ def test_a_refresh_that_stops_at_the_ratings_keeps_the_users_and_resumes(spark,
 
 @pytest.mark.parametrize(
     ("start", "rule"),
-    [("2;;Y;T;;;;0", "pages"), ("2;ten;Y;T;;;;1", "unique_isbn10"), ("2;;Y;;;;;1", "title"), ("2;;Y;T;;;;x", "readable")],
+    [
+        ("2;;Y;T;;;;0", "pages"),
+        ("2;ten;Y;T;;;;1", "unique_isbn10"),
+        ("2;;Y;;;;;1", "title"),
+        ("2;;Y;T;;;;x", "readable"),
+    ],
 )
 def test_one_bad_book_row_refuses_the_whole_load(warehouse, land, start, rule):
     feed = land("books/b.csv", "header", "1;ten;X;T;;;;1" + ";" * 13, start + ";" * 13)

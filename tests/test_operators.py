@@ -11,7 +11,8 @@ from shelfwise.operators.joins import lookup
 from shelfwise.operators.lemmas import lemmatize
 from shelfwise.operators.ranking import number_rows, top_k
 from shelfwise.operators.scaling import scale
-from shelfwise.session import checkpoint, shared_folder
+from shelfwise.session import checkpoint, in_parallel, scratch_scope, shared_folder
+from shelfwise.sources.files import matching_names
 from tests.support.exports import tuples_of
 
 
@@ -76,6 +77,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scope_removes_its_own_intermediate_results_only(spark):
+    files = checkpoint(spark.range(3).coalesce(1)).inputFiles()
+    with scratch_scope(spark):
+        (inner,) = in_parallel(spark, lambda: checkpoint(spark.range(3).coalesce(1)))
+        files += inner.inputFiles()
+    assert [bool(matching_names(spark, file)) for file in files] == [True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
