@@ -86,7 +86,10 @@ def export_tables(args: argparse.Namespace) -> None:
 
 def show(args: argparse.Namespace) -> None:
     """Show the first rows of a table."""
-    _print(_warehouse(args).read(args.table))
+    warehouse = _warehouse(args)
+    if args.table not in warehouse:
+        raise SystemExit(f"No table {args.table!r} has been written to {args.warehouse}.")
+    _print(warehouse.read(args.table))
 
 
 def load_books(args: argparse.Namespace) -> None:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.clustering.spanning_tree import spanning_tree
 from shelfwise.operators.components import connected_components
-from shelfwise.operators.dense.pivot_tree import POINTS_PER_CELL, PivotTree
+from shelfwise.operators.dense.pivot_tree import PivotTree
 from shelfwise.operators.dense.points import Sites, for_members
 from shelfwise.operators.dense.search import site_core_distances
 from shelfwise.operators.joins import lookup
@@ -36,12 +36,12 @@ def hdbscan(
     points: DataFrame,
     min_samples: int,
     min_cluster_size: int,
-    capacity: int = POINTS_PER_CELL,
+    capacity: int | None = None,
     edges_per_piece: int = EDGES_PER_PIECE,
 ) -> DataFrame:
     """``id, cluster_id`` for every point: the lowest id in its selected cluster, or null for noise."""
     sites = Sites.of(points)
-    tree = PivotTree.build(sites.table, sites.count, capacity)
+    tree = PivotTree.of(sites, capacity)
     cored, measured = checkpoint_measured(
         tree.points.join(site_core_distances(tree, min_samples), "id"), cores=F.count("core")
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.arrays import SLACK, Pairs, rounded, values
 from shelfwise.operators.components import connected_components, join_sets
 from shelfwise.operators.dense import distances
-from shelfwise.operators.dense.pivot_tree import POINTS_PER_CELL, PivotTree
+from shelfwise.operators.dense.pivot_tree import PivotTree
 from shelfwise.operators.dense.points import Sites
 from shelfwise.operators.joins import lookup, union_all
 from shelfwise.operators.ranking import DECIMALS
@@ -30,9 +30,13 @@ from shelfwise.session import checkpoint, checkpoint_counted
 
 _FINDINGS = "eps_no int, id bigint, other_id bigint, found bigint"
 
-# A cell is crowded when this share of its capacity lies within half of eps of its pivot.
+# A cell is crowded when this many points, or this share of its capacity, lie within half of eps of its pivot.
+_CROWD = 512
 _CROWDED_SHARE = 1 / 16
 
+# Among so few points even a crowd has too few pairs to be worth looking for.
+_POINTS_WITHOUT_CROWDS = 8192
+
 
 @dataclass(frozen=True)
 class Neighborhoods:
@@ -54,7 +58,7 @@ def of_points(
     min_samples: int,
     exact_counts: bool = False,
     reach: float = 1.0,
-    capacity: int = POINTS_PER_CELL,
+    capacity: int | None = None,
 ) -> Neighborhoods:
     """The Euclidean neighbourhoods of ``id, vector``.
 
@@ -63,7 +67,7 @@ def of_points(
     links serve to tell border from noise, but not to form clusters.
     """
     sites = Sites.of(points)
-    tree = PivotTree.build(sites.table, sites.count, capacity)
+    tree = PivotTree.of(sites, capacity, split_above=_POINTS_WITHOUT_CROWDS)
     findings = _search_tree(tree, eps, min_samples, exact_counts, reach)
     return Neighborhoods(sites.members(), checkpoint(findings), eps, min_samples)
 
@@ -115,10 +119,9 @@ def _search_tree(
 
     # Points within half of eps of a pivot are all neighbours of each other.
     near_pivot = F.element_at("path", -1).distance <= min(eps) / 2
-    crowds = tree.points.where(near_pivot).groupBy("cell").count()
-    crowds, n_crowds = checkpoint_counted(
-        crowds.where(F.col("count") >= max(min_samples, tree.capacity * _CROWDED_SHARE, 2)).select("cell")
-    )
+    enough = F.col("count") >= max(min(_CROWD, tree.capacity * _CROWDED_SHARE), min_samples, 2)
+    crowds = tree.points.where(near_pivot).groupBy("cell").count().where(enough)
+    crowds, n_crowds = checkpoint_counted(crowds.select("cell"))
     if n_crowds == 0:
         return search(tree.points, tree.points)
 
@@ -128,8 +131,8 @@ def _search_tree(
         return search(tree.points, loose).unionByName(search(tree.points, crowded))
 
     # Crowds whose pivots are connected are one cluster, and need not be compared any further.
-    pivots = tree.points.where("id = cell").join(crowds, "cell").select("id", "vector", "mass")
-    links = _search_tree(PivotTree.build(pivots, n_crowds, tree.capacity), [min(eps)], 1, False, 1.0)
+    pivots = tree.points.where("id = cell").join(crowds, "cell")
+    links = _search_tree(PivotTree.of(Sites.of(pivots), tree.capacity), [min(eps)], 1, False, 1.0)
     labels = connected_components(links).selectExpr("id AS cell", "component AS label")
     crowded = checkpoint(crowded.join(labels, "cell", "left").withColumn("label", F.coalesce("label", "cell")))
     every_eps = f"explode(sequence(0, {len(eps) - 1})) AS eps_no"

@@ -11,12 +11,14 @@ from shelfwise.operators.arrays import matrix, values
 from shelfwise.operators.components import connected_components
 from shelfwise.operators.dense.distances import close_pairs
 from shelfwise.operators.dense.pivot_tree import PivotTree
-from shelfwise.operators.dense.search import UNLIMITED
 from shelfwise.operators.joins import lookup, union_all
 from shelfwise.operators.ranking import first_per_key
 from shelfwise.operators.tiles import Batches
 from shelfwise.session import checkpoint_counted, checkpoint_measured
 
+# Up to this many points are spanned in one task sooner than a single step over the cluster ends.
+POINTS_PER_TASK = 8192
+
 _EDGES = "id bigint, other_id bigint, distance double"
 _LABELLED_EDGES = "id bigint, label bigint, other_id bigint, other_label bigint, distance double"
 
@@ -28,7 +30,7 @@ def spanning_tree(tree: PivotTree) -> DataFrame:
     each fragment takes its shortest edge to another one, which halves their number in every step.
     Equal distances may close a cycle, which does no harm.
     """
-    if tree.depth == 0:
+    if tree.depth == 0 and tree.count <= POINTS_PER_TASK:
         return tree.points.drop("path").groupBy("cell").applyInArrow(_span_one_cell, _EDGES)
 
     points, chosen = tree.points.withColumn("label", F.col("id")), []
@@ -46,18 +48,20 @@ def spanning_tree(tree: PivotTree) -> DataFrame:
 
 
 def _shortest_edges(tree: PivotTree) -> tuple[DataFrame, int]:
-    """The shortest edge out of each fragment, and their number. The largest is costly to search from and sits out."""
+    """The shortest edge out of each fragment, and their number. The largest, costly to search from, may sit out."""
     # An edge within the cells of a fragment bounds its search of all others.
-    unlimited = tree.over(tree.points.withColumn("radius", F.lit(UNLIMITED)))
-    members = tree.points.select("label", F.lit(UNLIMITED).alias("distance"), "mass")
+    members = tree.points.select("label", F.lit(np.inf).alias("distance"), "mass")
     best, seen = checkpoint_measured(
-        union_all(unlimited.visit_own_cells(_nearest_stranger, _LABELLED_EDGES), members)
+        union_all(tree.visit_own_cells(_nearest_stranger, _LABELLED_EDGES), members)
         .groupBy("label")
         .agg(F.min(F.struct("distance", "id", "other_id", "other_label")).alias("edge"), F.sum("mass").alias("size"))
         .select("label", "edge.*", "size"),
         largest=F.max_by("label", F.struct("size", "label")),
         unbounded=F.count_if(F.isnull("id")),
+        fragments=F.count("label"),
     )
+    if tree.depth == 0:
+        return best, seen["fragments"]
     best = best.where(F.col("label") != seen["largest"]).drop("size")
 
     def search(askers: DataFrame, known: DataFrame) -> tuple[DataFrame, int]:

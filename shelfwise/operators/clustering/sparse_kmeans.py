@@ -2,59 +2,68 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import broadcast_if_small, lookup
-from shelfwise.session import checkpoint, checkpoint_measured
+from shelfwise.operators.sparse.vectors import Vectors
+from shelfwise.session import checkpoint_measured
 
 _LEAVE_ONE_OUT_PASSES = 5
 
 
-def sparse_kmeans(vectors: DataFrame, k: int, unsettled_share: float = 0.03) -> DataFrame:
+def sparse_kmeans(vectors: Vectors, k: int, unsettled_share: float = 0.03) -> DataFrame:
     """``id, cluster_id, distance`` to the cluster's mean, once at most ``unsettled_share`` have a nearer mean.
 
     The start deals the vectors out by a hash. A sparse vector is closest to any mean that contains
     it, which would freeze that start. So the first passes judge each vector as if it had left its
     cluster (Hartigan 1975); plain Lloyd passes, which always converge, finish.
     """
-
-    def per_cluster(template: str) -> Column:
-        return F.expr("array(" + ", ".join(template.format(c=cluster) for cluster in range(k)) + ")")
-
-    postings = checkpoint(vectors.select("id", "term", "weight"))
-    opening = postings.groupBy("id").agg(F.pmod(F.xxhash64("id"), F.lit(k)).cast("int").alias("next_id"))
-    next_sizes = per_cluster("count_if(next_id = {c})")
-    labels, seen = checkpoint_measured(opening, sizes=next_sizes)
+    next_sizes = _per_cluster(k, "count_if(next_id = {c})")
+    error_added = _per_cluster(k, "gaps[{c}] * sizes[{c}] / greatest(sizes[{c}] + if(cluster_id = {c}, -1, 1), 1)")
+    dealt = vectors.weights().select("id").distinct().selectExpr("id", f"int(pmod(xxhash64(id), {k})) AS next_id")
+    labels, seen = checkpoint_measured(dealt, sizes=next_sizes)
     total = sum(seen["sizes"])
 
     for passes in count(1):
-        sizes = F.lit(list(seen["sizes"]))
-        members = postings.join(broadcast_if_small(labels.selectExpr("id", "next_id AS cluster_id"), total), "id")
-        sums = members.groupBy("term").agg(per_cluster("sum(if(cluster_id = {c}, weight, 0))").alias("total"))
-        centres, shape = checkpoint_measured(
-            sums, terms=F.count(F.lit(1)), squares=per_cluster("sum(total[{c}] * total[{c}])")
-        )
-        # An empty cluster divides by zero, gives null and is never chosen.
-        to_mean = "abs(1 - try_divide(2 * dots[{c}] - try_divide(squares[{c}], sizes[{c}]), sizes[{c}]))"
-        effect = "gaps[{c}] * sizes[{c}] / greatest(sizes[{c}] + if(cluster_id = {c}, -1, 1), 1)"
+        current = broadcast_if_small(labels.selectExpr("id", "next_id AS cluster_id"), total)
         judged = (
-            lookup(members, broadcast_if_small(centres, shape["terms"]), "term")
-            .groupBy("id", "cluster_id")
-            .agg(per_cluster("sum(weight * total[{c}])").alias("dots"))
-            .withColumns({"sizes": sizes, "squares": F.lit(list(shape["squares"]))})
-            .withColumn("gaps", per_cluster(to_mean))
-            .withColumn("costs", per_cluster(effect) if passes <= _LEAVE_ONE_OUT_PASSES else F.col("gaps"))
+            _gaps_to_means(vectors.weights_with(current), seen["sizes"])
+            .withColumn("costs", error_added if passes <= _LEAVE_ONE_OUT_PASSES else F.col("gaps"))
             .selectExpr(
                 "id",
                 "cluster_id",
                 "sqrt(gaps[cluster_id]) AS distance",
                 "gaps[cluster_id] > array_min(gaps) + 1e-12 AS unsettled",
-                "CAST(array_position(costs, array_min(costs)) - 1 AS int) AS next_id",
+                "int(array_position(costs, array_min(costs)) - 1) AS next_id",
             )
         )
         labels, seen = checkpoint_measured(judged, sizes=next_sizes, unsettled=F.count_if("unsettled"))
         if passes > 1 and seen["unsettled"] <= unsettled_share * total:
             return labels.select("id", "cluster_id", "distance")
+
+
+def _gaps_to_means(members: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Each vector's squared distances to the means of clusters of these ``sizes``; null for an empty one."""
+    k = len(sizes)
+    sums, shape = checkpoint_measured(
+        members.groupBy("term").agg(_per_cluster(k, "sum(if(cluster_id = {c}, weight, 0))").alias("total")),
+        terms=F.count("term"),
+        squares=_per_cluster(k, "sum(total[{c}] * total[{c}])"),
+    )
+    to_mean = "abs(1 - try_divide(2 * dots[{c}] - try_divide(squares[{c}], sizes[{c}]), sizes[{c}]))"
+    return (
+        lookup(members, broadcast_if_small(sums, shape["terms"], row_bytes=8 * (k + 4)), "term")
+        .groupBy("id", "cluster_id")
+        .agg(_per_cluster(k, "sum(weight * total[{c}])").alias("dots"))
+        .withColumns({"sizes": F.lit(list(sizes)), "squares": F.lit(list(shape["squares"]))})
+        .withColumn("gaps", _per_cluster(k, to_mean))
+    )
+
+
+def _per_cluster(k: int, template: str) -> Column:
+    """An array of one expression per cluster ``{c}``. Unlike a higher-order function, it is compiled."""
+    return F.expr("array(" + ", ".join(template.format(c=cluster) for cluster in range(k)) + ")")

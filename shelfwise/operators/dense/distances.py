@@ -10,15 +10,17 @@ import pyarrow as pa
 from shelfwise.operators.arrays import Pairs, Rows, matrix, rank_in_runs, values
 from shelfwise.operators.tiles import Batches
 
-_DISTANCES_AT_ONCE = 500_000
+# Sizes that keep a table of distances in the processor's cache.
+_PROBES_AT_ONCE = 512
+_POINTS_PER_BOX = 512
+
+_PAIRS_PER_PORTION = 500_000
 _PRODUCT_ERROR = 1e-12
 _NO_LABEL = np.iinfo(np.int64).min
 
-
-def blocks(batches: Batches, partners: int) -> Batches:
-    """Cut batches so that their distances to ``partners`` points stay in the processor's cache."""
-    size = max(_DISTANCES_AT_ONCE // partners, 1)
-    return (batch.slice(start, size) for batch in batches for start in range(0, batch.num_rows, size))
+# The probe rows, stock rows and distances of some pairs.
+Found = tuple[np.ndarray, np.ndarray, np.ndarray]
+_NOTHING = (np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))
 
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -39,35 +41,114 @@ def close_pairs(stock: pa.Table, batches: Batches, k: int | None = None) -> Iter
 
     With ``k``, only a probe's ``k`` nearest are kept. Points with the probe's ``label`` are passed
     over, and if the points have a ``core`` distance, no pair counts as closer than either core.
-    A matrix product finds the candidates, allowing for its rounding; they are then measured exactly.
     """
-    points, ids = matrix(stock), values(stock, "id")
-    origin = np.median(points, axis=0)
-    shifted = points - origin
-    right = np.vstack([-2 * shifted.T, (shifted**2).sum(axis=1) * (1 - _PRODUCT_ERROR), np.ones(len(points))])
-    cores = values(stock, "core", 0.0)
-
-    for block in blocks(batches, len(points)):
-        probes, radius, own_cores = matrix(block), values(block, "radius"), values(block, "core", 0.0)
-        lengths = ((probes - origin) ** 2).sum(axis=1)
-        at_least = np.column_stack([probes - origin, np.ones(len(probes)), lengths * (1 - _PRODUCT_ERROR)]) @ right
-        limit = np.minimum(radius**2, np.finfo(float).max)
-        within = at_least <= limit[:, None]
-        if "label" in stock.column_names:
-            within &= ~same_label(block, stock)
-        if k is not None and np.count_nonzero(within) > 8 * k * len(probes):
-            if "core" in stock.column_names:
-                np.maximum(at_least, cores**2 * (1 - _PRODUCT_ERROR), out=at_least)
-            np.copyto(at_least, np.inf, where=~within)
-            kth = at_least.min(axis=1) if k == 1 else np.partition(at_least, k - 1, axis=1)[:, k - 1]
-            within = at_least <= np.minimum(limit, kth + 16 * _PRODUCT_ERROR * (lengths + np.abs(kth)))[:, None]
-
-        probe, point = np.divmod(np.flatnonzero(within), len(points))
-        differences = probes[probe] - points[point]
-        distance = np.sqrt(np.einsum("ij,ij->i", differences, differences))
-        distance = np.maximum(distance, np.maximum(own_cores[probe], cores[point]))
-        kept = np.flatnonzero(distance <= radius[probe])
-        if k is not None:
-            kept = kept[np.lexsort((ids[point[kept]], distance[kept], probe[kept]))]
-            kept = kept[rank_in_runs(probe[kept]) < k]
-        yield Pairs(block, stock, probe[kept], point[kept], distance[kept])
+    boxes = list(_split(matrix(stock), np.arange(stock.num_rows)))
+    for probes in batches:
+        search = _Search(probes, stock, boxes)
+        for found in search.everything() if k is None else [search.nearest(k)]:
+            yield Pairs(probes, stock, *found)
+
+
+class _Box:
+    """Some nearby points. Probes whose ball misses their bounding box skip them all."""
+
+    def __init__(self, points: np.ndarray, rows: np.ndarray):
+        self.points, self.rows = points, rows
+        self.low, self.high, self.origin = points.min(axis=0), points.max(axis=0), np.median(points, axis=0)
+        shifted = points - self.origin
+        self.factors = np.vstack([-2 * shifted.T, _squares(shifted) * (1 - _PRODUCT_ERROR), np.ones(len(rows))])
+
+    def gaps(self, probes: np.ndarray) -> np.ndarray:
+        return np.sqrt(_squares(probes - probes.clip(self.low, self.high)))
+
+    def estimates(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Squared distances by a matrix product, never too high, and how much too low each probe's may be."""
+        shifted = probes - self.origin
+        lengths = _squares(shifted)
+        squares = np.column_stack([shifted, np.ones(len(probes)), lengths * (1 - _PRODUCT_ERROR)]) @ self.factors
+        return squares, 4 * _PRODUCT_ERROR * (lengths + self.factors[-2].max())
+
+
+def _split(points: np.ndarray, rows: np.ndarray) -> Iterator[_Box]:
+    if len(rows) <= _POINTS_PER_BOX:
+        yield _Box(points, rows)
+        return
+    for half in np.array_split(np.argsort(points[:, points.var(axis=0).argmax()]), 2):
+        yield from _split(points[half], rows[half])
+
+
+class _Search:
+    """A batch of probes on its way through the boxes of a cell."""
+
+    def __init__(self, probes: Rows, stock: Rows, boxes: list[_Box]):
+        self.boxes, self.vectors, self.radius = boxes, matrix(probes), values(probes, "radius").copy()
+        self.gaps = np.stack([box.gaps(self.vectors) for box in boxes])
+        self.ids = values(stock, "id")
+        self.own_cores, self.cores = values(probes, "core", 0.0), values(stock, "core", 0.0)
+        self.own_labels = values(probes, "label", _NO_LABEL) if "label" in probes.column_names else None
+        self.labels = values(stock, "label", _NO_LABEL + 1)
+
+    def everything(self) -> Iterator[Found]:
+        portion = []
+        for box, gaps in zip(self.boxes, self.gaps):
+            for found in self._measure(box, gaps <= self.radius):
+                portion.append(found)
+                if _size(portion) >= _PAIRS_PER_PORTION:
+                    yield _joined(portion)
+                    portion = []
+        yield _joined(portion)
+
+    def nearest(self, k: int) -> Found:
+        """Each probe tries its nearest box first, which shrinks its radius for the others."""
+        first = self.gaps.argmin(axis=0) == np.arange(len(self.boxes))[:, None]
+        found = []
+        for turn in (first, ~first):
+            for box, gaps, due in zip(self.boxes, self.gaps, turn):
+                found += self._measure(box, due & (gaps <= self.radius), k)
+                if _size(found) > 3 * k * len(self.radius):
+                    found = [self._cut(found, k)]
+            found = [self._cut(found, k)]
+        return found[0]
+
+    def _measure(self, box: _Box, wanted: np.ndarray, k: int | None = None) -> Iterator[Found]:
+        """Estimates find the candidates of the ``wanted`` probes, which are then measured exactly."""
+        wanted = np.flatnonzero(wanted)
+        for start in range(0, len(wanted), _PROBES_AT_ONCE):
+            rows = wanted[start : start + _PROBES_AT_ONCE]
+            squares, error = box.estimates(self.vectors[rows])
+            within = squares <= self.radius[rows, None] ** 2
+            if self.own_labels is not None:
+                within &= self.own_labels[rows, None] != self.labels[box.rows]
+            if k is not None and np.count_nonzero(within) > 8 * k * len(rows):
+                cores = self.cores[box.rows] ** 2 * (1 - _PRODUCT_ERROR)
+                squares = np.where(within, np.maximum(squares, cores), np.inf)
+                kth = squares.min(axis=1) if k == 1 else np.partition(squares, k - 1, axis=1)[:, k - 1]
+                within &= squares <= (kth + error)[:, None]
+
+            probe, point = np.divmod(np.flatnonzero(within), len(box.rows))
+            distance = np.sqrt(_squares(self.vectors[rows[probe]] - box.points[point]))
+            probe, point = rows[probe], box.rows[point]
+            distance = np.maximum(distance, np.maximum(self.own_cores[probe], self.cores[point]))
+            close = distance <= self.radius[probe]
+            yield probe[close], point[close], distance[close]
+
+    def _cut(self, found: list[Found], k: int) -> Found:
+        """Each probe's ``k`` nearest, the lower id first on ties. Its radius shrinks to the last of them."""
+        probe, point, distance = _joined(found)
+        order = np.lexsort((self.ids[point], distance, probe))
+        place = rank_in_runs(probe[order])
+        last, kept = order[place == k - 1], order[place < k]
+        self.radius[probe[last]] = distance[last]
+        return probe[kept], point[kept], distance[kept]
+
+
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
+
+
+def _size(parts: list[Found]) -> int:
+    return sum(len(probe) for probe, _, _ in parts)
+
+
+def _joined(parts: list[Found]) -> Found:
+    return tuple(map(np.concatenate, zip(_NOTHING, *parts)))

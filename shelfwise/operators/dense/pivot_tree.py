@@ -17,17 +17,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.arrays import SLACK, matrix, values
-from shelfwise.operators.dense.distances import blocks, same_label, squared_distances
+from shelfwise.operators.dense.distances import same_label, squared_distances
+from shelfwise.operators.dense.points import Sites
 from shelfwise.operators.joins import broadcast_if_small, union_all
 from shelfwise.operators.ranking import top_k
 from shelfwise.operators.tiles import Batches, Kernel, match_broadcast, match_in_all_cells, match_in_cells, task_count
 from shelfwise.session import checkpoint, checkpoint_counted
 
-POINTS_PER_CELL = 8192
 FAN_OUT = 256
+LEAST_FAN_OUT = 16
+
+# A ball touches more cells the more dimensions there are, so there fewer and larger cells save shuffling.
+_POINTS_PER_CELL_AND_DIMENSION = 8192
+_NUMBERS_PER_CELL = 2**21
 
 # Splitting aims at an eighth of the capacity, so that an uneven split rarely needs another level.
 _HEADROOM = 8
+_ROWS_AT_ONCE = 2048
 _TOLERANCE = 1e-9
 
 
@@ -44,14 +50,21 @@ class PivotTree:
     capacity: int
 
     @classmethod
-    def build(cls, points: DataFrame, count: int, capacity: int = POINTS_PER_CELL) -> PivotTree:
+    def of(cls, sites: Sites, capacity: int | None = None, split_above: float = math.inf) -> PivotTree:
+        """Split the sites until no cell exceeds ``capacity``, by default the one that suits their dimensions.
+
+        More than ``split_above`` sites are split even if they would fit one cell.
+        """
+        points, count, dimensions = sites.table, sites.count, sites.dimensions
+        capacity = capacity or min(_POINTS_PER_CELL_AND_DIMENSION * dimensions, _NUMBERS_PER_CELL // dimensions)
         no_steps = "CAST(array() AS array<struct<node: bigint, distance: double>>) AS path"
         unplaced = points.selectExpr("*", "0L AS cell", no_steps)
-        if count <= capacity:
+        if count <= min(capacity, split_above):
             return cls(unplaced, count, (), capacity)
 
         placed, levels = [], []
-        pivots = unplaced.orderBy(F.xxhash64("id")).limit(min(FAN_OUT, math.ceil(_HEADROOM * count / capacity)))
+        fan_out = min(max(math.ceil(_HEADROOM * count / capacity), LEAST_FAN_OUT), FAN_OUT)
+        pivots = unplaced.orderBy(F.xxhash64("id")).limit(fan_out)
         while True:
             levels.append(checkpoint(pivots.selectExpr("cell", "id AS node", "vector AS pivot")))
             schema = f"{unplaced.schema.toNullable().toDDL()}, node bigint, distance double"
@@ -98,23 +111,16 @@ class PivotTree:
             queries = routed.where("NOT arrived").drop("enclosed", "arrived")
         return union_all(*arrived)
 
-    def visit(self, probes: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+    def visit(self, probes: DataFrame, kernel: Kernel, schema: str, n_probes: int | None = None) -> DataFrame:
         """Run ``kernel`` on each probe and the points of its ``cell``."""
         probes, stock = probes.drop("path"), self.points.drop("path")
         if self.depth == 0:
             return match_in_all_cells(probes.drop("cell"), self.count, stock.drop("cell"), 1, kernel, schema)
-        return match_in_cells(probes, stock, kernel, schema)
+        return match_in_cells(probes, stock, kernel, schema, n_probes)
 
     def visit_own_cells(self, kernel: Kernel, schema: str) -> DataFrame:
-        """:meth:`visit` with the points themselves as probes. No cell can draw more than it holds."""
-
-        def run(cell: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(kernel(cell.combine_chunks(), iter(cell.to_batches())))
-
-        if self.depth == 0:
-            return self.visit(self.points, kernel, schema)
-        cells = self.points.drop("path").repartition(task_count(self.points, self.count), "cell").groupBy("cell")
-        return cells.applyInArrow(run, schema)
+        """:meth:`visit` with the points themselves as probes of an unlimited radius."""
+        return self.visit(self.points.withColumn("radius", F.lit(math.inf)), kernel, schema, self.count)
 
     def _node_extents(self) -> DataFrame:
         """For each node: the shell around its pivot that holds its points, their mass and their common label."""
@@ -133,14 +139,20 @@ class PivotTree:
 
 def _at_level(level: int, probes: DataFrame, stock: DataFrame, kernel: Kernel, schema: str, count: int) -> DataFrame:
     """The root holds at most ``FAN_OUT`` pivots and is broadcast. Lower levels are shuffled."""
-    if level == 0:
-        return match_broadcast(probes.repartition(task_count(probes, count), "id"), stock, kernel, schema)
-    return match_in_cells(probes, stock, kernel, schema)
+    if level > 0:
+        return match_in_cells(probes, stock, kernel, schema)
+    tasks = task_count(probes, count)
+    few = tasks <= probes.sparkSession.sparkContext.defaultParallelism
+    return match_broadcast(probes.repartition(tasks, "id") if few else probes, stock, kernel, schema)
+
+
+def _blocks(batches: Batches) -> Batches:
+    return (batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE))
 
 
 def _place(pivots: pa.Table, batches: Batches) -> Batches:
     pivots = pivots.sort_by("node")
-    for block in blocks(batches, pivots.num_rows):
+    for block in _blocks(batches):
         squares = squared_distances(matrix(block), matrix(pivots, "pivot"))
         nearest, distance = values(pivots, "node")[squares.argmin(axis=1)], np.sqrt(squares.min(axis=1))
         yield block.append_column("node", pa.array(nearest)).append_column("distance", pa.array(distance))
@@ -151,7 +163,7 @@ def _descend(reach: float, enclose_from: int | None, children: pa.Table, batches
     apart = np.sqrt(squared_distances(pivots, pivots)) + np.eye(len(pivots))
     inner, outer, mass = (values(children, column) for column in ("inner", "outer", "node_mass"))
     low, high = 1 - _TOLERANCE, 1 + _TOLERANCE
-    for block in blocks(batches, len(pivots)):
+    for block in _blocks(batches):
         squares, radius = squared_distances(matrix(block), pivots), values(block, "radius")[:, None]
         distance = np.sqrt(squares)
         # A child's points lie beyond the plane half way between its pivot and the query's nearest one.

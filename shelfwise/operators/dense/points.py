@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.joins import lookup
-from shelfwise.session import checkpoint_counted
+from shelfwise.session import checkpoint_measured
 
 
 def valid_points(rows: DataFrame, id_column: str, vector_column: str, dimensions: int) -> DataFrame:
@@ -37,11 +37,13 @@ class Sites:
     points: DataFrame
     table: DataFrame
     count: int
+    dimensions: int
 
     @classmethod
     def of(cls, points: DataFrame) -> Sites:
         distinct = points.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("mass"))
-        return cls(points, *checkpoint_counted(distinct))
+        table, measured = checkpoint_measured(distinct, count=F.count("id"), dimensions=F.max(F.size("vector")))
+        return cls(points, table, measured["count"], measured["dimensions"] or 1)
 
     def members(self) -> DataFrame:
         """Every point as ``member``, with the ``id`` of its site."""

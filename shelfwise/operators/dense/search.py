@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import pyarrow as pa
@@ -10,15 +11,13 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.arrays import SLACK, values
 from shelfwise.operators.dense import distances
-from shelfwise.operators.dense.pivot_tree import POINTS_PER_CELL, PivotTree
+from shelfwise.operators.dense.pivot_tree import PivotTree
 from shelfwise.operators.dense.points import Sites, directions, for_members
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.ranking import best_k, rounded, top_k
 from shelfwise.operators.tiles import Batches
 from shelfwise.session import checkpoint
 
-UNLIMITED = float("inf")
-
 _PAIRS = "id bigint, other_id bigint, distance double, other_mass bigint"
 _COPIES_PER_TASK = 1024
 
@@ -37,12 +36,11 @@ def _find_in_cells(tree: PivotTree, probes: DataFrame, k: int | None = None) ->
 def nearest_sites(tree: PivotTree, k: int, reach: float = 1.0) -> DataFrame:
     """Each point's ``k`` nearest, itself included. Its own cell is searched first and limits how far it travels."""
     order = ["distance", "other_id"]
-    unlimited = tree.over(tree.points.withColumn("radius", F.lit(UNLIMITED)))
-    at_home = unlimited.visit_own_cells(partial(_pair_rows, k), _PAIRS)
+    at_home = tree.visit_own_cells(partial(_pair_rows, k), _PAIRS)
     if tree.depth == 0:
         return top_k(at_home, ["id"], order, k)
     at_home = checkpoint(at_home)
-    radii = at_home.groupBy("id").agg(F.when(F.count("*") == k, F.max("distance")).otherwise(UNLIMITED).alias("radius"))
+    radii = at_home.groupBy("id").agg(F.when(F.count("*") == k, F.max("distance")).otherwise(math.inf).alias("radius"))
     queries = tree.points.selectExpr("id", "vector", "cell AS home").join(radii, "id")
     abroad = _find_in_cells(tree, tree.route(queries, reach).where("cell != home"), k)
     return top_k(at_home.unionByName(abroad), ["id"], order, k)
@@ -59,17 +57,17 @@ def site_core_distances(tree: PivotTree, min_samples: int) -> DataFrame:
     )
 
 
-def core_distances(points: DataFrame, min_samples: int, capacity: int = POINTS_PER_CELL) -> DataFrame:
+def core_distances(points: DataFrame, min_samples: int, capacity: int | None = None) -> DataFrame:
     """``id, core``: every point's distance to its ``min_samples``-th nearest point, counting itself."""
     sites = Sites.of(points)
-    tree = PivotTree.build(sites.table, sites.count, capacity)
+    tree = PivotTree.of(sites, capacity)
     return for_members(site_core_distances(tree, min_samples), sites.members())
 
 
-def pairs_within(points: DataFrame, eps: float, capacity: int = POINTS_PER_CELL) -> DataFrame:
+def pairs_within(points: DataFrame, eps: float, capacity: int | None = None) -> DataFrame:
     """``id, other_id, distance`` with the lower id first, for all pairs at a rounded distance up to ``eps``."""
     sites = Sites.of(points)
-    tree = PivotTree.build(sites.table, sites.count, capacity)
+    tree = PivotTree.of(sites, capacity)
     probes = tree.route(tree.points.select("id", "vector", F.lit(eps + SLACK).alias("radius")))
     close = _find_in_cells(tree, probes).where((F.col("id") <= F.col("other_id")) & (rounded("distance") <= eps))
 
@@ -86,13 +84,13 @@ def pairs_within(points: DataFrame, eps: float, capacity: int = POINTS_PER_CELL)
     )
 
 
-def cosine_neighbors(points: DataFrame, k: int, reach: float = 1.0, capacity: int = POINTS_PER_CELL) -> DataFrame:
+def cosine_neighbors(points: DataFrame, k: int, reach: float = 1.0, capacity: int | None = None) -> DataFrame:
     """``id, other_id, cosine, rank`` for each point's ``k`` nearest others by direction.
 
     With a ``reach`` below 1 a few are replaced by the next best; see :meth:`PivotTree.route`.
     """
     sites = Sites.of(directions(points))
-    tree = PivotTree.build(sites.table, sites.count, capacity)
+    tree = PivotTree.of(sites, capacity)
     members = checkpoint(sites.members())
     # Copies tie and rank by id, so no more than the first k + 1 of a site can be anyone's neighbour.
     first_copies = top_k(members, ["id"], ["member"], k + 1).selectExpr("id AS other_id", "member")

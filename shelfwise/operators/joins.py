@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 64 * 2**20
 
 
 def lookup(many: DataFrame, few: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,9 +27,18 @@ def lookup(many: DataFrame, few: DataFrame, on: str | Sequence[str], how: str =
     return joined.drop("_key_hash")
 
 
-def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
-    """Mark a narrow table of a counted size for broadcast; a larger one is joined by shuffle."""
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df.hint("merge")
+def touched_by(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``stored`` whose key is in ``batch``.
+
+    An outer join to a large table always shuffles that table. Cut down like this first, it is only
+    scanned, as long as Spark finds the keys of the batch small enough to broadcast.
+    """
+    return stored.join(batch.select(*key).distinct(), list(key), "left_semi")
+
+
+def broadcast_if_small(df: DataFrame, rows: int, row_bytes: int = 64) -> DataFrame:
+    """Mark a table of counted ``rows`` for broadcast if it is small; a larger one is joined by shuffle."""
+    return F.broadcast(df) if rows * row_bytes <= BROADCAST_BYTES else df.hint("merge")
 
 
 def union_all(*parts: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.joins import touched_by
 from shelfwise.operators.ranking import number_rows
+from shelfwise.session import in_parallel
 
 
 def upsert(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -18,11 +20,13 @@ def upsert(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def newer_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """The ``rows`` whose key is not stored with the same or a higher ``version``. A null version is the oldest."""
     versions = stored.where(F.isnotnull(version)).select(*key, F.col(version).alias("_stored"))
-    compared = rows.join(versions, list(key), "left")
+    compared = rows.join(touched_by(versions, rows, key), list(key), "left")
     return compared.where(F.isnull("_stored") | (F.col(version) > F.col("_stored"))).drop("_stored")
 
 
 def assign_ids(new: DataFrame, key: Sequence[str], id_column: str, taken: DataFrame) -> DataFrame:
     """``new`` with consecutive ids in key order, starting after the highest one in ``taken``."""
-    highest = taken.agg(F.max(id_column)).first()[0]
-    return number_rows(new, key, id_column, after=highest or 0)
+    highest, numbered = in_parallel(
+        new.sparkSession, lambda: taken.agg(F.max(id_column)).first()[0], lambda: number_rows(new, key, id_column)
+    )
+    return numbered.withColumn(id_column, F.col(id_column) + (highest or 0))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -19,9 +20,9 @@ ENTRIES_PER_ROW = 500_000
 _LENGTH = "sqrt(sum(weight * weight)) AS length"
 
 
-def unpack(packed: DataFrame) -> DataFrame:
-    """``id, term, weight`` for every entry of some packed vectors."""
-    return packed.select("id", F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight"))
+def unpack(packed: DataFrame, kept: Sequence[str] = ("id",)) -> DataFrame:
+    """The ``kept`` columns, ``term`` and ``weight`` for every entry of some packed vectors."""
+    return packed.select(*kept, F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight"))
 
 
 @dataclass(frozen=True)
@@ -62,6 +63,11 @@ class Vectors:
         """``id, term, weight`` for every entry."""
         return unpack(self.packed) if self.oversized is None else unpack(self.packed).unionByName(self.oversized)
 
+    def weights_with(self, details: DataFrame) -> DataFrame:
+        """The :meth:`weights` of the vectors whose ``id`` is in ``details``, with the columns of that table."""
+        joined = unpack(self.packed.join(details, "id"), details.columns)
+        return joined if self.oversized is None else joined.unionByName(lookup(self.oversized, details, "id"))
+
     def packed_up_to(self, entries_per_row: int) -> Vectors:
         """The same vectors with a lower limit for a row."""
         long = F.size("terms") > entries_per_row

@@ -26,9 +26,6 @@ Kernel = Callable[[pa.Table, Batches], Batches]
 MIN_PROBES_PER_TASK = 500
 MAX_PROBES_PER_TASK = 250_000
 
-# Cells differ in cost, which evens out over several slices in each task.
-_SLICES_PER_TASK = 8
-
 
 def task_count(df: DataFrame, probes: int) -> int:
     """Enough tasks to keep every core busy until the end, none of them trivial or overlong."""
@@ -50,11 +47,14 @@ def match_in_all_cells(
     )
 
 
-def match_in_cells(probes: DataFrame, stock: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
-    """Run ``kernel`` on the probes and the stock of each ``cell``."""
-    probes, total = checkpoint_counted(probes)
-    tasks = task_count(probes, total)
-    share = max(math.ceil(total / tasks / _SLICES_PER_TASK), MIN_PROBES_PER_TASK)
+def match_in_cells(
+    probes: DataFrame, stock: DataFrame, kernel: Kernel, schema: str, n_probes: int | None = None
+) -> DataFrame:
+    """Run ``kernel`` on the probes and the stock of each ``cell``. ``n_probes`` says they are saved and counted."""
+    probes, total = checkpoint_counted(probes) if n_probes is None else (probes, n_probes)
+    # Cells differ in cost, which evens out when the cores take two turns.
+    tasks = 2 * task_count(probes, total)
+    share = max(math.ceil(total / tasks), MIN_PROBES_PER_TASK)
     demand, cells = checkpoint_counted(probes.groupBy("cell").agg(F.ceil(F.count("*") / share).alias("slices")))
     demand = broadcast_if_small(demand, cells)
     task = F.pmod(F.hash("cell") + F.col("slice"), F.lit(tasks)).cast("int")

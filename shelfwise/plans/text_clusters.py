@@ -51,7 +51,7 @@ class TextClusters:
         sizes = members.groupBy("cluster_id").agg(
             F.count("*").alias("n_books"), F.count_if(F.col("point_type") == "core").alias("n_core")
         )
-        postings = self.vectors.weights().join(members, "id")
+        postings = self.vectors.weights_with(members)
         sums = postings.groupBy("cluster_id", "term").agg(F.sum("weight").alias("total"))
         centres = checkpoint(lookup(sums, sizes, "cluster_id").withColumn("mean", F.expr("total / n_books")))
         themes = (

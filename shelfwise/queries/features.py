@@ -62,7 +62,7 @@ def tfidf_new_books(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.scratch(snapshot)
     warehouse.publish(replace={"vocabulary": term_vocabulary(spark, folder)})
     counts = corpus.record_term_counts(snapshot.read_spread("typed_books"), "isbn")
-    return weights(counts, warehouse.read("vocabulary")).withColumnRenamed("id", "isbn")
+    return weights(counts, warehouse.read("vocabulary")).selectExpr("id AS isbn", "term", "weight")
 
 
 def scale_numeric(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,6 +37,12 @@ def similar_books_approx(spark: SparkSession, folder: str) -> DataFrame:
     return by_book(nearest_neighbors(_vectors(spark, folder), NEIGHBORS, Rule(sure_from=0.3))).select(*_RANKED)
 
 
+def similar_books_stemmed(spark: SparkSession, folder: str) -> DataFrame:
+    """As :func:`similar_books`, with the singular and plural of a word counting as one term."""
+    stems = corpus.stems(corpus.tokens(corpus_books(spark, folder))).selectExpr("id", "stems AS tokens")
+    return by_book(nearest_neighbors(tfidf.vectors(*tfidf.fit(stems)), NEIGHBORS)).select(*_RANKED)
+
+
 def similar_books_hybrid(spark: SparkSession, folder: str) -> DataFrame:
     """Each book's five best others among those with a cosine of 0.1, favouring the well rated and widely read."""
     ranked = similarity.hybrid_neighbors(corpus_books(spark, folder), NEIGHBORS, min_cosine=0.1)

@@ -141,7 +141,8 @@ def _running(
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
-    starts = broadcast_if_small(*checkpoint_counted(_split_starts(lines, F.lit(1))))
+    starts, n_splits = checkpoint_counted(_split_starts(lines, F.lit(1)))
+    starts = broadcast_if_small(starts, n_splits, row_bytes=1024)
     return spread(lines, "seq").join(starts, _SPLIT).withColumn("line_no", F.expr("before + seq - first_seq + 1"))
 
 

@@ -1,10 +1,12 @@
 """Searches and clusterings over many small cells against the full matrix of distances."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfwise.operators.clustering import dbscan, hdbscan, kmeans, neighborhoods
-from shelfwise.operators.dense import blocks, pivot_tree, search
+from shelfwise.operators.arrays import list_column
+from shelfwise.operators.clustering import dbscan, hdbscan, kmeans, neighborhoods, spanning_tree
+from shelfwise.operators.dense import blocks, distances, pivot_tree, search
 from shelfwise.operators.dense.pivot_tree import PivotTree
 from shelfwise.operators.dense.points import Sites
 from shelfwise.session import checkpoint
@@ -102,10 +104,32 @@ def test_most_stable_clusters_when_many_edges_are_equally_long(spark):
     assert_same_rows(rows_of(labels), plain.hdbscan(list(range(len(line))), plain.distances(line), size=3))
 
 
+def test_a_single_cell_spanned_in_steps(points, monkeypatch):
+    monkeypatch.setattr(spanning_tree, "POINTS_PER_TASK", 0)
+    labels = hdbscan.hdbscan(points, 5, 5).toDF("book_id", "cluster_id")
+    assert_same_rows(rows_of(labels), plain.hdbscan(IDS, APART))
+
+
+@pytest.mark.parametrize("offset", [0, 1e6])
+@pytest.mark.parametrize(("radius", "k"), [(0.5, None), (0.5, 3), (np.inf, 1), (np.inf, 3)])
+def test_the_boxes_within_a_cell_lose_no_pair(monkeypatch, offset, radius, k):
+    monkeypatch.setattr(distances, "_POINTS_PER_BOX", 60)
+    monkeypatch.setattr(distances, "_PAIRS_PER_PORTION", 100)
+    labels = np.arange(len(IDS)) % 4
+    vectors = VECTORS + offset * (labels[:, None] % 2)
+    cell = pa.table({"id": IDS, "vector": list_column(vectors), "label": labels, "radius": np.full(len(IDS), radius)})
+    portions = distances.close_pairs(cell, iter(cell.to_batches()), k)
+    apart = plain.distances(vectors)
+    allowed = (apart <= radius) & (labels != labels[:, None])
+    nearest_first = ([b for b in np.argsort(apart[a], kind="stable") if allowed[a, b]] for a in IDS)
+    expected = [(a, b) for a, others in enumerate(nearest_first) for b in others[:k]]
+    assert sorted(pair for portion in portions for pair in zip(portion.probe, portion.item)) == sorted(expected)
+
+
 def test_a_deep_tree_keeps_cells_small_and_searches_exact(points, monkeypatch):
     monkeypatch.setattr(pivot_tree, "FAN_OUT", 4)
     sites = Sites.of(points)
-    tree = PivotTree.build(sites.table, sites.count, CAPACITY)
+    tree = PivotTree.of(sites, CAPACITY)
     assert tree.depth > 1
     assert tree.points.groupBy("cell").count().where(f"count > {CAPACITY}").isEmpty()
     cores = rows_of(search.site_core_distances(tree, 5))
