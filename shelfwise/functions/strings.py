@@ -1,7 +1,9 @@
-"""Trimming, in its two meanings: plain spaces only, or all Unicode white space."""
+"""Case, and trimming in its two meanings: plain spaces only, or all Unicode white space."""
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,15 @@ def has_content(text: Column | str) -> Column:
     return F.regexp_like(text, F.lit(r"\P{IsWhite_Space}"))
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """``text`` with A to Z in lower case. Spark's ``lower`` first spends seconds per executor on Unicode tables."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def ascii_upper(text: Column | str) -> Column:
+    return F.translate(text, ascii_lowercase, ascii_uppercase)
+
+
 def null_if_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ STOP_WORDS = tuple(
     "this to was were with".split()
 )
 
+# All characters whose Unicode lower case holds a letter from a to z, and that letter.
+_CAPITALS = ascii_uppercase + "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}"
+_SMALL_LETTERS = ascii_lowercase + "ik"
+_BREAKS = "\t\n\v\f\r"
+
 
 def document(title: Column | str, tags: Column | str, description: Column | str) -> Column:
     """Title, tags and description as one text. Null tags are left out."""
@@ -20,13 +26,14 @@ def document(title: Column | str, tags: Column | str, description: Column | str)
 
 
 def normalize(text: Column | str) -> Column:
-    """``text`` in lower case, with everything deleted but the letters a to z and ASCII white space."""
-    return F.regexp_replace(F.lower(text), r"[^a-z\s]", "")
+    """``text`` in lower case, with spaces for ASCII white space and with all else but a to z deleted."""
+    folded = F.translate(text, _CAPITALS + _BREAKS, _SMALL_LETTERS + " " * len(_BREAKS))
+    return F.regexp_replace(folded, "[^a-z ]", "")
 
 
 def tokenize(text: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> Column:
     """The words of the normalised text in order, repeats kept, without stop words."""
-    return F.filter(F.split(normalize(text), r"\s"), lambda word: ~word.isin("", *stop_words))
+    return F.filter(F.split(normalize(text), " "), lambda word: ~word.isin("", *stop_words))
 
 
 def stem(word: Column) -> Column:

@@ -77,7 +77,7 @@ def _shortest_edges(tree: PivotTree) -> tuple[DataFrame, int]:
 
 
 def _nearest_stranger(stock: pa.Table, batches: Batches) -> Batches:
-    for probes, _, probe, point, distance in close_pairs(stock, batches, k=1):
+    for probes, _, probe, point, distance in close_pairs(stock, batches, k=1, per_label=True):
         own = {name: values(probes, name)[probe] for name in ("id", "label")}
         other = {f"other_{name}": values(stock, name)[point] for name in ("id", "label")}
         yield pa.record_batch(own | other | {"distance": distance})

@@ -36,15 +36,16 @@ def same_label(probes: Rows, stock: Rows) -> np.ndarray:
     return values(probes, "label", _NO_LABEL)[:, None] == values(stock, "label", _NO_LABEL + 1)
 
 
-def close_pairs(stock: pa.Table, batches: Batches, k: int | None = None) -> Iterator[Pairs]:
+def close_pairs(stock: pa.Table, batches: Batches, k: int | None = None, per_label: bool = False) -> Iterator[Pairs]:
     """The pairs within each probe's ``radius``, with their distance.
 
     With ``k``, only a probe's ``k`` nearest are kept. Points with the probe's ``label`` are passed
     over, and if the points have a ``core`` distance, no pair counts as closer than either core.
+    If only the nearest pairs ``per_label`` matter, probes of one label share their shrinking radius.
     """
     boxes = list(_split(matrix(stock), np.arange(stock.num_rows)))
     for probes in batches:
-        search = _Search(probes, stock, boxes)
+        search = _Search(probes, stock, boxes, per_label)
         for found in search.everything() if k is None else [search.nearest(k)]:
             yield Pairs(probes, stock, *found)
 
@@ -80,13 +81,14 @@ def _split(points: np.ndarray, rows: np.ndarray) -> Iterator[_Box]:
 class _Search:
     """A batch of probes on its way through the boxes of a cell."""
 
-    def __init__(self, probes: Rows, stock: Rows, boxes: list[_Box]):
-        self.boxes, self.vectors, self.radius = boxes, matrix(probes), values(probes, "radius").copy()
+    def __init__(self, probes: Rows, stock: Rows, boxes: list[_Box], per_label: bool):
+        self.boxes, self.vectors, self.radius = boxes, matrix(probes), values(probes, "radius")
         self.gaps = np.stack([box.gaps(self.vectors) for box in boxes])
         self.ids = values(stock, "id")
         self.own_cores, self.cores = values(probes, "core", 0.0), values(stock, "core", 0.0)
         self.own_labels = values(probes, "label", _NO_LABEL) if "label" in probes.column_names else None
         self.labels = values(stock, "label", _NO_LABEL + 1)
+        self.team = np.unique(self.own_labels, return_inverse=True)[1] if per_label else np.arange(probes.num_rows)
 
     def everything(self) -> Iterator[Found]:
         portion = []
@@ -112,13 +114,16 @@ class _Search:
 
     def _measure(self, box: _Box, wanted: np.ndarray, k: int | None = None) -> Iterator[Found]:
         """Estimates find the candidates of the ``wanted`` probes, which are then measured exactly."""
-        wanted = np.flatnonzero(wanted)
+        labels = self.labels[box.rows]
+        if self.own_labels is not None and labels.min() == labels.max():
+            wanted = wanted & (self.own_labels != labels[0])
+        wanted = np.flatnonzero(wanted & (self.own_cores <= self.radius))
         for start in range(0, len(wanted), _PROBES_AT_ONCE):
             rows = wanted[start : start + _PROBES_AT_ONCE]
             squares, error = box.estimates(self.vectors[rows])
             within = squares <= self.radius[rows, None] ** 2
             if self.own_labels is not None:
-                within &= self.own_labels[rows, None] != self.labels[box.rows]
+                within &= self.own_labels[rows, None] != labels
             if k is not None and np.count_nonzero(within) > 8 * k * len(rows):
                 cores = self.cores[box.rows] ** 2 * (1 - _PRODUCT_ERROR)
                 squares = np.where(within, np.maximum(squares, cores), np.inf)
@@ -138,7 +143,9 @@ class _Search:
         order = np.lexsort((self.ids[point], distance, probe))
         place = rank_in_runs(probe[order])
         last, kept = order[place == k - 1], order[place < k]
-        self.radius[probe[last]] = distance[last]
+        least = np.full(len(self.radius), np.inf)
+        np.minimum.at(least, self.team[probe[last]], distance[last])
+        self.radius = np.minimum(self.radius, least[self.team])
         return probe[kept], point[kept], distance[kept]
 
 

@@ -29,7 +29,7 @@ def stream_catalog_sync(spark: SparkSession, folder: str) -> DataFrame:
     """All books with their publisher and numbers of links, after migrating every batch of book files."""
     warehouse, archive = _start(spark, folder, "book_lines")
     earlier = warehouse.read("books")
-    backfill(warehouse, archive, books.sync_catalog, as_files=Format.JSON_LINES)
+    backfill(warehouse, archive, books.sync_catalog, as_files=Format.ARCHIVE)
     return catalog_views.book_summary(Catalog.from_tables(warehouse.read), earlier)
 
 

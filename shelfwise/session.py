@@ -25,6 +25,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MOST_SPREAD_TASKS = 64
+
 _scratch_paths: ContextVar[list[str]] = ContextVar("scratch_paths")
 
 
@@ -94,14 +96,18 @@ def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return saved, measured["rows"]
 
 
+def _spread_tasks(df: DataFrame) -> int:
+    return min(df.sparkSession.sparkContext.defaultParallelism, _MOST_SPREAD_TASKS)
+
+
 def is_narrow(scan: DataFrame) -> bool:
     """Whether a scan has so few splits that one large row group would leave most cores idle."""
-    return scan.rdd.getNumPartitions() < 2 * scan.sparkSession.sparkContext.defaultParallelism
+    return scan.rdd.getNumPartitions() < 2 * _spread_tasks(scan)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Use every core for costly per-row work on a narrow scan; a wide one is left alone."""
-    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, key) if is_narrow(scan) else scan
+    """Share out costly per-row work on a narrow scan. A wide one is not worth the shuffle and is left alone."""
+    return scan.repartition(_spread_tasks(scan), key) if is_narrow(scan) else scan
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

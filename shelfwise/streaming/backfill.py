@@ -26,13 +26,13 @@ def backfill(
     """Land the archive one period of arrival time after another, and run ``job`` after each.
 
     Every run ends when it has caught up, and the next resumes from its saved progress. With
-    ``as_files`` each file lands whole, and as text if text can hold it exactly.
+    ``as_files`` each file lands whole, and in that format if it can hold the file exactly.
     """
     timed = archive.withColumn("second", F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', landed_at)"))
     first, last = (second or 0 for second in timed.agg(F.min("second"), F.max("second")).first())
     if as_files:
         timed = lookup(archive, timed.groupBy("file_name").agg(F.max("second").alias("second")), "file_name")
-    as_text = as_files and replay.fits_text_files(archive, as_files)
+    as_text = as_files in replay.TEXT_FORMATS.values() and replay.fits_text_files(archive, as_files)
     feed = Feed(scratch_path(warehouse.spark, "landing"), as_files if as_text else Format.ARCHIVE)
 
     for period in range(periods):

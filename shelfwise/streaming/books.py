@@ -58,8 +58,8 @@ def sync_catalog(stream: Stream) -> StreamingQuery:
         changed = _typed_changes(warehouse, validated)
         records = warehouse.merged({"typed_books": changed})["typed_books"]
         if batch_id > 0:
-            records = checkpoint(migration.records_to_revisit(warehouse.read("typed_books"), records, changed))
-        changes = migration.plan_changes(records, Catalog.from_tables(warehouse.read))
+            records = migration.records_to_revisit(warehouse.read("typed_books"), records, changed)
+        changes = migration.plan_changes(checkpoint(records), Catalog.from_tables(warehouse.read))
         upserts = {"typed_books": changed, "books": changes.books, **_reports(validated)}
         return {"upsert": upserts, "append": changes.additions()}
 

@@ -106,6 +106,7 @@ def test_most_stable_clusters_when_many_edges_are_equally_long(spark):
 
 def test_a_single_cell_spanned_in_steps(points, monkeypatch):
     monkeypatch.setattr(spanning_tree, "POINTS_PER_TASK", 0)
+    monkeypatch.setattr(distances, "_POINTS_PER_BOX", 20)
     labels = hdbscan.hdbscan(points, 5, 5).toDF("book_id", "cluster_id")
     assert_same_rows(rows_of(labels), plain.hdbscan(IDS, APART))
 

@@ -1,11 +1,13 @@
 """The general operators: components, ranking, numbering, joins, scaling and lemmas."""
 
 import random
+import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.functions.words import normalize
 from shelfwise.operators.components import connected_components
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.lemmas import lemmatize
@@ -58,6 +60,12 @@ def test_scaling_constant_and_missing_figures(spark):
     assert tuples_of(scaled) == [(1, 0, 0, None, None), (2, 0, 0, None, None), (3, None, None, None, None)]
 
 
+def test_normalised_text_follows_unicode_lower_case_for_every_character(spark):
+    text = "".join(chr(code) for code in range(0x20000) if not 0xD800 <= code <= 0xDFFF)
+    expected = re.sub(r"\s", " ", re.sub(r"[^a-z\s]", "", text.lower(), flags=re.ASCII))
+    assert tuples_of(spark.createDataFrame([(text,)], "text string").select(normalize("text"))) == [(expected,)]
+
+
 def test_endings_come_off_only_where_the_corpus_knows_the_word(spark):
     known = "story wolf stop love box the".split()
     forms = "stories wolves stopped loving boxes children went series thing glass unknowns".split()

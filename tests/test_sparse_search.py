@@ -3,10 +3,11 @@
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfwise.operators.clustering import dbscan, neighborhoods
-from shelfwise.operators.sparse import search
+from shelfwise.operators.sparse import scoring, search
 from shelfwise.operators.sparse.search import Limits, Rule
 from shelfwise.operators.sparse.vectors import Vectors
 from tests.support import plain_clusters as plain
@@ -118,3 +119,32 @@ def test_density_clusters_count_every_copy(found):
     rows = [row | {"book_id": row["id"]} for row in found["clusters"].result()]
     expected = plain.dbscan(list(range(SIZE)), 1 - COSINES, 0.25, 4)
     assert_same_rows(pick(rows, "book_id", "n_neighbors", "point_type", "cluster_id"), expected)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_one_cell_of_random_vectors_with_many_ties(seed):
+    random = np.random.default_rng(seed)
+    size, terms = 400, random.choice([3, 30, 300])
+    present = random.random((size, terms)) < random.choice([0.5, 3]) / np.arange(1, terms + 1)
+    present[np.arange(size), random.integers(terms, size=size)] = True
+    weights = (present * random.integers(1, random.choice([2, 11]), (size, terms)))[random.zipf(1.1, size) % size]
+    units = weights / np.linalg.norm(weights, axis=1, keepdims=True)
+    # Some bonuses differ by less than rounding, so that the lower id must win.
+    bonuses = random.integers(random.choice([1, 50]), size=size) * random.choice([1.03e-7, 1e-2])
+    excluded = random.random((size, size)) < random.choice([0, 0.01, 0.9], (size, 1))
+    cell = pa.table(
+        {
+            "id": np.arange(size),
+            "terms": [np.flatnonzero(row) for row in units],
+            "weights": [row[row > 0] for row in units],
+            "excluded": [np.flatnonzero(row) for row in excluded],
+            "bonus": bonuses,
+        }
+    )
+    rule, cosines = Rule(random.choice([1e-6, 0.3]), cosine_weight=0.8), units @ units.T
+    matching = (cosines.round(6) >= rule.min_cosine) & ~excluded
+
+    best = pa.Table.from_batches(scoring.best_matches(rule, 5, cell, iter(cell.to_batches()))).to_pylist()
+    expected = ranking((0.8 * cosines + bonuses) * matching, cosines)
+    assert_same_rows(*(pick(rows, "id", "other_id", "cosine") for rows in (best, expected)))
+    assert sum(len(pairs.probe) for pairs in scoring.close_pairs(rule, cell, iter(cell.to_batches()))) == matching.sum()
