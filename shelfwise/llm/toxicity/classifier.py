@@ -20,7 +20,7 @@ from shelfwise.llm import text
 from shelfwise.llm.frames import join_side
 from shelfwise.llm.text import KeySet
 from shelfwise.llm.toxicity import cues, label_model
-from shelfwise.llm.toxicity.voters import LEXICONS, PATTERNS, Voters, induced_lexicons
+from shelfwise.llm.toxicity.voters import GRADES, LEXICONS, PATTERNS, Voters, induced_lexicons
 from shelfwise.operators.arrays import list_column
 from shelfwise.session import checkpoint, checkpoint_measured
 
@@ -61,8 +61,8 @@ def fit(
     harmless words by being repeated. More than ``MAX_BALLOTS`` combinations of votes are refused.
 
     Null texts are empty. Labels that are null, other than 0 or 1, or for a null or unknown id are ignored;
-    of several for one id the highest counts. Other columns are ignored. Without documents the model finds
-    nothing toxic.
+    of several for one id the highest counts. Other columns are ignored. Without documents the model has
+    only the lexicons to go by.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     if labels is None:
@@ -85,7 +85,10 @@ def fit(
 
     taught = checkpoint(sample.select("text", text.text_function(posterior, "double")("text").alias("target")))
     features = KeySet(np.concatenate([voters.cues.keys, cues.telling(taught, teacher.prior[1], max_cues)]))
-    weights, bias = _logistic_regression(cues.gather(taught, features), len(features.keys))
+    # A listed word that the sample never shows by itself would otherwise get no weight.
+    listed, their_targets = features.find(voters.cues.keys)[1], teacher.posterior(voters.votes_on_own_cues())
+    examples = cues.gather(taught, features).with_imagined(listed, GRADES - 1, their_targets)
+    weights, bias = _logistic_regression(examples, len(features.keys))
     return ToxicityModel(features.keys[weights > 0], weights[weights > 0], bias, voters.names, teacher)
 
 

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from shelfwise.llm import text
 from shelfwise.llm.text import KeySet, Lists, Words
 
-# The kinds of cue by the number of leading bytes that they keep. A cue's low bits are its place in this list.
-KINDS = {"words": None, "stems_4": 4, "stems_5": 5, "stems_6": 6, "stems_8": 8}
+STEM_BYTES = range(4, 9)
 MOST_OCCURRENCES = 3
 
-_KIND_BITS = np.uint64(3)
+_NO_CUE = 0
 _MIN_EVIDENCE = 8.0
-_MIN_PRECISION = 0.6
+_MIN_PRECISION = 0.5
 
 
 class Hits(NamedTuple):
@@ -34,13 +33,11 @@ def words_of(texts: pa.Array) -> Words:
     return text.words(text.folded_bytes(texts))
 
 
-def kind_of(cues: np.ndarray) -> np.ndarray:
-    return (cues % (np.uint64(1) << _KIND_BITS)).view(np.int64)
-
-
 def _of_words(hashes: np.ndarray, heads: np.ndarray) -> Iterator[np.ndarray]:
-    for kind, length in enumerate(KINDS.values()):
-        yield (text.mix(heads & text.LOW_BYTES[length]) if length else hashes) << _KIND_BITS | np.uint64(kind)
+    """The words, then their stems of each length. A word that ends within a stem has ``_NO_CUE`` for it."""
+    yield hashes
+    for length in STEM_BYTES:
+        yield (heads & text.LOW_BYTES[length]) * (heads > text.LOW_BYTES[min(length, 7)])
 
 
 def whole_words(entries: Sequence[str]) -> np.ndarray:
@@ -68,6 +65,7 @@ def telling(examples: DataFrame, toxic_share: float, limit: int) -> np.ndarray:
     best = (
         examples.select("text", "target")
         .mapInArrow(_tally, "cue bigint, toxic double, n bigint")
+        .where(F.col("cue") != _NO_CUE)
         .groupBy("cue")
         .agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
         .where(F.col("toxic") >= _MIN_PRECISION * F.col("n"))
@@ -102,6 +100,12 @@ class Examples(NamedTuple):
     n: np.ndarray
     toxic: np.ndarray
 
+    def with_imagined(self, cue: np.ndarray, count: int, targets: np.ndarray) -> Examples:
+        """These examples and, for each given cue, one text that holds nothing else ``count`` times."""
+        added = len(self.n) + np.arange(len(cue)), cue, np.full(len(cue), count)
+        hits = Hits(*map(np.append, self.hits, added))
+        return Examples(hits, np.append(self.n, np.ones(len(cue))), np.append(self.toxic, targets))
+
 
 def gather(examples: DataFrame, wanted: KeySet) -> Examples:
     """Bring the hits of a bounded sample (``text, target``) to the caller."""

@@ -30,6 +30,9 @@ PATTERNS = {
     "shouting": r"[A-Z]{4,}!{2,}",
 }
 
+_INDUCED_PRECISIONS = {"induced_certain": 0.95, "induced_likely": 0.7, "induced_doubtful": 0.0}
+_MIN_GAIN = 2 * cues.MOST_OCCURRENCES
+
 
 class Voters:
     """A panel of lexicons, given as cues, and of patterns."""
@@ -54,28 +57,35 @@ class Voters:
         """Ballots as a matrix with a column per voter."""
         return ballots[:, None] // self.place_values % GRADES
 
+    def votes_on_own_cues(self) -> np.ndarray:
+        """For each of ``cues``, the votes on a text that repeats just that cue."""
+        votes = np.zeros((len(self.cues.keys), len(self.names)), dtype=np.int64)
+        for voter, listed in enumerate(self.listed):
+            votes[listed, voter] = GRADES - 1
+        return votes
+
 
-def induced_lexicons(
-    examples: cues.Examples, candidates: np.ndarray, min_texts: int = 2, min_precision: float = 0.5
-) -> dict[str, np.ndarray]:
-    """A lexicon of each kind of cue, by sequential covering of labelled examples.
+def induced_lexicons(examples: cues.Examples, candidates: np.ndarray) -> dict[str, np.ndarray]:
+    """Lexicons of falling precision, drawn from the ``candidates`` by sequential covering of labelled examples.
 
-    The cue in the most toxic texts that are not covered yet, less the clean ones, is added next. A word
-    that merely stands in toxic texts thus loses out to the words that make them toxic.
+    A text is covered once it holds enough chosen cues. Among the other texts, the cue with the most
+    hits in toxic ones, less those in clean ones, is chosen next. A word that merely stands in toxic texts
+    thus loses out to the words that make them toxic.
     """
-    lexicons = {}
-    for kind, name in enumerate(cues.KINDS):
-        of_kind = cues.kind_of(candidates)[examples.hits.cue] == kind
-        rows, cue = examples.hits.row[of_kind], examples.hits.cue[of_kind]
-        chosen = []
-        while len(rows):
-            toxic, n = np.bincount(cue, examples.toxic[rows]), np.bincount(cue, examples.n[rows])
-            gain = np.where(toxic >= min_texts, toxic - min_precision * n, 0)
-            if gain.max() <= 0:
-                break
-            chosen.append(gain.argmax())
-            open_rows = ~np.isin(rows, rows[cue == chosen[-1]])
-            rows, cue = rows[open_rows], cue[open_rows]
-        if chosen:
-            lexicons[f"induced_{name}"] = candidates[chosen]
-    return lexicons
+    row, cue, count = examples.hits
+
+    def per_cue(amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(cue, count * amounts[row], len(candidates))
+
+    chosen, found = np.zeros(len(candidates), dtype=bool), np.zeros(len(examples.n))
+    while True:
+        gain = per_cue((2 * examples.toxic - examples.n) * (found < cues.MOST_OCCURRENCES)) * ~chosen
+        if gain.max(initial=0) < _MIN_GAIN:
+            break
+        # Longer stems sort later, so of equally good cues this takes the narrowest.
+        chosen[np.flatnonzero(gain == gain.max())[-1]] = True
+        found = np.bincount(row, count * chosen[cue], len(examples.n))
+
+    tier = np.digitize(per_cue(examples.toxic) / per_cue(examples.n), list(_INDUCED_PRECISIONS.values()))
+    lexicons = {name: candidates[chosen & (tier == number)] for number, name in enumerate(_INDUCED_PRECISIONS)}
+    return {name: lexicon for name, lexicon in lexicons.items() if len(lexicon)}
