@@ -16,12 +16,16 @@ from shelfwise.llm.toxicity.voters import GRADES
 # Before any data, how a voter is expected to grade a clean and a toxic text. Each row weighs as one text.
 _PRIOR_VOTES = np.array([[0.98, 0.015, 0.005], [0.5, 0.2, 0.3]])
 _PRIOR_LABELS = np.array([1.9, 0.1])
+_ECHO = 0.8
 _TOLERANCE = 1e-7
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``tables[label, voter, vote, parent's vote]`` are probabilities. A voter without a parent is its own."""
+    """``tables[label, voter, vote, parent's vote]`` are probabilities. A voter without a parent is its own.
+
+    ``mutual_information`` tells for each two voters how strongly they are correlated given the label.
+    """
 
     prior: np.ndarray
     parents: np.ndarray
@@ -44,8 +48,8 @@ class LabelModel:
 def fit(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, max_steps: int = 100_000) -> LabelModel:
     """Fit to rows of ``votes`` that stand for ``counts`` texts each. ``labels`` are 0, 1, or NaN where unknown.
 
-    The dependencies are chosen first, taking two grades of evidence for an unknown label. If they were
-    chosen afterwards, the fit would already have mistaken a group of echoes for the truth.
+    A group of echoes is easily mistaken for the truth itself. So a first fit ties together the voters that nearly
+    always agree, and starts from a guess in which they count once. The full dependencies come from its labels.
     """
     marks = np.eye(GRADES)[votes].reshape(len(votes), votes.shape[1] * GRADES)
     unknown = np.isnan(labels)
@@ -55,25 +59,30 @@ def fit(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, max_steps: in
         by_label = np.array([(marks.T * counts * share) @ marks for share in (1 - toxic, toxic)])
         return by_label.reshape(2, votes.shape[1], GRADES, votes.shape[1], GRADES).swapaxes(2, 3)
 
-    toxic = np.where(unknown, votes.sum(axis=1) >= 2, labels)
-    information = _mutual_information(pair_counts(toxic))
+    def converge(toxic: np.ndarray, parents: np.ndarray) -> tuple[LabelModel, np.ndarray]:
+        for _ in range(max_steps):
+            model = _estimate(pair_counts(toxic), parents)
+            before, toxic = toxic, np.where(unknown, model.posterior(votes), labels)
+            if counts @ np.abs(toxic - before) <= _TOLERANCE * counts.sum():
+                return model, toxic
+        raise RuntimeError(f"The label model did not converge in {max_steps} steps.")
+
+    together = ((votes > 0).T * counts) @ (votes > 0)
+    agreement = together / np.maximum(together.diagonal() + together.diagonal()[:, None] - together, 1)
+    evidence = votes @ (1 / np.maximum((agreement > _ECHO).sum(axis=1), 1))
+    first, toxic = converge(np.where(unknown, evidence > 1.5, labels), _spanning_forest(agreement, _ECHO))
     chance_level = (GRADES - 1) ** 2 * np.log(counts.sum() + 2) / (counts.sum() + 1)
-    parents = _spanning_forest(information, chance_level)
-    for _ in range(max_steps):
-        model = _estimate(pair_counts(toxic), parents, information)
-        before, toxic = toxic, np.where(unknown, model.posterior(votes), labels)
-        if counts @ np.abs(toxic - before) <= _TOLERANCE * counts.sum():
-            return model
-    raise RuntimeError(f"The label model did not converge in {max_steps} steps.")
+    return converge(toxic, _spanning_forest(first.mutual_information, chance_level))[0]
 
 
-def _estimate(pairs: np.ndarray, parents: np.ndarray, information: np.ndarray) -> LabelModel:
+def _estimate(pairs: np.ndarray, parents: np.ndarray) -> LabelModel:
     voters = np.arange(len(parents))
     own = pairs[:, voters, voters].sum(axis=3)
     sizes = own[:, 0].sum(axis=1) + _PRIOR_LABELS
     rates = (own + _PRIOR_VOTES[:, None]) / (own.sum(axis=2, keepdims=True) + 1)
     joint = pairs[:, voters, parents] * (parents != voters)[:, None, None] + rates[..., None]
-    return LabelModel(sizes / sizes.sum(), parents, joint / joint.sum(axis=2, keepdims=True), rates, information)
+    tables = joint / joint.sum(axis=2, keepdims=True)
+    return LabelModel(sizes / sizes.sum(), parents, tables, rates, _mutual_information(pairs))
 
 
 def _mutual_information(pairs: np.ndarray) -> np.ndarray:
