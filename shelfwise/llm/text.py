@@ -46,6 +46,12 @@ class Lists(NamedTuple):
     def owners(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.sizes)), self.sizes)
 
+    def take(self, rows: np.ndarray, starts: np.ndarray | None = None) -> Lists:
+        """The lists of some rows. A caller that takes often passes the :meth:`starts`."""
+        sizes, starts = self.sizes.take(rows), self.starts() if starts is None else starts
+        shifts = np.repeat(starts.take(rows) - (np.cumsum(sizes) - sizes), sizes)
+        return Lists(sizes, self.values.take(shifts + np.arange(len(shifts))))
+
     def sums(self, dtype: type = np.int64) -> np.ndarray:
         totals, filled = np.zeros(len(self.sizes), dtype), self.sizes > 0
         totals[filled] = np.add.reduceat(self.values, self.starts()[filled], dtype=dtype)

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +20,10 @@ ID_TYPE = np.dtype("<u4")
 
 _DICTIONARY_BYTES = 2**25
 _ENCODED_BYTES = 2**12
+_REMEMBERED_BYTES = 2**26
 _SEPARATOR = "\n"
-_PROBE = " It's  two\twords,\nnot 12. "
+_PLAIN_WORD = r"\A[A-Za-zÀ-ÖØ-öø-ž]+[.,!?;:]*\z"
+_PROBE = " It's  TWO\tWords,\nnot 12. Déjà?! Yes: no; Well... "
 
 
 def tokenize(
@@ -39,15 +40,13 @@ def tokenize(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(Tokenizer.from_file(tokenizer_file)))
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or _Encoder(definition.value)
             done = 0
-            for tokens in encoder.encode(batch["text"]):
+            for tokens in encoder.value.encode(batch["text"]):
                 yield _pieces(batch["id"].slice(done, len(tokens.sizes)), tokens, capacity, end_id)
                 done += len(tokens.sizes)
 
@@ -56,15 +55,27 @@ def tokenize(
 
 
 class _Encoder:
-    """A tokenizer that encodes each distinct word of a batch once, if it is of the kind that drops white space."""
+    """A tokenizer that encodes each distinct word once per worker, if it is of the kind that drops white space.
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.by_word = self._ids(_PROBE) == list(chain.from_iterable(map(self._ids, _PROBE.split())))
+    A probe text shows whether it is, and whether it also ignores case and parts words from their punctuation.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+
+        def same_as_probe(words: Iterable[str]) -> bool:
+            return self._ids(_PROBE) == list(chain.from_iterable(map(self._ids, words)))
+
+        self.by_word = same_as_probe(_PROBE.split())
+        self.simplifies = same_as_probe(_simplified(pa.array(_PROBE.split())).to_pylist())
         if self.by_word:
-            self.tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+            tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known_words, self.known_tokens = pa.array([], pa.string()), Lists(np.zeros(0, int), np.zeros(0, ID_TYPE))
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -73,29 +84,52 @@ class _Encoder:
         """The tokens of consecutive slices of the texts."""
         if self.by_word:
             for rows in slices(texts, _DICTIONARY_BYTES):
-                yield from self._encode_by_word(texts[rows])
+                yield from _word_by_word(texts[rows].cast(pa.string()), self._encode_words)
         else:
             for rows in slices(texts):
                 encoded = [self._ids(text) for text in texts[rows].to_pylist()]
                 yield Lists(np.array(list(map(len, encoded))), np.fromiter(chain.from_iterable(encoded), ID_TYPE))
 
-    def _encode_by_word(self, texts: pa.Array) -> Iterator[Lists]:
-        split = pa.chunked_array([pc.ascii_split_whitespace(texts[rows]) for rows in slices(texts)])
-        counts = [part.value_lengths().to_numpy() for part in split.chunks]
-        numbered = pc.list_flatten(split).dictionary_encode()
-        del split
-        known = self._encode_words(numbered.chunk(0).dictionary)
-        starts = known.starts()
-        for n_words, part in zip(counts, numbered.chunks, strict=True):
-            word = part.indices.to_numpy()
-            sizes = known.sizes.take(word)
-            yield Lists(Lists(n_words, sizes).sums(), known.values.take(expand_ranges(starts.take(word), sizes)[1]))
-
     def _encode_words(self, words: pa.Array) -> Lists:
-        lines = (_SEPARATOR.join(words[rows].to_pylist()) + _SEPARATOR for rows in slices(words, _ENCODED_BYTES))
+        return _joined(_word_by_word(_simplified(words), self._recall)) if self.simplifies else self._recall(words)
+
+    def _recall(self, words: pa.Array) -> Lists:
+        """The tokens of distinct words, of which only the new ones go through the tokenizer."""
+        if self.known_words.nbytes + sum(part.nbytes for part in self.known_tokens) > _REMEMBERED_BYTES:
+            self._forget()
+        place = pc.index_in(words, self.known_words).fill_null(-1).to_numpy().copy()
+        new = words.filter(place < 0)
+        place[place < 0] = len(self.known_words) + np.arange(len(new))
+
+        lines = (_SEPARATOR.join(new[rows].to_pylist()) + _SEPARATOR for rows in slices(new, _ENCODED_BYTES))
         ids = np.fromiter(chain.from_iterable(map(self._ids, lines)), ID_TYPE)
         separates = ids == self.tokenizer.token_to_id(_SEPARATOR)
-        return Lists(np.diff(np.flatnonzero(separates), prepend=-1) - 1, ids[~separates])
+        tokens = Lists(np.diff(np.flatnonzero(separates), prepend=-1) - 1, ids[~separates])
+        self.known_words, self.known_tokens = pa.concat_arrays([self.known_words, new]), _joined([self.known_tokens, tokens])
+        return self.known_tokens.take(place)
+
+
+def _joined(parts: Iterable[Lists]) -> Lists:
+    return Lists(*map(np.concatenate, zip(*parts)))
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Plain Latin words with A-Z in lower case and a space before their closing punctuation."""
+    parted = pc.replace_substring_regex(pc.ascii_lower(words), r"[.,!?;:]+\z", r" \0")
+    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), parted, words)
+
+
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], Lists]) -> Iterator[Lists]:
+    """The tokens of consecutive slices of the texts, from those that ``encode`` gives their distinct words."""
+    split = pa.chunked_array([pc.ascii_split_whitespace(texts[rows]) for rows in slices(texts)])
+    counts = [part.value_lengths().to_numpy() for part in split.chunks]
+    numbered = pc.list_flatten(split).dictionary_encode()
+    del split
+    known = encode(numbered.chunk(0).dictionary)
+    starts = known.starts()
+    for n_words, part in zip(counts, numbered.chunks, strict=True):
+        tokens = known.take(part.indices.to_numpy(), starts)
+        yield Lists(Lists(n_words, tokens.sizes).sums(), tokens.values)
 
 
 def _pieces(doc_ids: pa.Array, tokens: Lists, capacity: int, end_id: int) -> pa.RecordBatch:
