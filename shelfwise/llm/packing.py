@@ -69,24 +69,21 @@ def pack(pieces: DataFrame, capacity: int, length_column: str = "length") -> Dat
     partitioning. Repeated rows each get a place. A piece whose length is null, below 1 or above
     ``capacity`` gets nulls. Other columns pass through, except that those two are replaced. No rows give no rows.
     """
-    rows = checkpoint(
-        pieces.select(
-            F.col(length_column).cast("bigint").alias("length"), F.xxhash64(*_hashable(pieces)).alias("lot"), F.struct("*").alias("row")
-        )
-    )
-    fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
+    length, lot = F.col(length_column).cast("bigint"), F.xxhash64(*_hashable(pieces))
+    rows = checkpoint(pieces.select(F.coalesce(length, F.lit(0)), lot, F.struct("*")).toDF("length", "lot", "row"))
+    fits = F.col("length").between(1, capacity)
     counts = dict(rows.where(fits).groupBy("length").count().collect())
     slots = _slots(counts, capacity)
     slot_table = broadcast_if_small(pieces.sparkSession.createDataFrame(slots), len(slots))
     placed = (
-        _ranked_by_length(rows.where(fits), salts=isqrt(max(counts.values(), default=1)))
+        _ranked_by_length(rows, counts)
         .join(slot_table, F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank"))
         .selectExpr(
             "row",
             "first_sequence + (rank - first_rank) DIV per_bin AS sequence_id",
             "first_offset + (rank - first_rank) % per_bin * length AS offset",
         )
-        .unionByName(rows.where((F.col("length") < 1) | (F.col("length") > capacity) | F.isnull("length")).select("row"), True)
+        .unionByName(rows.where(~fits).select("row"), allowMissingColumns=True)
     )
     row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
     return placed.select(row.alias("row")).select("row.*")
@@ -111,6 +108,10 @@ def _hashable(df: DataFrame) -> list:
     return [df[index] for index, (_, kind) in enumerate(df.dtypes) if "map<" not in kind and "variant" not in kind]
 
 
+def _integer_columns(*names: str) -> pa.Schema:
+    return pa.schema(dict.fromkeys(names, pa.int64()))
+
+
 def _slots(counts: Mapping[int, int], capacity: int) -> pa.Table:
     """Which ranks of each length go to which run of equal bins, and where in them."""
     slots, taken, sequence = [], Counter(), 0
@@ -122,12 +123,14 @@ def _slots(counts: Mapping[int, int], capacity: int) -> pa.Table:
             taken[length] += bins * per_bin
             offset += length * per_bin
         sequence += bins
-    return pa.Table.from_pylist(slots, pa.schema(dict.fromkeys(_SLOT_COLUMNS, pa.int64())))
+    return pa.Table.from_pylist(slots, _integer_columns(*_SLOT_COLUMNS))
 
 
-def _ranked_by_length(rows: DataFrame, salts: int) -> DataFrame:
-    """Number the rows of each length from 0. They are counted in salted parts, so no window holds a whole length."""
-    salted = rows.withColumn("salt", F.pmod("lot", F.lit(salts)))
+def _ranked_by_length(rows: DataFrame, counts: Mapping[int, int]) -> DataFrame:
+    """Number the rows of each counted length from 0, in salted parts: no window holds more than the root of a count."""
+    salts = pa.table([list(counts), list(map(isqrt, counts.values()))], schema=_integer_columns("length", "salts"))
+    salted = rows.join(broadcast_if_small(rows.sparkSession.createDataFrame(salts), len(salts)), "length")
+    salted = salted.withColumn("salt", F.pmod("lot", "salts"))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     starts = salted.groupBy("length", "salt").count().select("length", "salt", earlier.alias("earlier"))
     within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("lot")) - 1
