@@ -90,7 +90,7 @@ def overlaps(sets: Lists, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _bulk_load(points: np.ndarray, rows: np.ndarray, height: int) -> tuple[np.ndarray, list[Boxes]]:
-    """The rows in leaf order and the levels from the points up. A node is cut along its widest extent, size included."""
+    """The rows in leaf order and the levels from the points up. A node is cut along its widest extent or by size."""
 
     def in_leaf_order(part: np.ndarray, child_size: int) -> np.ndarray:
         if child_size == 1:
@@ -108,7 +108,9 @@ def _bulk_load(points: np.ndarray, rows: np.ndarray, height: int) -> tuple[np.nd
     return rows, levels
 
 
-def _pair_sums(combine: Callable, ours: np.ndarray, theirs: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _pair_sums(
+    combine: Callable, ours: np.ndarray, theirs: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
     sums = np.empty(len(left), dtype=np.int64)
     step = _NUMBERS_AT_ONCE // ours.shape[1] + 1
     for start in range(0, len(left), step):

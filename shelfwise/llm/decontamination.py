@@ -100,7 +100,7 @@ class _SizePartition:
         functions = math.ceil(math.log(miss_rate) / math.log1p(-least_jaccard))
         self.multipliers = np.random.default_rng(stride).integers(2**32, size=functions, dtype=np.uint32) | 1
 
-        elements = sets.values[expand_ranges(sets.starts()[members], sizes)[1]].astype(np.uint32)
+        elements = sets.take(members).values.astype(np.uint32)
         firsts = np.cumsum(sizes) - sizes
         keys = self._keys(np.array([np.minimum.reduceat(elements * factor, firsts) for factor in self.multipliers]))
         self.known = KeySet(keys)
@@ -125,7 +125,7 @@ class _SizePartition:
         return ((text, np.unique(key[row == text])) for text in np.unique(row).tolist())
 
     def items_with(self, keys: np.ndarray) -> np.ndarray:
-        return np.unique(self.holders.values[expand_ranges(self.first_holder[keys], self.holders.sizes[keys])[1]])
+        return np.unique(self.holders.take(keys, self.first_holder).values)
 
 
 class _ItemIndex:
@@ -155,6 +155,5 @@ class _ItemIndex:
                     yield pa.record_batch(columns, ["text_key", "item_key", "containment"])
 
     def _containment(self, items: np.ndarray, text: np.ndarray) -> np.ndarray:
-        sizes, present = self.sets.sizes[items], np.sort(text)
-        wanted = self.sets.values[expand_ranges(self.set_starts[items], sizes)[1]]
+        (sizes, wanted), present = self.sets.take(items, self.set_starts), np.sort(text)
         return Lists(sizes, present.take(np.searchsorted(present, wanted), mode="clip") == wanted).sums() / sizes

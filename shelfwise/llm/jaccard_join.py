@@ -30,7 +30,6 @@ from shelfwise.llm import count_tree, linking
 from shelfwise.llm.frames import attach, join_side, unused_name
 from shelfwise.llm.linking import Batches
 from shelfwise.llm.text import Lists, changes, literal_bytes, shingles, sliced, words
-from shelfwise.operators.joins import lookup
 from shelfwise.operators.ranking import top_k
 from shelfwise.session import checkpoint
 
@@ -140,7 +139,7 @@ class _Measure:
         for batch in sliced(batches):
             sets = self.sets(batch)
             row, level, allowance = self.levels(sets.sizes)
-            sets = Lists.from_arrow(sets.to_arrow().take(row))
+            sets = sets.take(row)
             digests = _group_digests(sets, level, allowance).to_arrow()
             nodes = sets.sums(np.uint64).view(np.int64)
             yield pa.record_batch({"node": nodes, "level": level, "allowance": allowance, "digests": digests})
@@ -229,7 +228,8 @@ def _cells(digests: DataFrame, census: DataFrame) -> DataFrame:
         held.join(census.select("digest", "frequency", "holder"), "digest")
         .groupBy("node", "level", "spare")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "holder"))).alias("rarest"))
-        .selectExpr("node", "explode(array_distinct(slice(rarest.holder, 1, greatest(size(rarest) - spare, 0)))) AS cell")
+        .where("size(rarest) > spare")
+        .selectExpr("node", "explode(array_distinct(slice(rarest.holder, 1, size(rarest) - spare))) AS cell")
         .groupBy("node")
         .agg(F.sort_array(F.collect_set("cell")).alias("cells"))
     )

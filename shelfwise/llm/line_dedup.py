@@ -51,9 +51,10 @@ def remove_repeated_runs(
     """
     if min_lines < 1 or min_chars < 1:
         raise ValueError("min_lines and min_chars must be positive")
-    key = [F.nvl(F.col(id_column).cast("bigint"), F.lit(_LAST_ID)).alias("id"), F.xxhash64(text_column).alias("text_key")]
-    winnow = partial(_fingerprints, min_lines=min_lines, min_chars=min_chars)
-    positions = checkpoint(docs.select(*key, F.col(text_column).alias("text")).mapInArrow(winnow, _FINGERPRINT_ROWS))
+    order = F.nvl(F.col(id_column).cast("bigint"), F.lit(_LAST_ID))
+    key = [order.alias("id"), F.xxhash64(text_column).alias("text_key")]
+    select = partial(_fingerprints, min_lines=min_lines, min_chars=min_chars)
+    positions = checkpoint(docs.select(*key, F.col(text_column).alias("text")).mapInArrow(select, _FINGERPRINT_ROWS))
     removals = join_side(_later_lines(positions, min_lines), 4 * F.size("lines"))
     marked = attach(docs, "removed_lines", F.struct(*key), removals)
 
@@ -110,13 +111,14 @@ def _fingerprints(batches: Iterable[pa.RecordBatch], min_lines: int, min_chars:
             ["back", "ahead", "first_line", "last_line"],
         )
         lines, offsets = np.unique(selected, return_index=True)
+        offsets = np.append(offsets, len(windows)).astype(np.int32)
         around = hashes.take(np.add.outer(lines, np.arange(1 - min_lines, min_lines)), mode="clip")
         yield (
             batch.select(["id", "text_key"])
             .take(owner[lines])
             .append_column("fingerprint", pa.array(hashes[lines]))
             .append_column("around", list_column(around))
-            .append_column("windows", pa.ListArray.from_arrays(np.append(offsets, len(windows)).astype(np.int32), windows))
+            .append_column("windows", pa.ListArray.from_arrays(offsets, windows))
         )
 
 

@@ -38,7 +38,8 @@ def link_cells(
     Returns ``node, other, n_links``: edges that span the links found, and partial counts of the rows
     linked with each node. ``prepare`` may add columns to the members after they have been shuffled.
     """
-    loads = members.groupBy("cell").agg(F.ceil(F.sum(F.least(weight, F.lit(block_weight))) / block_weight).alias("blocks"))
+    load = F.sum(F.least(weight, F.lit(block_weight)))
+    loads = members.groupBy("cell").agg(F.ceil(load / block_weight).alias("blocks"))
     tiles = (
         lookup(members, join_side(loads.where("blocks > 1")), "cell", "left")
         .fillna({"blocks": 1})

@@ -42,7 +42,7 @@ def plan_bins(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Counte
 
 
 def fullest_combination(lengths: list[int], available: Mapping[int, int], room: int) -> list[int]:
-    """Pieces of the ascending ``lengths`` with the highest sum that fits ``room``. Short ones are spared if possible."""
+    """Pieces of the ascending ``lengths`` with the highest sum that fits ``room``. Short ones are used last."""
     fitting = (
         lengths[index]
         for index in reversed(range(bisect_right(lengths, room)))
@@ -90,7 +90,7 @@ def pack(pieces: DataFrame, capacity: int, length_column: str = "length") -> Dat
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """The training rows of packed pieces of ``tokenize``: ``sequence_id``, all its ``ids``, and the pieces' ``offsets``."""
+    """The training rows of packed pieces: ``sequence_id``, all its token ``ids``, and the pieces' ``offsets``."""
     return (
         packed.where("sequence_id IS NOT NULL")
         .groupBy("sequence_id")

@@ -35,7 +35,7 @@ CODE_WORDS = """
 
 # Neighbouring words and path parts that speak for or against a credential.
 SECRET_WORDS = "auth bearer credential key pass passwd password pwd secret token".split()
-HARMLESS_WORDS = "checksum commit digest etag fingerprint guid hash id integrity md5 revision sha sha1 sha256 uuid".split()
+HARMLESS_WORDS = "checksum commit digest etag fingerprint hash id integrity md5 revision sha sha1 sha256 uuid".split()
 EXAMPLE_WORDS = "demo dummy example fake fixture mock placeholder sample test".split()
 SETTINGS_PATHS = "cfg conf config credential env ini properties secret setting toml yaml yml".split()
 
@@ -72,7 +72,7 @@ def find_candidates(
     document = ["id", "path", "text_key"]
     return (
         matched.where("size(matches) > 0")
-        .select("id", "path", F.xxhash64("text").alias("text_key"), "matches", F.split("text", _CANDIDATE).alias("gaps"))
+        .withColumns({"text_key": F.xxhash64("text"), "gaps": F.split("text", _CANDIDATE)})
         .selectExpr(*document, surroundings)
         .select(*document, "place", "hit.*")
         .distinct()
@@ -150,9 +150,12 @@ def train(
 
     measures = features(dictionary)
     table = VectorAssembler(inputCols=list(measures), outputCol="features").transform(sample.withColumns(measures))
-    forest = RandomForestClassifier(labelCol="is_secret", numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=seed)
+    forest = RandomForestClassifier(
+        labelCol="is_secret", numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=seed
+    )
     votes = (_tree_sql(iter(tree.toDebugString.splitlines()[1:]), list(measures)) for tree in forest.fit(table).trees)
-    return SecretForest(dictionary, f"aggregate(array({', '.join(votes)}), 0D, (total, vote) -> total + vote) / {trees}")
+    total = f"aggregate(array({', '.join(votes)}), 0D, (total, vote) -> total + vote)"
+    return SecretForest(dictionary, f"{total} / {trees}")
 
 
 def classify(findings: DataFrame, forest: SecretForest, threshold: float = 0.5) -> DataFrame:

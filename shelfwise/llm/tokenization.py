@@ -27,7 +27,12 @@ _PROBE = " It's  TWO\tWords,\nnot 12. Déjà?! Yes: no; Well... "
 
 
 def tokenize(
-    docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int,
+    end_id: int,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """The id, ``piece, start, length, ids`` of every document's tokens, followed by ``end_id``.
 
@@ -105,7 +110,8 @@ class _Encoder:
         ids = np.fromiter(chain.from_iterable(map(self._ids, lines)), ID_TYPE)
         separates = ids == self.tokenizer.token_to_id(_SEPARATOR)
         tokens = Lists(np.diff(np.flatnonzero(separates), prepend=-1) - 1, ids[~separates])
-        self.known_words, self.known_tokens = pa.concat_arrays([self.known_words, new]), _joined([self.known_tokens, tokens])
+        self.known_words = pa.concat_arrays([self.known_words, new])
+        self.known_tokens = _joined([self.known_tokens, tokens])
         return self.known_tokens.take(place)
 
 

@@ -81,8 +81,8 @@ def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = words_of(batch["text"])
         rows = Lists(words.counts, words.hashes).owners()
         first = np.unique(words.hashes + rows.view(np.uint64), return_index=True)[1]
-        columns = [words.hashes[first], words.heads[first], batch["target"].to_numpy()[rows[first]], np.ones_like(first)]
-        return pa.table(columns, ["word", "head", "toxic", "n"])
+        word = {"word": words.hashes[first], "head": words.heads[first]}
+        return pa.table(word | {"toxic": batch["target"].take(rows[first]), "n": np.ones_like(first)})
 
     by_cue = (
         pa.table({"cue": cues.view(np.int64), "toxic": tally["toxic"], "n": tally["n"]})

@@ -24,7 +24,7 @@ LEXICONS = {
 
 # Abusive phrasings, in RE2 syntax.
 PATTERNS = {
-    "personal_attack": r"(?i)\byou(?:'re| are)? (?:such )?(?:an? )?(?:dumb|idiot|loser|moron|pathetic|stupid|worthless)",
+    "attack": r"(?i)\byou(?:'re| are)? (?:such )?(?:an? )?(?:dumb|idiot|loser|moron|pathetic|stupid|worthless)",
     "threat": r"(?i)\b(?:(?:kill|hurt|beat) (?:you|yourself)|go to hell|drop dead|shut up|nobody likes you)\b",
     "masked_profanity": r"(?i)\b(?:f[*#@]+c?k|sh[*#!1]+t|b[*#!1]+tch|[i1]d[i1]0t|stup[1!]d|m0r[o0]n)",
     "shouting": r"[A-Z]{4,}!{2,}",

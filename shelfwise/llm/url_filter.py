@@ -6,12 +6,12 @@ Everything here is a built-in DataFrame or SQL function.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import computed_once
+from shelfwise.functions.strings import ascii_lower
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.frames import join_side
 from shelfwise.operators.joins import lookup
@@ -72,7 +72,8 @@ def judge_urls(
         .agg(F.max("component").alias("component"))
     )
     ruled = checkpoint(_with_longest_rule(nodes, rules))
-    blocked = ruled.where(F.col("action") == BLOCK).dropna().groupBy("component").agg(F.min("node").alias("blocked_alias"))
+    first_alias = F.min("node").alias("blocked_alias")
+    blocked = ruled.where(F.col("action") == BLOCK).dropna().groupBy("component").agg(first_alias)
     inherited = lookup(nodes.dropna(), blocked, "component").drop("component")
     return (
         lookup(lookup(located, ruled.drop("component"), "node", "left"), inherited, "node", "left")
@@ -87,14 +88,10 @@ def judge_urls(
     )
 
 
-def _lower(text: Column) -> Column:
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
-
-
 def _address(url: Column) -> Column:
     """Host, path and query of a URL, or null if it has no ``://``."""
     host, rest = F.regexp_extract(url, _HOST_AND_PATH, 1), F.regexp_extract(url, r"://[^/?#]*([^#]*)", 1)
-    return F.when(url.contains("://"), F.concat(_lower(host), rest))
+    return F.when(url.contains("://"), F.concat(ascii_lower(host), rest))
 
 
 def _host_and_path(address: Column) -> list[Column]:
@@ -107,7 +104,7 @@ def _with_longest_rule(nodes: DataFrame, rules: DataFrame) -> DataFrame:
     parsed = rules.where(F.col("action").isin(ALLOW, BLOCK)).select(
         "rule",
         "action",
-        _lower(F.substring_index("rule", "/", 1)).alias("domain"),
+        ascii_lower(F.substring_index("rule", "/", 1)).alias("domain"),
         F.regexp_extract("rule", "(?s)/.*", 0).alias("prefix"),
     )
     parsed = join_side(parsed.where("domain != ''"), 2 * F.octet_length("rule"))

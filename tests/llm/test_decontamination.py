@@ -18,8 +18,10 @@ def sample() -> tuple[list[tuple], list[tuple]]:
     texts = [made_up_words(pick, 150_000) + items[2] + made_up_words(pick, 5), items[3] + items[5]]
     for item in items:
         edited = [*item[:-9], "changed", *item[-8:]]
-        for planted in (item, item[: len(item) * 9 // 10], item[: len(item) // 2], edited, [f"{w.upper()}!!" for w in item]):
-            texts.append(made_up_words(pick, pick.choice([0, 5, 700])) + planted + made_up_words(pick, pick.choice([0, 90])))
+        shouted = [f"{word.upper()}!!" for word in item]
+        for planted in (item, item[: len(item) * 9 // 10], item[: len(item) // 2], edited, shouted):
+            before = made_up_words(pick, pick.choice([0, 5, 700]))
+            texts.append(before + planted + made_up_words(pick, pick.choice([0, 90])))
     docs, listed = (list(enumerate(map(" ".join, entries))) for entries in (texts, items))
     docs += [docs[1], (None, docs[1][1]), (1, "Too short."), (100, None), (101, ""), (102, "?!")]
     return docs, [*listed, listed[3], (None, listed[5][1]), (50, None), (51, ""), (52, "...")]

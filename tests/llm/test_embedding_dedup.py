@@ -9,11 +9,11 @@ from shelfwise.llm.lattice import LatticeTables
 from tests.llm.support import as_tuples, frame, lowest_ids
 from tests.support.exports import side_by_side
 
-NAN, INFINITY = float("nan"), float("inf")
+UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
 
 # Each row's id and vector, and its number of links and component.
 CASES = [
-    *((n, unusable, 0, n) for n, unusable in enumerate([None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [1.0, INFINITY]] * 2)),
+    *((n, unusable, 0, n) for n, unusable in enumerate(UNUSABLE * 2)),
     (20, [1.0, 0.0], 3, 20),
     (20, [1.0, 0.0], 3, 20),
     (21, [1e300, 1e298], 3, 20),
@@ -46,7 +46,9 @@ def crowd() -> np.ndarray:
 @pytest.fixture(scope="module")
 def found(spark):
     def search(rows, **options):
-        return near_duplicates(frame(spark, rows, "vec_id bigint, embedding array<double>", "vector", "kept"), **options)
+        return near_duplicates(
+            frame(spark, rows, "vec_id bigint, embedding array<double>", "vector", "kept"), **options
+        )
 
     return side_by_side(
         {

@@ -11,7 +11,9 @@ from tests.llm.support import as_tuples, documents, frame
 from tests.support.exports import rows_of
 
 PICK = random.Random(4)
-SYLLABLES = {f"l{n}": ["".join(PICK.choices("abdeéiklmnoprstuж", k=PICK.randint(2, 3))) for _ in range(14)] for n in range(10)}
+SYLLABLES = {
+    f"l{n}": ["".join(PICK.choices("abdeéiklmnoprstuж", k=PICK.randint(2, 3))) for _ in range(14)] for n in range(10)
+}
 
 
 def prose(pick: random.Random, language: str, words: int) -> str:

@@ -56,7 +56,9 @@ def brute_force(min_lines: int, min_chars: int) -> list[tuple]:
 def found(spark):
     runs = {setting: lambda s=setting: remove_repeated_runs(documents(spark, sample()), *s) for setting in SETTINGS}
     cases = documents(spark, [case[:2] for case in CASES], "removed_lines")
-    runs |= {"cases": lambda: remove_repeated_runs(cases), "no_rows": lambda: remove_repeated_runs(documents(spark, []))}
+    runs |= {
+        "cases": lambda: remove_repeated_runs(cases), "no_rows": lambda: remove_repeated_runs(documents(spark, []))
+    }
     return side_by_side(runs)
 
 

@@ -21,7 +21,8 @@ TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 def sample() -> list[tuple]:
     pick = random.Random(6)
     texts = [" ".join(made_up_words(pick, pick.randint(1, 25))) for _ in range(200)] + ["a copy"] * 100
-    texts += [None, "", " \n\t", "a " * 63, "a " * 64, "ΣΑΣ é ́x\xa0y\x1cz it 's <|endoftext|>!", "lorem ipsum " * 60_000]
+    texts += [None, "", " \n\t", "a " * 63, "a " * 64, "ΣΑΣ e\u0301 \u0301x\xa0y\x1cz it 's <|endoftext|>!"]
+    texts.append("lorem ipsum " * 60_000)
     return [*enumerate(texts), (0, texts[0]), (1, "another text"), (None, "nameless")]
 
 
@@ -63,7 +64,8 @@ def test_sequences_are_gapless_as_few_as_possible_and_independent_of_row_order(f
     rows, filled = found["packed"].result(), defaultdict(bytes)
     assert as_tuples(rows, "doc_id", "piece", "start", "length", "ids") == as_tuples(found[TOKENIZERS[0]].result())
     for row in sorted(rows, key=lambda row: row["offset"]):
-        assert len(filled[row["sequence_id"]]) == row["offset"] * ID_TYPE.itemsize and row["offset"] + row["length"] <= CAPACITY
+        assert len(filled[row["sequence_id"]]) == row["offset"] * ID_TYPE.itemsize
+        assert row["offset"] + row["length"] <= CAPACITY
         filled[row["sequence_id"]] += row["ids"]
     assert sorted(filled) == list(range(-(-sum(row["length"] for row in rows) // CAPACITY)))
     assert {row["sequence_id"]: row["ids"] for row in found["sequences"].result()} == filled
@@ -71,7 +73,8 @@ def test_sequences_are_gapless_as_few_as_possible_and_independent_of_row_order(f
 
 def test_unusable_lengths_get_no_place(found):
     placed = [(10, 0), (6, 0), (6, 0), (4, 6), (4, 6)] + [(length, None) for length in (None, 0, -1, 11)]
-    assert as_tuples(found["odd_lengths"].result(), "length", "offset", "salt") == as_tuples((*row, "junk") for row in placed)
+    rows = found["odd_lengths"].result()
+    assert as_tuples(rows, "length", "offset", "salt") == as_tuples((*row, "junk") for row in placed)
     assert found["no_rows"].result() == []
 
 

@@ -51,7 +51,8 @@ def test_each_stage_drops_just_its_cases(spark, tmp_path):
         assert empty.result().isEmpty() and empty.result().columns == list(kept[-1][0])
 
     clean = {*range(34), None}
-    assert [{row["doc_id"] for row in rows} ^ clean for rows in kept] == [{200, 300, 400}, {300, 400}, {400}, set(), set()]
+    left_over = [{row["doc_id"] for row in rows} ^ clean for rows in kept]
+    assert left_over == [{200, 300, 400}, {300, 400}, {400}, set(), set()]
     assert all(list(rows[0]) == corpus_pipeline.DOCUMENT_COLUMNS for rows in kept[:-1])
     assert len(kept[-2]) == len(clean)
     assert [(row["text"], row["n_chars"]) for row in kept[-2] if row["doc_id"] == 33] == [("its own line", 12)]

@@ -16,7 +16,8 @@ def sample() -> dict[str, list[tuple]]:
     pick, sides = random.Random(9), {side: [] for side in SIDES}
 
     def turn(conv_id: int, number: int) -> tuple:
-        return conv_id, number, pick.choice(["user", "assistant", "assistant", None]), pick.choice(["", None, "é📚", "a\nb"])
+        role = pick.choice(["user", "assistant", "assistant", None])
+        return conv_id, number, role, pick.choice(["", None, "é📚", "a\nb"])
 
     for conv_id in range(80):
         shared = [turn(conv_id, number) for number in range(pick.randrange(7))]
@@ -33,10 +34,10 @@ def render(turns: list[tuple]) -> str:
 
 
 def plain(conv_id: int) -> dict:
-    sides = [
-        sorted({(n or 0, role or "", (text or "").replace("<|", "<​|")) for key, n, role, text in rows if key == conv_id})
-        for rows in sample().values()
-    ]
+    def cleaned(number: int | None, role: str | None, text: str | None) -> tuple:
+        return number or 0, role or "", (text or "").replace("<|", "<\N{ZERO WIDTH SPACE}|")
+
+    sides = [sorted({cleaned(*turn) for key, *turn in rows if key == conv_id}) for rows in sample().values()]
     prompt = commonprefix(sides)
     rests = [turns[len(prompt) :] for turns in sides]
     answers = [[f"{text}<|im_end|>" for _, role, text in rest if role == "assistant"] for rest in rests]
@@ -69,7 +70,9 @@ def test_prompts_completions_and_masks(found, run):
             "turns": sum(row["n_prompt_turns"] for row in parts),
             "texts": ["".join(row[name] for row in parts) for name in ("prompt", *SIDES)],
             "trained": [
-                [row[side][span["start"] : span["end"]] for row in parts for span in row[f"{side}_mask"]] for side in SIDES
+                [
+                    row[side][span["start"] : span["end"]] for row in parts for span in row[f"{side}_mask"]
+                ] for side in SIDES
             ],
         }
 

@@ -32,12 +32,16 @@ def sample(seed: int) -> list[tuple]:
 @pytest.fixture(scope="module")
 def reviewed(spark):
     candidates = secret_scan.find_candidates(frame(spark, sample(1), FILES))
-    return checkpoint(candidates.selectExpr("*", "if(doc_id < 390, doc_id % 2 = 0, NULL) AS is_secret", "1 AS features"))
+    return checkpoint(
+        candidates.selectExpr("*", "if(doc_id < 390, doc_id % 2 = 0, NULL) AS is_secret", "1 AS features")
+    )
 
 
 def test_the_forest_removes_the_false_findings_of_unseen_files(spark, reviewed):
     files = sample(2)
-    findings = secret_scan.classify(secret_scan.find_candidates(frame(spark, files, FILES)), secret_scan.train(reviewed))
+    findings = secret_scan.classify(
+        secret_scan.find_candidates(frame(spark, files, FILES)), secret_scan.train(reviewed)
+    )
     rows = rows_of(findings)
     assert sorted(row["doc_id"] for row in rows) == list(range(len(files)))
     assert all(files[row["doc_id"]][1].startswith(row["candidate"] + '"', row["start"]) for row in rows)
@@ -46,18 +50,22 @@ def test_the_forest_removes_the_false_findings_of_unseen_files(spark, reviewed):
 
 def test_candidates_of_odd_rows(spark):
     many = f"{KEY} " * 5000
-    files = [(1, None, None), (2, "", ""), (3, "plain words: see http://a.io/b", "a"), (None, KEY, None), (None, KEY, None)]
-    files += [(4, f"pwd:hunter2!x, {KEY}", "a"), (4, "word " * 200_000 + KEY, "a"), (5, many, "b"), (6, "Zz" * 500_000, "c")]
+    files = [(1, None, None), (2, "", ""), (3, "plain words: see http://a.io/b", "a"), *[(None, KEY, None)] * 2]
+    files += [(4, f"pwd:hunter2!x, {KEY}", "a"), (4, "word " * 200_000 + KEY, "a")]
+    files += [(5, many, "b"), (6, "Zz" * 500_000, "c")]
     rows = rows_of(secret_scan.find_candidates(frame(spark, files, FILES, "start", "matches", "candidate")))
     expected = [(None, 0, KEY), (4, 4, "hunter2!x"), (4, 15, KEY), (4, 10**6, KEY), (6, 0, "Zz" * 500_000)]
-    assert as_tuples(rows, "doc_id", "start", "candidate") == as_tuples(expected + [(5, 21 * n, KEY) for n in range(5000)])
+    expected += [(5, 21 * n, KEY) for n in range(5000)]
+    assert as_tuples(rows, "doc_id", "start", "candidate") == as_tuples(expected)
     assert secret_scan.find_candidates(frame(spark, [], FILES)).isEmpty()
 
 
 def test_features_by_hand(spark):
     findings = [("userName42", "my apiKey: ", " (sample)", "conf/app.yaml"), (None, None, None, None)]
     df = frame(spark, findings, "candidate string, before string, after string, path string")
-    known, empty = (row["features"] for row in rows_of(secret_scan.classify(df, secret_scan.SecretForest(("user",), "0D"))))
+    known, empty = (
+        row["features"] for row in rows_of(secret_scan.classify(df, secret_scan.SecretForest(("user",), "0D")))
+    )
     assert [known[name] for name in ("length", "transitions", "digits", "dictionary_coverage")] == [10, 0.4, 0.2, 0.1]
     assert [known[name] for name in ("settings_path", "example_path", "named_secret", "example_word")] == [1, 0, 1, 1]
     assert {value for name, value in empty.items() if name != "length"} == {0}

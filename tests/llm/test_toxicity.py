@@ -45,7 +45,9 @@ def found(spark):
         {
             "labelled": lambda: toxicity.score(docs, toxicity.fit(docs, labels)),
             "unlabelled": lambda: toxicity.score(docs, toxicity.fit(docs)),
-            "no_rows": lambda: toxicity.score(documents(spark, []), toxicity.fit(documents(spark, []), labels.limit(0))),
+            "no_rows": lambda: toxicity.score(
+                documents(spark, []), toxicity.fit(documents(spark, []), labels.limit(0))
+            ),
         }
     )
 
@@ -75,7 +77,8 @@ def test_odd_rows(found):
 def test_votes_are_graded_and_lexicons_match_whole_words():
     voters = Voters({"list": cues.whole_words(["fool"])}, PATTERNS)
     texts = pa.array(["foolproof", "Fool, fool, FOOL", "you're such an idiot, shut up", None])
-    assert voters.votes(voters.ballots(texts).to_numpy()).tolist() == [[0] * 5, [2, 0, 0, 0, 0], [0, 1, 1, 0, 0], [0] * 5]
+    votes = voters.votes(voters.ballots(texts).to_numpy())
+    assert votes.tolist() == [[0] * 5, [2, 0, 0, 0, 0], [0, 1, 1, 0, 0], [0] * 5]
 
 
 def test_the_label_model_recovers_accuracies_and_discounts_echoes_without_labels():

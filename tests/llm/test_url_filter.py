@@ -48,14 +48,19 @@ DECLARED = [
     ('<link href="//cdn.io/y" rel="canonical"/><link rel="icon" href="/i">', ["https://cdn.io/y"]),
     ('<meta http-equiv="refresh" content="0; url=../c/./d?e">', ["https://site.io/a/c/d?e"]),
     ("""<meta content="5;URL='next'" http-equiv=Refresh>""", ["https://site.io/a/b/next"]),
-    ('<link rel=canonical href="?p=2"><link rel=canonical href="..">', ["https://site.io/a/b/page?p=2", "https://site.io/a/"]),
+    (
+        '<link rel=canonical href="?p=2"><link rel=canonical href="..">',
+        ["https://site.io/a/b/page?p=2", "https://site.io/a/"],
+    ),
     ('<!-- <link rel=canonical href=/no> --><script>"<link rel=canonical href=/no>"</script>', []),
     ("<p>text</p>" * 100_000 + "<link rel=canonical href=/end>" + "<!--" * 50_000, ["https://site.io/end"]),
     ("", []),
     (None, []),
 ]
 CHAIN = random.Random(1).sample(range(60), 60)
-EDGES = [*zip(CHAIN, CHAIN[1:]), *((n, n + 1) for n in range(100, 130)), *((500, n) for n in range(200, 800)), (900, 900)]
+EDGES = [
+    *zip(CHAIN, CHAIN[1:]), *((n, n + 1) for n in range(100, 130)), *((500, n) for n in range(200, 800)), (900, 900)
+]
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +75,9 @@ def found(spark):
         {
             "components": lambda: connected_components(frame(spark, EDGES, "node bigint, other bigint")),
             "judged": lambda: url_filter.judge_urls(pages, rules, aliases),
-            "tied": lambda: url_filter.judge_urls(two_pages, frame(spark, tied, "rule string, action string"), aliases.limit(0)),
+            "tied": lambda: url_filter.judge_urls(
+                two_pages, frame(spark, tied, "rule string, action string"), aliases.limit(0)
+            ),
             "no_rules": lambda: url_filter.judge_urls(two_pages, url_filter.rule_table(spark, {}), aliases.limit(0)),
             "no_pages": lambda: url_filter.judge_urls(pages.limit(0), rules, aliases.limit(0)),
             "declared": lambda: url_filter.declared_aliases(markup),
@@ -87,7 +94,8 @@ def test_rules_decide_and_blocks_spread_to_all_aliases_but_allowed_ones(found):
 
 
 def test_allow_wins_among_equally_long_rules(found):
-    assert as_tuples(found["tied"].result(), "page_id", "rule", "verdict") == [(1, "io/ab", "allow"), (2, "A.IO/c", "block")]
+    decided = as_tuples(found["tied"].result(), "page_id", "rule", "verdict")
+    assert decided == [(1, "io/ab", "allow"), (2, "A.IO/c", "block")]
 
 
 def test_empty_tables(found):
