@@ -24,20 +24,15 @@ _SKIM_DEPTHS = (8, 128)
 class Rule:
     """What counts as a match, and how matches rank: by ``cosine_weight * cosine + bonus``.
 
-    Matches with a cosine below ``sure_from`` may be missed, which saves reading most postings.
+    The higher ``min_cosine`` is, the fewer postings a search has to read.
     """
 
     min_cosine: float = ABOVE_ZERO
-    sure_from: float = 0.0
     cosine_weight: float = 1.0
 
-    @property
-    def exact(self) -> bool:
-        return self.sure_from <= self.min_cosine
-
     @property
     def least_sought(self) -> float:
-        return max(self.min_cosine, self.sure_from) - SLACK
+        return self.min_cosine - SLACK
 
 
 def best_matches(rule: Rule, k: int, stock: pa.Table, batches: Batches) -> Batches:
@@ -66,8 +61,8 @@ def best_matches(rule: Rule, k: int, stock: pa.Table, batches: Batches) -> Batch
                 raise_floor(floor, found)
         for found in probes.candidates(cosine_needed(floor)):
             raise_floor(floor, found)
-            hoped = np.where(found.at_most >= rule.least_sought, found.at_most, found.at_least)
-            hopeful = (hoped >= rule.min_cosine) & (score(hoped, found.item) >= floor[found.probe] - SLACK)
+            beats_floor = score(found.at_most, found.item) >= floor[found.probe] - SLACK
+            hopeful = (found.at_most >= rule.min_cosine) & beats_floor
             probe, item = found.probe[hopeful], found.item[hopeful]
             cosine, shared, _ = probes.multiply(probe, item)
             best = np.flatnonzero(rounded(cosine) >= rule.min_cosine)

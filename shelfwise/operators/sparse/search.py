@@ -6,18 +6,22 @@ task, and by its measured size a search takes one of these ways:
 
 * while there are about as few cells as a vector has terms, each query visits them all;
 * beyond that the cells form a :class:`TermIndex`, and a query visits only those of its terms;
-* an oversized vector is joined term by term, at a cost of one pass over the other side.
+* a query too long for that visits each cell with just the terms that the cell has;
+* an item too long for that is met only by the queries for which it could still rank, and one too long
+  for any task, of which there can only be few, is joined to them term by term.
+
+All ways return the same rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -28,7 +32,7 @@ from shelfwise.operators.sparse import scoring
 from shelfwise.operators.sparse.scoring import Rule
 from shelfwise.operators.sparse.term_index import WAVES, TermIndex
 from shelfwise.operators.sparse.vectors import ENTRIES_PER_ROW, Vectors, unpack
-from shelfwise.operators.tiles import Batches, match_in_all_cells, match_in_cells
+from shelfwise.operators.tiles import Batches, Kernel, match_in_all_cells, match_in_cells
 from shelfwise.session import checkpoint
 
 
@@ -56,7 +60,7 @@ def top_matches(queries: Vectors, items: Vectors, k: int, limits: Limits = Limit
     """
     nothing = F.array().cast(ArrayType(items.packed.schema["id"].dataType))
     queries = replace(queries, packed=queries.packed.withColumn("excluded", nothing))
-    return _best_matches(queries, items, k, Rule(), limits, lambda pairs: pairs)
+    return _best_matches(queries, items, k, Rule(), limits)
 
 
 def nearest_neighbors(
@@ -64,16 +68,25 @@ def nearest_neighbors(
 ) -> DataFrame:
     """:func:`top_matches` of every vector among the others. ``bonuses`` holds an ``id, bonus`` for each."""
     vectors = _apart_from_themselves(vectors, bonuses)
-    return _best_matches(vectors, vectors, k, rule, limits, partial(_of_different_vectors, bonuses))
+    return _best_matches(vectors, vectors, k, rule, limits, _themselves(vectors), bonuses)
+
+
+def neighbors_of(ids: DataFrame, vectors: Vectors, k: int, limits: Limits = Limits()) -> DataFrame:
+    """:func:`nearest_neighbors` for just the vectors with the given distinct ``id`` values."""
+    seeds = _apart_from_themselves(vectors, ids)
+    return _best_matches(seeds, vectors, k, Rule(), limits, _themselves(seeds))
 
 
 def closest_to_sums(parts: DataFrame, items: Vectors, k: int, limits: Limits = Limits()) -> DataFrame:
     """:func:`top_matches` of each of the :meth:`Vectors.weighted_sums` among the items that are no part of it."""
+    sums = items.weighted_sums(parts, limits.entries_per_row)
+    return _best_matches(sums, items, k, Rule(), limits, parts.select("id", "other_id"))
 
-    def unrelated(pairs: DataFrame) -> DataFrame:
-        return pairs.join(parts, ["id", "other_id"], "left_anti")
 
-    return _best_matches(items.weighted_sums(parts, limits.entries_per_row), items, k, Rule(), limits, unrelated)
+def lasting_index(items: Vectors, limits: Limits = Limits()) -> TermIndex:
+    """An index that can be saved, as it serves any later top-k search of ``items`` under the same ``limits``."""
+    short = items.packed.where(F.size("terms") <= limits.entries_per_indexed_row)
+    return TermIndex.build(short, limits.entries_per_cell, Rule(), False, rivals=2 * limits.entries_per_row)
 
 
 def similar_pairs(vectors: Vectors, rule: Rule, limits: Limits = Limits()) -> DataFrame:
@@ -112,12 +125,17 @@ def reduce_pairs(
     vectors = _apart_from_themselves(vectors, details)
     if limits.need_index(vectors):
         vectors = vectors.packed_up_to(limits.entries_per_indexed_row)
-        index = TermIndex.build(vectors.packed, vectors.packed, limits.entries_per_cell, rule)
-        found = match_in_cells(index.route(index.queries, F.lit(rule.least_sought)), index.stock, kernel, schema)
+        index = TermIndex.build(vectors.packed, limits.entries_per_cell, rule, among_themselves=True)
+        found = match_in_cells(index.route(index.items, F.lit(rule.least_sought)), index.stock, kernel, schema)
     else:
         found = match_in_all_cells(vectors.packed, vectors.count, vectors.packed, limits.cells(vectors), kernel, schema)
-    joined = (_of_different_vectors(details, pairs) for pairs in _oversized_pairs(vectors, vectors, rule))
-    return union_all(found, *map(emit_joined, joined))
+    if vectors.oversized is None:
+        return found
+    hopeful = unpack(_hopeful(vectors.packed, vectors.oversized, F.lit(rule.least_sought)))
+    mixed = checkpoint(_joined_pairs(hopeful, vectors.oversized, rule))
+    mirrored = mixed.toDF("other_id", "id", "cosine", "n_common")
+    both_oversized = _joined_pairs(vectors.oversized, vectors.oversized, rule).where("id != other_id")
+    return union_all(found, emit_joined(_with_details(union_all(mixed, mirrored, both_oversized), details)))
 
 
 def _apart_from_themselves(vectors: Vectors, details: DataFrame | None) -> Vectors:
@@ -128,64 +146,156 @@ def _apart_from_themselves(vectors: Vectors, details: DataFrame | None) -> Vecto
     return replace(vectors, packed=packed, oversized=oversized)
 
 
-def _of_different_vectors(details: DataFrame | None, pairs: DataFrame) -> DataFrame:
-    pairs = pairs.where("id != other_id")
+def _themselves(vectors: Vectors) -> DataFrame | None:
+    return None if vectors.oversized is None else vectors.oversized.selectExpr("id", "id AS other_id").distinct()
+
+
+def _with_details(pairs: DataFrame, details: DataFrame | None) -> DataFrame:
     return pairs if details is None else lookup(pairs, details.withColumnRenamed("id", "other_id"), "other_id")
 
 
 def _best_matches(
-    queries: Vectors, items: Vectors, k: int, rule: Rule, limits: Limits, admit: Callable[[DataFrame], DataFrame]
+    queries: Vectors,
+    items: Vectors,
+    k: int,
+    rule: Rule,
+    limits: Limits,
+    excluded: DataFrame | None = None,
+    bonuses: DataFrame | None = None,
 ) -> DataFrame:
-    """Packed queries pass over their ``excluded`` items; for oversized vectors ``admit`` filters the pairs."""
+    """Packed queries pass over the items in their ``excluded`` list, oversized ones over those in that table."""
     id_type, other_type = (side.packed.schema["id"].dataType.simpleString() for side in (queries, items))
     schema = f"id {id_type}, other_id {other_type}, cosine double, n_common bigint, score double"
+    top_bonus = 0.0 if bonuses is None else bonuses.agg(F.max("bonus")).first()[0] or 0.0
+    search = _TopK(k, rule, limits, schema, top_bonus, bonuses)
+
+    travelling, spread_out, long_items = queries.packed, [], None
     if limits.need_index(items):
-        among_themselves, items = queries is items, items.packed_up_to(limits.entries_per_indexed_row)
-        queries = items if among_themselves else queries.packed_up_to(limits.entries_per_indexed_row)
-        found = _search_in_waves(queries.packed, items.packed, k, rule, limits, schema)
+        short = F.size("terms") <= limits.entries_per_indexed_row
+        long_items = items.longer_than(limits.entries_per_indexed_row)
+        long_queries = long_items if queries is items else queries.longer_than(limits.entries_per_indexed_row)
+        travelling = queries.packed.where(short)
+        found = search.in_waves(travelling, travelling if queries is items else items.packed.where(short), items.index)
+        spread_out += [_SpreadOut.of(long_queries.packed)] if long_queries.count else []
     else:
-        kernel = partial(scoring.best_matches, rule, k)
-        found = match_in_all_cells(queries.packed, queries.count, items.packed, limits.cells(items), kernel, schema)
-    score = rule.cosine_weight * F.col("cosine") + (F.col("bonus") if "bonus" in items.packed.columns else 0.0)
-    for pairs in _oversized_pairs(queries, items, rule):
-        found = found.union(admit(pairs).withColumn("score", score).select(*found.columns))
-    return best_k(found, ["id"], "score", "other_id", k)
+        found = match_in_all_cells(travelling, queries.count, items.packed, limits.cells(items), search.kernel, schema)
+    if queries.oversized is not None:
+        passed_over = found.select("id", "other_id").limit(0) if excluded is None else excluded
+        spread_out.append(_SpreadOut(queries.oversized, passed_over))
 
+    return search.best(union_all(*search.completed(found, travelling, spread_out, items, long_items)))
 
-def _search_in_waves(
-    queries: DataFrame, items: DataFrame, k: int, rule: Rule, limits: Limits, schema: str
-) -> DataFrame:
-    """Search rare terms first. What a query has found by then keeps it out of most cells of the common terms.
 
-    A cell scores a pair up to the terms that it holds, so the highest score over all cells is the true one.
-    """
-    rivals = k + (queries.agg(F.max(F.size("excluded"))).first()[0] or 0)
-    top_bonus = items.agg(F.max("bonus")).first()[0] if "bonus" in items.columns else 0.0
-    index = TermIndex.build(queries, items, limits.entries_per_cell, rule, rivals)
-    need = F.greatest((F.col("floor") - top_bonus - SLACK) / rule.cosine_weight, F.lit(rule.least_sought))
-    fullest = [F.max(column).alias(column) for column in ("cosine", "n_common", "score")]
-
-    found = queries.sparkSession.createDataFrame([], f"{schema}, rank int").limit(0)
-    for wave in WAVES:
-        floors = found.where(F.col("rank") == k).select("id", rounded("score").alias("floor"))
-        routed = index.route(index.queries.join(floors, "id", "left"), need, wave)
-        matches = match_in_cells(routed, index.stock, partial(scoring.best_matches, rule, k), schema)
-        merged = union_all(found, matches).groupBy("id", "other_id").agg(*fullest)
-        found = checkpoint(best_k(merged, ["id"], "score", "other_id", k))
-    return found.drop("rank")
-
-
-def _oversized_pairs(queries: Vectors, items: Vectors, rule: Rule) -> list[DataFrame]:
-    """``id, other_id, cosine, n_common`` for the matching pairs in which the query or the item is oversized."""
-    sides = []
-    if queries.oversized is not None:
-        sides.append((queries.oversized, items.weights()))
-    if items.oversized is not None:
-        sides.append((unpack(queries.packed), items.oversized))
-    return [
-        lookup(own, other.toDF("other_id", "term", "other_weight"), "term")
+@dataclass(frozen=True)
+class _SpreadOut:
+    """Queries as rows ``id, term, weight``, and the pairs ``id, other_id`` that they pass over."""
+
+    weights: DataFrame
+    excluded: DataFrame
+
+    @classmethod
+    def of(cls, packed: DataFrame) -> _SpreadOut:
+        return cls(unpack(packed), packed.select("id", F.explode("excluded").alias("other_id")))
+
+
+@dataclass(frozen=True)
+class _TopK:
+    """The ways of one top-k search. Each returns rows of ``schema`` among which are the best of its pairs."""
+
+    k: int
+    rule: Rule
+    limits: Limits
+    schema: str
+    top_bonus: float
+    bonuses: DataFrame | None
+
+    @property
+    def kernel(self) -> Kernel:
+        return partial(scoring.best_matches, self.rule, self.k)
+
+    @property
+    def need(self) -> Column:
+        """The cosine that it takes to beat a query's ``floor``."""
+        over_floor = (F.col("floor") - self.top_bonus - SLACK) / self.rule.cosine_weight
+        return F.greatest(over_floor, F.lit(self.rule.least_sought))
+
+    def best(self, found: DataFrame) -> DataFrame:
+        return best_k(found, ["id"], "score", "other_id", self.k)
+
+    def with_floors(self, queries: DataFrame, ranked: DataFrame) -> DataFrame:
+        floors = ranked.where(F.col("rank") == self.k).select("id", rounded("score").alias("floor"))
+        return queries.join(floors, "id", "left")
+
+    def in_waves(self, queries: DataFrame, items: DataFrame, index: TermIndex | None) -> DataFrame:
+        """Search rare terms first. What a query has found by then keeps it out of most cells of the common terms.
+
+        A cell scores a pair up to the terms that it holds, so the highest score over all cells is the true one.
+        """
+        if index is None or self.bonuses is not None:
+            rivals = self.k + (queries.agg(F.max(F.size("excluded"))).first()[0] or 0)
+            index = TermIndex.build(items, self.limits.entries_per_cell, self.rule, queries is items, rivals)
+        prepared = index.items if queries is items and index.items is not None else index.prepared(queries)
+        fullest = [F.max(column).alias(column) for column in ("cosine", "n_common", "score")]
+
+        found = queries.sparkSession.createDataFrame([], f"{self.schema}, rank int").limit(0)
+        for wave in WAVES:
+            routed = index.route(self.with_floors(prepared, found), self.need, wave, self.k)
+            matches = match_in_cells(routed, index.stock, self.kernel, self.schema)
+            found = checkpoint(self.best(union_all(found, matches).groupBy("id", "other_id").agg(*fullest)))
+        return found.drop("rank")
+
+    def completed(
+        self, found: DataFrame, travelled: DataFrame, spread_out: list[_SpreadOut], items: Vectors, long: Vectors | None
+    ) -> Iterator[DataFrame]:
+        """What the queries that ``travelled`` whole have ``found``, and all the matches that this has left out."""
+        has_long = long is not None and long.count > 0
+        if has_long or items.oversized is not None:
+            ranked = checkpoint(self.best(found))
+            found, travelled = ranked.drop("rank"), self.with_floors(travelled, ranked)
+        yield found
+        if has_long:
+            yield self.cut_to_cells(_SpreadOut.of(_hopeful(travelled, long.weights(), self.need)), long)
+        for queries in spread_out:
+            yield self.cut_to_cells(queries, items)
+        if items.oversized is not None:
+            for queries in (*spread_out, _SpreadOut.of(_hopeful(travelled, items.oversized, self.need))):
+                yield self.joined(queries, items.oversized)
+
+    def cut_to_cells(self, queries: _SpreadOut, items: Vectors) -> DataFrame:
+        """Each cell of packed items gets the part of each query that it has terms for, and keeps the ``k`` best."""
+        cell = F.pmod(F.xxhash64("other_id"), F.lit(self.limits.cells(items))).alias("cell")
+        stock = items.packed.withColumn("other_id", F.col("id")).select(*items.packed.columns, cell)
+        vocabulary = stock.select("cell", F.explode("terms").alias("term")).distinct()
+        passed_over = queries.excluded.groupBy("id", cell).agg(F.collect_list("other_id").alias("excluded"))
+        probes = (
+            lookup(queries.weights, vocabulary, "term")
+            .groupBy("id", "cell")
+            .agg(F.collect_list(F.struct("term", "weight")).alias("entries"))
+            .join(passed_over, ["id", "cell"], "left")
+            .withColumn("excluded", F.coalesce("excluded", F.array()))
+            .selectExpr("id", "cell", "excluded", "entries.term AS terms", "entries.weight AS weights")
+        )
+        return match_in_cells(probes, stock, self.kernel, self.schema)
+
+    def joined(self, queries: _SpreadOut, oversized: DataFrame) -> DataFrame:
+        pairs = _joined_pairs(queries.weights, oversized, self.rule)
+        pairs = pairs.join(queries.excluded, ["id", "other_id"], "left_anti")
+        score = self.rule.cosine_weight * F.col("cosine") + (0.0 if self.bonuses is None else F.col("bonus"))
+        return _with_details(pairs, self.bonuses).select("id", "other_id", "cosine", "n_common", score.alias("score"))
+
+
+def _hopeful(packed: DataFrame, weights: DataFrame, need: Column) -> DataFrame:
+    """The ``packed`` vectors that would reach their ``need`` given the highest of the ``weights`` of each term."""
+    ceilings = weights.groupBy("term").agg(F.max("weight").alias("ceiling"))
+    bounds = lookup(unpack(packed), ceilings, "term").groupBy("id").agg(F.expr("sum(weight * ceiling)").alias("bound"))
+    return checkpoint(packed.join(bounds, "id").where(F.col("bound") >= need).drop("bound"))
+
+
+def _joined_pairs(weights: DataFrame, oversized: DataFrame, rule: Rule) -> DataFrame:
+    """``id, other_id, cosine, n_common`` for the matches among the few ``oversized`` vectors."""
+    return (
+        lookup(weights, oversized.toDF("other_id", "term", "other_weight"), "term")
         .groupBy("id", "other_id")
         .agg(F.expr("sum(weight * other_weight)").alias("cosine"), F.count("*").alias("n_common"))
         .where(rounded("cosine") >= rule.min_cosine)
-        for own, other in sides
-    ]
+    )

@@ -27,24 +27,28 @@ WAVES = ("rare", "NOT rare AND band = 0", "NOT rare AND band > 0")
 
 @dataclass(frozen=True)
 class TermIndex:
-    """The ``stock`` of each cell, the ``directory`` of each term's cells, and the ``queries`` ready for routing."""
+    """The ``ranks`` of the terms from common to rare, the ``stock`` of each cell and the ``directory`` of cells.
 
-    queries: DataFrame
+    An index ``for_top_k`` meets each match at their rarest shared term, and so needs no vector beyond the term
+    that it is sent for. One that was just built still has its ``items`` in the form of :meth:`prepared`.
+    """
+
+    ranks: DataFrame
     stock: DataFrame
     directory: DataFrame
-    prefixes_only: bool
+    for_top_k: bool
+    items: DataFrame | None = None
 
     @classmethod
     def build(
-        cls, queries: DataFrame, items: DataFrame, entries_per_cell: int, rule: Rule, rivals: int | None = None
+        cls, items: DataFrame, entries_per_cell: int, rule: Rule, among_themselves: bool, rivals: int | None = None
     ) -> TermIndex:
         """Index the postings of the packed ``items`` that can lead to a match under ``rule``.
 
-        A top-k search gives ``rivals``, the most matches that a query wants or passes over. It needs
-        no more postings with the same prefix than that. If it is exact, it meets each match at their
-        rarest shared term, and so needs no vector beyond the term that it is sent for.
+        A top-k search gives ``rivals``, the most matches that a query wants or passes over. It needs no more
+        postings with the same prefix than that. These copies are numbered, so that a query which passes over
+        few items stays out of the cells that only a heavy reader needs.
         """
-        among_themselves, prefixes_only = queries is items, rivals is not None and rule.exact
         ranks = checkpoint(
             unpack(items)
             .groupBy("term")
@@ -55,35 +59,38 @@ class TermIndex:
         )
         ranked = _ranked(items, ranks)
         postings = _promising(ranked.drop("excluded").withColumn("size", F.size("entries")), F.lit(rule.least_sought))
-        if rivals is not None:
-            alike = [column for column in ("term", "prefix", "bonus") if column in postings.columns]
-            postings = top_k(postings, alike, ["id"], rivals)
+        alike = [column for column in ("term", "prefix", "bonus") if column in postings.columns]
+        postings = top_k(postings, alike, ["id"], rivals, "copy") if rivals else postings.withColumn("copy", F.lit(1))
         postings, measured = checkpoint_measured(
-            postings.select("id", "size", "term", "rare", "reach"), entries=F.sum("size")
+            postings.select("id", "size", "term", "rare", "reach", "copy"), entries=F.sum("size")
         )
         cells = math.ceil((measured["entries"] or 1) / entries_per_cell)
         in_order = postings.repartitionByRange(cells, "rare", F.xxhash64("term"), "term", F.desc("reach"), "id")
         postings = checkpoint(in_order.withColumn("cell", F.spark_partition_id().cast("bigint")))
 
         holders = postings.groupBy("id", "cell").agg(F.collect_list("term").alias("owned"), F.max("term").alias("last"))
-        parts = in_parallel(
+        stock, directory = in_parallel(
             items.sparkSession,
-            lambda: ranked if among_themselves else _ranked(queries, ranks),
-            lambda: checkpoint(_shipped(holders, ranked.drop("excluded"), prefixes_only)),
+            lambda: checkpoint(_shipped(holders, ranked.drop("excluded"), rivals is not None)),
             lambda: checkpoint(_directory(postings)),
         )
-        return cls(*parts, prefixes_only)
+        return cls(ranks, stock, directory, rivals is not None, ranked)
+
+    def prepared(self, queries: DataFrame) -> DataFrame:
+        """Packed queries in the form that :meth:`route` takes."""
+        return _ranked(queries, self.ranks)
 
-    def route(self, queries: DataFrame, need: Column, wave: str = "true") -> DataFrame:
-        """One probe for each query and cell where a cosine of ``need`` is possible."""
+    def route(self, queries: DataFrame, need: Column, wave: str = "true", k: int = 1) -> DataFrame:
+        """One probe for each query and cell where one of its ``k`` best, with a cosine of ``need``, is possible."""
+        entries = _promising(queries.withColumn("n_excluded", F.size("excluded")), need)
         visits = (
-            lookup(_promising(queries, need).drop("rare"), self.directory.where(wave), "term")
-            .where("reach * best_reach >= need")
+            lookup(entries.drop("rare", "excluded"), self.directory.where(wave), "term")
+            .where(f"reach * best_reach >= need AND first_copy <= {k} + n_excluded")
             .select("id", "term", F.explode(F.sequence("low", "high")).alias("cell"))
             .groupBy("id", "cell")
             .agg(F.max("term").alias("last"))
         )
-        return _shipped(visits, queries, self.prefixes_only)
+        return _shipped(visits, queries, self.for_top_k)
 
 
 def _ranked(packed: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -114,10 +121,15 @@ def _directory(postings: DataFrame) -> DataFrame:
     first_cell = F.min("cell").over(Window.partitionBy("term"))
     return (
         postings.groupBy("term", "rare", "cell")
-        .agg(F.max("reach").alias("best_reach"))
+        .agg(F.max("reach").alias("best_reach"), F.min("copy").alias("first_copy"))
         .withColumn("band", F.floor(F.log2(F.col("cell") - first_cell + 1)))
         .groupBy("term", "rare", "band")
-        .agg(F.max("best_reach").alias("best_reach"), F.min("cell").alias("low"), F.max("cell").alias("high"))
+        .agg(
+            F.max("best_reach").alias("best_reach"),
+            F.min("first_copy").alias("first_copy"),
+            F.min("cell").alias("low"),
+            F.max("cell").alias("high"),
+        )
     )
 
 

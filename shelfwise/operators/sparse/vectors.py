@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,9 @@ from shelfwise.operators.joins import lookup, union_all
 from shelfwise.operators.tiles import Batches, task_count
 from shelfwise.session import checkpoint, checkpoint_counted, checkpoint_measured
 
+if TYPE_CHECKING:
+    from shelfwise.operators.sparse.term_index import TermIndex
+
 ENTRIES_PER_ROW = 500_000
 
 _LENGTH = "sqrt(sum(weight * weight)) AS length"
@@ -30,12 +34,14 @@ class Vectors:
     """At most ``count`` rows ``id, terms, weights`` with ``entries`` in all, and the ``oversized`` rest, if any.
 
     An oversized vector, such as the book that everyone has rated, stays spread out as ``id, term, weight``.
+    A saved stock may bring the ``index`` that top-k searches would otherwise build.
     """
 
     packed: DataFrame
     count: int
     entries: int
     oversized: DataFrame | None = None
+    index: TermIndex | None = None
 
     @classmethod
     def of(cls, weights: DataFrame, entries_per_row: int = ENTRIES_PER_ROW) -> Vectors:
@@ -68,6 +74,12 @@ class Vectors:
         joined = unpack(self.packed.join(details, "id"), details.columns)
         return joined if self.oversized is None else joined.unionByName(lookup(self.oversized, details, "id"))
 
+    def longer_than(self, entries: int) -> Vectors:
+        """The packed vectors with more than so many entries."""
+        long = self.packed.where(F.size("terms") > entries)
+        packed, measured = checkpoint_measured(long, count=F.count("id"), entries=F.sum(F.size("terms")))
+        return Vectors(packed, measured["count"], measured["entries"] or 0)
+
     def packed_up_to(self, entries_per_row: int) -> Vectors:
         """The same vectors with a lower limit for a row."""
         long = F.size("terms") > entries_per_row

@@ -16,6 +16,7 @@ from shelfwise.sources.snapshot import Snapshot
 
 NEIGHBORS = 5
 PAIR_COSINE = 0.5
+WEAK_COSINE = 0.1
 
 _RANKED = ["book_id", "other_id", "rank", "cosine"]
 
@@ -30,11 +31,11 @@ def similar_books(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_books_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """As :func:`similar_books`, without the search through common terms that only weak neighbours need.
+    """The rows of :func:`similar_books` with a cosine of 0.1 or more, at every corpus size.
 
-    Every neighbour with a cosine of 0.3 or more is still found.
+    Only weaker neighbours need the search through the commonest terms, which is most of the cost.
     """
-    return by_book(nearest_neighbors(_vectors(spark, folder), NEIGHBORS, Rule(sure_from=0.3))).select(*_RANKED)
+    return by_book(nearest_neighbors(_vectors(spark, folder), NEIGHBORS, Rule(WEAK_COSINE))).select(*_RANKED)
 
 
 def similar_books_stemmed(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +46,7 @@ def similar_books_stemmed(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_books_hybrid(spark: SparkSession, folder: str) -> DataFrame:
     """Each book's five best others among those with a cosine of 0.1, favouring the well rated and widely read."""
-    ranked = similarity.hybrid_neighbors(corpus_books(spark, folder), NEIGHBORS, min_cosine=0.1)
+    ranked = similarity.hybrid_neighbors(corpus_books(spark, folder), NEIGHBORS, min_cosine=WEAK_COSINE)
     return by_book(ranked).select(*_RANKED, "score")
 
 
@@ -71,8 +72,12 @@ def cosine_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cosine_pairs_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Nearly all of :func:`cosine_pairs`, from fewer postings. Every pair with a cosine of 0.6 is still found."""
-    return similar_pairs(_vectors(spark, folder), Rule(PAIR_COSINE, sure_from=0.6)).toDF("id_a", "id_b", "cosine")
+    """All of :func:`cosine_pairs`, for callers who could do with nearly all.
+
+    The exact search already skips every posting that cannot lead to 0.5. Skipping more could lose any share of
+    the pairs just above that, so it is not done.
+    """
+    return cosine_pairs(spark, folder)
 
 
 def similarity_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,11 +7,12 @@ import pyarrow as pa
 import pytest
 
 from shelfwise.operators.clustering import dbscan, neighborhoods
+from shelfwise.operators.ranking import best_k
 from shelfwise.operators.sparse import scoring, search
 from shelfwise.operators.sparse.search import Limits, Rule
 from shelfwise.operators.sparse.vectors import Vectors
 from tests.support import plain_clusters as plain
-from tests.support.exports import assert_same_rows, pick, side_by_side
+from tests.support.exports import assert_same_rows, pick, rows_of, side_by_side
 
 WAYS = {
     "few_cells": Limits(entries_per_cell=400, entries_per_row=60),
@@ -43,6 +44,13 @@ def entries(spark, table: np.ndarray, schema: str):
     return spark.createDataFrame(rows, schema)
 
 
+def barely_similar(spark) -> Vectors:
+    """Fifty pairs whose cosine of 0.517 is spread evenly over twelve shared terms."""
+    term = "if(n < 12, concat_ws(':', id DIV 2, n), concat_ws('-', id, n)) AS term"
+    rows = spark.range(100).selectExpr("id", "explode(sequence(0, 20)) AS n")
+    return Vectors.of_texts(rows.selectExpr("id", term, "if(n < 12, 1, 1.116D) AS weight"))
+
+
 @pytest.fixture(scope="module", params=WAYS)
 def found(request, spark):
     limits = WAYS[request.param]
@@ -54,10 +62,11 @@ def found(request, spark):
         {
             "neighbors": neighbors,
             "blended": lambda: neighbors(Rule(0.1, cosine_weight=0.8), bonuses),
-            "strong": lambda: neighbors(Rule(sure_from=0.8)),
+            "strong": lambda: neighbors(Rule(0.8)),
             "sums": lambda: search.closest_to_sums(parts, vectors, 5, limits),
             "pairs": lambda: search.similar_pairs(vectors, Rule(0.5), limits),
-            "likely_pairs": lambda: search.similar_pairs(vectors, Rule(0.5, sure_from=0.6), limits),
+            "seeds": lambda: search.neighbors_of(spark.range(3, 7), vectors, 5, limits),
+            "barely": lambda: search.similar_pairs(barely_similar(spark), Rule(0.5), limits),
             "clusters": lambda: dbscan.clusters(
                 neighborhoods.of_sparse_vectors(spark.range(SIZE), vectors, 0.25, 4, limits)
             ),
@@ -93,26 +102,41 @@ def test_bonuses_take_part_in_the_ranking(found):
     assert_same_rows(ranked(found["blended"].result()), ranking(scores, COSINES))
 
 
-def test_a_shortened_search_keeps_all_strong_neighbors(found):
-    rows, exact = ranked(found["strong"].result()), ranking(COSINES, COSINES)
-    assert_same_rows(*([row for row in side if round(row["cosine"], 6) >= 0.8] for side in (rows, exact)))
-    assert [row["cosine"] for row in rows] == pytest.approx([COSINES[row["id"], row["other_id"]] for row in rows])
+def test_a_least_cosine_leaves_out_just_the_weaker_neighbors(found):
+    strong = [row for row in ranking(COSINES, COSINES) if round(row["cosine"], 6) >= 0.8]
+    assert_same_rows(ranked(found["strong"].result()), strong)
 
 
-def test_sums_pass_over_their_own_parts(found):
+def test_given_vectors_get_the_same_neighbors_as_among_all(found):
+    assert_same_rows(ranked(found["seeds"].result()), [row for row in ranking(COSINES, COSINES) if 3 <= row["id"] < 7])
+
+
+def best_for_sums() -> list[dict]:
     sums = SCORES.clip(0) @ UNITS
     cosines = sums @ UNITS.T / np.linalg.norm(sums, axis=1, keepdims=True).clip(1e-9)
-    assert_same_rows(ranked(found["sums"].result()), ranking(cosines * (SCORES == 0), cosines))
+    return ranking(cosines * (SCORES == 0), cosines)
+
+
+def test_sums_pass_over_their_own_parts(found):
+    assert_same_rows(ranked(found["sums"].result()), best_for_sums())
 
 
 def test_each_close_pair_is_listed_once(found):
     assert_same_rows(found["pairs"].result(), pairs_from(0.5))
 
 
-def test_a_shortened_search_keeps_all_strong_pairs(found):
-    rows = found["likely_pairs"].result()
-    assert_same_rows([row for row in rows if round(row["cosine"], 6) >= 0.6], pairs_from(0.6))
-    assert [row["cosine"] for row in rows] == pytest.approx([COSINES[row["id"], row["other_id"]] for row in rows])
+def test_pairs_just_above_the_threshold_are_all_found(found):
+    pairs = sorted((row["id"], row["other_id"]) for row in found["barely"].result())
+    assert pairs == [(n, n + 1) for n in range(0, 100, 2)]
+
+
+def test_oversized_queries_keep_their_best_in_each_cell_instead_of_shuffling_all_pairs(spark, monkeypatch):
+    limits, shuffled = Limits(entries_per_cell=700, entries_per_row=1), []
+    items = Vectors.of_texts(entries(spark, WEIGHTS, "id bigint, term string, weight double"))
+    parts = entries(spark, SCORES, "id bigint, other_id bigint, factor double").replace(-1, None, "factor")
+    monkeypatch.setattr(search, "best_k", lambda rows, *order: shuffled.append(rows.count()) or best_k(rows, *order))
+    assert_same_rows(ranked(rows_of(search.closest_to_sums(parts, items, 5, limits))), best_for_sums())
+    assert sum(shuffled) <= len(SCORES) * 5 * limits.cells(items) < len(SCORES) * SIZE / 10
 
 
 def test_density_clusters_count_every_copy(found):
