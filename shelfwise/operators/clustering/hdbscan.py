@@ -1,35 +1,27 @@
 """HDBSCAN (Campello et al. 2013): the most stable clusters of the whole density hierarchy.
 
-The spanning tree's edges are swept from short to long. A *group* of points joined so far needs only
-four numbers: its size, the distance at which it formed, the sum of 1/d at which its points leave its
-current cluster, and the best total stability among that cluster's descendants. The sweep goes in bands
-of distance; the edges of a band fall into connected pieces, which separate tasks work through.
+The spanning tree under mutual reachability gives a dendrogram. Each stretch of it along which a cluster
+only sheds small groups is condensed into one node, whose stability is a sum over the stretch. The best
+choice among these nodes is found by tree contraction. Every step is a join, an aggregation or a bounded
+task, and the number of steps grows with the logarithm of the number of points, however deep the hierarchy.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from dataclasses import dataclass
-from itertools import groupby
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.clustering.dendrogram import EDGES_PER_PIECE, dendrogram
 from shelfwise.operators.clustering.spanning_tree import spanning_tree
 from shelfwise.operators.components import connected_components
 from shelfwise.operators.dense.pivot_tree import PivotTree
 from shelfwise.operators.dense.points import Sites, for_members
 from shelfwise.operators.dense.search import site_core_distances
 from shelfwise.operators.joins import lookup
-from shelfwise.operators.merge import upsert
 from shelfwise.operators.ranking import DECIMALS, rounded
 from shelfwise.session import checkpoint, checkpoint_measured
 
-EDGES_PER_PIECE = 500_000
-
 _LEAST_DISTANCE = 10.0**-DECIMALS
-_STEPS = "id bigint, joins bigint, cluster_id bigint, size bigint, formed double, leaving double, below double"
 
 
 def hdbscan(
@@ -48,155 +40,95 @@ def hdbscan(
     if measured["cores"] < 2:
         return points.select("id", F.lit(None).cast("bigint").alias("cluster_id"))
 
-    def level(distance: str):
-        return F.greatest(rounded(distance), F.lit(_LEAST_DISTANCE))
+    # Enough copies of one point are a cluster by themselves, which a loop at their core distance forms.
+    loops = cored.where(F.col("mass") >= min_cluster_size).selectExpr("id", "id AS other_id", "core AS distance")
+    edges = spanning_tree(tree.over(cored)).unionByName(loops)
+    edges = edges.withColumn("distance", F.greatest(rounded("distance"), F.lit(_LEAST_DISTANCE)))
+    nodes, leaves = dendrogram(edges, cored.select("id", "mass"), edges_per_piece)
 
-    edges = spanning_tree(tree.over(cored)).withColumn("distance", level("distance"))
-    groups = cored.select("id", F.col("mass").alias("size"), level("core").alias("formed"))
-    groups = groups.selectExpr("*", "size / formed AS leaving", "0D AS below")
-    *earlier, labels = _sweep(edges, groups, min_cluster_size, edges_per_piece)
+    # Merges at one distance happen at once.
+    nodes, leaves = _contracted(nodes, leaves, F.col("formed") == F.col("ends"))
+    large = F.col("size") >= min_cluster_size
+    forks = nodes.where(large).groupBy("parent").count().selectExpr("parent", "count > 1 AS forks")
+    stability = F.when(large, F.col("size") / F.col("formed") - F.col("size") / F.col("ends"))
+    nodes = checkpoint(lookup(nodes, forks, "parent", "left").withColumn("stability", stability))
+    clusters, leaves = _contracted(nodes, leaves, ~(large & F.col("forks")), "stability")
 
-    # A winner of a later band is an ancestor, and takes over from the winners below it.
-    labels = labels.select("id", "cluster_id")
-    for steps in reversed(earlier):
-        inherited = lookup(steps, labels.toDF("joins", "ancestor"), "joins", "left")
-        inherited = inherited.selectExpr("id", "coalesce(ancestor, cluster_id) AS cluster_id")
-        labels = checkpoint(upsert(labels, inherited, ["id"]))
-    return for_members(labels, sites.members())
+    labelled = checkpoint(lookup(leaves, _selected_subtrees(clusters).toDF("parent", "subtree"), "parent", "left"))
+    names = labelled.dropna().groupBy("subtree").agg(F.min("id").alias("cluster_id"))
+    return for_members(lookup(labelled, names, "subtree", "left").select("id", "cluster_id"), sites.members())
 
 
-def _sweep(edges: DataFrame, groups: DataFrame, min_size: int, edges_per_piece: int) -> list[DataFrame]:
-    """For each band in turn: which group each group ``joins``, and the highest winning cluster on its way."""
-    bands = []
-    while True:
-        edges, measured = checkpoint_measured(edges, count=F.count(F.lit(1)))
-        if measured["count"] <= edges_per_piece:
-            whole = F.lit(0).cast("bigint")
-            return [*bands, _merge(edges.withColumn("piece", whole), groups.withColumn("piece", whole), min_size)]
-
-        limit, steps = _merge_next_band(edges, groups, min_size, edges_per_piece)
-        bands.append(steps)
-        grown = steps.where("id = joins").select(*groups.columns)
-        groups = checkpoint(groups.join(steps, "id", "left_anti").unionByName(grown))
-        edges = edges.where(F.col("distance") > limit)
-        for end in ("id", "other_id"):
-            moved = lookup(edges, steps.select(F.col("id").alias(end), "joins"), end, "left")
-            edges = moved.withColumn(end, F.coalesce("joins", end)).drop("joins")
-        edges = edges.where("id != other_id")
-
-
-def _merge_next_band(
-    edges: DataFrame, groups: DataFrame, min_size: int, edges_per_piece: int
-) -> tuple[float, DataFrame]:
-    """The steps along the shorter edges, and the distance up to which they go.
-
-    The band is halved until its pieces fit a task, or until all its edges are equally long.
+def _upward_pieces(nodes: DataFrame) -> DataFrame:
+    return connected_components(nodes.selectExpr("id", "parent AS other_id"))
+
+
+def _contracted(nodes: DataFrame, leaves: DataFrame, joins_parent: Column, *summed: str) -> tuple[DataFrame, DataFrame]:
+    """Merge some nodes of a tree into their parents. Each piece keeps its top node's columns, or their sum."""
+    joins_parent = (joins_parent & F.isnotnull("parent")).eqNullSafe(True)
+    pieces = _upward_pieces(nodes.where(joins_parent))
+
+    def renamed(rows: DataFrame, column: str) -> DataFrame:
+        matched = lookup(rows, pieces.toDF(column, "piece"), column, "left")
+        return matched.withColumn(column, F.coalesce("piece", column)).drop("piece")
+
+    merged = (
+        (F.sum(name) if name in summed else F.max(F.when(~joins_parent, F.col(name)))).alias(name)
+        for name in nodes.columns
+        if name != "id"
+    )
+    return checkpoint(renamed(renamed(nodes, "id").groupBy("id").agg(*merged), "parent")), renamed(leaves, "parent")
+
+
+def _selected_subtrees(clusters: DataFrame) -> DataFrame:
+    """``id, subtree`` for the clusters that are selected or descend from one that is.
+
+    A cluster wins if it is at least as stable as the best choice below it, and is selected if no ancestor wins.
     """
-    band = edges
+    losers = _with_best_below(clusters).where("stability < below")
+    roots = clusters.where("parent IS NULL").select("id")
+    pieces = _upward_pieces(losers)
+    rooted = lookup(pieces, pieces.join(roots, "id").select("component"), "component", "left_semi")
+    above = checkpoint(rooted.select("id").union(roots))
+    inside = clusters.join(above, "id", "left_anti")
+    subtrees = _upward_pieces(lookup(inside, above.toDF("parent"), "parent", "left_anti"))
+    return inside.join(subtrees, "id", "left").selectExpr("id", "coalesce(component, id) AS subtree")
+
+
+def _with_best_below(clusters: DataFrame) -> DataFrame:
+    """Add ``below``, the highest total stability of descendants that do not overlap (Miller and Reif 1985).
+
+    A cluster is done when its children are. One that waits for a single descendant, its ``target``, knows that
+    ``below`` is the greater of ``least`` and ``offset`` plus the target's best. Two such rules combine into one,
+    so each step halves the chains of waiting clusters.
+    """
+    unknown = [f"CAST(NULL AS double) AS {name}" for name in ("below", "least", "offset")]
+    state = clusters.selectExpr("id", "parent", "stability", *unknown, "CAST(NULL AS bigint) AS target")
     while True:
-        shortest, median, longest = band.selectExpr(
-            "min(distance)", "percentile_approx(distance, 0.5)", "max(distance)"
-        ).first()
-        limit = median if median < longest else (shortest + longest) / 2
-        band = edges.where(F.col("distance") <= limit)
-        pieces = connected_components(band).withColumnRenamed("component", "piece")
-        if limit == shortest:
-            return limit, _merge_at_once(groups.join(pieces, "id"), limit, min_size)
-        if pieces.groupBy("piece").count().where(F.col("count") > edges_per_piece).isEmpty():
-            return limit, _merge(lookup(band, pieces, "id"), groups.join(pieces, "id"), min_size)
-
-
-def _merge_at_once(groups: DataFrame, distance: float, min_size: int) -> DataFrame:
-    """:meth:`_Group.joining` as an aggregation, for pieces of any size that form at a single distance."""
-    is_cluster = (F.col("size") >= min_size) & (F.col("formed") < distance)
-    parts = groups.withColumn("stability", F.when(is_cluster, F.col("leaving") - F.col("size") / distance))
-    continues = F.count("stability") == 1
-    best = F.when(is_cluster, F.greatest("stability", "below"))
-    joined = parts.groupBy("piece").agg(
-        F.min("id").alias("joins"),
-        continues.alias("continues"),
-        F.struct(
-            F.sum("size").alias("size"),
-            F.lit(distance).alias("formed"),
-            (F.sum("size") / distance + F.when(continues, F.sum("stability")).otherwise(0)).alias("leaving"),
-            F.coalesce(F.when(continues, F.sum("below")), F.sum(best), F.lit(0)).alias("below"),
-        ).alias("grown"),
-    )
-    winner = "if(NOT continues AND stability >= below, id, NULL) AS cluster_id"
-    return checkpoint(lookup(parts, joined, "piece").selectExpr("id", "joins", winner, "grown.*"))
-
-
-def _merge(edges: DataFrame, groups: DataFrame, min_size: int) -> DataFrame:
-    # Fresh column identities keep Spark from confusing the two sides, which have a common source.
-    edges, groups = edges.toDF(*edges.columns), groups.toDF(*groups.columns)
-    pieces = edges.groupBy("piece").cogroup(groups.groupBy("piece"))
-    return checkpoint(pieces.applyInArrow(lambda links, members: _merge_piece(links, members, min_size), _STEPS))
-
-
-@dataclass(slots=True, eq=False)
-class _Group:
-    id: int
-    size: int
-    formed: float
-    leaving: float
-    below: float
-    parent: _Group | None = None
-    cluster_id: int | None = None
-
-    @classmethod
-    def joining(cls, parts: list[_Group], distance: float, min_size: int) -> _Group:
-        """The group that ``parts`` form at ``distance``. Clusters that are born of it are judged here."""
-        size = sum(part.size for part in parts)
-        joined = cls(min(part.id for part in parts), size, distance, size / distance, 0.0)
-        clusters = [part for part in parts if part.size >= min_size and part.formed < distance]
-        for cluster in clusters:
-            stability = cluster.leaving - cluster.size / distance
-            if len(clusters) == 1:
-                joined.leaving += stability
-                joined.below = cluster.below
-            else:
-                joined.below += max(stability, cluster.below)
-                cluster.cluster_id = cluster.id if stability >= cluster.below else None
-        for part in parts:
-            part.parent = joined
-        return joined
-
-
-def _merge_piece(edges: pa.Table, members: pa.Table, min_size: int) -> pa.Table:
-    history = [_Group(**row) for row in members.drop_columns("piece").to_pylist()]
-    current = {group.id: group for group in history}
-    leader = {group_id: group_id for group_id in current}
-
-    def find(group_id: int) -> int:
-        while leader[group_id] != group_id:
-            leader[group_id] = leader[leader[group_id]]
-            group_id = leader[group_id]
-        return group_id
-
-    ordered = sorted(zip(*(edges[column].to_pylist() for column in ("distance", "id", "other_id"))))
-    for distance, tied in groupby(ordered, key=lambda edge: edge[0]):
-        touched = set()
-        for _, one, other in tied:
-            low, high = sorted((find(one), find(other)))
-            leader[high] = low
-            touched |= {low, high}
-        parts = defaultdict(list)
-        for group_id in sorted(touched):
-            parts[find(group_id)].append(current.pop(group_id))
-        for group_id, joining in parts.items():
-            current[group_id] = _Group.joining(joining, distance, min_size)
-            history.append(current[group_id])
-
-    for group in reversed(history):
-        if group.parent is not None and group.parent.cluster_id is not None:
-            group.cluster_id = group.parent.cluster_id
-    starts = history[: members.num_rows]
-    ends = [current[find(group.id)] for group in starts]
-    return pa.table(
-        {
-            "id": [group.id for group in starts],
-            "joins": [group.id for group in ends],
-            "cluster_id": pa.array([group.cluster_id for group in starts], pa.int64()),
-            **{name: [getattr(group, name) for group in ends] for name in ("size", "formed", "leaving", "below")},
+        children = state.groupBy(F.col("parent").alias("id")).agg(
+            F.count_if(F.isnull("below")).alias("n_waiting"),
+            F.expr("max(if(below IS NULL, id, NULL))").alias("waiting"),
+            F.expr("sum(if(below IS NULL, 0, greatest(stability, below)))").alias("settled"),
+        )
+        raked = state.join(children, "id", "left").withColumns(
+            {
+                "below": F.expr("coalesce(below, if(n_waiting > 0, NULL, coalesce(settled, 0)))"),
+                "offset": F.expr("if(target IS NULL, settled, offset)"),
+                "target": F.expr("coalesce(target, if(n_waiting = 1, waiting, NULL))"),
+            }
+        )
+        targets = state.select(F.col("id").alias("target"), F.struct(*state.columns).alias("next"))
+        finished = "greatest(least, offset + greatest(next.stability, next.below))"
+        jumped = {
+            "least": "greatest(least, offset + greatest(next.stability, next.least))", "offset": "offset + next.offset"
         }
-    )
+        compressed = raked.join(targets, "target", "left").withColumns(
+            {name: F.expr(f"if(next.target IS NULL, {name}, {value})") for name, value in jumped.items()}
+            | {
+                "below": F.expr(f"coalesce(below, if(next.below IS NULL, NULL, {finished}))"),
+                "target": F.coalesce("next.target", "target"),
+            }
+        )
+        state, seen = checkpoint_measured(compressed.select(*state.columns), waiting=F.count_if(F.isnull("below")))
+        if not seen["waiting"]:
+            return state

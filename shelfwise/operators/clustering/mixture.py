@@ -12,13 +12,13 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators.arrays import list_column
+from shelfwise.operators.arrays import HASH_MULTIPLIER, list_column
 from shelfwise.operators.clustering.kmeans import cluster_totals, moved_centres, nearest_centre
 from shelfwise.operators.dense.blocks import Blocks, map_points
 
 _RIDGE = 1e-6
-_STARTING_SAMPLE = 2000
 _STARTS = 5
+_LLOYD_PASSES = 4
 
 
 @dataclass(frozen=True)
@@ -53,11 +53,11 @@ class Mixture:
         return Mixture(mass / mass.sum(), self.means + shift, covariances)
 
 
-def fit(points: DataFrame, k: int, tolerance: float = 1e-3, max_iterations: int = 200) -> Mixture | None:
+def fit(points: DataFrame, k: int, tolerance: float = 1e-3, max_iterations: int = 1000) -> Mixture | None:
     """Fit ``k`` components to all points; None if there are none.
 
     Stops when an iteration moves neither the mean log density nor the share of points that change
-    their likeliest component by more than ``tolerance``.
+    their likeliest component by more than ``tolerance``, and raises if none of ``max_iterations`` does.
     """
 
     def measure(model: Mixture, before: Mixture, _, vectors: np.ndarray) -> tuple:
@@ -67,36 +67,60 @@ def fit(points: DataFrame, k: int, tolerance: float = 1e-3, max_iterations: int
         return model.moments(vectors, probabilities), np.array([len(vectors), changed, gain])
 
     with Blocks.cached(points) as blocks:
-        sample = blocks.first_distinct(_STARTING_SAMPLE, shuffled=True)
-        if sample is None:
+        model = before = _start(blocks, k)
+        if model is None:
             return None
-        model = before = _start(sample[1], k)
         for _ in range(max_iterations):
             moments, (count, *progress) = blocks.summarize(
                 partial(measure, model, before), lambda one, other: tuple(map(np.add, one, other))
             )
             if model is not before and np.abs(progress).max() <= tolerance * count:
-                break
+                return model
             before, model = model, model.maximize(moments)
-        return model
+    raise RuntimeError(f"The mixture has not converged after {max_iterations} iterations.")
 
 
-def _start(sample: np.ndarray, k: int) -> Mixture:
-    """Round components on the best of a few k-means++ runs (Arthur and Vassilvitskii 2007) over a small sample."""
-    random = np.random.default_rng(0)
+def _start(blocks: Blocks, k: int) -> Mixture | None:
+    """Round components on the best of a few k-means++ runs (Arthur and Vassilvitskii 2007) over all points.
 
-    def attempt() -> tuple[float, np.ndarray]:
-        centres = sample[random.integers(len(sample), size=1)]
-        while len(centres) < k:
-            odds = nearest_centre(sample, centres)[1] ** 2 + 1e-300
-            centres = np.vstack([centres, random.choice(sample, p=odds / odds.sum())])
-        for _ in range(10):
-            labels, distances = nearest_centre(sample, centres)
-            centres = moved_centres(centres, cluster_totals(sample, labels, k))
-        return (distances**2).mean() / sample.shape[1], centres
+    The runs share their passes. In each, the point with the least exponential variate over its odds is drawn.
+    """
 
-    variance, means = min((attempt() for _ in range(_STARTS)), key=lambda result: result[0])
-    return Mixture(np.full(k, 1 / k), means, np.tile((variance + _RIDGE) * np.eye(sample.shape[1]), (k, 1, 1)))
+    def draw(runs: np.ndarray | None, ids: np.ndarray, vectors: np.ndarray) -> list[tuple]:
+        drawn = []
+        for run in range(_STARTS):
+            odds = 1 if runs is None else nearest_centre(vectors, runs[run])[1] ** 2 + 1e-200
+            keys = -np.log(_uniform(ids, seed=run * k + (0 if runs is None else runs.shape[1]))) / odds
+            drawn.append((keys.min(), tuple(vectors[keys.argmin()])))
+        return drawn
+
+    def totals_and_errors(runs: np.ndarray, _, vectors: np.ndarray) -> np.ndarray:
+        assigned = (nearest_centre(vectors, centres) for centres in runs)
+        return np.array([cluster_totals(np.column_stack([vectors, gaps**2]), labels, k) for labels, gaps in assigned])
+
+    runs = None
+    for _ in range(k):
+        winners = blocks.summarize(partial(draw, runs), lambda one, other: list(map(min, one, other)))
+        if winners is None:
+            return None
+        centres = np.array([[vector] for _, vector in winners])
+        runs = centres if runs is None else np.hstack([runs, centres])
+    for _ in range(_LLOYD_PASSES):
+        sums = blocks.summarize(partial(totals_and_errors, runs))
+        runs = np.array([moved_centres(centres, totals[:, :-1]) for centres, totals in zip(runs, sums)])
+
+    errors, dimensions = sums[:, :, -1].sum(axis=1), runs.shape[2]
+    variance = errors.min() / sums[0, :, 0].sum() / dimensions
+    covariances = np.tile((variance + _RIDGE) * np.eye(dimensions), (k, 1, 1))
+    return Mixture(np.full(k, 1 / k), runs[errors.argmin()], covariances)
+
+
+def _uniform(ids: np.ndarray, seed: int) -> np.ndarray:
+    """A number between 0 and 1 for each id, which does not depend on where the point lies."""
+    mixed = ids.astype(np.uint64)
+    for _ in range(3):
+        mixed = ((mixed ^ (mixed >> np.uint64(31))) + np.uint64(seed + 1)) * HASH_MULTIPLIER
+    return ((mixed >> np.uint64(12)) + 0.5) / 2.0**52
 
 
 def memberships(points: DataFrame, model: Mixture | None) -> DataFrame:

@@ -21,6 +21,7 @@ from shelfwise.operators.components import connected_components, join_sets
 from shelfwise.operators.dense import distances
 from shelfwise.operators.dense.pivot_tree import PivotTree
 from shelfwise.operators.dense.points import Sites
+from shelfwise.operators.dense.search import measured_reach
 from shelfwise.operators.joins import lookup, union_all
 from shelfwise.operators.ranking import DECIMALS
 from shelfwise.operators.sparse.search import Limits, Rule, reduce_pairs
@@ -57,7 +58,7 @@ def of_points(
     eps: Sequence[float],
     min_samples: int,
     exact_counts: bool = False,
-    reach: float = 1.0,
+    recall: float = 1.0,
     capacity: int | None = None,
 ) -> Neighborhoods:
     """The Euclidean neighbourhoods of ``id, vector``.
@@ -65,9 +66,13 @@ def of_points(
     Crowded regions are not searched pair by pair. By default their clusters are exact and their
     counts only known to reach ``min_samples``; with ``exact_counts`` the counts are exact and the
     links serve to tell border from noise, but not to form clusters.
+
+    With a ``recall`` below 1 fewer cells are visited: at every size just enough for about that share
+    of the points to meet all of their nearest ``2 * min_samples`` neighbours.
     """
     sites = Sites.of(points)
-    tree = PivotTree.of(sites, capacity, split_above=_POINTS_WITHOUT_CROWDS)
+    tree = PivotTree.of(sites, capacity, split_above=0 if recall < 1 else _POINTS_WITHOUT_CROWDS)
+    reach = measured_reach(tree, 2 * min_samples, recall, max(eps) + SLACK)
     findings = _search_tree(tree, eps, min_samples, exact_counts, reach)
     return Neighborhoods(sites.members(), checkpoint(findings), eps, min_samples)
 

@@ -13,7 +13,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.arrays import HASH_MULTIPLIER, matrix, values
+from shelfwise.operators.arrays import matrix, values
 from shelfwise.operators.tiles import Batches
 from shelfwise.session import is_narrow, spread
 
@@ -90,11 +90,11 @@ class Blocks:
         collected = partials.toArrow()
         return reduce(combine, unpacked(collected)) if collected.num_rows else None
 
-    def first_distinct(self, count: int, decimals: int | None = None, shuffled: bool = False):
-        """The ids and vectors of the first ``count`` distinct vectors by id, or by its hash; None without points."""
+    def first_distinct(self, count: int, decimals: int | None = None):
+        """The ids and vectors of the first ``count`` distinct vectors by id; None without points."""
 
         def first(ids: np.ndarray, vectors: np.ndarray):
-            order = np.argsort(ids.astype(np.uint64) * HASH_MULTIPLIER if shuffled else ids)
+            order = np.argsort(ids)
             compared = vectors[order] if decimals is None else vectors[order].round(decimals) + 0.0
             chosen = order[np.sort(np.unique(compared, axis=0, return_index=True)[1])[:count]]
             return ids[chosen], vectors[chosen]

@@ -96,6 +96,7 @@ class PivotTree:
         Nodes whose points all have the query's ``label`` are passed over. A node with a mass of at
         least ``enclose_from`` that lies wholly inside the ball is not entered; its row gives that
         mass as ``enclosed``. A ``reach`` below 1 also passes over cells that the ball barely enters.
+        If the queries have a column ``least_reach``, it is raised to the one at which each cell is entered.
         """
         queries = queries.withColumn("cell", F.lit(0).cast("bigint"))
         if self.depth == 0:
@@ -174,5 +175,8 @@ def _descend(reach: float, enclose_from: int | None, children: pa.Table, batches
         enclosed &= mass[child] >= (enclose_from or np.inf)
         routed = block.take(query)
         routed = routed.set_column(routed.column_names.index("cell"), "cell", pa.array(values(children, "node")[child]))
+        if "least_reach" in routed.column_names:
+            least = np.maximum(values(routed, "least_reach"), to_plane[query, child] / (radius[query, 0] + _TOLERANCE))
+            routed = routed.set_column(routed.column_names.index("least_reach"), "least_reach", pa.array(least))
         routed = routed.append_column("enclosed", pa.array(mass[child] * enclosed))
         yield routed.append_column("arrived", pa.array(values(children, "leaf")[child] | enclosed))

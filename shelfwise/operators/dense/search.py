@@ -20,6 +20,7 @@ from shelfwise.session import checkpoint
 
 _PAIRS = "id bigint, other_id bigint, distance double, other_mass bigint"
 _COPIES_PER_TASK = 1024
+_TRIAL_POINTS = 4000
 
 
 def _pair_rows(k: int | None, stock: pa.Table, batches: Batches) -> Batches:
@@ -33,6 +34,40 @@ def _find_in_cells(tree: PivotTree, probes: DataFrame, k: int | None = None) ->
     return tree.visit(probes, partial(_pair_rows, k), _PAIRS)
 
 
+def sites_within(tree: PivotTree, queries: DataFrame, k: int | None = None) -> DataFrame:
+    """``id, other_id, distance`` for all sites within each query's ``radius``, or the ``k`` nearest of each cell."""
+    return _find_in_cells(tree, tree.route(queries), k).drop("other_mass")
+
+
+def measured_reach(tree: PivotTree, k: int, recall: float, radius: float = math.inf) -> float:
+    """The least reach at which a share ``recall`` of the points still meets all of its ``k`` nearest within ``radius``.
+
+    It is measured by an exact search for a sample of the points, so it holds for this data and this tree
+    whatever their size. Points without any neighbour in ``radius`` have nothing to lose and do not count.
+    """
+    if recall >= 1 or tree.depth == 0:
+        return 1.0
+    trials = checkpoint(tree.points.orderBy(F.xxhash64("id", F.lit(-1))).limit(_TRIAL_POINTS))
+    queries = trials.select("id", "vector", "cell", F.lit(0.0).alias("least_reach"), F.lit(radius).alias("radius"))
+    if radius == math.inf:
+        queries = queries.drop("radius").join(_radii(_find_in_cells(tree, queries, k), k), "id")
+    routed = checkpoint(tree.route(queries))
+    needed = (
+        top_k(_find_in_cells(tree, routed, k), ["id"], ["distance", "other_id"], k)
+        .where("id != other_id")
+        .join(tree.points.selectExpr("id AS other_id", "cell"), "other_id")
+        .join(routed.select("id", "cell", "least_reach"), ["id", "cell"])
+        .groupBy("id")
+        .agg(F.max("least_reach"))
+    )
+    reaches = sorted(reach for _, reach in needed.collect())
+    return min(reaches[math.ceil(recall * len(reaches)) - 1] + SLACK, 1.0) if reaches else 1.0
+
+
+def _radii(at_home: DataFrame, k: int) -> DataFrame:
+    return at_home.groupBy("id").agg(F.when(F.count("*") == k, F.max("distance")).otherwise(math.inf).alias("radius"))
+
+
 def nearest_sites(tree: PivotTree, k: int, reach: float = 1.0) -> DataFrame:
     """Each point's ``k`` nearest, itself included. Its own cell is searched first and limits how far it travels."""
     order = ["distance", "other_id"]
@@ -40,8 +75,7 @@ def nearest_sites(tree: PivotTree, k: int, reach: float = 1.0) -> DataFrame:
     if tree.depth == 0:
         return top_k(at_home, ["id"], order, k)
     at_home = checkpoint(at_home)
-    radii = at_home.groupBy("id").agg(F.when(F.count("*") == k, F.max("distance")).otherwise(math.inf).alias("radius"))
-    queries = tree.points.selectExpr("id", "vector", "cell AS home").join(radii, "id")
+    queries = tree.points.selectExpr("id", "vector", "cell AS home").join(_radii(at_home, k), "id")
     abroad = _find_in_cells(tree, tree.route(queries, reach).where("cell != home"), k)
     return top_k(at_home.unionByName(abroad), ["id"], order, k)
 
@@ -84,13 +118,15 @@ def pairs_within(points: DataFrame, eps: float, capacity: int | None = None) ->
     )
 
 
-def cosine_neighbors(points: DataFrame, k: int, reach: float = 1.0, capacity: int | None = None) -> DataFrame:
+def cosine_neighbors(points: DataFrame, k: int, recall: float = 1.0, capacity: int | None = None) -> DataFrame:
     """``id, other_id, cosine, rank`` for each point's ``k`` nearest others by direction.
 
-    With a ``reach`` below 1 a few are replaced by the next best; see :meth:`PivotTree.route`.
+    About a share ``recall`` of the points gets exactly those, at every size; the others have a few replaced by
+    the next best. See :func:`measured_reach`.
     """
     sites = Sites.of(directions(points))
-    tree = PivotTree.of(sites, capacity)
+    tree = PivotTree.of(sites, capacity, split_above=0 if recall < 1 else math.inf)
+    reach = measured_reach(tree, k + 1, recall)
     members = checkpoint(sites.members())
     # Copies tie and rank by id, so no more than the first k + 1 of a site can be anyone's neighbour.
     first_copies = top_k(members, ["id"], ["member"], k + 1).selectExpr("id AS other_id", "member")

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.clustering import agreement, dbscan, divisive, hdbscan, kmeans, mixture, neighborhoods, sweeps
+from shelfwise.operators.clustering.silhouette import silhouettes
 from shelfwise.operators.dense import search
 from shelfwise.operators.dense.points import valid_points
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.dense.projection import principal_coordinates
+from shelfwise.operators.joins import lookup, stacked
 from shelfwise.queries._inputs import by_book
 from shelfwise.session import checkpoint, in_parallel
 from shelfwise.sources.snapshot import Snapshot
@@ -22,8 +24,9 @@ EPS_LEVELS = (0.3, 0.5, 0.8)
 MIN_SAMPLES = 5
 CLUSTERS = 8
 
-# In many dimensions little of a ball lies near its rim, so cells beyond this share of the radius hold few neighbours.
-APPROXIMATE_REACH = 0.4
+# The shares of points for which the approximate searches must find all near neighbours.
+NEIGHBOR_RECALL = 0.9
+DENSITY_RECALL = 0.98
 
 _LABELS = ["book_id", "point_type", "cluster_id"]
 
@@ -32,8 +35,8 @@ def _points(spark: SparkSession, folder: str) -> DataFrame:
     return valid_points(Snapshot(spark, folder).read("book_vectors"), "book_id", "embedding", DIMENSIONS)
 
 
-def _density_clusters(points: DataFrame, reach: float = 1.0) -> DataFrame:
-    return dbscan.clusters(neighborhoods.of_points(points, [EPS], MIN_SAMPLES, reach=reach))
+def _density_clusters(points: DataFrame, recall: float = 1.0) -> DataFrame:
+    return dbscan.clusters(neighborhoods.of_points(points, [EPS], MIN_SAMPLES, recall=recall))
 
 
 def _levels(points: DataFrame, thresholds: Sequence[float], min_samples: int) -> DataFrame:
@@ -52,7 +55,7 @@ def core_distances(spark: SparkSession, folder: str) -> DataFrame:
 
 def vector_neighbors_approx(spark: SparkSession, folder: str) -> DataFrame:
     """About the ten nearest embeddings of each by cosine."""
-    neighbors = search.cosine_neighbors(_points(spark, folder), 10, APPROXIMATE_REACH)
+    neighbors = search.cosine_neighbors(_points(spark, folder), 10, NEIGHBOR_RECALL)
     return by_book(neighbors).select("book_id", "other_id", "rank", "cosine")
 
 
@@ -69,7 +72,7 @@ def dbscan_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def dbscan_approx(spark: SparkSession, folder: str) -> DataFrame:
     """As :func:`dbscan_vectors`, visiting fewer cells. Neighbours may be missed but are never made up."""
-    return by_book(_density_clusters(_points(spark, folder), APPROXIMATE_REACH)).select(*_LABELS)
+    return by_book(_density_clusters(_points(spark, folder), DENSITY_RECALL)).select(*_LABELS)
 
 
 def dbscan_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,6 +132,28 @@ def mixture_components(spark: SparkSession, folder: str) -> DataFrame:
     return mixture.components(spark, mixture.fit(_points(spark, folder), CLUSTERS))
 
 
+def cluster_silhouettes(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each book fits its cluster under :func:`dbscan_vectors` and under :func:`kmeans_lloyd`."""
+    points = _points(spark, folder)
+
+    def judged(labels: DataFrame) -> DataFrame:
+        return by_book(silhouettes(points.join(labels.where("cluster_id IS NOT NULL"), "id"), DIMENSIONS))
+
+    both = in_parallel(
+        spark, lambda: judged(_density_clusters(points)), lambda: judged(kmeans.kmeans(points, [CLUSTERS]))
+    )
+    return stacked(dict(zip(("dbscan", "kmeans"), both)), "method")
+
+
+def book_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding on its first two principal components with its density cluster: the data behind a scatter plot."""
+    points = _points(spark, folder)
+    placed, labels = in_parallel(
+        spark, lambda: principal_coordinates(points, ["x", "y"]), lambda: _density_clusters(points)
+    )
+    return by_book(placed.join(labels, "id")).select("book_id", "x", "y", "point_type", "cluster_id")
+
+
 def _contingency(spark: SparkSession, folder: str) -> DataFrame:
     points = _points(spark, folder)
     labels = in_parallel(spark, lambda: _density_clusters(points), lambda: kmeans.kmeans(points, [CLUSTERS]))

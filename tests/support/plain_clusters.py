@@ -172,3 +172,18 @@ def check_approximate_dbscan(result: list[dict], ids: list[int], apart: np.ndarr
     assert kinds["core", "core"] >= 0.95 * cores
     assert kinds["core", "noise"] + kinds["border", "noise"] <= 0.05 * (cores + borders)
     assert sum(max(parts.values()) for parts in together.values()) >= 0.9 * cores
+
+
+def silhouettes(ids: list[int], apart: np.ndarray, labels: list[int | None]) -> list[dict]:
+    members = {label: np.flatnonzero(np.array(labels) == label) for label in sorted(set(labels) - {None})}
+    rows = []
+    for book_id, gaps, label in zip(ids, apart**2, labels):
+        if label is not None:
+            others = {other: gaps[places].mean() for other, places in members.items() if other != label}
+            nearest, value = min(others, key=lambda other: round(others[other], 6), default=None), None
+            if others:
+                own, other = gaps[members[label]].sum() / max(len(members[label]) - 1, 1), others[nearest]
+                flat = len(members[label]) == 1 or round(max(own, other), 6) == 0
+                value = 0.0 if flat else (other - own) / max(own, other)
+            rows.append({"book_id": book_id, "cluster_id": label, "nearest_cluster_id": nearest, "silhouette": value})
+    return rows

@@ -5,7 +5,9 @@ import pyarrow as pa
 import pytest
 
 from shelfwise.operators.arrays import list_column
-from shelfwise.operators.clustering import dbscan, hdbscan, kmeans, neighborhoods, spanning_tree
+from shelfwise.operators.clustering import dbscan, dendrogram, hdbscan, kmeans, mixture, neighborhoods
+from shelfwise.operators.clustering.silhouette import silhouettes
+from shelfwise.operators.components import connected_components
 from shelfwise.operators.dense import blocks, distances, pivot_tree, search
 from shelfwise.operators.dense.pivot_tree import PivotTree
 from shelfwise.operators.dense.points import Sites
@@ -46,9 +48,11 @@ def found(points):
             "pairs": lambda: search.pairs_within(points, 0.5, CAPACITY),
             "cores": lambda: search.core_distances(points, 5, CAPACITY),
             "by_cosine": lambda: search.cosine_neighbors(points, 10, capacity=CAPACITY),
+            "rough_by_cosine": lambda: search.cosine_neighbors(points, 10, recall=0.9, capacity=CAPACITY),
+            "silhouettes": lambda: silhouettes(points.selectExpr("*", "id % 300 AS cluster_id"), 3, CAPACITY),
             "types": lambda: dbscan.point_types(near([0.5], exact_counts=True)),
             "clusters": lambda: dbscan.clusters(near([0.5])),
-            "rough_clusters": lambda: dbscan.clusters(near([0.5], reach=0.4)),
+            "rough_clusters": lambda: dbscan.clusters(near([0.5], recall=0.98)),
             "levels": lambda: dbscan.levels(near([0.3, 0.5, 0.8])),
         }
     )
@@ -72,6 +76,26 @@ def test_neighbors_by_cosine_are_exact_at_full_reach(found):
     assert plain.neighbor_recall(rows, IDS, VECTORS / np.linalg.norm(VECTORS, axis=1, keepdims=True), k=10) == 1
 
 
+def test_neighbors_by_cosine_keep_their_recall_over_many_cells(found):
+    rows = by_book(found["rough_by_cosine"], "other_id", "rank", "cosine")
+    assert 0.9 <= plain.neighbor_recall(rows, IDS, VECTORS / np.linalg.norm(VECTORS, axis=1, keepdims=True), k=10) < 1
+
+
+def test_silhouettes_among_many_small_and_equal_clusters(found):
+    rows = by_book(found["silhouettes"], "cluster_id", "nearest_cluster_id", "silhouette")
+    assert_same_rows(rows, plain.silhouettes(IDS, APART, [row % 300 for row in IDS]))
+
+
+def test_a_single_cluster_has_no_silhouettes(points):
+    rows = rows_of(silhouettes(points.selectExpr("*", "7 AS cluster_id"), 3))
+    assert [(row["nearest_cluster_id"], row["silhouette"]) for row in rows] == [(None, None)] * len(IDS)
+
+
+def test_a_mixture_that_has_not_converged_is_not_returned(points):
+    with pytest.raises(RuntimeError, match="not converged after 2"):
+        mixture.fit(points, 2, tolerance=0, max_iterations=2)
+
+
 def test_neighbor_counts_are_exact_in_crowded_cells(found):
     expected = pick(plain.dbscan(IDS, APART, 0.5, 5), "book_id", "n_neighbors", "point_type")
     assert_same_rows(by_book(found["types"], "n_neighbors", "point_type"), expected)
@@ -104,11 +128,15 @@ def test_most_stable_clusters_when_many_edges_are_equally_long(spark):
     assert_same_rows(rows_of(labels), plain.hdbscan(list(range(len(line))), plain.distances(line), size=3))
 
 
-def test_a_single_cell_spanned_in_steps(points, monkeypatch):
-    monkeypatch.setattr(spanning_tree, "POINTS_PER_TASK", 0)
+def test_the_hierarchy_takes_logarithmically_many_steps_when_a_task_holds_a_hundredth_of_it(points, monkeypatch):
+    steps = []
+    monkeypatch.setattr(
+        dendrogram, "connected_components", lambda edges: steps.append(1) or connected_components(edges)
+    )
     monkeypatch.setattr(distances, "_POINTS_PER_BOX", 20)
-    labels = hdbscan.hdbscan(points, 5, 5).toDF("book_id", "cluster_id")
+    labels = hdbscan.hdbscan(points, 5, 5, edges_per_piece=3).toDF("book_id", "cluster_id")
     assert_same_rows(rows_of(labels), plain.hdbscan(IDS, APART))
+    assert len(steps) <= 8
 
 
 @pytest.mark.parametrize("offset", [0, 1e6])

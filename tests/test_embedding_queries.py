@@ -120,6 +120,24 @@ def both_labels(ids, vectors, apart) -> list[tuple]:
     return list(zip((row["cluster_id"] for row in plain.dbscan(ids, apart, 0.5, 5)), plain.lloyd(vectors, 8)[0]))
 
 
+@for_queries(embeddings.cluster_silhouettes)
+def test_silhouettes(result, ids, vectors, apart):
+    labellings = zip(("dbscan", "kmeans"), zip(*both_labels(ids, vectors, apart)))
+    expected = [{"method": name} | row for name, labels in labellings for row in plain.silhouettes(ids, apart, labels)]
+    assert_same_rows(result, expected)
+
+
+@for_queries(embeddings.book_map)
+def test_map(result, ids, vectors, apart):
+    columns = "book_id", "point_type", "cluster_id"
+    assert_same_rows(pick(result, *columns), pick(plain.dbscan(ids, apart, 0.5, 5), *columns))
+    if ids:
+        centred = vectors - vectors.mean(axis=0)
+        for name, axis in zip("xy", np.linalg.svd(centred, full_matrices=False).Vh):
+            expected = centred @ axis * np.sign(axis[np.abs(axis).round(6).argmax()])
+            assert column(result, ids, name) == pytest.approx(expected, abs=1e-8)
+
+
 @for_queries(embeddings.cluster_overlap)
 def test_overlap(result, ids, vectors, apart):
     cells = Counter(both_labels(ids, vectors, apart)).items()
