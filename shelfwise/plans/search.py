@@ -47,9 +47,9 @@ def has_path(*path: str) -> Column:
 
 def string_at(*path: str, equals: str) -> Column:
     """Whether a document holds the given string under these nested keys."""
-    return _value_at(path) == json_values.string(equals)
+    return json_values.is_string_of(_value_at(path), equals)
 
 
 def array_at(*path: str, contains: str) -> Column:
     """Whether a document holds an array with the given string under these nested keys."""
-    return F.array_contains(json_values.elements(_value_at(path)), json_values.string(contains))
+    return F.exists(json_values.elements(_value_at(path)), lambda value: json_values.is_string_of(value, contains))
