@@ -8,9 +8,20 @@ from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
-
-from shelfwise.plans import book_load, bulk_load, flat_catalog, maintenance, migration, reader_load
+from pyspark.sql import functions as F
+
+from shelfwise.plans import (
+    book_load,
+    bulk_load,
+    deletes,
+    flat_catalog,
+    maintenance,
+    migration,
+    reader_load,
+    saved_recommender,
+)
 from shelfwise.queries import all_queries
+from shelfwise.schemas import REFERRED_BY
 from shelfwise.session import build_session, scratch_scope
 from shelfwise.sources.feeds import Feed, Format
 from shelfwise.sources.snapshot import Snapshot
@@ -31,7 +42,7 @@ STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if an all-or-nothing load refused its input."""
+    """Run one command. The exit status is 1 if an all-or-nothing load or delete was refused."""
     args = _parser().parse_args(argv)
     with nullcontext() if args.run is list_queries else scratch_scope(build_session()):
         return args.run(args) or 0
@@ -49,6 +60,10 @@ def _print(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=60)
 
 
+def _listed(values: Sequence, column: str) -> DataFrame:
+    return build_session().createDataFrame([(value,) for value in values], column)
+
+
 def list_queries(_: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, function in all_queries().items():
@@ -116,11 +131,38 @@ def append_readers(args: argparse.Namespace) -> int:
 
 def append_books(args: argparse.Namespace) -> int:
     """Append clean CSV files of catalogue books, all or nothing."""
-    violations = bulk_load.append_books_csv(_warehouse(args), args.books)
+    violations = bulk_load.append_books_csv(_warehouse(args), args.books, args.check_references)
     _print(violations)
     return int(not violations.isEmpty())
 
 
+def import_csv(args: argparse.Namespace) -> int:
+    """Append CSV deliveries of books, users and ratings, each wholly or not at all, checking all references."""
+    verdicts = bulk_load.import_deliveries(_warehouse(args), args.books, args.users, args.ratings)
+    _print(verdicts.orderBy("n_loaded"))
+    return int(not verdicts.where("n_loaded = 0").isEmpty())
+
+
+def erase(args: argparse.Namespace) -> None:
+    """Erase users with all their ratings, and withdraw books from the flat design with theirs."""
+    users = _listed(args.users, "user_id bigint") if args.users else None
+    deletes.erase(_warehouse(args), users, _listed(args.isbn13, "isbn13 string") if args.isbn13 else None)
+
+
+def withdraw(args: argparse.Namespace) -> None:
+    """Withdraw books from the normalised catalogue with their links."""
+    deletes.withdraw_books(_warehouse(args), F.col("isbn13").isin(args.isbn13))
+
+
+def delete(args: argparse.Namespace) -> int:
+    """Delete rows by their keys, unless anything refers to any one of them."""
+    key_type = "string" if args.table == "languages" else "bigint"
+    keys = _listed(args.keys, "key string").select(F.col("key").cast(key_type))
+    outcome = deletes.delete_unless_referenced(_warehouse(args), {args.table: deletes.Request(args.table, keys)})
+    _print(outcome.orderBy(F.desc("n_references")))
+    return int(not outcome.where("NOT deleted").isEmpty())
+
+
 def build_flat(args: argparse.Namespace) -> None:
     """Build the flat book and rating tables."""
     flat_catalog.build(_warehouse(args))
@@ -133,9 +175,16 @@ def refresh(args: argparse.Namespace) -> None:
 
 
 def fit_corpus(args: argparse.Namespace) -> None:
-    """Save the vocabulary and vectors of an export's corpus, for the stream similar-books."""
+    """Save the vocabulary and vectors of an export's corpus, for recommend and the stream similar-books."""
     warehouse = _warehouse(args)
-    books.fit_corpus(warehouse, Snapshot(warehouse.spark, args.export).read_spread("book_corpus"))
+    saved_recommender.fit(warehouse, Snapshot(warehouse.spark, args.export).read_spread("book_corpus"))
+
+
+def recommend(args: argparse.Namespace) -> None:
+    """Show the books that the fitted corpus suggests for some ISBNs and users."""
+    asked = [*(("book", isbn) for isbn in args.isbns), *(("user", user) for user in args.users)]
+    requests = build_session().createDataFrame(asked, "kind string, request string")
+    _print(saved_recommender.answer(_warehouse(args), requests, args.count).orderBy("kind", "request", "rank"))
 
 
 def stream(args: argparse.Namespace) -> None:
@@ -168,10 +217,24 @@ def _parser() -> argparse.ArgumentParser:
     command(migrate, "warehouse")
     command(load_readers, "warehouse", "users", "ratings")
     command(append_readers, "warehouse", "users", "ratings")
-    command(append_books, "warehouse", "books")
+    command(append_books, "warehouse", "books").add_argument(
+        "--check-references", action="store_true", help="refuse books whose publisher or language is not stored"
+    )
+    command(import_csv, "warehouse", "books", "users", "ratings")
+    erasing = command(erase, "warehouse")
+    erasing.add_argument("--users", nargs="+", type=int, metavar="USER_ID")
+    erasing.add_argument("--isbn13", nargs="+")
+    command(withdraw, "warehouse").add_argument("isbn13", nargs="+")
+    deleting = command(delete, "warehouse")
+    deleting.add_argument("table", choices=REFERRED_BY)
+    deleting.add_argument("keys", nargs="+", help="language codes, or ids")
     command(build_flat, "warehouse")
     command(refresh, "warehouse", "books", "users", "ratings").add_argument("--run-id", required=True)
     command(fit_corpus, "warehouse", "export")
+    asking = command(recommend, "warehouse")
+    asking.add_argument("--isbns", nargs="+", default=[], metavar="ISBN")
+    asking.add_argument("--users", nargs="+", default=[], metavar="USER_ID")
+    asking.add_argument("--count", type=int, default=5, help="the number of books for each")
     streaming = command(stream, "warehouse", "folder")
     streaming.add_argument("--job", choices=STREAMS, required=True)
     streaming.add_argument("--every", help='keep running, with a batch at this interval, such as "5 minutes"')

@@ -39,3 +39,8 @@ def trim_to_null(text: Column | str) -> Column:
     """``text`` without outer spaces (tabs stay), null if nothing is left."""
     trimmed = F.trim(text)
     return F.when(trimmed != "", trimmed)
+
+
+def without_carriage_return(line: Column) -> Column:
+    """A line without the first half of a Windows line end."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

@@ -1,63 +1,100 @@
-"""Dictionary forms of English words, with the corpus itself as the dictionary.
+"""Dictionary forms of words: from a word list, or for English by rules with the corpus as the dictionary.
 
-An ending is taken off only if the result is a word that the corpus uses, so "stories" becomes
-"story" while "series" and "thing" stay. That is decided once per distinct word, by a join.
+An ending is taken off if the result is a word that the corpus uses, the commonest one if there are several.
+So "stories" becomes "story" while "series" and "thing" stay. A plain plural loses its ending even if the
+singular never occurs. That is decided once per distinct word, by a join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.strings import ascii_lower
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.merge import upsert
 from shelfwise.session import checkpoint
 
-# Common irregular English words: each dictionary form, then its other forms. A word alone only looks inflected.
+# Common irregular English words: each dictionary form, then its other forms.
 IRREGULAR_WORDS = """
 be am is are was were been being; become became; begin began begun; break broke broken; bring brought;
 build built; buy bought; catch caught; child children; choose chose chosen; come came; crisis crises;
-criterion criteria; die dying; do does did done doing; draw drew drawn; drive drove driven; during; eat ate eaten;
-evening; fall fell fallen; feel felt; fight fought; find found; flee fled; fly flew flown; foot feet;
+criterion criteria; die dying; do does did done doing; draw drew drawn; drive drove driven; eat ate eaten;
+fall fell fallen; feel felt; fight fought; find found; flee fled; fly flew flown; foot feet;
 forget forgot forgotten; get got gotten; give gave given; go goes went gone going; good better best; goose geese;
 grow grew grown; have has had; hear heard; hide hid hidden; hold held; keep kept; know knew known; lead led;
-lie lying; lose lost; make made; man men; mean meant; meet met; morning; mouse mice; news; ox oxen; pay paid;
+lie lying; lose lost; make made; man men; mean meant; meet met; mouse mice; ox oxen; pay paid;
 person people; phenomenon phenomena; ride rode ridden; rise risen; run ran; say said; see saw seen; seek sought;
-sell sold; send sent; series; sing sang sung; sit sat; sleep slept; speak spoke spoken; species; spend spent;
+sell sold; send sent; sing sang sung; sit sat; sleep slept; speak spoke spoken; spend spent;
 stand stood; steal stole stolen; take took taken; teach taught; tell told; thesis theses; think thought;
 throw threw thrown; tooth teeth; understand understood; wear wore worn; win won; woman women; write wrote written
 """
 
-# Regular English endings and what they may stand for, the likeliest reading first.
+# English words that only look inflected.
+UNINFLECTED_WORDS = """
+afterwards alas alias always atlas besides bias canvas ceiling chaos christmas cosmos during ethos evening herring
+james lens morning mumps news pathos perhaps pudding series sometimes species towards whereas wicked
+"""
+
+_SYLLABLE = "([^aeiouy]*+[aeiouy].*)"
+_CONSONANT = "[^aeiou]"
+
+# Regular English forms and the words that they may stand for, the likeliest reading first.
 ENDINGS = (
-    (r"(?<![sui])s", ""),
-    (r"ie[sd]|iest|ier", "y"),
-    (r"(?<=[sxzo]|ch|sh)es", ""),
-    (r"ves", "f"),
-    (r"ves", "fe"),
-    (r"men", "man"),
-    (r"ed|ing", "e"),
-    (r"(?<!e)ed|ing", ""),
-    (r"(?<=([bdglmnprt]))\1(?:ed|ing)", ""),
+    (r"(.*[^sui])s", "$1"),
+    (rf"(.*{_CONSONANT})(?:ie[sd]|iest|ier)", "$1y"),
+    (r"(.*(?:[sxzo]|ch|sh))es", "$1"),
+    (r"(.*(?:l|ar|[eo]a|ie|oo))ves", "$1f"),
+    (r"(.*(?:[lw]i|kni))ves", "$1fe"),
+    (r"(.{3,})men", "$1man"),
+    (r"(.{2,}ee|.*[iouy]e)d", "$1"),
+    (rf"{_SYLLABLE}(?<![^hr]ing|[^c]ring|e)(?:ed|ing)", "$1e"),
+    (rf"{_SYLLABLE}(?<!\A{_CONSONANT}{{1,3}}[aeiou][^aeiouwxy])(?:(?<!e)ed|ing)", "$1"),
+    (rf"(.*(?:{_CONSONANT}|qu)[aeiou]([bdglmnprt]))\2(?:ed|ing)", "$1"),
+)
+
+# Plurals that are safe to shorten without knowing the singular, the first match counting.
+PLAIN_PLURALS = (
+    (rf"(.{{2,}}{_CONSONANT})ies", "$1y"),
+    (r"(.{2,}(?:ss|x|sh|[cnrt]ch))es", "$1"),
+    (r"(.{3,}(?:[^aciousej]|[^aiosxzhv]e|[^i]c))s", "$1"),
 )
-_SHORTEST_STEM = 3
+_SHORTEST_LEMMA = 3
 
 
 def lemma_table(words: DataFrame) -> DataFrame:
-    """``word, lemma`` for those of the distinct ``words`` that are known forms."""
-    word = F.col("word")
-    readings = [F.regexp_replace(word, rf"(?<=.{{{_SHORTEST_STEM}}})(?:{end})\z", to) for end, to in ENDINGS]
+    """``word, lemma`` for the inflected ones among the distinct ``words``, which have their ``count`` in the corpus."""
+    word, lemma = F.col("word"), F.col("lemma")
+
+    def readings(rules: Sequence[tuple[str, str]]) -> list[Column]:
+        return [F.nullif(F.regexp_replace(word, rf"\A(?:{form})\z", base), word) for form, base in rules]
+
+    families = ";".join([IRREGULAR_WORDS.strip(), *UNINFLECTED_WORDS.split()])
+    listed = words.sparkSession.range(1).select(F.explode(F.split(F.lit(families), r";\s*")).alias("family"))
+    listed = listed.selectExpr("explode(split(family, ' ')) AS word", "substring_index(family, ' ', 1) AS lemma")
+    known = words.select(word.alias("lemma"), "count").union(listed.select("lemma", F.lit(0)).distinct())
     regular = (
-        words.select("word", F.posexplode(F.array(*readings)).alias("preference", "lemma"))
-        .where("lemma != word")
-        .join(words.select(word.alias("lemma")), "lemma")
+        words.select("word", F.posexplode(F.array(*readings(ENDINGS))).alias("preference", "lemma"))
+        .where(F.length(lemma) >= _SHORTEST_LEMMA)
+        .join(known, "lemma")
         .groupBy("word")
-        .agg(F.min_by("lemma", "preference").alias("lemma"))
+        .agg(F.min_by(lemma, F.struct(-F.col("count"), "preference")).alias("lemma"))
     )
-    families = F.explode(F.split(F.lit(IRREGULAR_WORDS.strip()), r";\s+"))
-    irregular = words.sparkSession.range(1).select(families.alias("family"))
-    irregular = irregular.selectExpr("explode(split(family, ' ')) AS word", "substring_index(family, ' ', 1) AS lemma")
-    return upsert(regular, irregular, ["word"])
+    guessed = words.join(regular, "word", "left").withColumn("lemma", F.coalesce(lemma, *readings(PLAIN_PLURALS)))
+    return upsert(guessed.select("word", "lemma").dropna(), listed, ["word"])
+
+
+def listed_lemmas(dictionary: DataFrame) -> DataFrame:
+    """``word, lemma`` from a word list ``entry_id, word, lemma``, trimmed and in lower case.
+
+    Of a word's entries the first counts in which both sides are letters from a to z. Lemmas are not looked up
+    again, so chains and cycles in the list do no harm.
+    """
+    cleaned = dictionary.select("entry_id", *(ascii_lower(F.trim(name)).alias(name) for name in ("word", "lemma")))
+    usable = cleaned.where(F.col("word").rlike(r"\A[a-z]+\z") & F.col("lemma").rlike(r"\A[a-z]+\z"))
+    return usable.groupBy("word").agg(F.min_by("lemma", "entry_id").alias("lemma"))
 
 
 def lemmatize(tokens: DataFrame, lemmas: DataFrame | None = None) -> DataFrame:
@@ -65,7 +102,7 @@ def lemmatize(tokens: DataFrame, lemmas: DataFrame | None = None) -> DataFrame:
     tokens = checkpoint(tokens)
     placed = tokens.select("id", F.posexplode("tokens").alias("position", "word"))
     if lemmas is None:
-        lemmas = lemma_table(checkpoint(placed.select("word").distinct()))
+        lemmas = lemma_table(checkpoint(placed.groupBy("word").count()))
     changed = F.col("lemma") != F.col("word")
     in_order = F.sort_array(F.collect_list(F.struct("position", F.coalesce("lemma", "word").alias("lemma"))))
     texts = (

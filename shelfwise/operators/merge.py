@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import touched_by
 from shelfwise.operators.ranking import number_rows
 from shelfwise.session import in_parallel
 
@@ -17,11 +16,28 @@ def upsert(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return stored.join(rows.select(*key), list(key), "left_anti").unionByName(rows).select(*stored.columns)
 
 
-def newer_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    """The ``rows`` whose key is not stored with the same or a higher ``version``. A null version is the oldest."""
-    versions = stored.where(F.isnotnull(version)).select(*key, F.col(version).alias("_stored"))
-    compared = rows.join(touched_by(versions, rows, key), list(key), "left")
-    return compared.where(F.isnull("_stored") | (F.col(version) > F.col("_stored"))).drop("_stored")
+def differing_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``rows`` that are not stored just as they are. Of the stored ones only a digest is moved."""
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*stored.columns)), 256)).alias("_digest")
+    return rows.select("*", digest).join(stored.select(digest), "_digest", "left_anti").drop("_digest")
+
+
+def last_lines(lines: DataFrame, keys: Sequence[str], order: str = "line_id") -> DataFrame:
+    """``key_name, key, line_id, written`` of the last line by ``order`` for each value of each of the ``keys``.
+
+    Only the keys are shuffled, and the lines of a frequent one are reduced before that.
+    """
+    values = F.create_map(*(part for key in keys for part in (F.lit(key), F.col(key).cast("string"))))
+    return (
+        lines.select(F.explode(values).alias("key_name", "key"), "line_id", F.col(order).alias("written"))
+        .groupBy("key_name", "key")
+        .agg(F.max_by("line_id", "written").alias("line_id"), F.max("written").alias("written"))
+    )
+
+
+def winning_lines(lines: DataFrame, last: DataFrame, key: str) -> DataFrame:
+    """The ``lines`` that :func:`last_lines` lists for ``key``."""
+    return lines.join(last.where(F.col("key_name") == key).select("line_id"), "line_id", "left_semi")
 
 
 def assign_ids(new: DataFrame, key: Sequence[str], id_column: str, taken: DataFrame) -> DataFrame:

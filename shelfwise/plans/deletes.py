@@ -3,16 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.constraints import delete_where
-from shelfwise.plans.search import run_searches
-from shelfwise.session import checkpoint
-from shelfwise.sources.catalog import LINK_TABLES, NAME_TABLES, Catalog, stored_table
+from shelfwise.operators.joins import lookup, stacked, union_all
+from shelfwise.plans import rating_stats
+from shelfwise.schemas import REFERRED_BY, TABLES
+from shelfwise.session import checkpoint, checkpoint_measured
+from shelfwise.sources.catalog import LINK_TABLES
 from shelfwise.sources.warehouse import Warehouse
 
+# The tables that lose rows when a user is erased, and when a book is withdrawn from the flat design.
+_ERASED_WITH = {
+    "user_id": ("users", "ratings", "flat_ratings", "linked_ratings"),
+    "isbn13": ("flat_books", "flat_ratings"),
+}
+
+
+class Request(NamedTuple):
+    """The rows to delete from one of the tables in ``REFERRED_BY``, as a single column of their keys."""
+
+    table: str
+    keys: DataFrame
+
 
 def withdraw_books(warehouse: Warehouse, condition: Column) -> None:
     """Delete the matching books together with their author, subject and related links."""
@@ -29,22 +45,48 @@ def erase_users_and_books(warehouse: Warehouse, linked: DataFrame, erased: Colum
     warehouse.publish(replace={"users": users, **dict(zip(["books", "linked_ratings", *LINK_TABLES], remaining))})
 
 
-def delete_unused_names(warehouse: Warehouse, requests: Mapping[str, Column]) -> DataFrame:
-    """Delete the names that each request matches, unless a book links to any one of them.
+def erase(warehouse: Warehouse, users: DataFrame | None = None, flat_books: DataFrame | None = None) -> None:
+    """Erase the given ``user_id`` values and withdraw the given ``isbn13`` values, all at once or not at all.
 
-    Returns every requested name with its ``n_links`` and whether it was ``deleted``.
+    A user leaves every table of users or ratings that has been built, and the totals per ISBN. A book leaves
+    the flat design with its flat ratings. Unknown keys are passed over, so erasing again changes nothing.
+    Quarantined lines and earlier versions of the tables are not touched.
     """
-    catalog = Catalog.from_tables(warehouse.read)
-    key = ["kind", "name_id"]
-    uses = catalog.links.select(*key).union(catalog.books.selectExpr("'publisher'", "publisher_id"))
-    requested = checkpoint(
-        run_searches(catalog.names.where("name_id IS NOT NULL"), requests)
-        .withColumnRenamed("search", "request")
-        .join(uses.groupBy(*key).agg(F.count("*").alias("n_links")), key, "left")
-        .fillna(0, ["n_links"])
-    )
-    verdicts = requested.groupBy("request").agg((F.max("n_links") == 0).alias("deleted"))
-    outcome = requested.join(F.broadcast(verdicts), "request")  # One row per request.
-    remaining = catalog.names.join(outcome.where("deleted").select(*key), key, "left_anti")
-    warehouse.publish(replace={table: stored_table(remaining, table) for table in NAME_TABLES if table != "languages"})
-    return outcome.select("name_id", "request", "name", "n_links", "deleted")
+    remaining = {}
+    for column, given in (("user_id", users), ("isbn13", flat_books)):
+        if given is None:
+            continue
+        keys = checkpoint(given.select(column).distinct())
+        for table in filter(warehouse.__contains__, _ERASED_WITH[column]):
+            rows = remaining[table] if table in remaining else warehouse.read(table)
+            remaining[table] = lookup(rows, keys, column, "left_anti").select(*rows.columns)
+    if "ratings" in remaining and "isbn_totals" in warehouse:
+        recounted = rating_stats.isbn_totals(remaining["ratings"], added=False).drop("n_added")
+        remaining["isbn_totals"] = recounted.join(warehouse.read("isbn_totals").select("isbn", "n_added"), "isbn")
+    warehouse.publish(replace=remaining)
+
+
+def delete_unless_referenced(warehouse: Warehouse, requests: Mapping[str, Request]) -> DataFrame:
+    """Carry out each named request, unless anything refers to any one of its rows. Nothing cascades.
+
+    Returns ``request, key, n_references, deleted`` for every requested row that exists, with the key as text.
+    """
+    counted = {}
+    for name, (table, keys) in requests.items():
+        (key,), (child, column) = TABLES[table].key, REFERRED_BY[table]
+        requested = warehouse.read(table).select(key).intersect(keys.toDF(key))
+        uses = warehouse.read(child).groupBy(F.col(column).alias(key)).count()
+        matched = requested.join(uses, key, "left")
+        counted[name] = matched.selectExpr(f"string({key}) AS key", "nvl(count, 0) AS n_references")
+    blockers = [F.count_if((F.col("request") == name) & (F.col("n_references") > 0)) for name in requests]
+    outcome, seen = checkpoint_measured(stacked(counted, "request"), blockers=F.array(*blockers))
+    granted = {name: request for (name, request), blocked in zip(requests.items(), seen["blockers"]) if not blocked}
+
+    remaining = {}
+    for table in {request.table for request in granted.values()}:
+        (key,) = TABLES[table].key
+        deleted = union_all(*(request.keys.toDF(key) for request in granted.values() if request.table == table))
+        remaining[table] = warehouse.read(table).join(deleted, key, "left_anti")
+    if remaining:
+        warehouse.publish(replace=remaining)
+    return outcome.withColumn("deleted", F.col("request").isin(*granted))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.constraints import first_match
+from shelfwise.operators.joins import union_all
 from shelfwise.plans.book_records import best_records
 from shelfwise.plans.rating_stats import link_ratings, of_known_users
 from shelfwise.schemas import TYPED_BOOKS, column_names
@@ -35,3 +36,25 @@ def build(warehouse: Warehouse) -> None:
             "flat_ratings": flat_ratings(warehouse.read("ratings"), warehouse.read("users"), numbers, tie="isbn13"),
         }
     )
+
+
+def inventory(warehouse: Warehouse) -> DataFrame:
+    """Every user and flat book that any table mentions: whether it ``is_stored``, and its numbers of ratings."""
+    mentions = {
+        "user": ("user_id", ["users", "ratings", "flat_ratings"]), "book": ("isbn13", ["flat_books", "flat_ratings"])
+    }
+    rows = (
+        warehouse.read(table).selectExpr(f"'{kind}' AS kind", f"string({key}) AS row_key", f"'{table}' AS source")
+        for kind, (key, tables) in mentions.items()
+        for table in tables
+    )
+    source = F.col("source")
+    return (
+        union_all(*rows)
+        .groupBy("kind", "row_key")
+        .agg(
+            F.some(source.isin("users", "flat_books")).alias("is_stored"),
+            F.when(F.col("kind") == "user", F.count_if(source == "ratings")).alias("n_ratings"),
+            F.count_if(source == "flat_ratings").alias("n_flat_ratings"),
+        )
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.book_fields import language_name
 from shelfwise.operators.joins import lookup, union_all
-from shelfwise.operators.merge import assign_ids
+from shelfwise.operators.merge import assign_ids, differing_rows
 from shelfwise.plans import book_records
 from shelfwise.schemas import TABLES
 from shelfwise.session import checkpoint, in_parallel
@@ -83,10 +83,11 @@ def _identified_books(typed: DataFrame, catalog: Catalog) -> DataFrame:
     stored = catalog.books.select("isbn13", "book_id", F.col("isbn10").alias("stored_isbn10"), *_MEASUREMENTS)
     matched = checkpoint(book_records.book_entities(typed).join(stored, "isbn13", "left"))
     taken = catalog.books.select("isbn10").distinct().withColumn("taken", F.lit(True))
-    new = lookup(matched.where("book_id IS NULL"), taken, "isbn10", "left")
-    new = new.withColumn("isbn10", F.when(F.isnull("taken"), F.col("isbn10"))).drop("taken")
-    known = matched.where("book_id IS NOT NULL").withColumn("isbn10", F.col("stored_isbn10"))
-    return known.unionByName(assign_ids(new, ["isbn13"], "book_id", catalog.taken_book_ids()))
+    keys = lookup(matched.where("book_id IS NULL").select("isbn13", "isbn10"), taken, "isbn10", "left")
+    keys = keys.select("isbn13", F.when(F.isnull("taken"), F.col("isbn10")).alias("new_isbn10"))
+    new = assign_ids(keys, ["isbn13"], "book_id", catalog.taken_book_ids())
+    numbered = matched.join(new.withColumnRenamed("book_id", "new_id"), "isbn13", "left")
+    return numbered.withColumns({"book_id": F.nvl("book_id", "new_id"), "isbn10": F.nvl("stored_isbn10", "new_isbn10")})
 
 
 def _missing_links(typed: DataFrame, catalog: Catalog, kinds: Sequence[str]) -> DataFrame:
@@ -133,9 +134,10 @@ def plan_changes(typed: DataFrame, catalog: Catalog, link_kinds: Sequence[str] =
 def migrate(
     warehouse: Warehouse, link_kinds: Sequence[str] = LINK_KINDS, progress: dict | None = None
 ) -> CatalogChanges:
-    """Migrate the whole typed table and publish the eight catalogue tables together."""
+    """Migrate the whole typed table and publish the eight catalogue tables together. Only changed rows are written."""
     changes = plan_changes(warehouse.read("typed_books"), Catalog.from_tables(warehouse.read), link_kinds)
-    warehouse.publish(replace=warehouse.merged({"books": changes.books}), append=changes.additions(), progress=progress)
+    changed_books = differing_rows(changes.books, warehouse.read("books"))
+    warehouse.publish(upsert={"books": changed_books}, append=changes.additions(), progress=progress)
     return changes
 
 

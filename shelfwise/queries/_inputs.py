@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans import corpus
+from shelfwise.plans import corpus, reader_load
 from shelfwise.sources.snapshot import Snapshot
 
 
@@ -13,6 +13,13 @@ def corpus_books(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.clean(Snapshot(spark, folder).read_spread("book_corpus"))
 
 
+def classified_ratings(snapshot: Snapshot) -> DataFrame:
+    """The rating feed with the outcome that each line would have after the user feed is loaded."""
+    users = reader_load.user_ids_after(snapshot.read_spread("user_lines"), snapshot.read("users"))
+    cleaned = reader_load.clean_ratings(snapshot.read_spread("rating_lines"))
+    return reader_load.classify_ratings(cleaned, users, snapshot.read("ratings"))
+
+
 def by_book(result: DataFrame) -> DataFrame:
     """An operator's result with its ``id`` named for what it is here."""
     return result.withColumnRenamed("id", "book_id")

@@ -40,6 +40,12 @@ def lemmatize_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return by_book(lemmas.lemmatize(_tokens(spark, folder)))
 
 
+def lemmatize_by_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each book's words in the forms that the word list ``lemma_dictionary`` gives; unlisted words stay."""
+    listed = lemmas.listed_lemmas(Snapshot(spark, folder).read("lemma_dictionary"))
+    return by_book(lemmas.lemmatize(_tokens(spark, folder), listed))
+
+
 def term_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Every term with its frequencies and its idf."""
     return corpus.vocabulary(corpus_books(spark, folder)).drop("term_no")

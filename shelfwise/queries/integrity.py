@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.constraints import delete_where
 from shelfwise.operators.joins import union_all
-from shelfwise.plans import catalog_views, deletes, integrity, rating_stats, reader_load
-from shelfwise.sources.catalog import LINK_KINDS, Catalog
+from shelfwise.plans import catalog_views, deletes, flat_catalog, integrity, rating_stats, reader_load
+from shelfwise.plans.deletes import Request
+from shelfwise.sources.catalog import LINK_KINDS, Catalog, of_kind
 from shelfwise.sources.snapshot import Snapshot
 from shelfwise.sources.warehouse import Warehouse
 
@@ -59,8 +60,51 @@ def delete_ratings_cascade(spark: SparkSession, folder: str) -> DataFrame:
 
 def delete_restrict(spark: SparkSession, folder: str) -> DataFrame:
     """Try to delete the placeholder authors and the retired subjects, and show what blocks either request."""
+    snapshot = Snapshot(spark, folder)
+    names = snapshot.read("catalog_names")
+    placeholders = names.where("kind = 'author' AND name IN ('Unknown', 'Anonymous', 'Various')")
+    retired = names.where("kind = 'subject' AND detail = 'retired'")
+    requests = {
+        "placeholder_authors": Request("authors", placeholders.select("name_id")),
+        "retired_subjects": Request("subjects", retired.select("name_id")),
+    }
+    outcome = deletes.delete_unless_referenced(_written(snapshot, "authors", "subjects"), requests)
+    named = outcome.withColumn("name_id", F.col("key").cast("bigint")).join(names, "name_id")
+    return named.selectExpr("name_id", "request", "name", "n_references AS n_links", "deleted")
+
+
+def delete_unless_referenced(spark: SparkSession, folder: str) -> DataFrame:
+    """Try to delete some languages, publishers and users, and show the books or ratings that block each request."""
+    snapshot = Snapshot(spark, folder)
+    names, users = snapshot.read("catalog_names"), snapshot.read("users")
+    languages, publishers = of_kind(names, "language"), of_kind(names, "publisher")
+    raters = snapshot.read("ratings").select("user_id").distinct()
+    idle = users.where("age IS NULL").join(raters, "user_id", "left_anti")
     requests = {
-        "placeholder_authors": F.expr("kind = 'author' AND name IN ('Unknown', 'Anonymous', 'Various')"),
-        "retired_subjects": F.expr("kind = 'subject' AND detail = 'retired'"),
+        "latin": Request("languages", languages.where("name = 'la'").select("name")),
+        "main_languages": Request("languages", languages.where("name IN ('en', 'fr')").select("name")),
+        "verlag_publishers": Request("publishers", publishers.where("endswith(name, 'Verlag')").select("name_id")),
+        "minors": Request("users", users.where(MINORS).select("user_id")),
+        "idle_users": Request("users", idle.select("user_id")),
     }
-    return deletes.delete_unused_names(Warehouse.scratch(Snapshot(spark, folder)), requests)
+    outcome = deletes.delete_unless_referenced(_written(snapshot, "languages", "publishers", "users"), requests)
+    by_code = F.col("request").isin([name for name, request in requests.items() if request.table == "languages"])
+    identified = outcome.join(languages, by_code & (F.col("key") == F.col("name")), "left")
+    row_id = F.coalesce("name_id", F.col("key").try_cast("bigint"))
+    return identified.select("request", row_id.alias("row_id"), "n_references", "deleted")
+
+
+def erase_from_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """In a built warehouse, erase the users under 16 and the flat books from before 1980, and list what is left."""
+    warehouse = _written(Snapshot(spark, folder), "users", "ratings")
+    flat_catalog.build(warehouse)
+    old_books = warehouse.read("flat_books").where("date_published < DATE '1980-01-01'")
+    deletes.erase(warehouse, warehouse.read("users").where(MINORS), old_books)
+    return flat_catalog.inventory(warehouse)
+
+
+def _written(snapshot: Snapshot, *tables: str) -> Warehouse:
+    """A scratch warehouse with its own copies of these tables."""
+    warehouse = Warehouse.scratch(snapshot)
+    warehouse.publish(replace={table: snapshot.stored(table) for table in tables})
+    return warehouse

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators.joins import lookup, stacked
 from shelfwise.plans import bulk_load, reader_load
+from shelfwise.queries._inputs import classified_ratings
 from shelfwise.session import in_parallel
-from shelfwise.sources.replay import restored_feeds
+from shelfwise.sources.replay import archived_feed, restored_feeds
 from shelfwise.sources.snapshot import Snapshot
 from shelfwise.sources.warehouse import Warehouse
 
@@ -39,22 +40,16 @@ def upsert_users(spark: SparkSession, folder: str) -> DataFrame:
     """Load the user feed, and return all users with the ``line_id`` that last set them."""
     snapshot = Snapshot(spark, folder)
     warehouse = Warehouse.scratch(snapshot)
-    reader_load.load_users(warehouse, snapshot.read_spread("user_lines"))
+    reader_load.load_users(warehouse, archived_feed(snapshot, "user_lines"))
     return warehouse.read("users")
 
 
-def _classified_ratings(snapshot: Snapshot) -> DataFrame:
-    users = reader_load.user_ids_after(snapshot.read_spread("user_lines"), snapshot.read("users"))
-    cleaned = reader_load.clean_ratings(snapshot.read_spread("rating_lines"))
-    return reader_load.classify_ratings(cleaned, users, snapshot.read("ratings"))
-
-
 def classify_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every rating line cleaned, and whether a load inserts it or why not."""
-    classified = _classified_ratings(Snapshot(spark, folder)).where("NOT header")
+    classified = classified_ratings(Snapshot(spark, folder)).where("NOT header")
     return classified.select("line_id", "user_id", "isbn", "book_rating", "outcome")
 
 
 def ratings_load_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines of each ratings file a load stages, inserts and skips."""
-    return reader_load.rating_report(_classified_ratings(Snapshot(spark, folder)))
+    return reader_load.rating_report(classified_ratings(Snapshot(spark, folder)))

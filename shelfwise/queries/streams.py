@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans import catalog_views, rating_stats
+from shelfwise.plans import catalog_views, rating_stats, saved_recommender
 from shelfwise.sources.catalog import Catalog
 from shelfwise.sources.feeds import Format
 from shelfwise.sources.snapshot import Snapshot
@@ -43,7 +43,7 @@ def stream_ingest_report(spark: SparkSession, folder: str) -> DataFrame:
 def stream_similar_new_books(spark: SparkSession, folder: str) -> DataFrame:
     """The five closest corpus books of every arriving record, under a vocabulary fitted once."""
     warehouse, archive = _start(spark, folder, "book_lines")
-    books.fit_corpus(warehouse, Snapshot(spark, folder).read_spread("book_corpus"))
+    saved_recommender.fit(warehouse, Snapshot(spark, folder).read_spread("book_corpus"))
     backfill(warehouse, archive, books.match_new_books)
     return warehouse.read("new_book_matches")
 

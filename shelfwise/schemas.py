@@ -28,8 +28,9 @@ BOOK_CORPUS = (
     "tags array<string>, description string"
 )
 BOOK_VECTORS = "book_id bigint, embedding array<float>"
+LEMMA_DICTIONARY = "entry_id bigint, word string, lemma string"
 
-QUARANTINE = "line_id bigint, file_name string, line_no bigint, reason string, line string"
+QUARANTINE = "line_id bigint, file_name string, line_no bigint, reason string, line string, feed string"
 LOAD_COUNTERS = "total bigint, ok bigint, skipped bigint, errors bigint"
 RATING_COUNTERS = "staged_total bigint, inserted_total bigint, skipped_total bigint, malformed_total bigint"
 
@@ -55,7 +56,7 @@ class Table:
         return column_names(self.schema)
 
 
-# Tables fed by a feed record the line that wrote each row, so that a late file cannot undo a newer one.
+# Tables fed by a feed record the line that wrote each row.
 STORED_TABLES = {
     "raw_books": Table(f"{RAW_BOOKS}, line_id bigint", ("isbn_key",), "json"),
     "typed_books": Table(f"{TYPED_BOOKS}, line_id bigint", ("isbn",), "json"),
@@ -73,12 +74,23 @@ STORED_TABLES = {
     "ratings": Table(f"{RATINGS}, line_id bigint", ("user_id", "isbn"), "csv"),
 }
 
+# The tables whose rows may not go while in use, and the table and column that use them.
+REFERRED_BY = {
+    "languages": ("books", "language_code"),
+    "publishers": ("books", "publisher_id"),
+    "authors": ("book_authors", "author_id"),
+    "subjects": ("book_subjects", "subject_id"),
+    "users": ("ratings", "user_id"),
+}
+
 REPORT_TABLES = {
-    "book_quarantine": Table(QUARANTINE, ("file_name", "line_no")),
-    "user_quarantine": Table(QUARANTINE, ("file_name", "line_no")),
-    "rating_quarantine": Table(QUARANTINE, ("file_name", "line_no")),
-    "book_load_report": Table(f"file_name string, {LOAD_COUNTERS}, stopped_at bigint, unread bigint", ("file_name",)),
-    "rating_load_report": Table(f"file_name string, {RATING_COUNTERS}", ("file_name",)),
+    "book_quarantine": Table(QUARANTINE, ("feed", "file_name", "line_no")),
+    "user_quarantine": Table(QUARANTINE, ("feed", "file_name", "line_no")),
+    "rating_quarantine": Table(QUARANTINE, ("feed", "file_name", "line_no")),
+    "book_load_report": Table(
+        f"file_name string, {LOAD_COUNTERS}, stopped_at bigint, unread bigint, feed string", ("feed", "file_name")
+    ),
+    "rating_load_report": Table(f"file_name string, {RATING_COUNTERS}, feed string", ("feed", "file_name")),
     "rating_batch_report": Table(f"batch_id bigint, {RATING_COUNTERS}", ("batch_id",)),
     "daily_book_counters": Table(f"landed_on date, {LOAD_COUNTERS}", ("landed_on",)),
     "isbn_totals": Table("isbn string, n_readers bigint, n_added bigint, n_scores bigint, score_sum bigint", ("isbn",)),
@@ -87,4 +99,10 @@ REPORT_TABLES = {
     ),
 }
 
-TABLES = STORED_TABLES | REPORT_TABLES
+# A stream notes when the last line that it applied to each key was written, so that a late file cannot undo it.
+APPLIED_LINES = Table(
+    "stream string, key_name string, key string, written struct<file_order:string,position:bigint>",
+    ("stream", "key_name", "key"),
+)
+
+TABLES = STORED_TABLES | REPORT_TABLES | {"applied_lines": APPLIED_LINES}

@@ -1,40 +1,34 @@
 """Reading a feed as numbered records: ``line_id, file_name, line_no, landed_at, line``.
 
 A feed is either the delivered text files (JSON Lines or CSV) or their Parquet archive, which has
-those columns already. Text files are read in splits, however large they are, and a file may
-arrive in parts inside a folder ``file_name=<name>``.
+those columns already. Text files are read in splits, however large they are. A file is named by its
+path below the feed, or it may arrive in parts inside a folder ``file_name=<name>``.
 
 ``line_id`` orders the whole feed. A folder ``line_offset=<n>`` in a file's path says that ``n``
-records were written before it. Other files follow each other in the order of their names.
+records were written before it. Other files follow each other in the order of their names, with the
+numbers in them compared by value. Sequence numbers, times since the epoch and dates that begin with
+the year thus all sort as they should.
 """
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import csv_records
-from shelfwise.functions.strings import null_if_empty
-from shelfwise.operators.joins import broadcast_if_small, lookup
-from shelfwise.operators.ranking import number_rows, top_k
+from shelfwise.functions.strings import null_if_empty, without_carriage_return
+from shelfwise.operators.joins import lookup
+from shelfwise.operators.ranking import number_rows
 from shelfwise.schemas import FEED_LINES, column_names
-from shelfwise.session import checkpoint, checkpoint_counted, checkpoint_measured, spread
-from shelfwise.sources import files
+from shelfwise.session import checkpoint_measured, spread
+from shelfwise.sources import files, splits
 
 IDS_PER_FILE = 10**10
 
-# A quote that is still open after this many lines is taken for a stray one.
-MAX_LINES_PER_RECORD = 1000
-
-_SPLIT = ["file_name", "path", "block"]
-_PLACE = ["path", "block", "seq"]
-
-Aggregate = Callable[[Column], Column]
+_NUMBER_WIDTH = 24
 
 
 class Format(Enum):
@@ -53,33 +47,59 @@ class Feed:
     def read(self, spark: SparkSession) -> DataFrame:
         """All records that have landed."""
         files.require(spark, self.path)
-        scanned = self._scan(spark.read)
-        return spread(scanned, "line_id") if self.format is Format.ARCHIVE else _records(scanned, self.format)
+        return self.records(self._scan(spark, spark.read))[0].drop("written")
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
-        """The files as they land, oldest first, with at least ``file_name``, ``landed_at`` and ``line``."""
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        return self._scan(spark.readStream.options(**limit))
+        """The files as they land, oldest first, with at least ``file_name``, ``landed_at`` and ``line``.
 
-    def records(self, batch: DataFrame) -> DataFrame:
-        """The numbered records of one batch of :meth:`stream`.
-
-        A batch cannot see the names of the files still to come, so here a file without a stated
-        offset must end its name with a sequence number, as ``books_000012.jsonl`` does.
+        A late file can only be told by its name, so one without any number in it or a stated offset is refused.
         """
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        lines = self._scan(spark, spark.readStream.options(**limit))
         if self.format is Format.ARCHIVE:
-            return spread(batch, "line_id")
-        sequence = F.regexp_extract("file_name", r"([0-9]+)(?:\.[A-Za-z]\w*)*\z", 1).try_cast("bigint")
+            return lines
+        placed = F.isnotnull("line_offset") | F.col("file_name").rlike(r"[0-9](?<!\.bz2|\.lz4)")
         unplaced = F.raise_error(F.concat(F.lit("No sequence number in the name of "), "file_name"))
-        offset = F.coalesce("line_offset", sequence * IDS_PER_FILE, unplaced)
-        return _records(batch.withColumn("line_offset", offset), self.format)
+        return lines.withColumn("file_name", F.when(placed, F.col("file_name")).otherwise(unplaced))
+
+    def records(self, scanned: DataFrame, files_before: int = 0) -> tuple[DataFrame, int]:
+        """The numbered records of a batch of :meth:`stream`, and how many files have been numbered after it.
 
-    def _scan(self, reader) -> DataFrame:
+        A batch cannot see the files still to come, so ``line_id`` may order it only within itself. The
+        further column ``written`` compares records of any two batches.
+        """
+        if self.format is Format.ARCHIVE:
+            return spread(scanned, "line_id").withColumn("written", _written(F.lit(""), "line_id")), files_before
+
+        # The order of lines is only known during the scan, so it is captured and saved right there.
+        unpaired = csv_records.has_unpaired_quote(F.col("line")) if self.format is Format.CSV else F.lit(False)
+        lines, seen = checkpoint_measured(
+            scanned.withColumns({"seq": F.monotonically_increasing_id(), "unpaired": unpaired}),
+            unpaired=F.count_if("unpaired"),
+            unplaced=F.count_if(F.isnull("line_offset")),
+        )
+        records = splits.number_quoted_records(lines) if seen["unpaired"] else splits.number_lines(lines)
+        offset, written = F.col("line_offset"), _written(F.lit(""), "line_id")
+        if seen["unplaced"]:
+            names = lines.select("file_name").distinct().withColumn("file_order", _name_order(F.col("file_name")))
+            numbered = number_rows(names, ["file_order"], "file_no", after=files_before - 1)
+            records, files_before = lookup(records, numbered, "file_name"), files_before + numbered.count()
+            written = F.when(offset.isNull(), _written(F.col("file_order"), "line_no")).otherwise(written)
+            offset = F.coalesce(offset, F.col("file_no") * IDS_PER_FILE)
+        completed = {"line_id": offset + F.col("line_no"), "line": without_carriage_return(F.col("line"))}
+        return records.withColumns(completed).select(*column_names(FEED_LINES), written.alias("written")), files_before
+
+    def reports(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Quarantine and report rows marked with this feed, so that equally named files of another keep theirs."""
+        return {name: rows.withColumn("feed", F.lit(self.path)) for name, rows in tables.items()}
+
+    def _scan(self, spark: SparkSession, reader) -> DataFrame:
         reader = reader.option("recursiveFileLookup", True)
         if self.format is Format.ARCHIVE:
             return reader.schema(FEED_LINES).parquet(self.path)
+        name = F.coalesce(_folder_label("file_name"), _path_below(files.depth(spark, self.path)))
         return reader.text(self.path, lineSep="\n").select(
-            F.coalesce(_folder_label("file_name"), F.col("_metadata.file_name")).alias("file_name"),
+            F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
             _folder_label("line_offset").cast("bigint").alias("line_offset"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
             F.col("_metadata.file_path").alias("path"),
@@ -92,6 +112,21 @@ def _folder_label(name: str) -> Column:
     return null_if_empty(F.regexp_extract("_metadata.file_path", f"/{name}=([^/]+)/", 1))
 
 
+def _path_below(depth: int) -> Column:
+    """A file's path without its first ``depth`` parts, but at least its own name."""
+    return F.regexp_extract("_metadata.file_path", rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{0,{depth}}}/(.+)", 1)
+
+
+def _name_order(name: Column) -> Column:
+    """Text that sorts as names do when their numbers are compared by value."""
+    padded = F.regexp_replace(name, "[0-9]+", "0" * _NUMBER_WIDTH + "$0")
+    return F.concat(F.regexp_replace(padded, f"0*([0-9]{{{_NUMBER_WIDTH},}})", "$1"), F.lit("\n"), name)
+
+
+def _written(file_order: Column, position: str) -> Column:
+    return F.struct(file_order.alias("file_order"), F.col(position).alias("position"))
+
+
 def _drop_undecodable(line: Column) -> Column:
     """``line`` without its invalid UTF-8. Genuine replacement characters wait as line feeds meanwhile."""
     replacement, line_feed = F.lit("\N{REPLACEMENT CHARACTER}"), F.lit("\n")
@@ -99,89 +134,3 @@ def _drop_undecodable(line: Column) -> Column:
     return F.when(F.is_valid_utf8(line), line).otherwise(
         F.replace(F.replace(repaired, replacement), line_feed, replacement)
     )
-
-
-def _without_carriage_return(record: Column) -> Column:
-    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-
-
-def _records(scanned: DataFrame, text_format: Format) -> DataFrame:
-    # The order of lines is only known during the scan, so it is captured and saved right there.
-    unpaired = csv_records.has_unpaired_quote(F.col("line")) if text_format is Format.CSV else F.lit(False)
-    lines, seen = checkpoint_measured(
-        scanned.withColumns({"seq": F.monotonically_increasing_id(), "unpaired": unpaired}),
-        unpaired=F.count_if("unpaired"),
-        unplaced=F.count_if(F.isnull("line_offset")),
-    )
-    records = _number_multiline_records(lines) if seen["unpaired"] else _number_lines(lines)
-    offset = F.col("line_offset")
-    if seen["unplaced"]:
-        file_numbers = number_rows(lines.select("file_name").distinct(), ["file_name"], "file_no", after=-1)
-        records = lookup(records, file_numbers, "file_name")
-        offset = F.coalesce(offset, F.col("file_no") * IDS_PER_FILE)
-    numbered = {"line_id": offset + F.col("line_no"), "line": _without_carriage_return(F.col("line"))}
-    return records.withColumns(numbered).select(*column_names(FEED_LINES))
-
-
-def _split_starts(lines: DataFrame, value: Column, aggregate: Aggregate = F.sum) -> DataFrame:
-    """Each split with its first ``seq``, and an aggregate of ``value`` over the part of its file ``before`` it."""
-    splits = lines.groupBy(*_SPLIT).agg(aggregate(value).alias("value"), F.min("seq").alias("first_seq"))
-    earlier = Window.partitionBy("file_name").orderBy("path", "block").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(aggregate(F.col("value")).over(earlier), F.lit(0))
-    return splits.select(*_SPLIT, "first_seq", before.alias("before"))
-
-
-def _running(
-    lines: DataFrame, name: str, value: Column, aggregate: Aggregate = F.sum, combine: Callable = operator.add
-) -> DataFrame:
-    """Add an aggregate of ``value`` from the start of each file, with windows no larger than a split."""
-    within_split = aggregate(value).over(Window.partitionBy(*_SPLIT).orderBy("seq"))
-    started = lines.join(_split_starts(lines, value, aggregate), _SPLIT)
-    return started.withColumn(name, combine(F.col("before"), within_split)).drop("before", "first_seq")
-
-
-def _number_lines(lines: DataFrame) -> DataFrame:
-    starts, n_splits = checkpoint_counted(_split_starts(lines, F.lit(1)))
-    starts = broadcast_if_small(starts, n_splits, row_bytes=1024)
-    return spread(lines, "seq").join(starts, _SPLIT).withColumn("line_no", F.expr("before + seq - first_seq + 1"))
-
-
-def _with_spans(lines: DataFrame) -> DataFrame:
-    """Give the lines from an opening quote to the closing one a common ``span``.
-
-    Lines with an unpaired quote open and close in turn. A stray quote would reverse that for the
-    rest of its file, so every line that cannot be both an opening and a closing one sets it right.
-    """
-    line, quotes, unpaired, quote = F.col("line"), F.col("quotes"), F.col("unpaired"), F.lit('"')
-    opens = csv_records.is_record(F.concat(line, quote))
-    closes = csv_records.is_record(F.concat(quote, _without_carriage_return(line)))
-    out_of_turn = F.when(unpaired & ~(opens & closes), (quotes + opens.cast("int")) % 2)
-    lines, seen = checkpoint_measured(
-        _running(lines, "quotes", unpaired.cast("int")).withColumn("out_of_turn", out_of_turn),
-        strays=F.sum("out_of_turn"),
-    )
-    inside = quotes % 2 == 1
-    if seen["strays"]:
-        # The quotes only grow, so the highest of these values is the latest, and its last bit the correction.
-        lines = _running(lines, "out_of_turn", F.expr("coalesce(2 * quotes + out_of_turn, 0)"), F.max, F.greatest)
-        inside = (quotes + F.col("out_of_turn")) % 2 == 1
-    span = F.when(inside, quotes).when(unpaired, quotes - 1)
-    return lines.withColumn("span", span).drop("quotes", "unpaired", "out_of_turn")
-
-
-def _number_multiline_records(lines: DataFrame) -> DataFrame:
-    """Join the lines of each span into one record, unless they make no valid one, and number the records."""
-    lines = _with_spans(lines)
-    spanned = lines.where("span IS NOT NULL")
-    joined = (
-        top_k(spanned, ["file_name", "span"], _PLACE, MAX_LINES_PER_RECORD)
-        .groupBy("file_name", "span")
-        .agg(F.sort_array(F.collect_list(F.struct(*_PLACE, "line_offset", "landed_at", "line"))).alias("parts"))
-        .select("file_name", "span", "parts", F.inline(F.slice("parts", 1, 1)))
-        .withColumn("line", F.array_join("parts.line", "\n"))
-        .where(csv_records.is_record(_without_carriage_return(F.col("line"))))
-        .drop("parts")
-    )
-    apart = lookup(spanned, joined.select("file_name", "span"), ["file_name", "span"], "left_anti")
-    records = checkpoint(lines.where("span IS NULL").unionByName(joined).unionByName(apart))
-    return _running(records, "line_no", F.lit(1))

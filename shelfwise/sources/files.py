@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,13 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(located) or []]
 
 
+def depth(spark: SparkSession, pattern: str) -> int:
+    """The number of parts of the absolute path, up to the first one with a wildcard."""
+    file_system, located = locate(spark, pattern)
+    absolute = file_system.makeQualified(located).toUri().getPath()
+    return re.sub(r"(?s)/[^/]*[*?\[{].*", "", absolute).rstrip("/").count("/")
+
+
 def require(spark: SparkSession, *paths: str) -> None:
     """Raise unless every path exists."""
     missing = [path for path in paths if not matching_names(spark, path)]
@@ -26,6 +34,12 @@ def require(spark: SparkSession, *paths: str) -> None:
         raise FileNotFoundError(f"Input not found: {', '.join(missing)}")
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
+    file_system, located = locate(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, located = locate(spark, path)
     stream = file_system.open(located)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import csv_records
 from shelfwise.session import in_parallel, scratch_path
-from shelfwise.sources.feeds import MAX_LINES_PER_RECORD, Feed, Format
+from shelfwise.sources.feeds import Feed, Format
 from shelfwise.sources.snapshot import Snapshot
 
 TEXT_FORMATS = {"book_lines": Format.JSON_LINES, "user_lines": Format.CSV, "rating_lines": Format.CSV}
@@ -24,8 +25,7 @@ def fits_text_files(archive: DataFrame, text_format: Format) -> bool:
     line = F.col("line")
     whole = ~line.contains("\n")
     if text_format is Format.CSV:
-        short = F.regexp_count(line, F.lit("\n")) < MAX_LINES_PER_RECORD
-        whole = (whole & ~csv_records.has_unpaired_quote(line)) | (csv_records.is_record(line) & short)
+        whole = (whole & ~csv_records.has_unpaired_quote(line)) | csv_records.is_record(line)
     unchanged = whole & ~line.endswith("\r") & ~line.startswith("\N{ZERO WIDTH NO-BREAK SPACE}")
     offset = F.col("line_id") - F.col("line_no")
     gap_free = F.expr("min(line_no) = 1 AND max(line_no) = count(*)") & (F.min(offset) == F.max(offset))
@@ -44,11 +44,23 @@ def deliver(archive: DataFrame, feed: Feed) -> None:
     in_order.write.mode("append").partitionBy("line_offset", "file_name").text(feed.path)
 
 
+def replay_format(archive: DataFrame, text_format: Format) -> Format:
+    """``text_format`` if such files can hold the archive exactly. Otherwise it stays an archive, with a warning."""
+    if fits_text_files(archive, text_format):
+        return text_format
+    logging.getLogger(__name__).warning("Text files cannot hold this feed exactly, so its archive is read instead.")
+    return Format.ARCHIVE
+
+
+def archived_feed(snapshot: Snapshot, name: str) -> Feed:
+    return Feed(snapshot.path(name), Format.ARCHIVE)
+
+
 def restored_feed(snapshot: Snapshot, name: str) -> Feed:
     """An exported feed as the text files it arrived in, or as it is if files cannot hold it exactly."""
     archive = snapshot.read(name)
-    if not fits_text_files(archive, TEXT_FORMATS[name]):
-        return Feed(snapshot.path(name), Format.ARCHIVE)
+    if replay_format(archive, TEXT_FORMATS[name]) is Format.ARCHIVE:
+        return archived_feed(snapshot, name)
     feed = Feed(scratch_path(snapshot.spark, name), TEXT_FORMATS[name])
     deliver(archive, feed)
     return feed

@@ -24,6 +24,7 @@ EXPORTED_TABLES = {
     "ratings": schemas.RATINGS,
     "book_corpus": schemas.BOOK_CORPUS,
     "book_vectors": schemas.BOOK_VECTORS,
+    "lemma_dictionary": schemas.LEMMA_DICTIONARY,
 }
 
 

@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import merge
@@ -26,6 +26,7 @@ from shelfwise.sources import files
 from shelfwise.sources.snapshot import Snapshot
 
 MAX_PENDING_UPSERTS = 16
+MAX_FOLDERS = 32
 
 Tables = Mapping[str, DataFrame]
 
@@ -68,10 +69,7 @@ class Warehouse:
         if table not in self:
             return self.empty(table)
         entry = self._state["tables"][table]
-
-        def scan(*folders: str) -> DataFrame:
-            return self.spark.read.schema(entry["schema"]).parquet(*(f"{self.root}/{folder}" for folder in folders))
-
+        scan = partial(self._scan, table)
         parts = [scan(*entry["folders"])] if entry["folders"] else []
         if entry["in_snapshot"]:
             parts.append(Snapshot(self.spark, self._state["snapshot"]).stored(table))
@@ -97,7 +95,8 @@ class Warehouse:
         """Change several tables, and record a job's ``progress``, all at once.
 
         ``append`` and ``upsert`` write only the given rows. Upserted rows hide the older rows of
-        their keys on reading, and are folded into the table once enough upserts have piled up.
+        their keys on reading, and are folded into the table once enough upserts have piled up. Once
+        enough appends have, the smaller half of the table's folders becomes one. No rows change nothing.
         """
         state = copy.deepcopy(self._state)
         tables = state["tables"]
@@ -107,12 +106,20 @@ class Warehouse:
                 replace[table] = upsert.pop(table)
             elif len(tables[table]["upserts"]) >= MAX_PENDING_UPSERTS:
                 replace |= self.merged({table: upsert.pop(table)})
+        for table in append.keys() & tables.keys():
+            folders = tables[table]["folders"]
+            if len(folders) >= MAX_FOLDERS:
+                folders.sort(key=lambda folder: files.size(self.spark, f"{self.root}/{folder}"), reverse=True)
+                append[table] = union_all(self._scan(table, *folders[len(folders) // 2 :]), append[table])
+                del folders[len(folders) // 2 :]
 
         changed = replace | append | upsert
-        folders = in_parallel(self.spark, *(partial(self._write, table, rows) for table, rows in changed.items()))
-        for (table, rows), folder in zip(changed.items(), folders):
+        written = in_parallel(self.spark, *(partial(self._write, table, rows) for table, rows in changed.items()))
+        for (table, rows), (folder, n_rows) in zip(changed.items(), written):
             if table in replace or table not in tables:
                 tables[table] = _entry(TABLES[table].schema if table in TABLES else rows.schema.toNullable().toDDL())
+            elif not n_rows:
+                continue
             tables[table]["upserts" if table in upsert else "folders"].append(folder)
 
         state["progress"].update(progress or {})
@@ -120,10 +127,16 @@ class Warehouse:
         files.create_text(self.spark, f"{self.root}/versions/{state['version']:012d}.json", json.dumps(state, indent=1))
         self._state = state
 
-    def _write(self, table: str, rows: DataFrame) -> str:
-        folder = f"{table}/{uuid.uuid4().hex}"
-        (rows.select(*TABLES[table].columns) if table in TABLES else rows).write.parquet(f"{self.root}/{folder}")
-        return folder
+    def _scan(self, table: str, *folders: str) -> DataFrame:
+        schema = self._state["tables"][table]["schema"]
+        reader = self.spark.read.schema(TABLES[table].schema if table in TABLES else schema)
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
+
+    def _write(self, table: str, rows: DataFrame) -> tuple[str, int]:
+        folder, counted = f"{table}/{uuid.uuid4().hex}", Observation()
+        rows = rows.select(*TABLES[table].columns) if table in TABLES else rows
+        rows.observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(f"{self.root}/{folder}")
+        return folder, counted.get["rows"]
 
 
 def _entry(schema: str, in_snapshot: bool = False) -> dict[str, Any]:

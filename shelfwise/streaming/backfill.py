@@ -32,8 +32,9 @@ def backfill(
     first, last = (second or 0 for second in timed.agg(F.min("second"), F.max("second")).first())
     if as_files:
         timed = lookup(archive, timed.groupBy("file_name").agg(F.max("second").alias("second")), "file_name")
-    as_text = as_files in replay.TEXT_FORMATS.values() and replay.fits_text_files(archive, as_files)
-    feed = Feed(scratch_path(warehouse.spark, "landing"), as_files if as_text else Format.ARCHIVE)
+    as_text = as_files in replay.TEXT_FORMATS.values()
+    landing_format = replay.replay_format(archive, as_files) if as_text else Format.ARCHIVE
+    feed = Feed(scratch_path(warehouse.spark, "landing"), landing_format)
 
     for period in range(periods):
         landing = timed.where(f"(second - {first}) * {periods} DIV {last - first + 1} = {period}")

@@ -6,29 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.operators.merge import newer_rows
 from shelfwise.operators.sparse import tfidf
 from shelfwise.operators.sparse.search import top_matches
-from shelfwise.operators.sparse.vectors import Vectors
-from shelfwise.plans import book_load, corpus, migration
-from shelfwise.session import checkpoint, in_parallel
+from shelfwise.plans import book_load, corpus, migration, saved_recommender
+from shelfwise.session import checkpoint
 from shelfwise.sources.catalog import Catalog
-from shelfwise.sources.warehouse import Warehouse
-from shelfwise.streaming.runner import Stream
-
-
-def _typed_changes(warehouse: Warehouse, validated: DataFrame) -> DataFrame:
-    winners = book_load.latest(book_load.accepted(validated), "isbn")
-    return checkpoint(book_load.typed_records(newer_rows(winners, warehouse.read("typed_books"), ["isbn"], "line_id")))
-
-
-def _raw_changes(warehouse: Warehouse, validated: DataFrame) -> DataFrame:
-    winners, stored = book_load.latest(book_load.accepted(validated), "isbn_key"), warehouse.read("raw_books")
-    return book_load.raw_documents(newer_rows(winners, stored, ["isbn_key"], "line_id"), stored)
-
-
-def _reports(validated: DataFrame) -> dict[str, DataFrame]:
-    return {"book_quarantine": book_load.rejected(validated), "book_load_report": book_load.file_report(validated)}
+from shelfwise.streaming.runner import Stream, unapplied_lines
 
 
 def load_books(stream: Stream) -> StreamingQuery:
@@ -37,10 +20,9 @@ def load_books(stream: Stream) -> StreamingQuery:
 
     def step(lines: DataFrame, _: int) -> dict:
         validated = book_load.validate(lines)
-        raw, typed = in_parallel(
-            warehouse.spark, lambda: _raw_changes(warehouse, validated), lambda: _typed_changes(warehouse, validated)
-        )
-        return {"upsert": {"raw_books": raw, "typed_books": typed, **_reports(validated)}}
+        last = unapplied_lines(warehouse, "book_load", book_load.accepted(validated), *book_load.KEYS)
+        changes = book_load.changed_rows(warehouse, validated, last)
+        return {"upsert": changes | book_load.reports(stream.feed, validated) | {"applied_lines": last}}
 
     return stream.for_each_batch("book_load", step)
 
@@ -55,13 +37,14 @@ def sync_catalog(stream: Stream) -> StreamingQuery:
 
     def step(lines: DataFrame, batch_id: int) -> dict:
         validated = book_load.validate(lines)
-        changed = _typed_changes(warehouse, validated)
+        last = unapplied_lines(warehouse, "catalog_sync", book_load.accepted(validated), "isbn")
+        changed = checkpoint(book_load.typed_winners(validated, last))
         records = warehouse.merged({"typed_books": changed})["typed_books"]
         if batch_id > 0:
             records = migration.records_to_revisit(warehouse.read("typed_books"), records, changed)
         changes = migration.plan_changes(checkpoint(records), Catalog.from_tables(warehouse.read))
-        upserts = {"typed_books": changed, "books": changes.books, **_reports(validated)}
-        return {"upsert": upserts, "append": changes.additions()}
+        upserts = {"typed_books": changed, "books": changes.books, "applied_lines": last}
+        return {"upsert": upserts | book_load.reports(stream.feed, validated), "append": changes.additions()}
 
     return stream.for_each_batch("catalog_sync", step)
 
@@ -77,25 +60,18 @@ def daily_counters(stream: Stream) -> StreamingQuery:
     return stream.publish("daily_counters", counters, step, "complete")
 
 
-def fit_corpus(warehouse: Warehouse, entries: DataFrame) -> None:
-    """Publish the ``vocabulary`` and the ``corpus_vectors`` that :func:`match_new_books` compares with."""
-    counts, vocabulary = tfidf.fit(corpus.tokens(corpus.clean(entries)))
-    vectors = tfidf.vectors(counts, vocabulary)
-    warehouse.publish(
-        replace={"vocabulary": vocabulary, "corpus_vectors": vectors.packed},
-        progress={"corpus_size": [vectors.count, vectors.entries]},
-    )
-
-
 def match_new_books(stream: Stream, k: int = 5) -> StreamingQuery:
-    """Append the ``k`` closest corpus books of each arriving record to ``new_book_matches``."""
+    """Append the ``k`` closest corpus books of each arriving record to ``new_book_matches``.
+
+    The corpus is the one that ``saved_recommender.fit`` left in the warehouse.
+    """
     warehouse = stream.warehouse
 
     def step(lines: DataFrame, _: int) -> dict:
         records = book_load.typed_records(book_load.valid_lines(lines))
         records = checkpoint(records.select("line_id", "isbn", "title", "subjects", "synopsis"))
         vectors = tfidf.vectors(corpus.record_term_counts(records, "line_id"), warehouse.read("vocabulary"))
-        matches = top_matches(vectors, Vectors(warehouse.read("corpus_vectors"), *warehouse.progress("corpus_size")), k)
+        matches = top_matches(vectors, saved_recommender.stock(warehouse), k)
         matches = matches.withColumnsRenamed({"id": "line_id", "other_id": "book_id"})
         return {"append": {"new_book_matches": matches.join(records.select("line_id", "isbn"), "line_id")}}
 

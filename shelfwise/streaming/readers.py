@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.operators.merge import newer_rows
+from shelfwise.operators.merge import winning_lines
 from shelfwise.plans import rating_stats, reader_load
 from shelfwise.session import checkpoint
 from shelfwise.sources.warehouse import Warehouse
-from shelfwise.streaming.runner import Stream
+from shelfwise.streaming.runner import Stream, unapplied_lines
 
 
 def upsert_users(stream: Stream) -> StreamingQuery:
@@ -18,8 +18,10 @@ def upsert_users(stream: Stream) -> StreamingQuery:
 
     def step(lines: DataFrame, _: int) -> dict:
         checked = checkpoint(reader_load.check_users(lines))
-        changes = newer_rows(reader_load.latest_users(checked), stream.warehouse.read("users"), ["user_id"], "line_id")
-        return {"upsert": {"users": changes, "user_quarantine": checked.where("reason IS NOT NULL")}}
+        loadable = checked.where("reason IS NULL")
+        last = unapplied_lines(stream.warehouse, "user_upserts", loadable, "user_id")
+        changes = {"users": winning_lines(loadable, last, "user_id"), "applied_lines": last}
+        return {"upsert": changes | stream.feed.reports(user_quarantine=checked.where("reason IS NOT NULL"))}
 
     return stream.for_each_batch("user_upserts", step)
 
@@ -42,7 +44,7 @@ def insert_ratings(stream: Stream) -> StreamingQuery:
         classified = checkpoint(reader_load.classify_ratings(cleaned, users, ratings, F.struct("landed_at", "line_id")))
         added = reader_load.inserted_ratings(classified)
         report = classified.agg(F.lit(batch_id).cast("bigint").alias("batch_id"), *reader_load.rating_counters())
-        upserts = {"rating_quarantine": reader_load.rejected_ratings(classified)}
+        upserts = stream.feed.reports(rating_quarantine=reader_load.rejected_ratings(classified))
         if "isbn_totals" in warehouse:
             gains = rating_stats.isbn_totals(added, added=True)
             touched = warehouse.read("isbn_totals").join(gains, "isbn", "left_semi")

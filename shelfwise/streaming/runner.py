@@ -6,14 +6,30 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.session import scratch_scope
+from shelfwise.operators.joins import touched_by
+from shelfwise.operators.merge import last_lines
+from shelfwise.schemas import APPLIED_LINES
+from shelfwise.session import checkpoint, scratch_scope
 from shelfwise.sources.feeds import Feed
-from shelfwise.sources.warehouse import Tables, Warehouse
+from shelfwise.sources.warehouse import Warehouse
 
 # From a batch and its number to the arguments of ``Warehouse.publish``.
-Step = Callable[[DataFrame, int], Mapping[str, Tables]]
+Step = Callable[[DataFrame, int], dict]
+
+
+def unapplied_lines(warehouse: Warehouse, job: str, lines: DataFrame, *keys: str) -> DataFrame:
+    """The ``last_lines`` of a batch, without those written before a line that ``job`` has applied to their key.
+
+    Rows that anything else stored never block a line. Publish the result as ``applied_lines`` with the changes.
+    """
+    key = list(APPLIED_LINES.key)
+    last = last_lines(lines, keys, "written").withColumn("stream", F.lit(job))
+    applied = warehouse.read("applied_lines").where(F.col("stream") == job).withColumnRenamed("written", "applied")
+    compared = last.join(touched_by(applied, last, key), key, "left")
+    return checkpoint(compared.where("applied IS NULL OR written > applied").drop("applied"))
 
 
 @dataclass(frozen=True)
@@ -30,7 +46,13 @@ class Stream:
 
     def for_each_batch(self, job: str, step: Step) -> StreamingQuery:
         """Start publishing what ``step`` makes of each batch of numbered records."""
-        return self.publish(job, self.lines(), lambda batch, batch_id: step(self.feed.records(batch), batch_id))
+        counter = f"{job}_files"
+
+        def numbered_step(batch: DataFrame, batch_id: int) -> dict:
+            records, n_files = self.feed.records(batch, self.warehouse.progress(counter, 0))
+            return step(records, batch_id) | {"progress": {counter: n_files}}
+
+        return self.publish(job, self.lines(), numbered_step)
 
     def publish(self, job: str, rows: DataFrame, step: Step, output_mode: str = "append") -> StreamingQuery:
         """Start publishing what ``step`` makes of each batch of ``rows``, resuming where ``job`` last stopped.
@@ -42,7 +64,9 @@ class Stream:
         def apply(batch: DataFrame, batch_id: int) -> None:
             if batch_id > self.warehouse.progress(job, -1):
                 with scratch_scope(self.warehouse.spark):
-                    self.warehouse.publish(**step(batch, batch_id), progress={job: batch_id})
+                    changes = step(batch, batch_id)
+                    changes.setdefault("progress", {})[job] = batch_id
+                    self.warehouse.publish(**changes)
             else:
                 # The batch must still run through, or a stateful query would not save its state.
                 batch.write.format("noop").mode("append").save()

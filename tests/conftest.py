@@ -41,13 +41,21 @@ def awkward_export(tmp_path_factory) -> Export:
     return write_export(tmp_path_factory.mktemp("awkward"), awkward.tables())
 
 
+@pytest.fixture(scope="session")
+def samples() -> Path:
+    """The folder that holds the sample exports."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session", params=EXPORTS)
 def export(request, tmp_path_factory) -> Export:
     if request.param == "awkward":
         return request.getfixturevalue("awkward_export")
     if request.param == "empty":
         return write_export(tmp_path_factory.mktemp("empty"), {})
-    return Export(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return Export(request.getfixturevalue("samples") / request.param)
 
 
 @pytest.fixture(scope="session")
@@ -94,7 +102,7 @@ def land(tmp_path) -> Callable[..., Feed]:
 
     def write(name: str, *lines: str | bytes | dict) -> Feed:
         file = tmp_path / name
-        file.parent.mkdir(exist_ok=True)
+        file.parent.mkdir(parents=True, exist_ok=True)
         texts = (json.dumps(line) if isinstance(line, dict) else line for line in lines)
         file.write_bytes(b"".join((text.encode() if isinstance(text, str) else text) + b"\n" for text in texts))
         return Feed(str(file.parent), Format(file.suffix[1:]))

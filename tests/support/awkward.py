@@ -227,6 +227,15 @@ def _vectors(pick: random.Random) -> list[dict]:
     return [{"book_id": 7 * n - 70, "embedding": embedding} for n, embedding in enumerate(embeddings)]
 
 
+def _word_list() -> list[dict]:
+    entries = [
+        ("mice", None), ("mice", ""), (" Mice", "MOUSE "), ("mice", "rat"), ("ties", "tié"), ("kwords", "kworda")
+    ]
+    entries += [("kworda", "kwordb"), ("kwordb", "kwords"), ("scifi", "scifi")]
+    return [{"entry_id": 2 * n, "word": word, "lemma": lemma} for n, (word, lemma) in enumerate(entries)]
+
+
 def tables(seed: int = 1) -> dict[str, list[dict]]:
     pick = random.Random(seed)
-    return _feeds(pick) | _catalog(pick) | _readers_and_corpus(pick) | {"book_vectors": _vectors(pick)}
+    stored = _feeds(pick) | _catalog(pick) | _readers_and_corpus(pick)
+    return stored | {"book_vectors": _vectors(pick), "lemma_dictionary": _word_list()}

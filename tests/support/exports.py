@@ -17,8 +17,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from shelfwise.queries import sql
-from shelfwise.schemas import RELATED
+from shelfwise.schemas import RELATED, TABLES
 from shelfwise.sources.snapshot import EXPORTED_TABLES
+from shelfwise.sources.warehouse import Warehouse
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -65,6 +66,12 @@ def write_export(folder: Path, tables: dict[str, list[dict]]) -> Export:
     return Export(folder)
 
 
+def store(warehouse: Warehouse, **tables: list[dict]) -> None:
+    """Replace tables by the given rows; a missing column is null."""
+    frames = {name: warehouse.spark.createDataFrame(rows, TABLES[name].schema) for name, rows in tables.items()}
+    warehouse.publish(replace=frames)
+
+
 def for_queries(*queries: Callable):
     """Run a test for each of the queries, whose rows it gets as the fixture ``result``."""
     return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)

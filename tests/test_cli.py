@@ -4,7 +4,8 @@ import pytest
 
 from shelfwise.cli import main
 from shelfwise.queries import all_queries
-from tests.support.exports import tuples_of
+from shelfwise.sources.warehouse import Warehouse
+from tests.support.exports import store, tuples_of
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -39,3 +40,12 @@ def test_a_refused_file_sets_the_exit_status_and_spares_the_others(land, tmp_pat
     assert main(["append-readers", warehouse, users.path, ratings.path]) == 1
     assert main(["show", warehouse, "users"]) == 0
     assert "hometown" in capsys.readouterr().out
+
+
+def test_a_user_with_ratings_cannot_be_deleted_but_can_be_erased(warehouse):
+    store(warehouse, users=[{"user_id": n} for n in (1, 2, 3)], ratings=[{"user_id": 1, "isbn": "A"}])
+    assert main(["delete", warehouse.root, "users", "1", "2"]) == 1
+    assert main(["erase", warehouse.root, "--users", "1"]) == 0
+    assert main(["delete", warehouse.root, "users", "3"]) == 0
+    changed = Warehouse(warehouse.spark, warehouse.root)
+    assert tuples_of(changed.read("users"), "user_id") == [(2,)] and changed.read("ratings").isEmpty()

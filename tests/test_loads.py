@@ -7,7 +7,7 @@ from shelfwise.schemas import STORED_TABLES, TABLES
 from shelfwise.sources.catalog import Catalog
 from shelfwise.sources.feeds import Feed, Format
 from shelfwise.sources.warehouse import Warehouse
-from tests.support.exports import tuples_of
+from tests.support.exports import store, tuples_of
 
 BOOK_LINES = [
     {"isbn": "A", "title": "First", "pages": 100},
@@ -19,10 +19,6 @@ BOOK_LINES = [
 ]
 
 
-def store(warehouse: Warehouse, table: str, *rows: dict) -> None:
-    warehouse.publish(replace={table: warehouse.spark.createDataFrame(rows, TABLES[table].schema)})
-
-
 def contents(warehouse: Warehouse, group: str) -> dict[str, list[tuple]]:
     return {name: tuples_of(warehouse.read(name)) for name, table in STORED_TABLES.items() if table.group == group}
 
@@ -50,6 +46,40 @@ def test_the_error_budget_stops_only_its_own_file(warehouse, land):
     assert tuples_of(warehouse.read("typed_books"), "title", "pages") == [("First", 100), ("Other", None)]
 
 
+def test_files_of_one_name_keep_their_own_budget_and_quarantine(warehouse, land, tmp_path):
+    land("books/d1/books.jsonl", "{", "[", {"isbn": "A"})
+    land("books/d2/books.jsonl", "}", {"isbn": "B"})
+    book_load.load_books(warehouse, Feed(str(tmp_path / "books"), Format.JSON_LINES), budget=2)
+    files = {file for table in ("raw_books", "typed_books") for file in warehouse.read(table).inputFiles()}
+    book_load.load_books(warehouse, land("more/books.jsonl", "]", {"isbn": "C"}))
+    book_load.load_books(warehouse, land("yet more/books.jsonl", "?"))
+    assert tuples_of(warehouse.read("typed_books"), "isbn") == [("B",), ("C",)]
+    assert {line for (line,) in tuples_of(warehouse.read("book_quarantine"), "line")} == {*"{[}]?", '{"isbn": "A"}'}
+    assert files < {file for table in ("raw_books", "typed_books") for file in warehouse.read(table).inputFiles()}
+
+
+def test_clean_files_of_one_name_keep_their_own_header(warehouse, land, tmp_path):
+    for number in "12":
+        land(f"users/d{number}/users.csv", "header", f"{number};here;30")
+    users, ratings = Feed(str(tmp_path / "users"), Format.CSV), land("ratings/r.csv", "header", "2;A;5")
+    verdicts = bulk_load.append_clean_files(warehouse, users, ratings)
+    assert tuples_of(verdicts, "file_name", "n_appended") == [("d1/users.csv", 1), ("d2/users.csv", 1), ("r.csv", 1)]
+
+
+def test_nested_values_keep_their_escapes_and_strings_lose_them(spark):
+    def escaped(text: str) -> str:
+        return text.replace("%", "\\")
+
+    nested = escaped('{"b":"x%/y","%u00e9%/":["%u0001%n%%u0001%%%/",1.50,{"%"":"%uD83D%uDCDA"}]}')
+    written = escaped('{"is%u0062n" : "A%/", "title": "%u00e9%u0001%%u0041", "related": {"%u00e9":1, "é":"%/"}, ')
+    lines = spark.createDataFrame(
+        [(1, f'{written}"synopsis": {nested}, "authors": [{nested}]}}')], "line_id long, line string"
+    )
+    (record,) = book_load.typed_records(book_load.valid_lines(lines)).collect()
+    assert (record.synopsis, record.authors) == (nested, [nested])
+    assert (record.isbn, record.title, record.related) == ("A/", escaped("é\x01%u0041"), [("é", "/")])
+
+
 def test_migration_keeps_ids_and_a_second_one_changes_nothing(warehouse):
     records = [
         {"isbn": "a", "isbn13": "X", "title": "A much longer title", "authors": ["Cy"], "language": "zz"},
@@ -58,7 +88,7 @@ def test_migration_keeps_ids_and_a_second_one_changes_nothing(warehouse):
         {"isbn": "c ", "isbn13": "Z", "publisher": "South", "authors": ["Di"]},
         {"isbn": "d", "title": "Unkeyed", "publisher": "West", "authors": ["Ed"]},
     ]
-    store(warehouse, "typed_books", *records)
+    store(warehouse, typed_books=records)
     migration.migrate(warehouse)
     books = tuples_of(warehouse.read("books"), "book_id", "isbn13", "isbn10", "title")
     assert books == [(1, "X", "b", "Short"), (2, "Y", None, "Long only")]
@@ -68,14 +98,15 @@ def test_migration_keeps_ids_and_a_second_one_changes_nothing(warehouse):
     credited = warehouse.read("book_authors").join(warehouse.read("authors"), "author_id")
     assert tuples_of(credited, "book_id", "name", "seq") == [(1, "Al", 1), (1, "Bo", 3), (1, "Cy", 1)]
 
-    migrated = contents(warehouse, "catalog")
+    migrated, files = contents(warehouse, "catalog"), set(warehouse.read("books").inputFiles())
     migration.migrate(warehouse)
+    assert set(warehouse.read("books").inputFiles()) == files
     assert contents(warehouse, "catalog") == migrated
     assert migration.stale_links(warehouse.read("typed_books"), Catalog.from_tables(warehouse.read)).isEmpty()
 
 
 def test_ratings_load_and_a_second_one_that_adds_nothing(warehouse, land):
-    store(warehouse, "ratings", {"user_id": 1, "isbn": "A", "book_rating": 5})
+    store(warehouse, ratings=[{"user_id": 1, "isbn": "A", "book_rating": 5}])
     users = land("users/u.csv", "header", "1;here;34 yrs", "2;;25.0", ";nobody;1")
     ratings = land("ratings/r.csv", "header", "1;A;9", "2;A;7", "2; A ;3", "2;Q;n/a", "9;A;4")
     assert tuples_of(reader_load.load_users_and_ratings(warehouse, users, ratings)) == [("r.csv", 5, 2, 3, 0)]
@@ -128,9 +159,37 @@ def test_one_bad_book_row_refuses_the_whole_load(warehouse, land, start, rule):
     assert warehouse.read("books").isEmpty()
 
 
+def test_each_delivery_is_imported_wholly_or_not_at_all(warehouse, land):
+    def book(book_id: int, isbn10: str = "", publisher: int = 1, language: str = "en") -> str:
+        return f'{book_id};{isbn10};k{book_id};"Two\nlines";"";{publisher};{language}' + ";" * 14
+
+    store(warehouse, publishers=[{"publisher_id": 1}], languages=[{"code": "en"}])
+    land("books/good/1.csv", "header", book(1))
+    land("books/good/2.csv", "header", book(2, language=""))
+    land("books/twin.csv", "header", book(3, "ten"), book(4))
+    books = land("books/stray.csv", "header", book(5, "ten", publisher=9), book(6, language="xx"))
+    land("users/bad.csv", "header", "2;;", "3;;old")
+    users = land("users/fine.csv", "header", "1; padded ;")
+    land("ratings/orphans.csv", "header", "1;B;", "2;B;")
+    ratings = land("ratings/known.csv", "header", "1;A;-3")
+    assert tuples_of(bulk_load.import_deliveries(warehouse, books.path, users.path, ratings.path)) == [
+        ("bad.csv", 2, 1, 0, 0, 0, 0),
+        ("fine.csv", 1, 0, 0, 0, 0, 1),
+        ("good", 2, 0, 0, 0, 0, 2),
+        ("known.csv", 1, 0, 0, 0, 0, 1),
+        ("orphans.csv", 2, 0, 0, 0, 1, 0),
+        ("stray.csv", 2, 1, 1, 1, 0, 0),
+        ("twin.csv", 2, 1, 0, 0, 0, 0),
+    ]
+    stored = tuples_of(warehouse.read("books"), "book_id", "title", "title_long", "language_code")
+    assert stored == [(1, "Two\nlines", "", "en"), (2, "Two\nlines", "", None)]
+    assert contents(warehouse, "csv") == {"users": [(1, " padded ", None, None)], "ratings": [(1, "A", -3, None)]}
+    violations = bulk_load.append_books_csv(warehouse, f"{books.path}/stray.csv", check_references=True)
+    assert tuples_of(violations) == [("5", "publisher"), ("6", "language")]
+
+
 def test_reset_creates_missing_tables_and_empties_only_its_group(spark, warehouse):
-    store(warehouse, "users", {"user_id": 1})
-    store(warehouse, "languages", {"code": "en"})
+    store(warehouse, users=[{"user_id": 1}], languages=[{"code": "en"}])
     maintenance.reset(warehouse, "csv")
     assert all(table in warehouse for table in STORED_TABLES)
     assert tuples_of(maintenance.row_counts(warehouse).where("n_rows > 0")) == [("languages", "catalog", 1)]

@@ -66,12 +66,18 @@ def test_normalised_text_follows_unicode_lower_case_for_every_character(spark):
     assert tuples_of(spark.createDataFrame([(text,)], "text string").select(normalize("text"))) == [(expected,)]
 
 
-def test_endings_come_off_only_where_the_corpus_knows_the_word(spark):
-    known = "story wolf stop love box the".split()
-    forms = "stories wolves stopped loving boxes children went series thing glass unknowns".split()
+def test_endings_come_off_where_the_corpus_knows_the_word_or_the_plural_is_plain(spark):
+    known = "story wolf stop love box the use us try die cry wife elf singe ear".split()
+    known += "hop hope bath bath bathe agree she".split()
+    cases = """
+        stories:story wolves:wolf stopped:stop loving:love boxes:box children:child went:go used:use using:use
+        tried:try died:die cries:cry flies:fly wives:wife elves:elf singing:sing hoping:hope hopping:hop
+        bathing:bath agreed:agree dragons:dragon castles:castle galaxies:galaxy witches:witch unknowns:unknown
+        series thing glass earring shed seed always status analysis
+    """.split()
+    forms, lemmas = ([case.split(":")[side] for case in cases] for side in (0, -1))
     texts = spark.createDataFrame([(1, known), (2, forms), (3, [])], "id int, tokens array<string>")
-    lemmas = "story wolf stop love box child go series thing glass unknowns".split()
-    assert tuples_of(lemmatize(texts)) == [(1, known, 0), (2, lemmas, 7), (3, [], 0)]
+    assert tuples_of(lemmatize(texts)) == [(1, known, 0), (2, lemmas, 25), (3, [], 0)]
 
 
 def test_lemmas_from_a_table_of_the_callers(spark):

@@ -1,12 +1,15 @@
 """Reading delivered files and publishing tables. The damaged files are made up for the tests."""
 
 import gzip
+from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from shelfwise.plans import maintenance
-from shelfwise.schemas import STORED_TABLES, TABLES
+from shelfwise.plans import maintenance, reader_load
+from shelfwise.schemas import BOOKS, FEED_LINES, STORED_TABLES, TABLES
+from shelfwise.sources import splits, table_csv
 from shelfwise.sources import warehouse as warehouse_module
 from shelfwise.sources.feeds import Feed, Format
 from shelfwise.sources.replay import fits_text_files
@@ -54,6 +57,39 @@ def test_a_stray_quote_does_not_break_later_records_of_several_lines(spark, land
     assert in_order(spark, land("users/a.csv", *records), "line") == records
 
 
+def test_a_quoted_field_of_any_number_of_lines_is_one_record(spark, land, settings, monkeypatch):
+    settings({"spark.sql.files.maxPartitionBytes": "12000", "spark.sql.files.openCostInBytes": "0"})
+    inner = "".join(f"{number};inside;30\n" for number in range(100, 5100))
+    records = ["header", '7;stray " quote;1', f'1;"start\n{inner}end";20', "2;after;40"]
+    land("users/b.csv", "header", "3;unquoted;50")
+    feed = land("users/a.csv", *records)
+    assert in_order(spark, feed, "line_no", "line") == [*enumerate(records, 1), (1, "header"), (2, "3;unquoted;50")]
+    assert fits_text_files(spark.createDataFrame([(1, "a.csv", 1, None, records[2])], FEED_LINES), Format.CSV)
+
+    monkeypatch.setattr(splits, "MAX_RECORD_BYTES", 1000)
+    checked = tuples_of(reader_load.check_users(feed.read(spark)), "user_id", "reason")
+    assert Counter(checked) == {(2, None): 1, (3, None): 1, (None, "malformed"): 5003}
+
+
+@pytest.mark.parametrize("pattern", ["", "*/*.jsonl"])
+def test_files_are_named_by_their_path_and_ordered_by_the_numbers_in_it(spark, land, tmp_path, pattern):
+    names = ["day 9/a+b.jsonl", "day 10/a+b.jsonl"]
+    for name in names:
+        land(f"my books/{name}", "{}")
+    feed = Feed(str(tmp_path / "my books" / pattern), Format.JSON_LINES)
+    assert in_order(spark, feed, "file_name", "line_no") == [(name, 1) for name in names]
+
+
+def test_one_large_table_file_is_read_by_many_tasks(spark, snapshot, settings, tmp_path):
+    books = snapshot.read("books")
+    table_csv.write_csv(books.coalesce(1), str(tmp_path / "books"))
+    (file,) = (tmp_path / "books").glob("*.csv")
+    settings({"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.openCostInBytes": "0"})
+    assert Feed(str(file), Format.CSV)._scan(spark, spark.read).rdd.getNumPartitions() > 4
+    expected = books.selectExpr("*", "true", f"'{file.name}'")
+    assert tuples_of(table_csv.read_csv(spark, str(file), BOOKS)) == tuples_of(expected.toDF(*books.columns, "a", "b"))
+
+
 def test_a_missing_feed_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         Feed(str(tmp_path / "nowhere"), Format.CSV).read(spark)
@@ -96,6 +132,18 @@ def test_the_latest_upsert_wins_before_and_after_folding(spark, warehouse, monke
     assert tuples_of(first) == [("en", "0"), ("fr", "0")]
 
 
+def test_appends_are_folded_and_empty_changes_leave_no_trace(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 3)
+    for code in "abcdef":
+        warehouse.publish(append=languages(spark, (code, None)))
+    before = sorted(warehouse.read("languages").inputFiles())
+    assert len({Path(file).parent for file in before}) <= 3
+    assert tuples_of(warehouse.read("languages"), "code") == [(code,) for code in "abcdef"]
+    warehouse.publish(append=languages(spark))
+    warehouse.publish(upsert=languages(spark))
+    assert sorted(warehouse.read("languages").inputFiles()) == before
+
+
 def test_an_export_holds_the_stored_tables_unchanged(spark, snapshot, tmp_path):
     copy = Snapshot(spark, str(tmp_path))
     maintenance.export_snapshot(Warehouse.scratch(snapshot), copy)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfwise.plans import book_load, reader_load
 from shelfwise.sources.warehouse import Warehouse
 from shelfwise.streaming import books, readers
 from shelfwise.streaming.runner import Stream
@@ -53,6 +54,29 @@ def test_users_end_the_same_with_one_file_per_batch(warehouse, land):
     assert tuples_of(users, "user_id", "location", "age") == [(1, "new\ntown", 40), (2, "elsewhere", None)]
 
 
+def test_a_stream_overwrites_every_user_of_a_batch_load_and_orders_dates_and_times(warehouse, land):
+    for user_id, name in enumerate("abc", 1):
+        loaded = land(f"first/{name}.csv", "header", f"{user_id};stored;30")
+    reader_load.load_users(warehouse, loaded)
+    land("users/at_1709251200.csv", "header", "1;new;31")
+    run(readers.upsert_users, warehouse, land("users/on_2024-03-01.csv", "header", "2;new;31", "3;new;31"))
+    land("users/at_999999999.csv", "header", "4;late;29", "1;late;29")
+    late = land("users/on_2024-02-28.csv", "header", "5;;", "2;late;29")
+    users = run(readers.upsert_users, warehouse, late).read("users")
+    assert tuples_of(users, "user_id", "location") == [(1, "new"), (2, "new"), (3, "new"), (4, "late"), (5, None)]
+    assert len(set(tuples_of(users, "line_id"))) == 5
+
+
+def test_a_stream_overwrites_every_book_of_a_batch_load(warehouse, land):
+    for isbn in "ABC":
+        loaded = land(f"first/{isbn}.jsonl", {"isbn": isbn, "title": "Stored"})
+    book_load.load_books(warehouse, loaded)
+    feed = land("books/books_1.jsonl", *({"isbn": isbn, "title": "New"} for isbn in "ABC"))
+    streamed = run(books.load_books, warehouse, feed)
+    assert tuples_of(streamed.read("typed_books"), "title") == [("New",)] * 3
+    assert tuples_of(streamed.read("raw_books").where("doc LIKE '%New%'"), "raw_id") == [(1,), (2,), (3,)]
+
+
 def test_a_streamed_file_needs_a_place_in_its_feed(warehouse, land):
     with pytest.raises(StreamingQueryException, match="No sequence number in the name of users.csv"):
         run(readers.upsert_users, warehouse, land("users/users.csv", "header", "1;;"))
