@@ -83,6 +83,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def checkpoint_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Checkpoint the result of ``step``, and remove the intermediate results that it made on the way."""
+    path = scratch_path(spark, "result")
+    with scratch_scope(spark):
+        result = step()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 def checkpoint_measured(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``df`` and evaluate the named aggregates over it in the same pass."""
     observation = Observation()

@@ -10,7 +10,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 from typing import Any
 
@@ -28,7 +28,9 @@ from shelfwise.sources.snapshot import Snapshot
 MAX_PENDING_UPSERTS = 16
 MAX_FOLDERS = 32
 
-Tables = Mapping[str, DataFrame]
+# Rows that take jobs to prepare may be given as a function, which then runs beside the other tables' writes.
+Rows = DataFrame | Callable[[], DataFrame]
+Tables = Mapping[str, Rows]
 
 
 class Warehouse:
@@ -80,7 +82,7 @@ class Warehouse:
             changes = first_per_key(changes, TABLES[table].key, "_age")
         return merge.upsert(union_all(*parts), changes.drop("_age"), TABLES[table].key)
 
-    def merged(self, rows: Tables) -> dict[str, DataFrame]:
+    def merged(self, rows: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Each named table as it would be after upserting the given rows."""
         return {table: merge.upsert(self.read(table), new, TABLES[table].key) for table, new in rows.items()}
 
@@ -98,35 +100,38 @@ class Warehouse:
         their keys on reading, and are folded into the table once enough upserts have piled up. Once
         enough appends have, the smaller half of the table's folders becomes one. No rows change nothing.
         """
+        ways = {"replace": replace, "append": append, "upsert": upsert}
+        steps = {
+            table: partial(self._changed_entry, table, way, rows)
+            for way, tables in ways.items()
+            for table, rows in (tables or {}).items()
+        }
         state = copy.deepcopy(self._state)
-        tables = state["tables"]
-        replace, append, upsert = dict(replace or {}), dict(append or {}), dict(upsert or {})
-        for table in list(upsert):
-            if table not in tables:
-                replace[table] = upsert.pop(table)
-            elif len(tables[table]["upserts"]) >= MAX_PENDING_UPSERTS:
-                replace |= self.merged({table: upsert.pop(table)})
-        for table in append.keys() & tables.keys():
-            folders = tables[table]["folders"]
-            if len(folders) >= MAX_FOLDERS:
-                folders.sort(key=lambda folder: files.size(self.spark, f"{self.root}/{folder}"), reverse=True)
-                append[table] = union_all(self._scan(table, *folders[len(folders) // 2 :]), append[table])
-                del folders[len(folders) // 2 :]
-
-        changed = replace | append | upsert
-        written = in_parallel(self.spark, *(partial(self._write, table, rows) for table, rows in changed.items()))
-        for (table, rows), (folder, n_rows) in zip(changed.items(), written):
-            if table in replace or table not in tables:
-                tables[table] = _entry(TABLES[table].schema if table in TABLES else rows.schema.toNullable().toDDL())
-            elif not n_rows:
-                continue
-            tables[table]["upserts" if table in upsert else "folders"].append(folder)
-
+        state["tables"].update(zip(steps, in_parallel(self.spark, *steps.values())))
         state["progress"].update(progress or {})
         state["version"] += 1
         files.create_text(self.spark, f"{self.root}/versions/{state['version']:012d}.json", json.dumps(state, indent=1))
         self._state = state
 
+    def _changed_entry(self, table: str, way: str, rows: Rows) -> dict[str, Any]:
+        """Write one table's part of a publication, and return its entry for the next version."""
+        rows, entry = rows() if callable(rows) else rows, copy.deepcopy(self._state["tables"].get(table))
+        if entry and way == "upsert" and len(entry["upserts"]) >= MAX_PENDING_UPSERTS:
+            rows, way = self.merged({table: rows})[table], "replace"
+        if not entry or way == "replace":
+            schema = TABLES[table].schema if table in TABLES else rows.schema.toNullable().toDDL()
+            return _entry(schema) | {"folders": [self._write(table, rows)[0]]}
+
+        folders = entry["upserts" if way == "upsert" else "folders"]
+        if way == "append" and len(folders) >= MAX_FOLDERS:
+            folders.sort(key=lambda folder: files.size(self.spark, f"{self.root}/{folder}"), reverse=True)
+            rows = union_all(self._scan(table, *folders[len(folders) // 2 :]), rows)
+            del folders[len(folders) // 2 :]
+        folder, n_rows = self._write(table, rows)
+        if n_rows:
+            folders.append(folder)
+        return entry
+
     def _scan(self, table: str, *folders: str) -> DataFrame:
         schema = self._state["tables"][table]["schema"]
         reader = self.spark.read.schema(TABLES[table].schema if table in TABLES else schema)
