@@ -12,6 +12,7 @@ that their operators state. They ignore columns beyond those of ``documents``.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from shelfwise.llm import packing, queries, toxicity
 from shelfwise.llm.decontamination import mark_leaks
 from shelfwise.llm.jaccard_join import drop_near_duplicates
 from shelfwise.llm.line_dedup import remove_repeated_runs
-from shelfwise.session import build_session, checkpoint, scratch_scope
+from shelfwise.session import build_session, checkpoint_step, scratch_scope
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -70,7 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents`` and return the packed pieces."""
     docs = queries.table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = checkpoint(stage(spark, docs, sf_dir))
+        docs = checkpoint_step(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
