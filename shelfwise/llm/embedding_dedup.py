@@ -20,6 +20,7 @@ BLOCK_ROWS = 1024
 
 _STRANGERS_PER_CELL = 128
 _ROWS_AT_ONCE = 1024
+_HASHED_ROWS = "node bigint, copies bigint, vector binary, cells array<bigint>"
 
 
 def near_duplicates(
@@ -58,17 +59,18 @@ def near_duplicates(
     )
 
     tables = LatticeTables.tuned(n_nodes / _STRANGERS_PER_CELL, threshold, recall, probes, seed)
-    points = nodes.drop("first_id")
-    schema = points.withColumn("cells", F.lit(None).cast("array<bigint>")).schema
+    number_type = np.float32 if dict(rows.dtypes)["vector"] == "array<float>" else np.float64
+    hashed = nodes.mapInArrow(partial(_hashed, tables=tables, number_type=number_type), _HASHED_ROWS)
     per_table = probes + 1
     members = (
-        checkpoint(points.mapInArrow(partial(_with_cells, tables=tables), schema))
+        checkpoint(hashed)
         .select("*", F.posexplode("cells").alias("place", "cell"))
         .withColumn("at_home", F.col("place") % per_table == 0)
         .withColumn("cells", F.expr(f"slice(cells, 1, place - place % {per_table} + {per_table})"))
         .drop("place")
     )
-    links = linking.link_cells(members, F.lit(1), block_rows, partial(_links, threshold=threshold, per_table=per_table))
+    find = partial(_links, threshold=threshold, per_table=per_table, number_type=number_type)
+    links = linking.link_cells(members, F.lit(1), block_rows, find)
     component = F.coalesce("component_id", "id")
     return rows.join(linking.classes(nodes, links), "node", "left").select(
         F.col("id").alias(id_column),
@@ -78,43 +80,50 @@ def near_duplicates(
     )
 
 
-def _units(rows: pa.RecordBatch) -> np.ndarray:
-    vectors = matrix(rows).astype(np.float64)
-    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+def _units(vectors: np.ndarray) -> np.ndarray:
+    scaled = np.divide(vectors, np.abs(vectors).max(axis=1, keepdims=True), dtype=np.float64)
+    return scaled / np.sqrt(np.vecdot(scaled, scaled))[:, None]
 
 
-def _with_cells(batches: linking.Batches, tables: LatticeTables) -> Iterator[pa.RecordBatch]:
+def _hashed(batches: linking.Batches, tables: LatticeTables, number_type: type) -> Iterator[pa.RecordBatch]:
+    """The nodes with their ``cells``, and their vectors as plain bytes, which travel far cheaper than arrays."""
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             part = batch.slice(start, _ROWS_AT_ONCE)
             lengths = part["vector"].value_lengths().to_numpy()
             for length in np.unique(lengths):
                 alike = part.filter(lengths == length)
-                yield alike.append_column("cells", list_column(tables.cells(_units(alike))))
+                vectors = matrix(alike).astype(number_type)
+                yield (
+                    alike.select(["node", "copies"])
+                    .append_column("vector", pa.array([vector.tobytes() for vector in vectors]))
+                    .append_column("cells", list_column(tables.cells(_units(vectors))))
+                )
 
 
 def _links(
-    tile: pa.RecordBatch, left_rows: np.ndarray, right_rows: np.ndarray, threshold: float, per_table: int
+    tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray, threshold: float, per_table: int, number_type: type
 ) -> tuple[np.ndarray, np.ndarray]:
     """The close pairs for which this cell is the first meeting. ``cells`` holds a row's cells up to this table."""
     at_home = values(tile, "at_home")
-    if not at_home.any():
-        return left_rows[:0], right_rows[:0]
-    units = _units(tile)
-    close = units[left_rows] @ units[right_rows].T >= threshold
-    left, right = np.divmod(np.flatnonzero(close), len(right_rows))
-    once = (left < right) | (left_rows[0] != right_rows[0])
-    left, right = left_rows[left[once]], right_rows[right[once]]
-    if not len(left):
-        return left, right
+    (hosts,) = at_home.nonzero()
+    if not len(hosts):
+        return hosts, hosts
+    units = _units(np.frombuffer(b"".join(values(tile, "vector")), number_type).reshape(len(tile), -1))
+    host, guest = np.divmod(np.flatnonzero(units[hosts] @ units.T >= threshold), len(tile))
+    host = hosts[host]
+    once = ~at_home[guest] | (host < guest)
+    if left[0] != right[0]:
+        once &= np.isin(host, left) != np.isin(guest, left)
+    host, guest = host[once], guest[once]
+    if not len(host):
+        return host, guest
 
     # If each probes the other's cell, they meet twice in one table; the cell with the lower key counts.
-    host, guest = np.where(at_home[left], left, right), np.where(at_home[left], right, left)
     *earlier, current = Lists.from_arrow(tile["cells"]).values.reshape(len(tile), -1, per_table).swapaxes(0, 1)
     guests_home = current[guest, :1]
     visits_back = (current[host] == guests_home).any(axis=1) & (guests_home[:, 0] < current[host, 0])
-    host, guest = host[at_home[host] & ~visits_back], guest[at_home[host] & ~visits_back]
+    host, guest = host[~visits_back], guest[~visits_back]
     for table in earlier:
         apart = ~lattice.meet(table[host], table[guest])
         host, guest = host[apart], guest[apart]

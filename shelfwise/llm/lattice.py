@@ -21,8 +21,9 @@ ROOTS = np.array(
     + [root for root in product((-0.5, 0.5), repeat=8) if root.count(0.5) % 2 == 0]
 )
 
-# In lattice units, the standard deviation per coordinate between the projections of a pair at the threshold.
-_SPREAD = 0.11
+# The widths of cell to choose from, each as the standard deviation per coordinate, in lattice units, between the
+# projections of a pair at the threshold.
+_SPREADS = (0.08, 0.09, 0.1, 0.11, 0.12)
 _TRIALS = 4000
 
 
@@ -73,13 +74,13 @@ class LatticeTables:
 
     @classmethod
     def tuned(cls, cells: float, threshold: float, recall: float, probes: int, seed: int) -> LatticeTables:
-        """Enough blocks to spread unrelated vectors over ``cells``, and enough tables for ``recall`` at the threshold.
+        """The coarsest tables that spread unrelated vectors over ``cells``, enough for ``recall`` at the threshold.
 
         A Gaussian projection turns a distance into Gaussian noise whatever the data, so both chances
         come from simulated pairs.
         """
         random = np.random.default_rng(seed)
-        scale = _SPREAD / math.sqrt(max(2 - 2 * threshold, 1e-4))
+        distance = math.sqrt(max(2 - 2 * threshold, 1e-4))
 
         def chance_to_meet(spread: float, blocks: int, probes: int) -> float:
             start, weights = random.uniform(0, 2, (_TRIALS, blocks, 8)), _weights(random, blocks)
@@ -87,10 +88,14 @@ class LatticeTables:
             meetings = meet(probed_cells(start, probes, weights), probed_cells(moved, probes, weights)).sum()
             return (meetings + 1) / (_TRIALS + 2)
 
-        strangers = chance_to_meet(scale * math.sqrt(2), blocks=1, probes=0)
-        blocks = math.ceil(math.log(max(cells, 2)) / -math.log(strangers))
-        tables = math.ceil(math.log1p(-recall) / math.log1p(-chance_to_meet(_SPREAD, blocks, probes)))
-        return cls(tables, blocks, probes, scale, seed)
+        def design(spread: float) -> tuple[float, float, int]:
+            strangers = chance_to_meet(spread / distance * math.sqrt(2), blocks=1, probes=0)
+            blocks = math.ceil(math.log(max(cells, 2)) / -math.log(strangers))
+            return strangers**-blocks, spread, blocks
+
+        _, spread, blocks = min(map(design, _SPREADS))
+        tables = math.ceil(math.log1p(-recall) / math.log1p(-chance_to_meet(spread, blocks, probes)))
+        return cls(tables, blocks, probes, spread / distance, seed)
 
     def cells(self, units: np.ndarray) -> np.ndarray:
         """The ``probed_cells`` of equally long unit vectors, table after table. Other lengths get other cells."""

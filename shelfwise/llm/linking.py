@@ -81,7 +81,8 @@ def _whole_tiles(batches: Batches) -> Iterator[pa.RecordBatch]:
             cells, tiles = values(batch, "cell"), values(batch, "tile")
             starts = np.flatnonzero(changes(cells) | changes(tiles)).tolist()
             for start, end in pairwise([*starts, len(batch)]):
-                yield (cells[start], tiles[start]), batch[start:end]
+                if end - start > 1 or start == 0 or end == len(batch):
+                    yield (cells[start], tiles[start]), batch.slice(start, end - start)
 
     for _, found in groupby(runs(), key=itemgetter(0)):
         parts = [part for _, part in found]
