@@ -17,6 +17,7 @@ from shelfwise.llm.toxicity.voters import GRADES
 _PRIOR_VOTES = np.array([[0.98, 0.015, 0.005], [0.5, 0.2, 0.3]])
 _PRIOR_LABELS = np.array([1.9, 0.1])
 _ECHO = 0.8
+_DRIFT = 0.25
 _TOLERANCE = 1e-7
 
 
@@ -50,6 +51,9 @@ def fit(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, max_steps: in
 
     A group of echoes is easily mistaken for the truth itself. So a first fit ties together the voters that nearly
     always agree, and starts from a guess in which they count once. The full dependencies come from its labels.
+
+    Unlabelled texts can also pull the model towards the commonest kind of abuse and away from the others. A fit
+    therefore ends early once its squared error on the labelled texts grows.
     """
     marks = np.eye(GRADES)[votes].reshape(len(votes), votes.shape[1] * GRADES)
     unknown = np.isnan(labels)
@@ -60,9 +64,15 @@ def fit(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, max_steps: in
         return by_label.reshape(2, votes.shape[1], GRADES, votes.shape[1], GRADES).swapaxes(2, 3)
 
     def converge(toxic: np.ndarray, parents: np.ndarray) -> tuple[LabelModel, np.ndarray]:
+        model, least_error = None, np.inf
         for _ in range(max_steps):
-            model = _estimate(pair_counts(toxic), parents)
-            before, toxic = toxic, np.where(unknown, model.posterior(votes), labels)
+            candidate = _estimate(pair_counts(toxic), parents)
+            posterior = candidate.posterior(votes)
+            error = np.nansum(counts * (posterior - labels) ** 2)
+            if error > least_error + _DRIFT:
+                return model, toxic
+            model, least_error = candidate, min(least_error, error)
+            before, toxic = toxic, np.where(unknown, posterior, labels)
             if counts @ np.abs(toxic - before) <= _TOLERANCE * counts.sum():
                 return model, toxic
         raise RuntimeError(f"The label model did not converge in {max_steps} steps.")

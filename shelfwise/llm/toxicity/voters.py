@@ -31,7 +31,9 @@ PATTERNS = {
 }
 
 _INDUCED_PRECISIONS = {"induced_certain": 0.95, "induced_likely": 0.7, "induced_doubtful": 0.0}
-_MIN_GAIN = 2 * cues.MOST_OCCURRENCES
+
+# More than a single text can give.
+_MIN_GAIN = cues.MOST_OCCURRENCES + 1
 
 
 class Voters:
