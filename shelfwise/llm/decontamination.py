@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.frames import attach, join_side
-from shelfwise.llm.text import KeySet, Lists, folded_bytes, shingles, sliced, words
+from shelfwise.llm.text import KeySet, Lists, folded_bytes, in_small_batches, shingles, sliced, words
 from shelfwise.operators.arrays import expand_ranges
 from shelfwise.operators.joins import union_all
 from shelfwise.session import checkpoint
@@ -61,7 +61,7 @@ def mark_leaks(
     distinct_items = items.select("item_key", "text").distinct()
     weight = distinct_items.agg(F.sum(F.octet_length("text") + _SIGNATURE_BYTES)).first()[0] or 1
     blocks = math.ceil(weight / block_bytes)
-    texts = docs.select(F.xxhash64(text_column).alias("text_key"), F.col(text_column).alias("text"))
+    texts = in_small_batches(docs).select(F.xxhash64(text_column).alias("text_key"), F.col(text_column).alias("text"))
 
     hits = []
     for block in range(blocks):

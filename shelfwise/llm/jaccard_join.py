@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm import count_tree, linking
 from shelfwise.llm.frames import attach, join_side, unused_name
 from shelfwise.llm.linking import Batches
-from shelfwise.llm.text import Lists, changes, literal_bytes, shingles, sliced, words
+from shelfwise.llm.text import Lists, changes, in_small_batches, literal_bytes, shingles, sliced, words
 from shelfwise.operators.ranking import top_k
 from shelfwise.session import checkpoint
 
@@ -179,7 +179,7 @@ def _join(
     docs: DataFrame, measure: _Measure, id_column: str, text_column: str, block_shingles: int
 ) -> tuple[DataFrame, DataFrame]:
     """A profile of every row, and the classes of the linked nodes."""
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    texts = in_small_batches(docs).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     texts = texts.withColumn("text_key", F.xxhash64("text"))
     profile = (
         f"id {texts.schema['id'].dataType.simpleString()}, text_key bigint, "

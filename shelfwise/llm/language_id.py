@@ -25,6 +25,7 @@ from shelfwise.session import checkpoint
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
+_COUNT_ROWS = "language string, gram bigint, n bigint"
 _HASHES = 3
 _BITMAP_BITS = 32768
 _LOW_HALF = 2**32 - 1
@@ -81,7 +82,7 @@ def fit(
     nothing, and repeated rows count each time. More than ``MAX_LANGUAGES`` labels are refused.
     """
     rows = labelled.select(F.col(language_column).cast("string").alias("language"), F.col(text_column).alias("text"))
-    partial_counts = rows.dropna().mapInArrow(partial(_count, orders=orders), "language string, gram bigint, n bigint")
+    partial_counts = text.in_small_batches(rows).dropna().mapInArrow(partial(_count, orders=orders), _COUNT_ROWS)
     counts = checkpoint(partial_counts.groupBy("language", "gram").agg(F.sum("n").alias("n")))
     sizes = counts.groupBy("language").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "language")
     totals = dict(sizes.take(MAX_LANGUAGES + 1))
@@ -109,7 +110,7 @@ def identify(docs: DataFrame, filters: LanguageFilters, text_column: str = "text
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
     decide = text.text_function(lambda texts: shared.value.decide(texts), "language string, score double")
-    decided = docs.withColumn("lang_pred", decide(text_column))
+    decided = text.in_small_batches(docs).withColumn("lang_pred", decide(text_column))
     return decided.withColumns({"lang_pred": F.col("lang_pred.language"), "score": F.col("lang_pred.score")})
 
 
@@ -128,15 +129,16 @@ def _ngrams(texts: pa.Array, orders: Sequence[int]) -> Iterator[Lists]:
 
 
 def _count(batches: Iterable[pa.RecordBatch], orders: Sequence[int]) -> Iterator[pa.RecordBatch]:
-    def slice_counts(rows: pa.RecordBatch) -> Iterator[pa.Table]:
-        for part in text.sliced([rows]):
-            for grams in _ngrams(part["text"], orders):
-                yield pa.table(list(np.unique(grams.values.view(np.int64), return_counts=True)), ["gram", "n"])
-
-    for batch in batches:
-        for language in batch["language"].unique():
-            for counts in text.summed(slice_counts(batch.filter(pc.equal(batch["language"], language))), ["gram"]):
-                yield from counts.add_column(0, "language", pa.repeat(language, len(counts))).to_batches()
+    def slice_counts() -> Iterator[pa.Table]:
+        for batch in batches:
+            for language in batch["language"].unique():
+                for part in text.sliced([batch.filter(pc.equal(batch["language"], language))]):
+                    for grams in _ngrams(part["text"], orders):
+                        gram, n = np.unique(grams.values.view(np.int64), return_counts=True)
+                        yield pa.table({"language": pa.repeat(language, len(n)), "gram": gram, "n": n})
+
+    for counts in text.summed(slice_counts(), ["language", "gram"]):
+        yield from counts.to_batches()
 
 
 def _usual(counts: DataFrame, totals: dict[str, int], min_frequency: float, min_ratio: float) -> DataFrame:

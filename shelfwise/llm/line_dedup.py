@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from shelfwise.llm.frames import attach, join_side, unused_name
-from shelfwise.llm.text import changes, sliced
+from shelfwise.llm.text import changes, in_small_batches, sliced
 from shelfwise.operators.arrays import list_column, rank_in_runs
 from shelfwise.operators.joins import lookup
 from shelfwise.session import checkpoint
@@ -54,7 +54,8 @@ def remove_repeated_runs(
     order = F.nvl(F.col(id_column).cast("bigint"), F.lit(_LAST_ID))
     key = [order.alias("id"), F.xxhash64(text_column).alias("text_key")]
     select = partial(_fingerprints, min_lines=min_lines, min_chars=min_chars)
-    positions = checkpoint(docs.select(*key, F.col(text_column).alias("text")).mapInArrow(select, _FINGERPRINT_ROWS))
+    texts = in_small_batches(docs).select(*key, F.col(text_column).alias("text"))
+    positions = checkpoint(texts.mapInArrow(select, _FINGERPRINT_ROWS))
     removals = join_side(_later_lines(positions, min_lines), 4 * F.size("lines"))
     marked = attach(docs, "removed_lines", F.struct(*key), removals)
 

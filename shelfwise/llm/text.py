@@ -9,11 +9,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.arrays import HASH_MULTIPLIER, expand_ranges, portions
 
+BATCH_BYTES = 2**22
 SLICE_BYTES = 2**19
 SPACE = ord(" ")
 
@@ -21,7 +22,7 @@ SPACE = ord(" ")
 LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], dtype=np.uint64)
 
 _ROWS_BEFORE_SUMMING = 2**19
-_WITHOUT_WHITE_SPACE = bytes(SPACE if 0x09 <= byte <= 0x0D else byte for byte in range(256)).lower()
+_WITHOUT_WHITE_SPACE = bytes(SPACE if 0x09 <= byte <= 0x0D else byte for byte in range(256))
 _WITHOUT_PUNCTUATION = bytes(byte if byte > 0x7F or chr(byte).isalnum() else SPACE for byte in range(256))
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
 
@@ -68,11 +69,13 @@ class Lists(NamedTuple):
 
 
 class Words(NamedTuple):
-    """The number of words in each text, and the hash and the first eight bytes of every word."""
+    """The number of words in each text, and every word's hash, first eight bytes and place among all bytes."""
 
     counts: np.ndarray
     hashes: np.ndarray
     heads: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
 
 
 class KeySet:
@@ -113,6 +116,18 @@ def changes(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """``texts``, after lowering its session's limit for an Arrow batch to ``BATCH_BYTES``, unless that is set.
+
+    Spark's default lets a batch of documents reach 64 MB, of which the JVM and the worker each keep several copies
+    outside the heap. The setting changes no result, and stays because most results are computed later.
+    """
+    settings, name = texts.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if settings.get(name, None) is None:
+        settings.set(name, BATCH_BYTES)
+    return texts
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of whole texts with about ``size`` bytes each."""
     return portions(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64), size)
@@ -149,6 +164,8 @@ def summed(tables: Iterable[pa.Table], keys: Sequence[str]) -> Iterator[pa.Table
                 yield held.pop()
     if held:
         yield add_up(held)
+    held.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def _padded_bytes(texts: pa.Array, translation: bytes) -> Lists:
@@ -158,11 +175,16 @@ def _padded_bytes(texts: pa.Array, translation: bytes) -> Lists:
     return Lists(sizes, np.frombuffer(joined.translate(translation), np.uint8))
 
 
-def literal_bytes(texts: pa.Array) -> Lists:
-    """Each text in UTF-8 between two spaces, with A-Z lower-cased and ASCII white space turned into spaces."""
+def cased_bytes(texts: pa.Array) -> Lists:
+    """Each text in UTF-8 between two spaces, with ASCII white space turned into spaces."""
     return _padded_bytes(texts, _WITHOUT_WHITE_SPACE)
 
 
+def literal_bytes(texts: pa.Array) -> Lists:
+    """As :func:`cased_bytes`, with A-Z lower-cased."""
+    return _padded_bytes(texts, _WITHOUT_WHITE_SPACE.lower())
+
+
 def folded_bytes(texts: pa.Array) -> Lists:
     """Each text in UTF-8 between two spaces, in lower case, with all but letters, marks and digits as spaces."""
     return _padded_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "), _WITHOUT_PUNCTUATION)
@@ -175,7 +197,7 @@ def eight_bytes_from(data: np.ndarray) -> np.ndarray:
 
 
 def words(texts: Lists) -> Words:
-    """The stretches between spaces in the output of ``literal_bytes`` or ``folded_bytes``."""
+    """The stretches between spaces in the bytes of texts."""
     borders = np.flatnonzero(changes(texts.values == SPACE))[1:]
     starts, lengths = borders[::2], borders[1::2] - borders[::2]
     loads = eight_bytes_from(texts.values)
@@ -192,12 +214,12 @@ def words(texts: Lists) -> Words:
     left = lengths[long][word] - 8 * block
     tails = loads[starts[long][word] + 8 * block] & LOW_BYTES.take(left, mode="clip")
     hashes[long] += Lists(further, block_hashes(tails, left)).sums(np.uint64)
-    return Words(np.diff(np.searchsorted(starts, np.cumsum(texts.sizes)), prepend=0), hashes, heads)
+    return Words(np.diff(np.searchsorted(starts, np.cumsum(texts.sizes)), prepend=0), hashes, heads, starts, lengths)
 
 
 def shingles(text_words: Words, width: int) -> Lists:
     """Each text's runs of ``width`` words in order. A text with fewer words has them all as one; without any, none."""
-    counts, hashes, _ = text_words
+    counts, hashes = text_words.counts, text_words.hashes
     firsts = np.cumsum(counts) - counts
     rolling = hashes.copy()
     for step in range(1, width):

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import AddedToken, Tokenizer
 
-from shelfwise.llm.text import Lists, slices
+from shelfwise.llm.text import Lists, cased_bytes, in_small_batches, slices, words
 from shelfwise.operators.arrays import expand_ranges
 
 ID_TYPE = np.dtype("<u4")
 
-_DICTIONARY_BYTES = 2**25
 _ENCODED_BYTES = 2**12
-_REMEMBERED_BYTES = 2**26
+_REMEMBERED_SPELLINGS, _REMEMBERED_WORDS = 2**18, 2**21
+_IDS_PER_SLOT = 6
 _SEPARATOR = "\n"
 _PLAIN_WORD = r"\A[A-Za-zÀ-ÖØ-öø-ž]+[.,!?;:]*\z"
 _PROBE = " It's  TWO\tWords,\nnot 12. Déjà?! Yes: no; Well... "
@@ -50,17 +50,17 @@ def tokenize(
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = 0
-            for tokens in encoder.value.encode(batch["text"]):
-                yield _pieces(batch["id"].slice(done, len(tokens.sizes)), tokens, capacity, end_id)
-                done += len(tokens.sizes)
+            for rows in slices(batch["text"]):
+                yield _pieces(batch["id"][rows], encoder.value.encode(batch["text"][rows]), capacity, end_id)
 
     details = StructType.fromDDL("piece int, start bigint, length bigint, ids binary")
-    return texts.mapInArrow(cut, StructType([texts.schema["id"], *details])).withColumnRenamed("id", id_column)
+    return in_small_batches(texts).mapInArrow(
+        cut, StructType([texts.schema["id"], *details])
+    ).withColumnRenamed("id", id_column)
 
 
 class _Encoder:
-    """A tokenizer that encodes each distinct word once per worker, if it is of the kind that drops white space.
+    """A tokenizer that remembers the words that its worker has seen, if it is of the kind that drops white space.
 
     A probe text shows whether it is, and whether it also ignores case and parts words from their punctuation.
     """
@@ -77,72 +77,79 @@ class _Encoder:
         self.simplifies = same_as_probe(_simplified(pa.array(_PROBE.split())).to_pylist())
         if self.by_word:
             tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known_words, self.known_tokens = pa.array([], pa.string()), Lists(np.zeros(0, int), np.zeros(0, ID_TYPE))
+        self.spellings, self.words = _WordMemory(_REMEMBERED_SPELLINGS), _WordMemory(_REMEMBERED_WORDS)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def encode(self, texts: pa.Array) -> Iterator[Lists]:
-        """The tokens of consecutive slices of the texts."""
-        if self.by_word:
-            for rows in slices(texts, _DICTIONARY_BYTES):
-                yield from _word_by_word(texts[rows].cast(pa.string()), self._encode_words)
-        else:
-            for rows in slices(texts):
-                encoded = [self._ids(text) for text in texts[rows].to_pylist()]
-                yield Lists(np.array(list(map(len, encoded))), np.fromiter(chain.from_iterable(encoded), ID_TYPE))
-
-    def _encode_words(self, words: pa.Array) -> Lists:
-        return _joined(_word_by_word(_simplified(words), self._recall)) if self.simplifies else self._recall(words)
-
-    def _recall(self, words: pa.Array) -> Lists:
-        """The tokens of distinct words, of which only the new ones go through the tokenizer."""
-        if self.known_words.nbytes + sum(part.nbytes for part in self.known_tokens) > _REMEMBERED_BYTES:
-            self._forget()
-        place = pc.index_in(words, self.known_words).fill_null(-1).to_numpy().copy()
-        new = words.filter(place < 0)
-        place[place < 0] = len(self.known_words) + np.arange(len(new))
-
-        lines = (_SEPARATOR.join(new[rows].to_pylist()) + _SEPARATOR for rows in slices(new, _ENCODED_BYTES))
+    def encode(self, texts: pa.Array) -> Lists:
+        if not self.by_word:
+            encoded = [self._ids(text) for text in texts.to_pylist()]
+            return Lists(np.array(list(map(len, encoded))), np.fromiter(chain.from_iterable(encoded), ID_TYPE))
+        if not self.simplifies:
+            return self.words.encode(texts, self._encode_new)
+        return self.spellings.encode(texts, lambda new: self.words.encode(_simplified(new), self._encode_new))
+
+    def _encode_new(self, new: pa.Array) -> Lists:
+        lines = (_SEPARATOR.join(new[rows].to_numpy(False)) + _SEPARATOR for rows in slices(new, _ENCODED_BYTES))
         ids = np.fromiter(chain.from_iterable(map(self._ids, lines)), ID_TYPE)
         separates = ids == self.tokenizer.token_to_id(_SEPARATOR)
-        tokens = Lists(np.diff(np.flatnonzero(separates), prepend=-1) - 1, ids[~separates])
-        self.known_words = pa.concat_arrays([self.known_words, new])
-        self.known_tokens = _joined([self.known_tokens, tokens])
-        return self.known_tokens.take(place)
+        return Lists(np.diff(np.flatnonzero(separates), prepend=-1) - 1, ids[~separates])
 
 
-def _joined(parts: Iterable[Lists]) -> Lists:
-    return Lists(*map(np.concatenate, zip(*parts)))
+class _WordMemory:
+    """The tokens of words seen before, in bounded memory.
 
+    A word's hash picks its slot, which holds that hash and a place in the pool. There, the number of its tokens
+    is followed by the tokens. A later word takes the slot over, and a full pool is emptied.
+    """
 
-def _simplified(words: pa.Array) -> pa.Array:
-    """Plain Latin words with A-Z in lower case and a space before their closing punctuation."""
-    parted = pc.replace_substring_regex(pc.ascii_lower(words), r"[.,!?;:]+\z", r" \0")
-    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), parted, words)
+    def __init__(self, slots: int):
+        self.slots, self.room = slots, 0
+
+    def encode(self, texts: pa.Array, encode_new: Callable[[pa.Array], Lists]) -> Lists:
+        """The tokens of the texts, word by word. ``encode_new`` gets the distinct words that are not remembered."""
+        if self.room < self.slots // 4:
+            self.hashes, self.places = np.zeros(self.slots, np.uint64), np.zeros(self.slots, np.uint32)
+            self.pool, self.room = np.empty(self.slots * _IDS_PER_SLOT, ID_TYPE), self.slots * _IDS_PER_SLOT
+        found = words(spaced := cased_bytes(texts))
+        slots = found.hashes.view(np.int64) & (self.slots - 1)
+        places, unknown = self.places.take(slots), np.flatnonzero(self.hashes.take(slots) != found.hashes)
 
+        _, first, which = np.unique(found.hashes[unknown], return_index=True, return_inverse=True)
+        new = unknown[first]
+        spelled = Lists(found.lengths, spaced.values).take(new, found.starts)
+        places[unknown] = self._stored(encode_new(_as_binary(spelled).view(pa.string())))[which]
+        kept = new[np.unique(slots[new], return_index=True)[1]]
+        self.hashes[slots[kept]], self.places[slots[kept]] = found.hashes[kept], places[kept]
 
-def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], Lists]) -> Iterator[Lists]:
-    """The tokens of consecutive slices of the texts, from those that ``encode`` gives their distinct words."""
-    split = pa.chunked_array([pc.ascii_split_whitespace(texts[rows]) for rows in slices(texts)])
-    counts = [part.value_lengths().to_numpy() for part in split.chunks]
-    numbered = pc.list_flatten(split).dictionary_encode()
-    del split
-    known = encode(numbered.chunk(0).dictionary)
-    starts = known.starts()
-    for n_words, part in zip(counts, numbered.chunks, strict=True):
-        tokens = known.take(part.indices.to_numpy(), starts)
-        yield Lists(Lists(n_words, tokens.sizes).sums(), tokens.values)
+        sizes = self.pool.take(places).astype(np.int64)
+        return Lists(Lists(found.counts, sizes).sums(), self.pool.take(expand_ranges(places + 1, sizes)[1]))
+
+    def _stored(self, tokens: Lists) -> np.ndarray:
+        entries, used = np.insert(tokens.values, tokens.starts(), tokens.sizes), len(self.pool) - self.room
+        if len(entries) > self.room:
+            self.pool = np.resize(self.pool, used + len(entries))
+        self.pool[used : used + len(entries)] = entries
+        self.room = len(self.pool) - used - len(entries)
+        return used + tokens.starts() + np.arange(len(tokens.sizes))
+
+
+def _as_binary(lists: Lists) -> pa.Array:
+    offsets = np.cumulative_sum(lists.sizes * lists.values.itemsize, include_initial=True).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(lists.values)]
+    return pa.Array.from_buffers(pa.binary(), len(lists.sizes), buffers)
+
+
+def _simplified(spellings: pa.Array) -> pa.Array:
+    """Plain Latin words with A-Z in lower case and a space before their closing punctuation."""
+    parted = pc.replace_substring_regex(pc.ascii_lower(spellings), r"[.,!?;:]+\z", r" \0")
+    return pc.if_else(pc.match_substring_regex(spellings, _PLAIN_WORD), parted, spellings)
 
 
 def _pieces(doc_ids: pa.Array, tokens: Lists, capacity: int, end_id: int) -> pa.RecordBatch:
     ids, sizes = np.insert(tokens.values, np.cumsum(tokens.sizes), end_id), tokens.sizes + 1
     row, piece = expand_ranges(np.zeros_like(sizes), -(-sizes // capacity))
     lengths = np.minimum(sizes[row] - piece * capacity, capacity)
-    offsets = np.cumulative_sum(lengths * ID_TYPE.itemsize, include_initial=True).astype(np.int32)
-    packed = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
-    columns = [doc_ids.take(row), piece.astype(np.int32), piece * capacity, lengths, packed]
+    columns = [doc_ids.take(row), piece.astype(np.int32), piece * capacity, lengths, _as_binary(Lists(lengths, ids))]
     return pa.record_batch(columns, ["id", "piece", "start", "length", "ids"])

@@ -64,7 +64,7 @@ def fit(
     of several for one id the highest counts. Other columns are ignored. Without documents the model has
     only the lexicons to go by.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    texts = text.in_small_batches(docs).select(id_column, F.coalesce(text_column, F.lit(""))).toDF("id", "text")
     if labels is None:
         known = texts.select("id", F.lit(0.0).alias("label")).limit(0)
     else:
@@ -105,7 +105,7 @@ def score(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> D
         hits = cues.find(texts, wanted)
         return pa.array(_sigmoid(bias + np.bincount(hits.row, weights[hits.cue] * hits.count, len(texts))))
 
-    return docs.withColumn("score", text.text_function(probabilities, "double")(text_column))
+    return text.in_small_batches(docs).withColumn("score", text.text_function(probabilities, "double")(text_column))
 
 
 def _training_sample(texts: DataFrame, known: DataFrame, size: int) -> tuple[DataFrame, float | None]:

@@ -6,10 +6,11 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from shelfwise.llm import packing
+from shelfwise.llm import packing, tokenization
 from shelfwise.llm.tokenization import ID_TYPE, tokenize
 from tests.llm.support import as_tuples, documents, frame, made_up_words
 from tests.support.exports import side_by_side
@@ -60,6 +61,15 @@ def test_pieces_hold_the_tokens_of_whole_texts(found, name):
     assert as_tuples(found[name].result()) == as_tuples(expected)
 
 
+def test_a_word_memory_that_overflows_changes_no_token(monkeypatch):
+    monkeypatch.setattr(tokenization, "_REMEMBERED_SPELLINGS", 16)
+    monkeypatch.setattr(tokenization, "_REMEMBERED_WORDS", 64)
+    tokenizer, copy = (Tokenizer.from_file(tokenizer_file(TOKENIZERS[0])) for _ in range(2))
+    encoder = tokenization._Encoder(copy)
+    for text in [f"{text.title()}, {text}. <|ENDOFTEXT|> IT'S" for _, text in ROWS[:200]]:
+        assert encoder.encode(pa.array([text])).values.tolist() == tokenizer.encode(text).ids
+
+
 def test_sequences_are_gapless_as_few_as_possible_and_independent_of_row_order(found):
     rows, filled = found["packed"].result(), defaultdict(bytes)
     assert as_tuples(rows, "doc_id", "piece", "start", "length", "ids") == as_tuples(found[TOKENIZERS[0]].result())
