@@ -52,11 +52,17 @@ def fit(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, max_steps: in
     A group of echoes is easily mistaken for the truth itself. So a first fit ties together the voters that nearly
     always agree, and starts from a guess in which they count once. The full dependencies come from its labels.
 
-    Unlabelled texts can also pull the model towards the commonest kind of abuse and away from the others. A fit
-    therefore ends early once its squared error on the labelled texts grows.
+    Unlabelled texts can also pull the model towards the commonest kind of abuse and away from the others. So
+    those with more evidence than one voter can give count as toxic throughout, and a fit ends early once its
+    squared error on the labelled texts grows.
     """
     marks = np.eye(GRADES)[votes].reshape(len(votes), votes.shape[1] * GRADES)
     unknown = np.isnan(labels)
+    # Counts are damped here, or one much-copied text would make all its voters look like echoes.
+    together = ((votes > 0).T * np.log1p(counts)) @ (votes > 0)
+    agreement = together / np.maximum(together.diagonal() + together.diagonal()[:, None] - together, 1e-9)
+    evidence = votes @ (1 / np.maximum((agreement > _ECHO).sum(axis=1), 1))
+    corroborated = evidence > GRADES - 0.5
 
     def pair_counts(toxic: np.ndarray) -> np.ndarray:
         """Expected texts by label, voter, other voter, vote and other vote."""
@@ -72,14 +78,11 @@ def fit(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, max_steps: in
             if error > least_error + _DRIFT:
                 return model, toxic
             model, least_error = candidate, min(least_error, error)
-            before, toxic = toxic, np.where(unknown, posterior, labels)
+            before, toxic = toxic, np.where(unknown, np.maximum(posterior, corroborated), labels)
             if counts @ np.abs(toxic - before) <= _TOLERANCE * counts.sum():
                 return model, toxic
         raise RuntimeError(f"The label model did not converge in {max_steps} steps.")
 
-    together = ((votes > 0).T * counts) @ (votes > 0)
-    agreement = together / np.maximum(together.diagonal() + together.diagonal()[:, None] - together, 1)
-    evidence = votes @ (1 / np.maximum((agreement > _ECHO).sum(axis=1), 1))
     first, toxic = converge(np.where(unknown, evidence > 1.5, labels), _spanning_forest(agreement, _ECHO))
     chance_level = (GRADES - 1) ** 2 * np.log(counts.sum() + 2) / (counts.sum() + 1)
     return converge(toxic, _spanning_forest(first.mutual_information, chance_level))[0]
