@@ -1,4 +1,4 @@
-"""Adding results to a caller's table whatever its columns are called."""
+"""Weighed join sides, bounded samples, and adding results to a caller's table whatever its columns are called."""
 
 from __future__ import annotations
 
@@ -29,6 +29,15 @@ def join_side(df: DataFrame, payload_bytes: Column | None = None) -> DataFrame:
     return broadcast_if_small(saved, measured["size"] or 0, row_bytes=1)
 
 
+def sample_by_hash(df: DataFrame, rows: int, size: int, *key: str) -> DataFrame:
+    """The ``size`` lowest by a hash of the unique ``key``, of a table with that many ``rows``.
+
+    Only about twice as many pass a filter first, so the final choice does not grow with the number of partitions.
+    """
+    lot, share = F.xxhash64(*key), (2 * size + 100) / max(rows, 1)
+    return df.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(size)
+
+
 def attach(df: DataFrame, name: str, key: Column, facts: DataFrame) -> DataFrame:
     """``df`` with a column ``name`` that holds the fact for its ``key``, or null.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm import text
-from shelfwise.llm.frames import join_side
+from shelfwise.llm.frames import join_side, sample_by_hash
 from shelfwise.llm.text import KeySet
 from shelfwise.llm.toxicity import cues, label_model
 from shelfwise.llm.toxicity.voters import GRADES, LEXICONS, PATTERNS, Voters, induced_lexicons
@@ -110,7 +110,7 @@ def score(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> D
 
 def _training_sample(texts: DataFrame, known: DataFrame, size: int) -> tuple[DataFrame, float | None]:
     """``text, label`` for one text of each family of near copies in the sample, and the mean of the labels."""
-    chosen_labels = join_side(known.orderBy(F.xxhash64("id")).limit(size))
+    chosen_labels = join_side(sample_by_hash(known, known.count(), size, "id"))
     drawn = checkpoint(
         texts.join(chosen_labels, "id", "left")
         .withColumn("lot", F.xxhash64("text"))
