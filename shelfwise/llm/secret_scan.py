@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import computed_once
-from shelfwise.session import checkpoint_measured
+from shelfwise.llm.frames import sample_by_hash
+from shelfwise.session import checkpoint_counted, checkpoint_measured
 
 CONTEXT_CHARS = 48
 
@@ -137,9 +138,8 @@ def train(
     empty. Without a false finding to learn from, every candidate is a secret; with only false ones, none.
     """
     distinct = labelled.where("is_secret IS NOT NULL").select(*_FINDING, F.col("is_secret").cast("double")).distinct()
-    sample, seen = checkpoint_measured(
-        distinct.orderBy(F.xxhash64(*distinct.columns)).limit(max_findings), secrets=F.avg("is_secret")
-    )
+    chosen = sample_by_hash(*checkpoint_counted(distinct), max_findings, *distinct.columns)
+    sample, seen = checkpoint_measured(chosen, secrets=F.avg("is_secret"))
     if seen["secrets"] in (None, 0, 1):
         return SecretForest((), "0D" if seen["secrets"] == 0 else "1D")
 
