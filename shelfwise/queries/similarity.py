@@ -31,11 +31,12 @@ def similar_books(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_books_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of :func:`similar_books` with a cosine of 0.1 or more, at every corpus size.
+    """All of :func:`similar_books`, for callers who could do with nearly all.
 
-    Only weaker neighbours need the search through the commonest terms, which is most of the cost.
+    The exact search already skips what cannot beat a book's fifth neighbour. A floor on the cosine would leave
+    the books without a close relative with no recommendation, so there is none.
     """
-    return by_book(nearest_neighbors(_vectors(spark, folder), NEIGHBORS, Rule(WEAK_COSINE))).select(*_RANKED)
+    return similar_books(spark, folder)
 
 
 def similar_books_stemmed(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,10 +105,9 @@ def test_approximate_pairs_are_true_and_nearly_complete(result, export):
 
 
 @for_queries(similarity.similar_books_approx)
-def test_approximate_neighbors_keep_all_strong_ones(result, export, cosines):
+def test_approximate_neighbors_are_complete_however_weak(result, export, cosines):
     places = {book_id: place for place, book_id in enumerate(plain.text_vectors(export)[0])}
-    strong = [row for row in export.sql("similar_books") if round(row["cosine"], 6) >= 0.1]
-    assert_same_rows(result, strong)
+    assert_same_rows(result, export.sql("similar_books"))
     for row in result:
         assert row["book_id"] != row["other_id"] and 1 <= row["rank"] <= 5
         assert 0 < row["cosine"] == pytest.approx(cosines[places[row["book_id"]], places[row["other_id"]]])
