@@ -27,6 +27,8 @@ from shelfwise.operators.arrays import list_column, rank_in_runs
 from shelfwise.operators.joins import lookup
 from shelfwise.session import checkpoint
 
+MIN_WORDS = 51
+
 _LAST_ID = 2**63 - 1
 _FINGERPRINT_ROWS = (
     "id bigint, text_key bigint, fingerprint bigint, around array<bigint>, "
@@ -35,25 +37,30 @@ _FINGERPRINT_ROWS = (
 
 
 def remove_repeated_runs(
-    docs: DataFrame, min_lines: int = 3, min_chars: int = 200, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    min_lines: int = 3,
+    min_chars: int = 200,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
     """``docs`` with the later occurrences of repeated runs cut from its texts, and ``removed_lines`` numbered from 0.
 
-    A run counts if it has ``min_lines`` lines or ``min_chars`` characters, so a copied paragraph goes
-    and a common greeting stays. Lines are compared without the white space at their ends. Blank lines
-    are skipped, and go with the line before them. Earlier means a lower integer id, or further up in
-    the same text; the first occurrence of a line always stays.
+    A run counts if it has ``min_lines`` lines, ``min_chars`` characters or ``min_words`` words, so a copied
+    paragraph goes and a common greeting stays. White space separates words, and lines are compared without
+    that at their ends. Blank lines are skipped, and go with the line before them. Earlier means a lower
+    integer id, or further up in the same text; the first occurrence of a line always stays.
 
     Every row is returned. Null and blank texts stay as they are, a text that is wholly repeated becomes
     blank, and texts of any length count whole. Null ids come last, and a hash of the text orders rows
     that share an id. Rows equal in id and text are one document and get the same result. Other columns
     pass through, except that one named ``removed_lines`` is replaced. No rows give no rows.
     """
-    if min_lines < 1 or min_chars < 1:
-        raise ValueError("min_lines and min_chars must be positive")
+    if min_lines < 1 or min_chars < 1 or min_words < 1:
+        raise ValueError("min_lines, min_chars and min_words must be positive")
     order = F.nvl(F.col(id_column).cast("bigint"), F.lit(_LAST_ID))
     key = [order.alias("id"), F.xxhash64(text_column).alias("text_key")]
-    select = partial(_fingerprints, min_lines=min_lines, min_chars=min_chars)
+    select = partial(_fingerprints, min_lines=min_lines, min_chars=min_chars, min_words=min_words)
     texts = in_small_batches(docs).select(*key, F.col(text_column).alias("text"))
     positions = checkpoint(texts.mapInArrow(select, _FINGERPRINT_ROWS))
     removals = join_side(_later_lines(positions, min_lines), 4 * F.size("lines"))
@@ -93,7 +100,9 @@ def _later_lines(positions: DataFrame, min_lines: int) -> DataFrame:
     )
 
 
-def _fingerprints(batches: Iterable[pa.RecordBatch], min_lines: int, min_chars: int) -> Iterator[pa.RecordBatch]:
+def _fingerprints(
+    batches: Iterable[pa.RecordBatch], min_lines: int, min_chars: int, min_words: int
+) -> Iterator[pa.RecordBatch]:
     """One row per selected line, with the hashes around it and the windows that selected it."""
     for batch in sliced(batches):
         split = pc.split_pattern(batch["text"].fill_null(""), "\n")
@@ -104,9 +113,13 @@ def _fingerprints(batches: Iterable[pa.RecordBatch], min_lines: int, min_chars:
         contents = trimmed.take(filled).cast(pa.binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxh3_64_intdigest, contents), np.uint64, len(filled)).view(np.int64)
 
+        # A line of min_chars is long enough anyway, so its words need no counting.
+        words, short = np.zeros(len(filled), np.int64), chars[filled] < min_chars
+        words[short] = pc.utf8_split_whitespace(trimmed.take(filled[short])).value_lengths().to_numpy()
+
         ends_text = np.roll(changes(owner), -1)
         with_blanks = np.where(ends_text, split.value_lengths().to_numpy()[owner], np.roll(number, -1)) - 1
-        selected, first, last = winnow(hashes, chars[filled], owner, min_lines, min_chars)
+        selected, first, last = winnow(hashes, chars[filled], owner, min_lines, min_chars, words, min_words)
         windows = pa.StructArray.from_arrays(
             [selected - first, last - selected, number[first], with_blanks[last]],
             ["back", "ahead", "first_line", "last_line"],
@@ -123,19 +136,32 @@ def _fingerprints(batches: Iterable[pa.RecordBatch], min_lines: int, min_chars:
         )
 
 
-def winnow(hashes: np.ndarray, chars: np.ndarray, owner: np.ndarray, min_lines: int, min_chars: int) -> np.ndarray:
+def winnow(
+    hashes: np.ndarray,
+    chars: np.ndarray,
+    owner: np.ndarray,
+    min_lines: int,
+    min_chars: int,
+    words: np.ndarray | None = None,
+    min_words: int = MIN_WORDS,
+) -> np.ndarray:
     """For all windows, in the order of their selected lines: that line, the first and the last.
 
     A window is long enough, and would not be without its first line or without its last.
     """
-    before = np.concatenate([[0], np.cumsum(chars)])
+    words = np.zeros_like(chars) if words is None else words
+    chars_before, words_before = (np.concatenate([[0], np.cumsum(counts)]) for counts in (chars, words))
+
+    def enough_text(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        enough_chars = chars_before[end] - chars_before[start] >= min_chars
+        return enough_chars | (words_before[end] - words_before[start] >= min_words)
+
     found = []
     for length in range(1, min_lines + 1):
         first = np.arange(len(hashes) - length + 1)
         last = first + length - 1
-        total = before[last + 1] - before[first]
-        long_enough = (total >= min_chars) | (length == min_lines)
-        tight = total - np.maximum(chars[first], chars[last]) < min_chars
+        long_enough = enough_text(first, last + 1) | (length == min_lines)
+        tight = ~(enough_text(first + 1, last + 1) & enough_text(first, last))
         last = last[long_enough & tight & (owner[first] == owner[last])]
         rightmost_minimum = last - hashes[np.subtract.outer(last, np.arange(length))].argmin(axis=1)
         found.append([rightmost_minimum, last - length + 1, last])

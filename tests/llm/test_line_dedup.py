@@ -37,14 +37,15 @@ def sample() -> list[tuple]:
     return [(doc_id, "\n".join(pick.choices(lines, k=pick.randint(1, 14)))) for doc_id in range(40)]
 
 
-def brute_force(min_lines: int, min_chars: int) -> list[tuple]:
+def brute_force(min_lines: int, min_chars: int, min_words: int = 51) -> list[tuple]:
     seen, expected = set(), []
     for doc_id, text in sample():
         lines, removed = text.split("\n"), set()
         for start in range(len(lines)):
             for end in range(start + 1, len(lines) + 1):
                 run = tuple(lines[start:end])
-                if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars):
+                wordy = len(" ".join(run).split()) >= min_words
+                if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars or wordy):
                     removed.update(range(start, end))
                 seen.add(run)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
@@ -72,6 +73,20 @@ def test_hand_worked_and_odd_rows(found):
     assert as_tuples(found["cases"].result(), "doc_id", "text", "lines_0") == as_tuples(expected)
 
 
+def test_a_run_of_over_fifty_words_goes_however_few_its_characters(spark):
+    one_line, two_lines, fifty = "a " * 51, "b\t" * 25 + "\n" + "c\u2003" * 26, "d  " * 50
+    texts = [f"{run}\nend {copy}{place}" for copy in "xy" for place, run in enumerate([one_line, two_lines, fifty])]
+    left = remove_repeated_runs(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row["text"] for row in left] == [*texts[:3], "end y0", "end y1", texts[5]]
+
+
+@pytest.mark.parametrize(("min_lines", "min_chars", "min_words"), [(5, 9, 3), (4, 26, 5)])
+def test_lines_characters_and_words_each_make_a_run_long(spark, min_lines, min_chars, min_words):
+    left = remove_repeated_runs(documents(spark, sample()), min_lines, min_chars, min_words=min_words)
+    rows = map(tuple, left.select("doc_id", "text", "removed_lines").collect())
+    assert as_tuples(rows) == as_tuples(brute_force(min_lines, min_chars, min_words))
+
+
 def test_no_rows(found):
     assert found["no_rows"].result() == []
 
