@@ -7,6 +7,8 @@ whatever the length of a document, a partition sees the document as overlapping
 largest size. Each partition takes as many hash functions as its bound needs. An item that agrees with
 a window in any of them is a candidate, and is verified against the exact shingles of the whole document.
 
+An item shorter than a shingle is looked up exactly among the document's runs of as many words as it has.
+
 Documents are searched where they lie; only the hits are shuffled.
 """
 
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.frames import attach, join_side
-from shelfwise.llm.text import KeySet, Lists, folded_bytes, in_small_batches, shingles, sliced, words
+from shelfwise.llm.text import KeySet, Lists, Words, folded_bytes, in_small_batches, shingles, sliced, words
 from shelfwise.operators.arrays import expand_ranges
 from shelfwise.operators.joins import union_all
 from shelfwise.session import checkpoint
@@ -51,9 +53,9 @@ def mark_leaks(
     broadcast and costs one pass over the documents.
 
     Every row is returned and judged by its whole text alone, so ids may be null or repeated. Null and blank
-    texts contain nothing and are contained nowhere. An item of fewer than ``width`` words is found only
-    in a text of just those words. Repeated items count once, and an ``item_id`` may be null. Other columns
-    pass through, except that one named ``leaks`` is replaced. Either table may be empty.
+    texts contain nothing and are contained nowhere. An item of fewer than ``width`` words is found in every
+    text that has all its words in a row. Repeated items count once, and an ``item_id`` may be null. Other
+    columns pass through, except that one named ``leaks`` is replaced. Either table may be empty.
     """
     if width < 1 or not 0 < threshold <= 1 or not 0 < miss_rate < 1:
         raise ValueError("width must be positive, and threshold and miss_rate between 0 and 1")
@@ -128,15 +130,41 @@ class _SizePartition:
         return np.unique(self.holders.take(keys, self.first_holder).values)
 
 
+class _ShortItems:
+    """The items of just ``width`` words, as a table from their only shingle to items."""
+
+    def __init__(self, sets: Lists, members: np.ndarray, width: int):
+        keys = sets.take(members).values
+        self.width = width
+        self.known = KeySet(keys)
+        self.holders = Lists(np.unique(keys, return_counts=True)[1], members[np.argsort(keys)])
+        self.first_holder = self.holders.starts()
+
+    def matches(self, text_words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the item of every pair in which one holds the other, each pair once."""
+        texts = shingles(text_words, self.width)
+        found, key = self.known.find(texts.values)
+        n_keys = len(self.known.keys)
+        rows, keys = np.divmod(np.unique(texts.owners()[found] * n_keys + key), n_keys)
+        items = self.holders.take(keys, self.first_holder)
+        return rows.repeat(items.sizes), items.values
+
+
 class _ItemIndex:
-    """One block of items: their exact shingle sets, and their signatures by size."""
+    """One block of items: their exact shingle sets, their signatures by size, and the short ones by length."""
 
     def __init__(self, items: pa.Table, width: int, threshold: float, miss_rate: float):
         self.width, self.threshold = width, threshold
         self.item_keys = items["item_key"].to_numpy()
-        self.sets = shingles(words(folded_bytes(items["text"].combine_chunks())), width).as_sets()
+        item_words = words(folded_bytes(items["text"].combine_chunks()))
+        self.sets = shingles(item_words, width).as_sets()
         self.set_starts = self.sets.starts()
-        filled = np.flatnonzero(self.sets.sizes)
+        self.short = [
+            _ShortItems(self.sets, np.flatnonzero(item_words.counts == count), count)
+            for count in np.unique(item_words.counts).tolist()
+            if 0 < count < width
+        ]
+        filled = np.flatnonzero(item_words.counts >= width)
         size_bits = np.ceil(np.log2(self.sets.sizes[filled])).astype(int).clip(min=_SMALLEST_STRIDE_BITS)
         self.partitions = [
             _SizePartition(self.sets, filled[size_bits == bits], 2**bits, threshold, miss_rate)
@@ -144,8 +172,14 @@ class _ItemIndex:
         ]
 
     def search(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        texts = shingles(words(folded_bytes(batch["text"])), self.width)
+        text_words = words(folded_bytes(batch["text"]))
+        texts = shingles(text_words, self.width)
         starts, text_keys = texts.starts(), batch["text_key"].to_numpy()
+        for short in self.short:
+            rows, items = short.matches(text_words)
+            if len(rows):
+                columns = [text_keys[rows], self.item_keys[items], np.ones(len(rows))]
+                yield pa.record_batch(columns, ["text_key", "item_key", "containment"])
         for partition in self.partitions:
             for row, keys in partition.agreements(texts):
                 items = partition.items_with(keys)

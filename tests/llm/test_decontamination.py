@@ -31,14 +31,15 @@ DOCS, ITEMS = sample()
 
 
 def brute_force() -> list[tuple]:
-    def shingles(text: str | None) -> set:
-        return shingle_set(re.findall("[a-z]+", (text or "").lower()), 5)
+    def shingles(text: str | None, width: int = 5) -> set:
+        return shingle_set(re.findall("[a-z]+", (text or "").lower()), width)
 
-    def leaks(held: set) -> list[tuple]:
+    def leaks(document: str | None) -> list[tuple]:
+        held = set().union(*(shingles(document, width) for width in range(1, 6)))
         shares = {(item_id, len(wanted & held) / len(wanted)) for item_id, text in ITEMS if (wanted := shingles(text))}
         return as_tuples(share for share in shares if share[1] >= 0.8)
 
-    return [(doc_id, leaks(shingles(text)), "junk") for doc_id, text in DOCS]
+    return [(doc_id, leaks(text), "junk") for doc_id, text in DOCS]
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +62,22 @@ def test_leaks_equal_those_of_all_pairs(found, run):
     assert 20 < sum(bool(leaks) for _, leaks, _ in rows) < len(rows) - 15
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_texts(spark):
+    items = ["zebra", "red fox", "Red, FOX!", "one two three", "north south east west"]
+    cases = [
+        ("Zebra, said the keeper, and once more: zebra", [0]),
+        ("the quick red fox counts one two three", [1, 2, 3]),
+        ("we went north south east west and home", [4]),
+        ("north south east", []),
+        ("zebras count one two and three in red", []),
+        ("fox red", []),
+        (None, []),
+    ]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    marked = mark_leaks(docs, frame(spark, enumerate(items), "item_id bigint, text string")).orderBy("doc_id")
+    assert [row["leaks"] for row in marked.collect()] == [[(item, 1.0) for item in held] for _, held in cases]
+
+
 def test_empty_tables(found):
     assert [row["leaks"] for row in found["no_items"].result()] == [[]] * len(DOCS)
     assert found["no_documents"].result() == []
