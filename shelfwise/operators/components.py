@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import broadcast_if_small, lookup
 from shelfwise.session import checkpoint, checkpoint_counted
 
-EDGES_PER_TASK = 2_000_000
-
 
 def join_sets(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Merge the sets of ``left[i]`` and ``right[i]``. ``roots`` maps each element to the lowest of its set."""
@@ -26,38 +23,39 @@ def join_sets(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndar
             roots = higher
 
 
-def connected_components(
-    edges: DataFrame, n_edges: int | None = None, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def connected_components(edges: DataFrame, n_edges: int | None = None) -> DataFrame:
     """``id, component`` for the vertices that the edges ``id, other_id`` join to another one.
 
     A component is named by its lowest id. If the edges have an integer ``layer``, each layer is a
     graph of its own, and all are solved together. ``n_edges`` says that they are saved and counted already.
 
-    The graph is contracted until it is counted to fit one task. Each step merges every vertex into
-    its neighbour with the lowest hash (randomised contraction, Bögeholz et al. 2020), which is
+    The graph is contracted until no edge is left, so no task has to hold it. Each step merges every vertex
+    into its neighbour with the lowest hash (randomised contraction, Bögeholz et al. 2020), which is
     expected to remove a fixed share of the vertices whatever the shape, long chains included.
     """
     if "layer" not in edges.columns:
-        return connected_components(edges.withColumn("layer", F.lit(0)), n_edges, edges_per_task).drop("layer")
+        return connected_components(edges.withColumn("layer", F.lit(0)), n_edges).drop("layer")
 
-    edges = edges.select("layer", "id", "other_id").where("id != other_id")
+    edges = edges.selectExpr("int(layer) AS layer", "bigint(id) AS id", "bigint(other_id) AS other_id")
+    edges = edges.where("id != other_id")
     edges, remaining = checkpoint_counted(edges) if n_edges is None else (edges, n_edges)
-    merges = []
-    while remaining > edges_per_task:
-        merges.append(checkpoint(_choose_leaders(edges, seed=len(merges))))
-        edges, remaining = checkpoint_counted(_contract(edges, merges[-1]))
+    if not remaining:
+        return edges.withColumnRenamed("other_id", "component")
 
-    labels = edges.groupBy("layer").applyInArrow(_label_small_graph, "layer int, id bigint, component bigint")
-    if not merges:
-        return checkpoint(labels)
+    merges = []
+    while remaining:
+        merges.append(checkpoint_counted(_choose_leaders(edges, seed=len(merges))))
+        edges, remaining = checkpoint_counted(_contract(edges, broadcast_if_small(*merges[-1])))
 
     # Following the merges backwards names each component after some member; its lowest id replaces that.
-    for leaders in reversed(merges):
-        followed = lookup(leaders, labels.withColumnRenamed("id", "leader"), ["layer", "leader"], "left")
-        labels = checkpoint(followed.selectExpr("layer", "id", "coalesce(component, leader) AS component"))
-    lowest = labels.groupBy("layer", "component").agg(F.min("id").alias("lowest"))
-    return checkpoint(lookup(labels, lowest, ["layer", "component"]).selectExpr("layer", "id", "lowest AS component"))
+    labels, n_labels = merges.pop()
+    for leaders, n_leaders in reversed(merges):
+        later = broadcast_if_small(labels.toDF("layer", "leader", "later"), n_labels)
+        followed = lookup(leaders, later, ["layer", "leader"], "left")
+        labels, n_labels = followed.selectExpr("layer", "id", "coalesce(later, leader) AS leader"), n_leaders
+    labels = checkpoint(labels) if merges else labels
+    lowest = labels.groupBy("layer", "leader").agg(F.min("id").alias("component"))
+    return checkpoint(lookup(labels, lowest, ["layer", "leader"]).select("layer", "id", "component"))
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -75,11 +73,3 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         .selectExpr("layer", "least(leader, moved) AS id", "greatest(leader, moved) AS other_id")
         .distinct()
     )
-
-
-def _label_small_graph(edges: pa.Table) -> pa.Table:
-    ends = np.concatenate([edges["id"].to_numpy(), edges["other_id"].to_numpy()])
-    ids, positions = np.unique(ends, return_inverse=True)
-    roots = join_sets(np.arange(len(ids)), *np.split(positions, 2))
-    layer = np.full(len(ids), edges["layer"][0].as_py(), dtype=np.int32)
-    return pa.table({"layer": layer, "id": ids, "component": ids[roots]})

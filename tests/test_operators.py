@@ -5,6 +5,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from shelfwise.functions.words import normalize
@@ -22,11 +23,25 @@ def test_components_of_a_graph_too_large_for_one_task(spark):
     chain = random.Random(1).sample(range(300), 300)
     edges = [(0, a, b) for a, b in zip(chain, chain[1:])] + [(0, 1000 + n, 999) for n in range(150)]
     edges += [(0, 5000, 5000), (1, 7, 1000), (1, 1000, 7)]
-    found = connected_components(spark.createDataFrame(edges, "layer int, id long, other_id long"), edges_per_task=30)
+    found = connected_components(spark.createDataFrame(edges, "layer int, id long, other_id long"))
     expected = {(0, n, 0) for n in chain} | {(0, n, 999) for n in range(999, 1150)} | {(1, 7, 7), (1, 1000, 7)}
     assert tuples_of(found) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize(
+    ("edges", "n_edges", "expected"),
+    [
+        ([(3, 2), (2, 1), (4, 3), (8, 9), (5, None)], None, [(1, 1), (2, 1), (3, 1), (4, 1), (8, 8), (9, 8)]),
+        ([(5, 5)], 1, []),
+        ([], None, []),
+    ],
+)
+def test_even_a_small_graph_is_not_gathered_in_one_group(spark, monkeypatch, edges, n_edges, expected):
+    monkeypatch.setattr(GroupedData, "applyInArrow", lambda *_: pytest.fail("One task got the whole graph."))
+    found = connected_components(spark.createDataFrame(edges, "id long, other_id long"), n_edges)
+    assert tuples_of(found) == expected
+
+
 def test_numbering_has_no_gaps_across_partitions(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered = number_rows(spark.range(500).selectExpr("-id AS key"), ["key"], "number", after=10)
