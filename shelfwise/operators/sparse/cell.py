@@ -10,7 +10,6 @@ all. The products that it has read then fall short of a cosine by less than the
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +36,9 @@ _PRODUCTS_AT_ONCE = 100_000
 # Multiplying out a pair takes about as long as reading this many postings.
 _PAIR_COST = 24
 
+_LOW_BITS = 2**32 - 1
+_LISTS = ("terms", "weights", "owned", "excluded")
+
 
 class Candidates(NamedTuple):
     """Pairs of a probe and a stock row, sorted, with bounds on their cosine."""
@@ -47,118 +49,193 @@ class Candidates(NamedTuple):
     at_most: np.ndarray
 
 
-class _Entries:
-    """The entries of vectors with numbered terms, by vector and term. Terms numbered -1 are dropped."""
+class _Keyed:
+    """The entries of some vectors, sorted by a ``key`` that has the row in its high bits and the term in the low."""
+
+    def __init__(self, key: np.ndarray, weight: np.ndarray, size: np.ndarray):
+        self.key, self.weight, self.size, self.start = key, weight, size, np.cumsum(size) - size
+
+    def shared_with(self, other: _Keyed, own_rows: np.ndarray, other_rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each term that a pair of rows shares: the number of the pair, and the entry on either side."""
+        pair, entry = expand_ranges(self.start[own_rows], self.size[own_rows])
+        wanted = ((other_rows - own_rows) << 32)[pair] + self.key[entry]
+        place = np.searchsorted(other.key[:-1], wanted)
+        found = np.flatnonzero(other.key[place] == wanted)
+        return pair[found], entry[found], place[found]
+
+
+class _Entries(_Keyed):
+    """The entries of a few vectors with numbered terms. Terms numbered -1 are dropped."""
 
     def __init__(self, rows: pa.RecordBatch):
         row, term = flattened(rows, "terms")
         order = np.argsort(row << 32 | term, kind="stable")[np.count_nonzero(term < 0) :]
-        self.rows, self.row, self.term = rows, row[order], term[order]
-        self.key, self.weight = self.row << 32 | self.term, rows["weights"].flatten().to_numpy()[order]
-        self.size = np.bincount(self.row, minlength=rows.num_rows)
-        self.start = np.cumsum(self.size) - self.size
-        self.reach = np.sqrt(self.running_sum(self.weight**2) + 1e-9)
-
-    def running_sum(self, amounts: np.ndarray) -> np.ndarray:
-        total = np.cumsum(amounts)
-        return total - (total - amounts)[self.start[self.row]]
-
-    def prefix_hashes(self) -> np.ndarray:
-        """For each entry, a 64-bit hash of its vector up to there."""
-        mixed = (np.rint(self.weight * 2.0**40).astype(np.int64) + (self.term << 41)).astype(np.uint64)
-        for _ in range(3):
-            mixed ^= mixed >> np.uint64(31)
-            mixed *= HASH_MULTIPLIER
-        return self.running_sum(mixed)
+        self.rows, self.row, self.term = rows, row[order], term[order].astype(np.int64)
+        weight = rows["weights"].flatten().to_numpy()[order]
+        super().__init__(self.row << 32 | self.term, weight, np.bincount(self.row, minlength=rows.num_rows))
+        self.reach = np.sqrt(_running_sums(weight**2, self.start[self.row]) + 1e-9)
 
     def row_sums(self, amounts: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, amounts, len(self.size))
 
-    def shared_with(self, other: _Entries, own_rows: np.ndarray, other_rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each term that a pair of rows shares: the number of the pair, and the entry on either side."""
-        pair, entry = expand_ranges(self.start[own_rows], self.size[own_rows])
-        wanted = (other_rows << 32)[pair] | self.term[entry]
-        place = np.searchsorted(other.key[:-1], wanted)
-        found = np.flatnonzero(other.key[place] == wanted)
-        return pair[found], entry[found], place[found]
 
+def _running_sums(amounts: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each place, the sum of the amounts from its ``first`` place up to there."""
+    total = np.cumsum(amounts)
+    return total - (total - amounts)[first]
 
-class _Postings:
-    """The ``posted`` entries of a stock, by term and falling reach."""
 
-    def __init__(self, items: _Entries, posted: np.ndarray):
-        key = self._key(items.term, items.reach)
-        entry = np.flatnonzero(posted)[np.argsort(key[posted])]
-        self.key, self.item, self.weight = key[entry], items.row[entry], items.weight[entry]
-        self.size = np.bincount(items.term[posted], minlength=items.term.max() + 1)
-        self.start = np.cumsum(self.size) - self.size
-        self.unposted_reach = np.zeros(items.rows.num_rows)
-        np.maximum.at(self.unposted_reach, items.row[~posted], items.reach[~posted])
+class _Items(_Keyed):
+    """The entries of a whole stock with numbered terms, in id order. ``rows`` keeps its other columns.
+
+    They are worked on in portions, as temporary arrays over all of them would take several times their memory.
+    """
+
+    def __init__(self, stock: pa.RecordBatch):
+        by_id = pc.sort_indices(stock["id"]).to_numpy()
+        size = stock["terms"].value_lengths().to_numpy()[by_id].astype(np.int64)
+        super().__init__(np.empty(size.sum(), np.int64), np.empty(size.sum()), size)
+        self.rows = stock.select([name for name in stock.column_names if name not in _LISTS]).take(by_id)
+        self.reach = np.empty(len(self.key), np.float32)
+        self.owned = np.full(len(self.key), "owned" not in stock.column_names)
+        for part, own in self._portions():
+            entries = _Entries(stock.take(by_id[part]))
+            self.key[own], self.weight[own] = entries.key + (part.start << 32), entries.weight
+            self.reach[own] = np.nextafter(entries.reach.astype(np.float32), np.inf)
+            if "owned" in stock.column_names:
+                row, term = flattened(entries.rows, "owned")
+                self.owned[own][np.searchsorted(entries.key, row << 32 | term)] = True
+
+    def _portions(self) -> Iterator[tuple[slice, slice]]:
+        """Runs of rows, each with the run of their entries."""
+        for part in portions(self.size, _PRODUCTS_AT_ONCE):
+            yield part, slice(self.start[part.start], self.start[part.start] + self.size[part].sum())
+
+    def prefix_hashes(self) -> np.ndarray:
+        """For each entry, a 64-bit hash of its vector up to there."""
+        hashes = np.empty(len(self.key), np.uint64)
+        for _, own in self._portions():
+            row, term = self.key[own] >> 32, self.key[own] & _LOW_BITS
+            mixed = (np.rint(self.weight[own] * 2.0**40).astype(np.int64) + (term << 41)).astype(np.uint64)
+            for _ in range(3):
+                mixed ^= mixed >> np.uint64(31)
+                mixed *= HASH_MULTIPLIER
+            hashes[own] = _running_sums(mixed, self.start[row] - own.start)
+        return hashes
+
+    def by_term(self, chosen: np.ndarray) -> np.ndarray:
+        """The places of the ``chosen`` entries, by term and falling reach."""
+        key = self.key << 32
+        # Positive numbers sort as their bits do.
+        key -= self.reach.view(np.int32)
+        key[~chosen] = np.iinfo(np.int64).max
+        return np.argsort(key)[: np.count_nonzero(chosen)]
 
-    @staticmethod
-    def _key(term: np.ndarray, reach: np.ndarray) -> np.ndarray:
-        return term << 32 | ((2 - np.clip(reach, 0, 2)) * 2**30).astype(np.int64)
+
+class _Postings:
+    """The ``posted`` entries of a stock, by term and falling reach.
+
+    They only bound cosines, for which single precision will do: its error is far below ``SLACK``.
+    """
+
+    def __init__(self, items: _Items, posted: np.ndarray, n_terms: int):
+        entries = items.by_term(posted)
+        self.item, self.weight, self.reach = (np.empty(len(entries), kind) for kind in ("int32", "float32", "float32"))
+        self.size = np.zeros(n_terms, np.int64)
+        for start in range(0, len(entries), _PRODUCTS_AT_ONCE):
+            part = slice(start, start + _PRODUCTS_AT_ONCE)
+            entry, key = entries[part], items.key[entries[part]]
+            self.item[part], self.weight[part], self.reach[part] = key >> 32, items.weight[entry], items.reach[entry]
+            np.add.at(self.size, key & _LOW_BITS, 1)
+        self.start = np.cumsum(self.size) - self.size
+        self.unposted_reach = np.zeros(len(items.size), np.float32)
+        filled = items.size > 0
+        self.unposted_reach[filled] = np.maximum.reduceat(items.reach * ~posted, items.start[filled])
 
     def depths(self, probes: _Entries, cutoff: np.ndarray) -> np.ndarray:
         """For each entry of the probes, the number of postings whose reach, times its own, is above ``cutoff``."""
         least = cutoff[probes.row] / probes.reach
-        first, last = self.start[probes.term], self._key(probes.term, least)
-        depth = self.size[probes.term] * (least <= 1 + SLACK)
-        cut = np.flatnonzero((depth > 0) & (self.key[first + depth - 1] > last))
-        depth[cut] = np.searchsorted(self.key, last[cut], side="right") - first[cut]
+        first, depth = self.start[probes.term], self.size[probes.term] * (least <= 1 + SLACK)
+        cut = np.flatnonzero((depth > 0) & (self.reach[first + depth - 1] < least))
+        # A binary search of all these lists at once, for the first posting that falls short. The last one does.
+        least, short, last = least[cut], first[cut], first[cut] + depth[cut] - 1
+        for bit in reversed(range(int(depth[cut].max(initial=0)).bit_length())):
+            short += (self.reach[np.minimum(short + (2**bit - 1), last)] >= least) * 2**bit
+        depth[cut] = short - first[cut]
         return depth
 
 
 class Cell:
-    """A stock of vectors in id order. With a column ``owned``, only those terms of a vector get postings."""
+    """A stock of vectors in id order. With a column ``owned``, only those terms of a vector get postings.
+
+    Nothing in a cell may refer back to it. Workers are reused and seldom collect cycles, so cells would pile up.
+    """
 
     def __init__(self, stock: pa.Table):
-        stock = stock.sort_by("id").combine_chunks().to_batches()[0]
-        terms = stock["terms"].flatten().dictionary_encode()
-        divided = "owned" in stock.column_names
-        if divided:
-            # Cells that divide the terms among them must agree on the order, so there the terms are ranks already.
-            order = np.argsort(terms.dictionary)
-        else:
-            total_weight = np.bincount(terms.indices, stock["weights"].flatten())
-            order = np.lexsort((rounded(total_weight), -np.bincount(terms.indices)))
-        self.vocabulary = terms.dictionary.take(order)
-        self.items = _Entries(with_elements(stock, "terms", np.argsort(order)[terms.indices]))
-        self.bonus = values(stock, "bonus", 0.0)
-        self.owned = np.full(len(terms), not divided)
-        if divided:
-            row, term = flattened(_numbered(stock, "owned", self.vocabulary), "owned")
-            self.owned[np.searchsorted(self.items.key, row << 32 | term)] = True
-        self.postings = cache(self._postings)
-
-    def _postings(self, rivals: int | None) -> _Postings:
+        stock = stock.combine_chunks().to_batches()[0]
+        self.vocabulary = _from_common_to_rare(stock)
+        for column in {"terms", "owned"}.intersection(stock.column_names):
+            stock = _numbered(stock, column, self.vocabulary)
+        pa.default_memory_pool().release_unused()
+        self.items = _Items(stock)
+        self.bonus, self.owned = values(self.items.rows, "bonus", 0.0), self.items.owned
+        self._postings: dict[int | None, _Postings] = {}
+
+    def postings(self, rivals: int | None) -> _Postings:
         """An entry is left out if ``rivals`` better vectors are the same up to it, so copies are not all scored."""
-        posted = self.owned.copy()
-        if rivals is not None:
-            prefix = self.items.prefix_hashes()
-            ordered = np.sort(prefix)
-            frequent = pa.array(ordered[rivals:][ordered[rivals:] == ordered[:-rivals]])
-            entry = np.flatnonzero(posted & pc.is_in(prefix, frequent))
-            entry = entry[np.lexsort((-self.bonus[self.items.row[entry]], prefix[entry]))]
-            bonus, place = self.bonus[self.items.row[entry]], rank_in_runs(prefix[entry])
-            late = np.flatnonzero(place >= rivals)
-            # Rivals win by their lower ids on an equal bonus, or by more of it than rounding can take away.
-            tied, lead = bonus[late - rivals] == bonus[late], bonus[late - place[late] + rivals - 1] - bonus[late]
-            posted[entry[late[tied | (lead > SLACK)]]] = False
-        return _Postings(self.items, posted)
+        if rivals not in self._postings:
+            posted = self.owned.copy()
+            if rivals is not None:
+                posted[self._outdone(rivals)] = False
+            pa.default_memory_pool().release_unused()
+            self._postings[rivals] = _Postings(self.items, posted, len(self.vocabulary))
+        return self._postings[rivals]
+
+    def _outdone(self, rivals: int) -> np.ndarray:
+        prefix = self.items.prefix_hashes()
+        entry = np.flatnonzero(self.owned & pc.is_in(prefix, _more_often_than(rivals, prefix)))
+        prefix, bonus = prefix[entry], self.bonus[self.items.key[entry] >> 32]
+        order = np.lexsort((-bonus, prefix))
+        bonus, place = bonus[order], rank_in_runs(prefix[order])
+        late = np.flatnonzero(place >= rivals)
+        # Rivals win by their lower ids on an equal bonus, or by more of it than rounding can take away.
+        tied, lead = bonus[late - rivals] == bonus[late], bonus[late - place[late] + rivals - 1] - bonus[late]
+        return entry[order[late[tied | (lead > SLACK)]]]
 
     def probe_groups(self, batches: Batches, k: int | None = None) -> Iterator[Probes]:
         """The probes in small groups. With ``k``, no more than that many matches of each are wanted."""
         for batch in batches:
             batch = _numbered(_numbered(batch, "terms", self.vocabulary), "excluded", self.items.rows["id"])
-            batch = batch.take(pc.sort_indices(batch["excluded"].value_lengths()))
-            for part in portions(batch["terms"].value_lengths().to_numpy() + 4, _ENTRIES_AT_ONCE):
-                yield Probes(self, batch[part], k)
+            order = pc.sort_indices(batch["excluded"].value_lengths()).to_numpy()
+            for part in portions(batch["terms"].value_lengths().to_numpy()[order] + 4, _ENTRIES_AT_ONCE):
+                yield Probes(self, batch.take(order[part]), k)
+
+
+def _from_common_to_rare(stock: pa.RecordBatch) -> pa.Array:
+    """The distinct terms of a stock."""
+    if "owned" in stock.column_names:
+        # Cells that divide the terms among them must agree on the order, so there the terms are ranks already.
+        return stock["terms"].flatten().unique().sort()
+    terms = stock["terms"].flatten().dictionary_encode()
+    total_weight = np.bincount(terms.indices, stock["weights"].flatten())
+    return terms.dictionary.take(np.lexsort((rounded(total_weight), -np.bincount(terms.indices))))
+
+
+def _more_often_than(times: int, hashes: np.ndarray) -> pa.Array:
+    ordered = np.sort(hashes)
+    return pa.array(ordered[times:][ordered[times:] == ordered[:-times]]).unique()
 
 
 def _numbered(rows: pa.RecordBatch, column: str, known: pa.Array) -> pa.RecordBatch:
-    """Replace each element of a list column by its place in ``known``, or by -1."""
-    return with_elements(rows, column, pc.index_in(rows[column].flatten(), known).fill_null(-1).cast(pa.int64()))
+    """Replace each element of a list column by its place in ``known``, or by -1.
+
+    It is the elements that go into a hash table, since a batch has far fewer distinct ones than a cell.
+    """
+    elements = rows[column].flatten().dictionary_encode(null_encoding="encode")
+    code = pc.index_in(known, elements.dictionary).fill_null(-1).to_numpy()
+    place = np.full(len(elements.dictionary), -1, np.int32)
+    place[code[code >= 0]] = np.flatnonzero(code >= 0)
+    return with_elements(rows, column, pc.take(place, elements.indices))
 
 
 class Probes(_Entries):

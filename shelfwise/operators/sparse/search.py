@@ -19,6 +19,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -119,8 +120,7 @@ def reduce_pairs(
     """
 
     def kernel(stock: pa.Table, batches: Batches) -> Batches:
-        for pairs in scoring.close_pairs(rule, stock, batches):
-            yield from emit(pairs)
+        return chain.from_iterable(map(emit, scoring.close_pairs(rule, stock, batches)))
 
     vectors = _apart_from_themselves(vectors, details)
     if limits.need_index(vectors):

@@ -73,12 +73,15 @@ def _run_tiles(
     ).drop("slices")
 
     def run(batches: Batches) -> Batches:
-        stocked, held = None, None
-        for (*tile, side), runs in groupby(_runs(batches), key=lambda keyed: keyed[0]):
+        held = {}
+        for (cell, share, side), runs in groupby(_runs(batches), key=lambda keyed: keyed[0]):
             if side == 0:
-                stocked, held = tile, pa.Table.from_batches(batch.select(stock_columns) for _, batch in runs)
-            elif tile == stocked:
-                yield from kernel(held.combine_chunks(), (batch.select(probe_columns) for _, batch in runs))
+                parts = (batch.select(stock_columns) for _, batch in runs)
+                held = {(cell, share): pa.Table.from_batches(parts).combine_chunks()}
+            elif (cell, share) in held:
+                # The kernel gets the only reference to the stock, and so can free it once it has its own form of it.
+                yield from kernel(held.pop((cell, share)), (batch.select(probe_columns) for _, batch in runs))
+            pa.default_memory_pool().release_unused()
 
     return distribute(rows).sortWithinPartitions("cell", "slice", "side").mapInArrow(run, schema)
 
