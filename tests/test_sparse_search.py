@@ -172,3 +172,25 @@ def test_one_cell_of_random_vectors_with_many_ties(seed):
     expected = ranking((0.8 * cosines + bonuses) * matching, cosines)
     assert_same_rows(*(pick(rows, "id", "other_id", "cosine") for rows in (best, expected)))
     assert sum(len(pairs.probe) for pairs in scoring.close_pairs(rule, cell, iter(cell.to_batches()))) == matching.sum()
+
+
+def series_sample() -> np.ndarray:
+    """Twenty series of twelve texts, each with two names of its series and about twenty light common words."""
+    random = np.random.default_rng(7)
+    names = np.repeat(np.repeat(np.eye(20), 12, axis=0), 2, axis=1) * random.integers(5, 20, (SIZE, 40))
+    names[::7] = 0
+    return np.hstack([names, random.random((SIZE, 100)) < 0.2])
+
+
+def test_queries_enter_several_cells_with_a_score_to_beat_and_lose_no_match(spark, monkeypatch):
+    weights, visitors, match = series_sample(), [], search.match_in_all_cells
+    items = Vectors.of_texts(entries(spark, weights, "id bigint, term string, weight double"))
+    parts = entries(spark, SCORES, "id bigint, other_id bigint, factor double").replace(-1, None, "factor")
+    monkeypatch.setattr(search, "match_in_all_cells", lambda rows, *rest: visitors.append(rows) or match(rows, *rest))
+    rows = rows_of(search.closest_to_sums(parts, items, 5, Limits(entries_per_cell=1000)))
+
+    units = weights / np.linalg.norm(weights, axis=1, keepdims=True)
+    sums = SCORES.clip(0) @ units
+    cosines = sums @ units.T / np.linalg.norm(sums, axis=1, keepdims=True).clip(1e-9)
+    assert_same_rows(ranked(rows), ranking(cosines * (SCORES == 0), cosines))
+    assert visitors[-1].where("floor > 0.4").count() > len(SCORES) / 2
