@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from shelfwise.operators.arrays import list_column
-from shelfwise.operators.sparse import scoring
+from shelfwise.operators.sparse import scoring, vectors
 from shelfwise.operators.sparse.scoring import Rule
 
 ROWS, WIDTH = 40_000, 25
@@ -43,3 +43,8 @@ def test_top_k_searches_in_a_row_hold_one_cell_at_a_time(stock, bytes_per_entry)
         assert sum(map(len, scoring.best_matches(Rule(), 5, stock, iter(stock[:10].to_batches())))) == 50
     held, peak = bytes_per_entry()
     assert held < 2 and peak < 64
+
+
+def test_a_batch_of_long_sums_is_added_up_in_portions(stock, bytes_per_entry):
+    assert sum(len(batch["terms"].flatten()) for batch in vectors._add_up(stock.to_batches())) == ROWS * WIDTH
+    assert bytes_per_entry()[1] < 24
