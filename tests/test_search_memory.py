@@ -48,3 +48,10 @@ def test_top_k_searches_in_a_row_hold_one_cell_at_a_time(stock, bytes_per_entry)
 def test_a_batch_of_long_sums_is_added_up_in_portions(stock, bytes_per_entry):
     assert sum(len(batch["terms"].flatten()) for batch in vectors._add_up(stock.to_batches())) == ROWS * WIDTH
     assert bytes_per_entry()[1] < 24
+
+
+def test_pair_searches_in_a_row_hold_one_cell_at_a_time(stock, bytes_per_entry):
+    for _ in range(3):
+        assert sum(len(pairs.probe) for pairs in scoring.close_pairs(Rule(0.05), stock, iter(stock[:10].to_batches())))
+    held, peak = bytes_per_entry()
+    assert held < 2 and peak < 64
