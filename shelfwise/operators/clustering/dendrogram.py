@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.components import connected_components
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import broadcast_if_tiny, lookup
 from shelfwise.operators.ranking import number_rows
 from shelfwise.session import checkpoint
 
@@ -35,18 +35,19 @@ def dendrogram(
     count = ranked.count()
     halvings = max(math.ceil(math.log2(count / edges_per_piece)), 1)
     band = f"rank DIV {math.ceil(count / 2**halvings)} AS band"
+    masses = broadcast_if_tiny(masses, masses.count())
     ends = lookup(ranked.selectExpr("rank", "distance", band, "explode(array(id, other_id)) AS id"), masses, "id")
     ends = checkpoint(ends.selectExpr("rank", "distance", "band", "id", "mass AS size", "CAST(NULL AS bigint) AS node"))
     for level in reversed(range(halvings)):
-        ends = checkpoint(_after_first_halves(ends, level))
+        ends = checkpoint(_after_first_halves(ends, level, count))
 
     merges = checkpoint(ends.groupBy("band").applyInArrow(_merge_band, _MERGES))
     parents = merges.selectExpr("explode(nodes) AS id", "id AS parent", "formed AS ends")
-    nodes = merges.select("id", "size", "formed").join(parents, "id", "left")
+    nodes = merges.select("id", "size", "formed").join(broadcast_if_tiny(parents, count), "id", "left")
     return checkpoint(nodes), merges.selectExpr("explode(leaves) AS id", "id AS parent")
 
 
-def _after_first_halves(ends: DataFrame, level: int) -> DataFrame:
+def _after_first_halves(ends: DataFrame, level: int, n_edges: int) -> DataFrame:
     """In each run of ``2 ** (level + 1)`` bands, give the second half the groups that the first one leaves."""
     halves = ends.selectExpr("*", f"int(shiftright(band, {level + 1})) AS layer", f"getbit(band, {level}) = 1 AS late")
     early = halves.where("NOT late")
@@ -54,12 +55,13 @@ def _after_first_halves(ends: DataFrame, level: int) -> DataFrame:
     touched = checkpoint(
         early.groupBy("layer", "id")
         .agg(F.max("size").alias("size"), F.max("rank").alias("node"))
-        .join(connected_components(links), ["layer", "id"], "left")
+        .join(broadcast_if_tiny(connected_components(links), n_edges), ["layer", "id"], "left")
         .withColumn("component", F.coalesce("component", "id"))
     )
     grown = F.struct(F.col("component").alias("id"), F.sum("size").alias("size"), F.max("node").alias("node"))
-    groups = lookup(touched, touched.groupBy("layer", "component").agg(grown.alias("grown")), ["layer", "component"])
-    moved = lookup(halves, groups.selectExpr("layer", "id", "true AS late", "grown"), ["layer", "id", "late"], "left")
+    totals = broadcast_if_tiny(touched.groupBy("layer", "component").agg(grown.alias("grown")), n_edges)
+    groups = lookup(touched, totals, ["layer", "component"]).selectExpr("layer", "id", "true AS late", "grown")
+    moved = lookup(halves, broadcast_if_tiny(groups, n_edges), ["layer", "id", "late"], "left")
     updated = {name: F.coalesce(f"grown.{name}", name) for name in ("id", "size", "node")}
     return moved.withColumns(updated).select(ends.columns)
 

@@ -17,7 +17,7 @@ from shelfwise.operators.components import connected_components
 from shelfwise.operators.dense.pivot_tree import PivotTree
 from shelfwise.operators.dense.points import Sites, for_members
 from shelfwise.operators.dense.search import site_core_distances
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import broadcast_if_tiny, lookup
 from shelfwise.operators.ranking import DECIMALS, rounded
 from shelfwise.session import checkpoint, checkpoint_measured
 
@@ -35,7 +35,7 @@ def hdbscan(
     sites = Sites.of(points)
     tree = PivotTree.of(sites, capacity)
     cored, measured = checkpoint_measured(
-        tree.points.join(site_core_distances(tree, min_samples), "id"), cores=F.count("core")
+        tree.points.join(site_core_distances(tree, min_samples).hint("merge"), "id"), cores=F.count("core")
     )
     if measured["cores"] < 2:
         return points.select("id", F.lit(None).cast("bigint").alias("cluster_id"))
@@ -47,12 +47,13 @@ def hdbscan(
     nodes, leaves = dendrogram(edges, cored.select("id", "mass"), edges_per_piece)
 
     # Merges at one distance happen at once.
-    nodes, leaves = _contracted(nodes, leaves, F.col("formed") == F.col("ends"))
+    nodes, leaves = _contracted(nodes, leaves, sites.count, F.col("formed") == F.col("ends"))
     large = F.col("size") >= min_cluster_size
     forks = nodes.where(large).groupBy("parent").count().selectExpr("parent", "count > 1 AS forks")
+    forks = broadcast_if_tiny(forks, sites.count)
     stability = F.when(large, F.col("size") / F.col("formed") - F.col("size") / F.col("ends"))
     nodes = checkpoint(lookup(nodes, forks, "parent", "left").withColumn("stability", stability))
-    clusters, leaves = _contracted(nodes, leaves, ~(large & F.col("forks")), "stability")
+    clusters, leaves = _contracted(nodes, leaves, sites.count, ~(large & F.col("forks")), "stability")
 
     labelled = checkpoint(lookup(leaves, _selected_subtrees(clusters).toDF("parent", "subtree"), "parent", "left"))
     names = labelled.dropna().groupBy("subtree").agg(F.min("id").alias("cluster_id"))
@@ -63,13 +64,15 @@ def _upward_pieces(nodes: DataFrame) -> DataFrame:
     return connected_components(nodes.selectExpr("id", "parent AS other_id"))
 
 
-def _contracted(nodes: DataFrame, leaves: DataFrame, joins_parent: Column, *summed: str) -> tuple[DataFrame, DataFrame]:
+def _contracted(
+    nodes: DataFrame, leaves: DataFrame, n_leaves: int, joins_parent: Column, *summed: str
+) -> tuple[DataFrame, DataFrame]:
     """Merge some nodes of a tree into their parents. Each piece keeps its top node's columns, or their sum."""
     joins_parent = (joins_parent & F.isnotnull("parent")).eqNullSafe(True)
     pieces = _upward_pieces(nodes.where(joins_parent))
 
     def renamed(rows: DataFrame, column: str) -> DataFrame:
-        matched = lookup(rows, pieces.toDF(column, "piece"), column, "left")
+        matched = lookup(rows, broadcast_if_tiny(pieces.toDF(column, "piece"), n_leaves), column, "left")
         return matched.withColumn(column, F.coalesce("piece", column)).drop("piece")
 
     merged = (

@@ -11,7 +11,7 @@ from shelfwise.operators.arrays import values
 from shelfwise.operators.components import connected_components
 from shelfwise.operators.dense.distances import close_pairs
 from shelfwise.operators.dense.pivot_tree import PivotTree
-from shelfwise.operators.joins import lookup, union_all
+from shelfwise.operators.joins import broadcast_if_tiny, lookup, union_all
 from shelfwise.operators.ranking import first_per_key
 from shelfwise.operators.tiles import Batches
 from shelfwise.session import checkpoint_counted, checkpoint_measured
@@ -31,7 +31,7 @@ def spanning_tree(tree: PivotTree) -> DataFrame:
         shortest, n_edges = _shortest_edges(tree.over(points))
         chosen.append(shortest.select("id", "other_id", "distance"))
         merged = connected_components(shortest.selectExpr("label AS id", "other_label AS other_id"), n_edges)
-        relabelled = lookup(points, merged.withColumnRenamed("id", "label"), "label", "left")
+        relabelled = lookup(points, broadcast_if_tiny(merged.toDF("label", "component"), n_edges), "label", "left")
         points, measured = checkpoint_measured(
             relabelled.withColumn("label", F.coalesce("component", "label")).drop("component"),
             fragments=F.count_if(F.col("id") == F.col("label")),
@@ -59,7 +59,8 @@ def _shortest_edges(tree: PivotTree) -> tuple[DataFrame, int]:
 
     def search(askers: DataFrame, known: DataFrame) -> tuple[DataFrame, int]:
         askers = askers.selectExpr("id", "vector", "core", "label", "cell AS home")
-        hopeful = lookup(askers, known.selectExpr("label", "distance AS radius"), "label").where("core < radius")
+        radii = broadcast_if_tiny(known.selectExpr("label", "distance AS radius"), seen["fragments"])
+        hopeful = lookup(askers, radii, "label").where("core < radius")
         found = tree.visit(tree.route(hopeful).where("cell != home"), _nearest_stranger, _LABELLED_EDGES)
         return checkpoint_counted(first_per_key(found.unionByName(known), ["label"], "distance", "id", "other_id"))
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import broadcast_if_small, lookup
+from shelfwise.operators.joins import broadcast_if_tiny, lookup
 from shelfwise.session import checkpoint, checkpoint_counted
 
 
@@ -45,16 +45,16 @@ def connected_components(edges: DataFrame, n_edges: int | None = None) -> DataFr
     merges = []
     while remaining:
         merges.append(checkpoint_counted(_choose_leaders(edges, seed=len(merges))))
-        edges, remaining = checkpoint_counted(_contract(edges, broadcast_if_small(*merges[-1])))
+        edges, remaining = checkpoint_counted(_contract(edges, broadcast_if_tiny(*merges[-1])))
 
     # Following the merges backwards names each component after some member; its lowest id replaces that.
     labels, n_labels = merges.pop()
     for leaders, n_leaders in reversed(merges):
-        later = broadcast_if_small(labels.toDF("layer", "leader", "later"), n_labels)
+        later = broadcast_if_tiny(labels.toDF("layer", "leader", "later"), n_labels)
         followed = lookup(leaders, later, ["layer", "leader"], "left")
         labels, n_labels = followed.selectExpr("layer", "id", "coalesce(later, leader) AS leader"), n_leaders
     labels = checkpoint(labels) if merges else labels
-    lowest = labels.groupBy("layer", "leader").agg(F.min("id").alias("component"))
+    lowest = broadcast_if_tiny(labels.groupBy("layer", "leader").agg(F.min("id").alias("component")), n_labels)
     return checkpoint(lookup(labels, lowest, ["layer", "leader"]).select("layer", "id", "component"))
 
 
