@@ -5,15 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import broadcast_if_small, lookup
+from shelfwise.operators.joins import broadcast_if_small, lookup, union_all
 from shelfwise.operators.sparse.vectors import Vectors
-from shelfwise.session import checkpoint_measured
+from shelfwise.session import checkpoint, checkpoint_measured
 
 _LEAVE_ONE_OUT_PASSES = 5
 
+# A term in fewer vectors than this has less to shuffle in its weights than to broadcast in its sums.
+_COMMON_FROM = 8
+_MOST_COMMON_TERMS = 2**18
+
 
 def sparse_kmeans(vectors: Vectors, k: int, unsettled_share: float = 0.03) -> DataFrame:
     """``id, cluster_id, distance`` to the cluster's mean, once at most ``unsettled_share`` have a nearer mean.
@@ -27,11 +31,12 @@ def sparse_kmeans(vectors: Vectors, k: int, unsettled_share: float = 0.03) -> Da
     dealt = vectors.weights().select("id").distinct().selectExpr("id", f"int(pmod(xxhash64(id), {k})) AS next_id")
     labels, seen = checkpoint_measured(dealt, sizes=next_sizes)
     total = sum(seen["sizes"])
+    common, rare = _by_frequency(vectors)
 
     for passes in count(1):
         current = broadcast_if_small(labels.selectExpr("id", "next_id AS cluster_id"), total)
         judged = (
-            _gaps_to_means(vectors.weights_with(current), seen["sizes"])
+            _gaps_to_means(_dots_with_sums(vectors, common, rare, current, k), seen["sizes"])
             .withColumn("costs", error_added if passes <= _LEAVE_ONE_OUT_PASSES else F.col("gaps"))
             .selectExpr(
                 "id",
@@ -46,22 +51,40 @@ def sparse_kmeans(vectors: Vectors, k: int, unsettled_share: float = 0.03) -> Da
             return labels.select("id", "cluster_id", "distance")
 
 
-def _gaps_to_means(members: DataFrame, sizes: Sequence[int]) -> DataFrame:
+def _by_frequency(vectors: Vectors) -> tuple[DataFrame, DataFrame]:
+    """The commonest terms, few enough to broadcast their sums, and the weights of all the others."""
+    weights = vectors.weights()
+    counts = checkpoint(weights.groupBy("term").count().where(F.col("count") >= _COMMON_FROM))
+    least = _COMMON_FROM
+    while counts.where(F.col("count") >= least).count() > _MOST_COMMON_TERMS:
+        least *= 2
+    common = counts.where(F.col("count") >= least).select("term")
+    return common, checkpoint(weights.join(F.broadcast(common), "term", "left_anti"))
+
+
+def _dots_with_sums(vectors: Vectors, common: DataFrame, rare: DataFrame, labels: DataFrame, k: int) -> DataFrame:
+    """``id, dots, cluster_id``: each vector's dot products with the sums of all clusters.
+
+    The sums of the ``common`` terms come to the vectors. Only the ``rare`` weights are shuffled, to meet
+    the few others of their term, however large the vocabulary is.
+    """
+    shares = [F.expr(f"if(cluster_id = {cluster}, weight, 0)") for cluster in range(k)]
+    members = vectors.weights_with(labels).join(F.broadcast(common), "term", "left_semi")
+    sums = members.groupBy("term").agg(F.array(*map(F.sum, shares)).alias("total"))
+    total = F.array(*(F.sum(share).over(Window.partitionBy("term")) for share in shares))
+    parts = vectors.weights().join(F.broadcast(sums), "term"), lookup(rare, labels, "id").withColumn("total", total)
+    dots = _per_cluster(k, "sum(weight * total[{c}])")
+    return union_all(*parts).groupBy("id").agg(dots.alias("dots")).join(labels, "id")
+
+
+def _gaps_to_means(dots: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Each vector's squared distances to the means of clusters of these ``sizes``; null for an empty one."""
     k = len(sizes)
-    sums, shape = checkpoint_measured(
-        members.groupBy("term").agg(_per_cluster(k, "sum(if(cluster_id = {c}, weight, 0))").alias("total")),
-        terms=F.count("term"),
-        squares=_per_cluster(k, "sum(total[{c}] * total[{c}])"),
-    )
+    # The squared length of a cluster's sum is what the dot products of its members with it add up to.
+    dots, shape = checkpoint_measured(dots, squares=_per_cluster(k, "sum(if(cluster_id = {c}, dots[{c}], 0))"))
     to_mean = "abs(1 - try_divide(2 * dots[{c}] - try_divide(squares[{c}], sizes[{c}]), sizes[{c}]))"
-    return (
-        lookup(members, broadcast_if_small(sums, shape["terms"], row_bytes=8 * (k + 4)), "term")
-        .groupBy("id", "cluster_id")
-        .agg(_per_cluster(k, "sum(weight * total[{c}])").alias("dots"))
-        .withColumns({"sizes": F.lit(list(sizes)), "squares": F.lit(list(shape["squares"]))})
-        .withColumn("gaps", _per_cluster(k, to_mean))
-    )
+    shaped = dots.withColumns({"sizes": F.lit(list(sizes)), "squares": F.lit(list(shape["squares"]))})
+    return shaped.withColumn("gaps", _per_cluster(k, to_mean))
 
 
 def _per_cluster(k: int, template: str) -> Column:
