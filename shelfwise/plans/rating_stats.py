@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.reader_fields import score
 from shelfwise.operators.joins import lookup, union_all
 from shelfwise.operators.ranking import first_per_key
+from shelfwise.operators.tiles import task_count
 from shelfwise.sources.catalog import NAME_KINDS, Catalog, of_kind
 
 
@@ -27,17 +28,27 @@ def of_known_users(ratings: DataFrame, users: DataFrame) -> DataFrame:
     return lookup(ratings, users.select("user_id"), "user_id", "left_semi")
 
 
-def _figures() -> list[Column]:
-    return [
-        F.count_distinct("user_id").alias("n_readers"),
-        F.count(score()).alias("n_scores"),
-        F.avg(score()).alias("mean_score"),
-    ]
+def _figures(rated: DataFrame, key: list[str], rows: int) -> DataFrame:
+    """The readers, scores and mean score of each ``key`` in about so many ``rows``.
+
+    A task that counts distinct readers holds each of its pairs of key and reader, and few of them repeat. So
+    the pairs are first dealt to tasks of bounded size, whatever the files or the joins before made of them.
+    """
+    pairs = rated.select(*key, "user_id", score().alias("score"))
+    return (
+        pairs.repartition(task_count(pairs, rows), *key, "user_id")
+        .groupBy(*key)
+        .agg(
+            F.count_distinct("user_id").alias("n_readers"),
+            F.count("score").alias("n_scores"),
+            F.avg("score").alias("mean_score"),
+        )
+    )
 
 
 def by_book(ratings: DataFrame, books: DataFrame) -> DataFrame:
     """Every book's readers, scores and mean score."""
-    rated = link_ratings(ratings, books).groupBy("book_id").agg(*_figures())
+    rated = _figures(link_ratings(ratings, books), ["book_id"], ratings.count())
     return books.select("book_id").join(rated, "book_id", "left").fillna(0, ["n_readers", "n_scores"])
 
 
@@ -49,7 +60,9 @@ def by_name(ratings: DataFrame, catalog: Catalog) -> DataFrame:
         catalog.books.selectExpr("book_id", "publisher_id AS name_id", "'publisher' AS kind"),
         lookup(linked, catalog.books.select("book_id"), "book_id", "left_semi"),
     ).dropna()
-    rated = lookup(link_ratings(ratings, catalog.books), credits, "book_id").groupBy(*key).agg(*_figures())
+    credits_per_book = 1 + linked.count() / max(catalog.books.count(), 1)
+    credited = lookup(link_ratings(ratings, catalog.books), credits, "book_id")
+    rated = _figures(credited, key, round(ratings.count() * credits_per_book))
     return (
         of_kind(catalog.names, *NAME_KINDS)
         .select(*key, "name")
