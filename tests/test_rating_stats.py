@@ -33,3 +33,10 @@ def test_the_readers_of_a_name_are_counted_in_bounded_tasks(spark, ratings, book
     figures = (1, READERS, 2 * READERS, 6.0)
     assert sorted(map(tuple, rows)) == [(7, "publisher", "P", *figures), (8, "author", "A", *figures)]
     assert rows_per_task(stages) <= ROWS_PER_TASK
+
+
+def test_the_readers_of_a_book_are_counted_in_bounded_tasks(spark, ratings, books):
+    with recorded_stages(spark) as stages:
+        rows = rating_stats.by_book(ratings, books).collect()
+    assert list(map(tuple, rows)) == [(1, READERS, 2 * READERS, 6.0)]
+    assert rows_per_task(stages) <= ROWS_PER_TASK
