@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -86,3 +86,16 @@ def portions(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     if len(sizes):
         cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // budget)) + 1
         yield from map(slice, [0, *cuts], [*cuts, len(sizes)])
+
+
+def in_portions(batches: Iterable[pa.RecordBatch], column: str, budget: int) -> Iterator[pa.RecordBatch]:
+    """Spark fills a batch with thousands of rows however long they are. These are cut by a list column's elements."""
+    for batch in batches:
+        for part in portions(batch[column].value_lengths().to_numpy(), budget):
+            yield batch[part]
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Arrow and NumPy each keep theirs, and neither can use the other's."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

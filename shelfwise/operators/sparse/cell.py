@@ -10,6 +10,7 @@ all. The products that it has read then fall short of a cosine by less than the
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +22,10 @@ from shelfwise.operators.arrays import (
     SLACK,
     expand_ranges,
     flattened,
+    in_portions,
     portions,
     rank_in_runs,
+    release_memory,
     rounded,
     values,
     with_elements,
@@ -36,7 +39,9 @@ _PRODUCTS_AT_ONCE = 100_000
 # Multiplying out a pair takes about as long as reading this many postings.
 _PAIR_COST = 24
 
-_LOW_BITS = 2**32 - 1
+# A hash table takes about 100 bytes a term, so the terms of a cell are numbered in so many ranges.
+_TERM_RANGES = 8
+
 _LISTS = ("terms", "weights", "owned", "excluded")
 
 
@@ -49,35 +54,28 @@ class Candidates(NamedTuple):
     at_most: np.ndarray
 
 
-class _Keyed:
-    """The entries of some vectors, sorted by a ``key`` that has the row in its high bits and the term in the low."""
-
-    def __init__(self, key: np.ndarray, weight: np.ndarray, size: np.ndarray):
-        self.key, self.weight, self.size, self.start = key, weight, size, np.cumsum(size) - size
-
-    def shared_with(self, other: _Keyed, own_rows: np.ndarray, other_rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For each term that a pair of rows shares: the number of the pair, and the entry on either side."""
-        pair, entry = expand_ranges(self.start[own_rows], self.size[own_rows])
-        wanted = ((other_rows - own_rows) << 32)[pair] + self.key[entry]
-        place = np.searchsorted(other.key[:-1], wanted)
-        found = np.flatnonzero(other.key[place] == wanted)
-        return pair[found], entry[found], place[found]
-
-
-class _Entries(_Keyed):
-    """The entries of a few vectors with numbered terms. Terms numbered -1 are dropped."""
+class _Entries:
+    """The entries of a few vectors, sorted by row and numbered term. Terms numbered -1 are dropped."""
 
     def __init__(self, rows: pa.RecordBatch):
         row, term = flattened(rows, "terms")
         order = np.argsort(row << 32 | term, kind="stable")[np.count_nonzero(term < 0) :]
         self.rows, self.row, self.term = rows, row[order], term[order].astype(np.int64)
-        weight = rows["weights"].flatten().to_numpy()[order]
-        super().__init__(self.row << 32 | self.term, weight, np.bincount(self.row, minlength=rows.num_rows))
-        self.reach = np.sqrt(_running_sums(weight**2, self.start[self.row]) + 1e-9)
+        self.key, self.weight = self.row << 32 | self.term, rows["weights"].flatten().to_numpy()[order]
+        self.size = np.bincount(self.row, minlength=rows.num_rows)
+        self.start = np.cumsum(self.size) - self.size
+        self.reach = _reach(self.weight, self.start[self.row])
 
     def row_sums(self, amounts: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, amounts, len(self.size))
 
+    def find(self, row: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the given rows have their given term, and the entries for that."""
+        wanted = row << 32 | term
+        place = np.searchsorted(self.key[:-1], wanted)
+        found = np.flatnonzero(self.key[place] == wanted)
+        return found, place[found]
+
 
 def _running_sums(amounts: np.ndarray, first: np.ndarray) -> np.ndarray:
     """For each place, the sum of the amounts from its ``first`` place up to there."""
@@ -85,77 +83,111 @@ def _running_sums(amounts: np.ndarray, first: np.ndarray) -> np.ndarray:
     return total - (total - amounts)[first]
 
 
-class _Items(_Keyed):
-    """The entries of a whole stock with numbered terms, in id order. ``rows`` keeps its other columns.
+def _reach(weight: np.ndarray, first: np.ndarray) -> np.ndarray:
+    return np.sqrt(_running_sums(weight**2, first) + 1e-9)
+
+
+class _Items:
+    """The entries of a whole stock, by id and by the ``numbers`` of their terms. ``rows`` keeps its other columns.
 
     They are worked on in portions, as temporary arrays over all of them would take several times their memory.
     """
 
-    def __init__(self, stock: pa.RecordBatch):
+    def __init__(self, stock: pa.Table, vocabulary: pa.Array, numbers: np.ndarray):
         by_id = pc.sort_indices(stock["id"]).to_numpy()
-        size = stock["terms"].value_lengths().to_numpy()[by_id].astype(np.int64)
-        super().__init__(np.empty(size.sum(), np.int64), np.empty(size.sum()), size)
-        self.rows = stock.select([name for name in stock.column_names if name not in _LISTS]).take(by_id)
-        self.reach = np.empty(len(self.key), np.float32)
-        self.owned = np.full(len(self.key), "owned" not in stock.column_names)
-        for part, own in self._portions():
-            entries = _Entries(stock.take(by_id[part]))
-            self.key[own], self.weight[own] = entries.key + (part.start << 32), entries.weight
-            self.reach[own] = np.nextafter(entries.reach.astype(np.float32), np.inf)
-            if "owned" in stock.column_names:
-                row, term = flattened(entries.rows, "owned")
-                self.owned[own][np.searchsorted(entries.key, row << 32 | term)] = True
-
-    def _portions(self) -> Iterator[tuple[slice, slice]]:
-        """Runs of rows, each with the run of their entries."""
+        others = stock.select([name for name in stock.column_names if name not in _LISTS])
+        self.rows = others.combine_chunks().to_batches()[0].take(by_id)
+        self.size = pc.list_value_length(stock["terms"]).to_numpy()[by_id].astype(np.int64)
+        self.start = np.cumsum(self.size) - self.size
+        starts = self.start[np.argsort(by_id)]
+        self.term, self.weight = np.empty(len(numbers), np.int32), np.empty(len(numbers))
+        divided = "owned" in stock.column_names
+        self.owned = np.zeros(len(numbers), bool) if divided else np.broadcast_to(True, len(numbers))
+        for rows in in_portions(stock.to_batches(), "terms", _PRODUCTS_AT_ONCE):
+            _, place = expand_ranges(starts[: len(rows)], rows["terms"].value_lengths().to_numpy())
+            entries = _Entries(with_elements(rows, "terms", numbers[: len(place)]))
+            self.term[place], self.weight[place] = entries.term, entries.weight
+            if divided:
+                row, term = flattened(rows, "owned")
+                self.owned[place[entries.find(row, np.searchsorted(vocabulary.to_numpy(), term))[1]]] = True
+            starts, numbers = starts[len(rows) :], numbers[len(place) :]
+
+    def find(self, row: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`_Entries.find`, by a binary search of all the rows at once. None of them may be empty."""
+        place, last = self.start[row], self.start[row] + self.size[row] - 1
+        for bit in reversed(range(int((last - place).max(initial=0)).bit_length())):
+            place += (self.term[np.minimum(place + (2**bit - 1), last)] < term) * 2**bit
+        found = np.flatnonzero(self.term[np.minimum(place, last)] == term)
+        return found, place[found]
+
+    def runs(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Runs of the entries of whole rows, with each entry's row and the place in the run where that starts."""
         for part in portions(self.size, _PRODUCTS_AT_ONCE):
-            yield part, slice(self.start[part.start], self.start[part.start] + self.size[part].sum())
+            row, first = np.repeat(np.arange(part.start, part.stop), self.size[part]), self.start[part.start]
+            yield slice(first, first + len(row)), row, self.start[row] - first
 
     def prefix_hashes(self) -> np.ndarray:
         """For each entry, a 64-bit hash of its vector up to there."""
-        hashes = np.empty(len(self.key), np.uint64)
-        for _, own in self._portions():
-            row, term = self.key[own] >> 32, self.key[own] & _LOW_BITS
-            mixed = (np.rint(self.weight[own] * 2.0**40).astype(np.int64) + (term << 41)).astype(np.uint64)
+        hashes = np.empty(len(self.term), np.uint64)
+        for own, _, first in self.runs():
+            mixed = np.rint(self.weight[own] * 2.0**40).astype(np.int64) + (self.term[own].astype(np.int64) << 41)
+            mixed = mixed.astype(np.uint64)
             for _ in range(3):
                 mixed ^= mixed >> np.uint64(31)
                 mixed *= HASH_MULTIPLIER
-            hashes[own] = _running_sums(mixed, self.start[row] - own.start)
+            hashes[own] = _running_sums(mixed, first)
         return hashes
 
-    def by_term(self, chosen: np.ndarray) -> np.ndarray:
-        """The places of the ``chosen`` entries, by term and falling reach."""
-        key = self.key << 32
-        # Positive numbers sort as their bits do.
-        key -= self.reach.view(np.int32)
-        key[~chosen] = np.iinfo(np.int64).max
-        return np.argsort(key)[: np.count_nonzero(chosen)]
+
+def _shared(
+    side: _Entries | _Items, rows: np.ndarray, other: _Entries | _Items, other_rows: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """For each term that a pair of rows shares: the number of the pair, and the entry on either side."""
+    pair, entry = expand_ranges(side.start[rows], side.size[rows])
+    found, place = other.find(other_rows[pair], side.term[entry])
+    return pair[found], entry[found], place
 
 
 class _Postings:
     """The ``posted`` entries of a stock, by term and falling reach.
 
     They only bound cosines, for which single precision will do: its error is far below ``SLACK``.
+    Entries are dealt to their term's list and then sorted there, which needs no second copy of them.
     """
 
     def __init__(self, items: _Items, posted: np.ndarray, n_terms: int):
-        entries = items.by_term(posted)
-        self.item, self.weight, self.reach = (np.empty(len(entries), kind) for kind in ("int32", "float32", "float32"))
-        self.size = np.zeros(n_terms, np.int64)
-        for start in range(0, len(entries), _PRODUCTS_AT_ONCE):
-            part = slice(start, start + _PRODUCTS_AT_ONCE)
-            entry, key = entries[part], items.key[entries[part]]
-            self.item[part], self.weight[part], self.reach[part] = key >> 32, items.weight[entry], items.reach[entry]
-            np.add.at(self.size, key & _LOW_BITS, 1)
-        self.start = np.cumsum(self.size) - self.size
+        self.size = np.zeros(n_terms, np.int32)
+        for own, _, _ in items.runs():
+            np.add.at(self.size, items.term[own][posted[own]], np.int32(1))
+        self.item, self.weight, self.reach = (np.empty(self.size.sum(), kind) for kind in ("i4", "f4", "f4"))
         self.unposted_reach = np.zeros(len(items.size), np.float32)
-        filled = items.size > 0
-        self.unposted_reach[filled] = np.maximum.reduceat(items.reach * ~posted, items.start[filled])
+        # Lists are filled from their ends, so this is their start once all are full.
+        self.start = np.cumsum(self.size, dtype=np.int32)
+        for own, row, first in items.runs():
+            term, weight, chosen = items.term[own], items.weight[own], posted[own]
+            reach = np.nextafter(_reach(weight, first).astype(np.float32), np.inf)
+            np.maximum.at(self.unposted_reach, row[~chosen], reach[~chosen])
+            entry = np.flatnonzero(chosen)[np.argsort(term[chosen])]
+            np.subtract.at(self.start, term[entry], np.int32(1))
+            place = self.start[term[entry]] + rank_in_runs(term[entry])
+            self.item[place], self.weight[place], self.reach[place] = row[entry], weight[entry], reach[entry]
+        self._sort_lists()
+
+    def _sort_lists(self) -> None:
+        steps = np.arange(0, len(self.item), _PRODUCTS_AT_ONCE, dtype=np.int32)
+        for low, high in pairwise(np.unique([*np.searchsorted(self.start, steps), len(self.start)])):
+            term = np.repeat(np.arange(low, high), self.size[low:high])
+            own = slice(self.start[low], self.start[low] + len(term))
+            # Positive numbers sort as their bits do.
+            order = np.argsort((term << 32) - self.reach[own].view(np.int32))
+            for column in (self.item, self.weight, self.reach):
+                column[own] = column[own][order]
 
     def depths(self, probes: _Entries, cutoff: np.ndarray) -> np.ndarray:
         """For each entry of the probes, the number of postings whose reach, times its own, is above ``cutoff``."""
         least = cutoff[probes.row] / probes.reach
-        first, depth = self.start[probes.term], self.size[probes.term] * (least <= 1 + SLACK)
+        first, depth = (column[probes.term].astype(np.int64) for column in (self.start, self.size))
+        depth *= least <= 1 + SLACK
         cut = np.flatnonzero((depth > 0) & (self.reach[first + depth - 1] < least))
         # A binary search of all these lists at once, for the first posting that falls short. The last one does.
         least, short, last = least[cut], first[cut], first[cut] + depth[cut] - 1
@@ -172,29 +204,30 @@ class Cell:
     """
 
     def __init__(self, stock: pa.Table):
-        stock = stock.combine_chunks().to_batches()[0]
-        self.vocabulary = _from_common_to_rare(stock)
-        for column in {"terms", "owned"}.intersection(stock.column_names):
-            stock = _numbered(stock, column, self.vocabulary)
-        pa.default_memory_pool().release_unused()
-        self.items = _Items(stock)
+        self.vocabulary, numbers = _from_common_to_rare(stock)
+        release_memory()
+        self.items = _Items(stock, self.vocabulary, numbers)
         self.bonus, self.owned = values(self.items.rows, "bonus", 0.0), self.items.owned
         self._postings: dict[int | None, _Postings] = {}
 
     def postings(self, rivals: int | None) -> _Postings:
         """An entry is left out if ``rivals`` better vectors are the same up to it, so copies are not all scored."""
         if rivals not in self._postings:
+            release_memory()
             posted = self.owned.copy()
             if rivals is not None:
                 posted[self._outdone(rivals)] = False
-            pa.default_memory_pool().release_unused()
+            release_memory()
             self._postings[rivals] = _Postings(self.items, posted, len(self.vocabulary))
         return self._postings[rivals]
 
     def _outdone(self, rivals: int) -> np.ndarray:
+        frequent = _more_often_than(rivals, self.items.prefix_hashes())
+        if not len(frequent):
+            return np.empty(0, np.int64)
         prefix = self.items.prefix_hashes()
-        entry = np.flatnonzero(self.owned & pc.is_in(prefix, _more_often_than(rivals, prefix)))
-        prefix, bonus = prefix[entry], self.bonus[self.items.key[entry] >> 32]
+        entry = np.flatnonzero(self.owned & pc.is_in(prefix, frequent))
+        prefix, bonus = prefix[entry], self.bonus[np.searchsorted(self.items.start, entry, side="right") - 1]
         order = np.lexsort((-bonus, prefix))
         bonus, place = bonus[order], rank_in_runs(prefix[order])
         late = np.flatnonzero(place >= rivals)
@@ -211,19 +244,45 @@ class Cell:
                 yield Probes(self, batch.take(order[part]), k)
 
 
-def _from_common_to_rare(stock: pa.RecordBatch) -> pa.Array:
-    """The distinct terms of a stock."""
+def _from_common_to_rare(stock: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    """The distinct terms of a stock, and for each entry the place of its term among them."""
+    terms, numbers = _encoded(pc.list_flatten(stock["terms"]))
     if "owned" in stock.column_names:
         # Cells that divide the terms among them must agree on the order, so there the terms are ranks already.
-        return stock["terms"].flatten().unique().sort()
-    terms = stock["terms"].flatten().dictionary_encode()
-    total_weight = np.bincount(terms.indices, stock["weights"].flatten())
-    return terms.dictionary.take(np.lexsort((rounded(total_weight), -np.bincount(terms.indices))))
+        order = pc.sort_indices(terms).to_numpy()
+    else:
+        count, total_weight, left = np.zeros(len(terms), np.int32), np.zeros(len(terms)), numbers
+        for rows in in_portions(stock.to_batches(), "terms", _PRODUCTS_AT_ONCE):
+            weight = rows["weights"].flatten().to_numpy()
+            own, left = np.split(left, [len(weight)])
+            np.add.at(count, own, np.int32(1))
+            np.add.at(total_weight, own, weight)
+        order = np.lexsort((rounded(total_weight), -count))
+    place = np.empty(len(terms), np.int32)
+    place[order] = np.arange(len(terms), dtype=np.int32)
+    return terms.take(order), place[numbers]
+
+
+def _encoded(terms: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct terms in any order, and the place of each term among them."""
+    sample = pa.chunked_array([chunk[::100] for chunk in terms.chunks], terms.type).unique().sort()
+    term_range = np.zeros(len(terms), np.uint8)
+    for bound in sample[:: len(sample) // _TERM_RANGES + 1][1:]:
+        term_range += pc.greater_equal(terms, bound).fill_null(False).to_numpy()
+    distinct, numbers = [], np.empty(len(terms), np.int32)
+    for number in range(term_range.max(initial=0) + 1):
+        chosen = term_range == number
+        encoded = terms.filter(chosen).combine_chunks().dictionary_encode(null_encoding="encode")
+        numbers[chosen] = encoded.indices.to_numpy() + sum(map(len, distinct))
+        distinct.append(encoded.dictionary)
+        release_memory()
+    return pa.concat_arrays(distinct), numbers
 
 
 def _more_often_than(times: int, hashes: np.ndarray) -> pa.Array:
-    ordered = np.sort(hashes)
-    return pa.array(ordered[times:][ordered[times:] == ordered[:-times]]).unique()
+    """The frequent ones among ``hashes``, which are sorted in place."""
+    hashes.sort()
+    return pa.array(hashes[times:][hashes[times:] == hashes[:-times]]).unique()
 
 
 def _numbered(rows: pa.RecordBatch, column: str, known: pa.Array) -> pa.RecordBatch:
@@ -292,8 +351,8 @@ class Probes(_Entries):
         lengthy = items.size[item] > 4 * self.size[probe]
         for part in portions(np.minimum(self.size[probe], items.size[item]), _PRODUCTS_AT_ONCE):
             usual, swapped = (part.start + np.flatnonzero(lengthy[part] == flag) for flag in (False, True))
-            pair, theirs, own = items.shared_with(self, item[usual], probe[usual])
-            more, more_own, more_theirs = self.shared_with(items, probe[swapped], item[swapped])
+            pair, theirs, own = _shared(items, item[usual], self, probe[usual])
+            more, more_own, more_theirs = _shared(self, probe[swapped], items, item[swapped])
             pair, own, theirs = np.r_[usual[pair], swapped[more]], np.r_[own, more_own], np.r_[theirs, more_theirs]
             np.add.at(cosine, pair, self.weight[own] * items.weight[theirs])
             np.add.at(shared, pair, 1)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.arrays import flattened, portions
+from shelfwise.operators.arrays import flattened, in_portions
 from shelfwise.operators.joins import lookup, union_all
 from shelfwise.operators.tiles import Batches, task_count
 from shelfwise.session import checkpoint, checkpoint_counted, checkpoint_measured
@@ -138,16 +138,9 @@ class Vectors:
         return checkpoint(lookup(sums, lengths, "id").selectExpr("id", "term", "weight / length AS weight"))
 
 
-def _in_portions(batches: Batches) -> Batches:
-    """Spark fills a batch with thousands of rows however long they are. These are cut by their entries."""
-    for batch in batches:
-        for part in portions(batch["terms"].value_lengths().to_numpy(), _ENTRIES_AT_ONCE):
-            yield batch[part]
-
-
 def _add_up(batches: Batches) -> Batches:
     """Add the weights of the terms that a row repeats, and scale the row to unit length."""
-    for batch in _in_portions(batches):
+    for batch in in_portions(batches, "terms", _ENTRIES_AT_ONCE):
         terms = batch["terms"].flatten().dictionary_encode()
         row, weight = flattened(batch, "weights")
         keys, place = np.unique(row << 32 | terms.indices.to_numpy(), return_inverse=True)

@@ -9,16 +9,17 @@ Where every probe visits all of several cells, the tiles are pairs of a cell and
 from __future__ import annotations
 
 import math
+from collections import deque
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, takewhile
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.arrays import values
+from shelfwise.operators.arrays import release_memory, values
 from shelfwise.operators.joins import broadcast_if_small, union_all
 from shelfwise.session import checkpoint, checkpoint_counted, in_parallel
 
@@ -30,7 +31,10 @@ MAX_PROBES_PER_TASK = 250_000
 BYTES_PER_BLOCK = 32 * 2**20
 
 _ROWS_PER_STEP = 500
-_ROWS_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 4 * 2**20
+
+# Spark hands Python 10,000 rows at a time, which makes 5 MB of these.
+_BYTES_PER_PIECE = 512
 
 
 def task_count(df: DataFrame, probes: int) -> int:
@@ -53,56 +57,81 @@ def match_in_all_cells(
 def _match_blocks(probes: DataFrame, stock: DataFrame, cells: int, kernel: Kernel, schema: str) -> DataFrame:
     """Save each cell and each block of probes as one row, and join them crosswise.
 
-    Both sides are written once, where a shuffle would write every probe once per cell.
+    Both sides are written once, where a shuffle would write every probe once per cell. A joined row reaches
+    Python in small pieces, as a worker would otherwise hold several whole tiles beside the one that it works on.
     """
 
-    def pack_cell(rows: pa.Table) -> pa.Table:
-        return pa.table({"stock": _packed(rows.drop_columns("cell"))})
+    def pack_cell(batches: Batches) -> Batches:
+        return _packed(batches, "stock", math.inf)
 
     def pack_probes(batches: Batches) -> Batches:
-        return (pa.record_batch({"probes": _packed(block)}) for block in _blocks(batches))
+        return _packed(batches, "probes", BYTES_PER_BLOCK)
 
     def run(batches: Batches) -> Batches:
-        for batch in batches:
-            for cell, block in zip(batch["stock"], batch["probes"]):
-                yield from kernel(pa.Table.from_batches(_unpacked(cell)).combine_chunks(), _unpacked(block))
-                pa.default_memory_pool().release_unused()
-
-    dealt = stock.withColumn("cell", F.pmod(F.xxhash64("id"), F.lit(cells))).groupBy("cell")
+        pieces = (piece.as_py() for batch in batches for piece in batch["piece"])
+        while held := list(_unpacked(pieces)):
+            held, block = [pa.Table.from_batches(held)], _unpacked(pieces)
+            yield from kernel(held.pop(), block)
+            # The next tile starts after any probes that the kernel has left unread.
+            deque(block, maxlen=0)
+            release_memory()
+
+    dealt = stock.repartitionById(cells, F.pmod(F.xxhash64("id"), F.lit(cells)).cast("int"))
     stock, probes = in_parallel(
         probes.sparkSession,
-        partial(checkpoint, dealt.applyInArrow(pack_cell, "stock binary"), rows_per_file=1),
-        partial(checkpoint, probes.mapInArrow(pack_probes, "probes binary"), rows_per_file=1),
+        partial(checkpoint, dealt.mapInArrow(pack_cell, "stock array<binary>"), rows_per_file=1),
+        partial(checkpoint, probes.mapInArrow(pack_probes, "probes array<binary>"), rows_per_file=1),
     )
-    return probes.crossJoin(stock.hint("shuffle_replicate_nl")).mapInArrow(run, schema)
+    tiles = probes.crossJoin(stock.hint("shuffle_replicate_nl"))
+    return tiles.select(F.explode(F.concat("stock", "probes")).alias("piece")).mapInArrow(run, schema)
 
 
-def _blocks(batches: Batches) -> Iterator[pa.Table]:
-    """The rows in tables of about ``BYTES_PER_BLOCK``."""
+def _evened(batches: Batches) -> Batches:
+    """The rows in batches of about ``_BYTES_PER_BATCH``."""
     held, size = [], 0
     for batch in batches:
         for start in range(0, len(batch), _ROWS_PER_STEP):
             held.append(batch.slice(start, _ROWS_PER_STEP))
             size += held[-1].nbytes
-            if size >= BYTES_PER_BLOCK:
-                yield pa.Table.from_batches(held)
+            if size >= _BYTES_PER_BATCH:
+                yield pa.concat_batches(held)
                 held, size = [], 0
     if held:
-        yield pa.Table.from_batches(held)
+        yield pa.concat_batches(held)
+
+
+def _packed(batches: Batches, column: str, limit: float) -> Batches:
+    """One row for about every ``limit`` bytes: a list of pieces. An empty piece ends each batch, another the list."""
+
+    def row(pieces: list[pa.Array]) -> pa.RecordBatch:
+        listed = pa.concat_arrays([*pieces, pa.array([b""])])
+        pieces.clear()
+        release_memory()
+        return pa.record_batch({column: pa.ListArray.from_arrays([0, len(listed)], listed)})
+
+    held, size = [], 0
+    for batch in _evened(batches):
+        held.append(_pieces(batch))
+        size += batch.nbytes
+        if size >= limit:
+            yield row(held)
+            size = 0
+    if held:
+        yield row(held)
 
 
-def _packed(rows: pa.Table) -> pa.Array:
-    """A table as a single binary value, from which it can be read in batches."""
+def _pieces(batch: pa.RecordBatch) -> pa.Array:
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
-    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
-        for start in range(0, len(rows), _ROWS_PER_BATCH):
-            writer.write_table(rows.slice(start, _ROWS_PER_BATCH).combine_chunks())
-    data = sink.getvalue()
-    return pa.Array.from_buffers(pa.binary(), 1, [None, pa.py_buffer(np.array([0, data.size], np.int32)), data])
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    data = sink.getvalue().to_pybytes()
+    return pa.array([*(data[start : start + _BYTES_PER_PIECE] for start in range(0, len(data), _BYTES_PER_PIECE)), b""])
 
 
-def _unpacked(value: pa.Scalar) -> Batches:
-    yield from pa.ipc.open_stream(value.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False))
+def _unpacked(pieces: Iterator[bytes]) -> Batches:
+    """The batches of the next :func:`_packed` row, read only as far as they are asked for."""
+    while data := b"".join(takewhile(len, pieces)):
+        yield from pa.ipc.open_stream(data, options=pa.ipc.IpcReadOptions(use_threads=False))
 
 
 def match_in_cells(
@@ -139,7 +168,7 @@ def _run_tiles(
             elif (cell, share) in held:
                 # The kernel gets the only reference to the stock, and so can free it once it has its own form of it.
                 yield from kernel(held.pop((cell, share)), (batch.select(probe_columns) for _, batch in runs))
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     return distribute(rows).sortWithinPartitions("cell", "slice", "side").mapInArrow(run, schema)
 

@@ -55,3 +55,8 @@ def test_pair_searches_in_a_row_hold_one_cell_at_a_time(stock, bytes_per_entry):
         assert sum(len(pairs.probe) for pairs in scoring.close_pairs(Rule(0.05), stock, iter(stock[:10].to_batches())))
     held, peak = bytes_per_entry()
     assert held < 2 and peak < 64
+
+
+def test_a_cell_is_built_without_copies_of_its_entries(stock, bytes_per_entry):
+    assert sum(map(len, scoring.best_matches(Rule(), 5, stock, iter(stock[:10].to_batches())))) == 50
+    assert bytes_per_entry()[1] < 38

@@ -17,3 +17,20 @@ def test_more_cells_make_more_tiles_instead_of_longer_ones_and_shuffle_no_probe(
     assert sum(tile.items * tile.probes for tile in tiles) == 90 * 1000 * cores
     assert max(tile.probes for tile in tiles) == 1000
     assert sum(stage.shuffleWriteRecords() for stage in stages) == 90
+
+
+def test_tiles_reach_a_worker_in_small_batches(spark, monkeypatch):
+    def sizes(stock, batches):
+        yield pa.record_batch({"pairs": [len(stock) * sum(map(len, batches))]})
+
+    def small(batch):
+        assert batch.nbytes < 8 * 2**20
+        return batch
+
+    rows = spark.range(100_000, numPartitions=2).selectExpr("id", "transform(sequence(1, 40), i -> xxhash64(id, i)) v")
+    in_arrow = type(rows).mapInArrow
+    monkeypatch.setattr(
+        type(rows), "mapInArrow", lambda df, run, schema: in_arrow(df, lambda batches: run(map(small, batches)), schema)
+    )
+    tiles = match_in_all_cells(rows, 100_000, rows, 2, sizes, "pairs long").collect()
+    assert sum(tile.pairs for tile in tiles) == 100_000**2
