@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.reader_fields import score
-from shelfwise.operators.joins import lookup, union_all
+from shelfwise.operators.joins import lookup, lookup_in_tasks, union_all
 from shelfwise.operators.ranking import first_per_key
 from shelfwise.operators.tiles import task_count
 from shelfwise.sources.catalog import NAME_KINDS, Catalog, of_kind
@@ -21,7 +21,9 @@ def link_ratings(ratings: DataFrame, books: DataFrame, tie: str = "book_id") ->
     keys = list(dict.fromkeys([tie, "isbn13"]))
     numbers = books.select(*keys, F.posexplode(F.array("isbn13", "isbn10")).alias("preference", "isbn"))
     owners = first_per_key(numbers.where("isbn IS NOT NULL"), ["isbn"], "preference", tie).drop("preference")
-    return lookup(ratings, owners, "isbn").select("user_id", "isbn", *keys, "book_rating")
+    rows = ratings.count()
+    linked = lookup_in_tasks(ratings, owners, "isbn", rows, task_count(ratings, rows + 2 * books.count()))
+    return linked.select("user_id", "isbn", *keys, "book_rating")
 
 
 def of_known_users(ratings: DataFrame, users: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Counting distinct readers in tasks of bounded size."""
 
+from collections import Counter
+
 import pytest
 
 from shelfwise.operators import tiles
@@ -40,3 +42,10 @@ def test_the_readers_of_a_book_are_counted_in_bounded_tasks(spark, ratings, book
         rows = rating_stats.by_book(ratings, books).collect()
     assert list(map(tuple, rows)) == [(1, READERS, 2 * READERS, 6.0)]
     assert rows_per_task(stages) <= ROWS_PER_TASK
+
+
+def test_the_ratings_of_a_bestseller_are_linked_in_bounded_tasks(spark, settings, ratings, books):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    linked = rating_stats.link_ratings(ratings, books).selectExpr("book_id", "spark_partition_id() AS task").collect()
+    assert [row.book_id for row in linked] == [1] * 2 * READERS
+    assert max(Counter(row.task for row in linked).values()) <= 3 * ROWS_PER_TASK
