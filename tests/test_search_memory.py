@@ -60,3 +60,9 @@ def test_pair_searches_in_a_row_hold_one_cell_at_a_time(stock, bytes_per_entry):
 def test_a_cell_is_built_without_copies_of_its_entries(stock, bytes_per_entry):
     assert sum(map(len, scoring.best_matches(Rule(), 5, stock, iter(stock[:10].to_batches())))) == 50
     assert bytes_per_entry()[1] < 38
+
+
+def test_a_search_with_bonuses_takes_no_more_memory_than_one_without(stock, bytes_per_entry):
+    favoured = stock.append_column("bonus", pa.array(np.linspace(0, 0.2, ROWS)))
+    assert sum(map(len, scoring.best_matches(Rule(0.01, 0.8), 5, favoured, iter(stock[:10].to_batches())))) == 50
+    assert bytes_per_entry()[1] < 38
