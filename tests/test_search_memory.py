@@ -66,3 +66,8 @@ def test_a_search_with_bonuses_takes_no_more_memory_than_one_without(stock, byte
     favoured = stock.append_column("bonus", pa.array(np.linspace(0, 0.2, ROWS)))
     assert sum(map(len, scoring.best_matches(Rule(0.01, 0.8), 5, favoured, iter(stock[:10].to_batches())))) == 50
     assert bytes_per_entry()[1] < 38
+
+
+def test_a_pair_search_builds_its_cell_without_copies_of_its_entries(stock, bytes_per_entry):
+    assert sum(len(pairs.probe) for pairs in scoring.close_pairs(Rule(0.05), stock, iter(stock[:10].to_batches())))
+    assert bytes_per_entry()[1] < 38
