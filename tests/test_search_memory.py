@@ -71,3 +71,13 @@ def test_a_search_with_bonuses_takes_no_more_memory_than_one_without(stock, byte
 def test_a_pair_search_builds_its_cell_without_copies_of_its_entries(stock, bytes_per_entry):
     assert sum(len(pairs.probe) for pairs in scoring.close_pairs(Rule(0.05), stock, iter(stock[:10].to_batches())))
     assert bytes_per_entry()[1] < 38
+
+
+def test_spelled_out_terms_in_many_batches_give_the_same_matches_in_as_little_memory(stock, bytes_per_entry):
+    def matches(rows: pa.Table) -> list[int]:
+        found = scoring.best_matches(Rule(), 5, rows, iter(rows[:10].to_batches()))
+        return pa.Table.from_batches(found)["other_id"].to_pylist()
+
+    words = stock.set_column(2, "terms", stock["terms"].cast(pa.list_(pa.string())))
+    assert matches(pa.Table.from_batches(words.to_batches(max_chunksize=3000))) == matches(stock)
+    assert bytes_per_entry()[1] < 38
