@@ -209,6 +209,7 @@ class Cell:
         self.items = _Items(stock, self.vocabulary, numbers)
         self.bonus, self.owned = values(self.items.rows, "bonus", 0.0), self.items.owned
         self._postings: dict[int | None, _Postings] = {}
+        self._selections: dict[bytes, _Postings] = {}
 
     def postings(self, rivals: int | None) -> _Postings:
         """An entry is left out if ``rivals`` better vectors are the same up to it, so copies are not all scored."""
@@ -218,7 +219,11 @@ class Cell:
             if rivals is not None:
                 posted[self._outdone(rivals)] = False
             release_memory()
-            self._postings[rivals] = _Postings(self.items, posted, len(self.vocabulary))
+            # Most numbers of rivals leave out the same entries, and then share their postings.
+            selection = np.packbits(posted).tobytes()
+            if selection not in self._selections:
+                self._selections[selection] = _Postings(self.items, posted, len(self.vocabulary))
+            self._postings[rivals] = self._selections[selection]
         return self._postings[rivals]
 
     def _outdone(self, rivals: int) -> np.ndarray:

@@ -88,6 +88,9 @@ def neighbors_of(ids: DataFrame, vectors: Vectors, k: int, limits: Limits = Limi
 def closest_to_sums(parts: DataFrame, items: Vectors, k: int, limits: Limits = Limits()) -> DataFrame:
     """:func:`top_matches` of each of the :meth:`Vectors.weighted_sums` among the items that are no part of it."""
     sums = items.weighted_sums(parts, limits.entries_per_row)
+    if limits.cells(items) > 1:
+        # Such a search reads its queries more than once, and adding them up on the way would take a second worker.
+        sums = replace(sums, packed=checkpoint(sums.packed))
     return _best_matches(sums, items, k, Rule(), limits, parts.select("id", "other_id"))
 
 
@@ -246,8 +249,6 @@ class _TopK:
         heavy_items = items.heaviest(_HEAVY_ENTRIES)
         if self.limits.cells(items) < _CELLS_FOR_FLOORS or 2 * heavy_items.entries > items.entries:
             return queries
-        if queries is not items:
-            queries = replace(queries, packed=checkpoint(queries.packed))
         ranked = self.best(self.in_all_cells(queries.heaviest(2 * _HEAVY_ENTRIES), heavy_items))
         return replace(queries, packed=self.with_floors(queries.packed, ranked))
 

@@ -81,3 +81,10 @@ def test_spelled_out_terms_in_many_batches_give_the_same_matches_in_as_little_me
     words = stock.set_column(2, "terms", stock["terms"].cast(pa.list_(pa.string())))
     assert matches(pa.Table.from_batches(words.to_batches(max_chunksize=3000))) == matches(stock)
     assert bytes_per_entry()[1] < 38
+
+
+def test_light_and_heavy_readers_share_the_postings_of_a_cell(stock, bytes_per_entry):
+    read = pa.array([list(range(books)) for books in (1, 20, 300, 5000)])
+    readers = stock[:4].set_column(1, "excluded", read).to_batches(max_chunksize=1)
+    assert sum(map(len, scoring.best_matches(Rule(), 5, stock, iter(readers)))) == 20
+    assert bytes_per_entry()[1] < 44
