@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from shelfwise.operators.arrays import list_column
-from shelfwise.operators.sparse import scoring, vectors
+from shelfwise.operators.sparse import cell, scoring, vectors
 from shelfwise.operators.sparse.scoring import Rule
 
 ROWS, WIDTH = 40_000, 25
@@ -88,3 +88,11 @@ def test_light_and_heavy_readers_share_the_postings_of_a_cell(stock, bytes_per_e
     readers = stock[:4].set_column(1, "excluded", read).to_batches(max_chunksize=1)
     assert sum(map(len, scoring.best_matches(Rule(), 5, stock, iter(readers)))) == 20
     assert bytes_per_entry()[1] < 44
+
+
+def test_the_given_terms_are_freed_before_a_cell_copies_the_weights(stock, monkeypatch):
+    before, held, items = pa.total_allocated_bytes(), [], cell._Items
+    monkeypatch.setattr(cell, "_Items", lambda *given: held.append(pa.total_allocated_bytes()) or items(*given))
+    found = scoring.best_matches(Rule(0.01, 0.8), 5, stock.take(np.arange(ROWS)), iter(stock[:10].to_batches()))
+    assert sum(map(len, found)) == 50
+    assert (held[0] - before) / (ROWS * WIDTH) < 12
