@@ -42,6 +42,9 @@ _PAIR_COST = 24
 # A hash table takes about 100 bytes a term, so the terms of a cell are numbered in so many ranges.
 _TERM_RANGES = 8
 
+# A posting keeps its reach in two bytes, rounded up to one of so many steps.
+_REACH_STEPS = 65_000
+
 _LISTS = ("terms", "weights", "owned", "excluded")
 
 
@@ -152,6 +155,7 @@ class _Postings:
     """The ``posted`` entries of a stock, by term and falling reach.
 
     They only bound cosines, for which single precision will do: its error is far below ``SLACK``.
+    A reach that is rounded up can only make a probe read more.
     Entries are dealt to their term's list and then sorted there, which needs no second copy of them.
     """
 
@@ -159,7 +163,7 @@ class _Postings:
         self.size = np.zeros(n_terms, np.int32)
         for own, _, _ in items.runs():
             np.add.at(self.size, items.term[own][posted[own]], np.int32(1))
-        self.item, self.weight, self.reach = (np.empty(self.size.sum(), kind) for kind in ("i4", "f4", "f4"))
+        self.item, self.weight, self.reach = (np.empty(self.size.sum(), kind) for kind in ("i4", "f4", "u2"))
         self.unposted_reach = np.zeros(len(items.size), np.float32)
         # Lists are filled from their ends, so this is their start once all are full.
         self.start = np.cumsum(self.size, dtype=np.int32)
@@ -170,7 +174,8 @@ class _Postings:
             entry = np.flatnonzero(chosen)[np.argsort(term[chosen])]
             np.subtract.at(self.start, term[entry], np.int32(1))
             place = self.start[term[entry]] + rank_in_runs(term[entry])
-            self.item[place], self.weight[place], self.reach[place] = row[entry], weight[entry], reach[entry]
+            self.item[place], self.weight[place] = row[entry], weight[entry]
+            self.reach[place] = np.ceil(reach[entry].astype(np.float64) * _REACH_STEPS)
         self._sort_lists()
 
     def _sort_lists(self) -> None:
@@ -178,8 +183,7 @@ class _Postings:
         for low, high in pairwise(np.unique([*np.searchsorted(self.start, steps), len(self.start)])):
             term = np.repeat(np.arange(low, high), self.size[low:high])
             own = slice(self.start[low], self.start[low] + len(term))
-            # Positive numbers sort as their bits do.
-            order = np.argsort((term << 32) - self.reach[own].view(np.int32))
+            order = np.argsort((term << 16) - self.reach[own])
             for column in (self.item, self.weight, self.reach):
                 column[own] = column[own][order]
 
@@ -188,6 +192,7 @@ class _Postings:
         least = cutoff[probes.row] / probes.reach
         first, depth = (column[probes.term].astype(np.int64) for column in (self.start, self.size))
         depth *= least <= 1 + SLACK
+        least *= _REACH_STEPS
         cut = np.flatnonzero((depth > 0) & (self.reach[first + depth - 1] < least))
         # A binary search of all these lists at once, for the first posting that falls short. The last one does.
         least, short, last = least[cut], first[cut], first[cut] + depth[cut] - 1

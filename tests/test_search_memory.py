@@ -96,3 +96,9 @@ def test_the_given_terms_are_freed_before_a_cell_copies_the_weights(stock, monke
     found = scoring.best_matches(Rule(0.01, 0.8), 5, stock.take(np.arange(ROWS)), iter(stock[:10].to_batches()))
     assert sum(map(len, found)) == 50
     assert (held[0] - before) / (ROWS * WIDTH) < 12
+
+
+def test_a_cell_that_is_being_searched_holds_under_25_bytes_an_entry(stock, bytes_per_entry):
+    running = scoring.best_matches(Rule(), 5, stock, iter(stock[:10].to_batches()))
+    assert len(next(running)) == 50
+    assert bytes_per_entry()[0] < 25
