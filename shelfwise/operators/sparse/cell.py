@@ -129,6 +129,13 @@ class _Items:
             row, first = np.repeat(np.arange(part.start, part.stop), self.size[part]), self.start[part.start]
             yield slice(first, first + len(row)), row, self.start[row] - first
 
+    def reaching(self, least: float) -> np.ndarray:
+        """For each entry, whether its reach is at least so high."""
+        reaches = np.empty(len(self.term), bool)
+        for own, _, first in self.runs():
+            reaches[own] = _reach(self.weight[own], first) >= least - SLACK
+        return reaches
+
     def prefix_hashes(self) -> np.ndarray:
         """For each entry, a 64-bit hash of its vector up to there."""
         hashes = np.empty(len(self.term), np.uint64)
@@ -193,7 +200,8 @@ class _Postings:
         first, depth = (column[probes.term].astype(np.int64) for column in (self.start, self.size))
         depth *= least <= 1 + SLACK
         least *= _REACH_STEPS
-        cut = np.flatnonzero((depth > 0) & (self.reach[first + depth - 1] < least))
+        cut = np.flatnonzero(depth)
+        cut = cut[self.reach[first[cut] + depth[cut] - 1] < least[cut]]
         # A binary search of all these lists at once, for the first posting that falls short. The last one does.
         least, short, last = least[cut], first[cut], first[cut] + depth[cut] - 1
         for bit in reversed(range(int(depth[cut].max(initial=0)).bit_length())):
@@ -207,14 +215,16 @@ class Cell:
 
     Nothing in a cell may refer back to it. Workers are reused and seldom collect cycles, so cells would pile up.
     A cell uses up the list of batches that it is given, so that each column is freed once it has been taken over.
+    If every probe needs a cosine of ``least_need``, the entries that none of them would read get no postings.
     """
 
-    def __init__(self, stock: list[pa.RecordBatch]):
+    def __init__(self, stock: list[pa.RecordBatch], least_need: float = 0.0):
         self.vocabulary = _number_terms(stock)
         release_memory()
         self.items = _Items(pa.Table.from_batches(stock), self.vocabulary)
         stock.clear()
         self.bonus, self.owned = values(self.items.rows, "bonus", 0.0), self.items.owned
+        self._least_reach = least_need / 2
         self._postings: dict[int | None, _Postings] = {}
         self._selections: dict[bytes, _Postings] = {}
 
@@ -223,6 +233,8 @@ class Cell:
         if rivals not in self._postings:
             release_memory()
             posted = self.owned.copy()
+            if self._least_reach > 0:
+                posted &= self.items.reaching(self._least_reach)
             if rivals is not None:
                 posted[self._outdone(rivals)] = False
             release_memory()

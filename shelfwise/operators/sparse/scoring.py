@@ -86,7 +86,7 @@ def close_pairs(rule: Rule, stock: pa.Table, batches: Batches) -> Iterator[Pairs
     A pair is reported where its rarest shared term is owned, and so once over all cells.
     """
     stock = stock.to_batches()
-    cell = Cell(stock)
+    cell = Cell(stock, rule.least_sought)
     for probes in cell.probe_groups(batches):
         for found in probes.candidates(np.full(probes.rows.num_rows, rule.least_sought)):
             hopeful = found.at_most >= rule.min_cosine

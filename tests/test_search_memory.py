@@ -102,3 +102,10 @@ def test_a_cell_that_is_being_searched_holds_under_25_bytes_an_entry(stock, byte
     running = scoring.best_matches(Rule(), 5, stock, iter(stock[:10].to_batches()))
     assert len(next(running)) == 50
     assert bytes_per_entry()[0] < 25
+
+
+def test_a_search_for_close_pairs_holds_no_postings_that_it_would_never_read(stock, bytes_per_entry):
+    twins = stock[:10].set_column(1, "excluded", list_column(np.full((10, 1), -1)))
+    running = scoring.close_pairs(Rule(0.9), stock, iter(twins.to_batches()))
+    assert next(running).item.tolist() == list(range(10))
+    assert bytes_per_entry()[0] < 23
