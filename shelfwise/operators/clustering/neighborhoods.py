@@ -146,10 +146,13 @@ def _search_tree(
 
 
 def _summarize(eps: Sequence[float], min_samples: int, pairs: Pairs) -> Batches:
-    """The findings for a portion of pairs."""
+    """The findings for a portion of pairs. They take memory for the points in these pairs, not for the whole stock."""
     probes, stock, probe, point, distance = pairs
-    ids = np.concatenate([values(probes, "id"), values(stock, "id")])
-    mass = np.concatenate([values(probes, "mass"), values(stock, "mass")])
+    met = slice(None)
+    if len(point) < stock.num_rows:
+        met, point = np.unique(point, return_inverse=True)
+    ids = np.concatenate([values(probes, "id"), values(stock, "id")[met]])
+    mass = np.concatenate([values(probes, "mass"), values(stock, "mass")[met]])
     distance, everyone = rounded(distance), np.arange(len(ids))
     for eps_no, limit in enumerate(eps):
         left, right = probe[distance <= limit], point[distance <= limit] + probes.num_rows

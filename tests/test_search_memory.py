@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfwise.operators.arrays import list_column
+from shelfwise.operators.arrays import Pairs, list_column
+from shelfwise.operators.clustering import neighborhoods
 from shelfwise.operators.sparse import cell, scoring, vectors
 from shelfwise.operators.sparse.scoring import Rule
 
@@ -109,3 +110,12 @@ def test_a_search_for_close_pairs_holds_no_postings_that_it_would_never_read(sto
     running = scoring.close_pairs(Rule(0.9), stock, iter(twins.to_batches()))
     assert next(running).item.tolist() == list(range(10))
     assert bytes_per_entry()[0] < 23
+
+
+def test_a_few_close_pairs_are_summarised_without_arrays_over_the_whole_cell(stock, bytes_per_entry):
+    sites = pa.record_batch({"id": stock["id"].chunk(0), "mass": pa.repeat(2, ROWS)})
+    pairs = Pairs(sites[:2], sites, np.array([0, 0, 1]), np.array([700, 30_000, 9]), np.full(3, 0.1))
+    (findings,) = neighborhoods._summarize([0.5], 3, pairs)
+    assert bytes_per_entry()[1] < 0.2
+    rows = zip(*findings.select(["id", "other_id", "found"]).to_pydict().values())
+    assert sorted(rows) == [(0, 0, 4), (0, 700, 0), (0, 30_000, 0), (1, 1, 2), (1, 9, 0)]
