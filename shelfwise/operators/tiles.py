@@ -31,10 +31,10 @@ MAX_PROBES_PER_TASK = 250_000
 BYTES_PER_BLOCK = 32 * 2**20
 
 _ROWS_PER_STEP = 500
-_BYTES_PER_BATCH = 4 * 2**20
+_BYTES_PER_BATCH = 2 * 2**20
 
-# Spark hands Python 10,000 rows at a time, which makes 5 MB of these.
-_BYTES_PER_PIECE = 512
+# Spark hands Python 10,000 rows at a time, which makes 2.5 MB of these.
+_BYTES_PER_PIECE = 256
 
 
 def task_count(df: DataFrame, probes: int) -> int:
@@ -101,31 +101,35 @@ def _evened(batches: Batches) -> Batches:
 
 
 def _packed(batches: Batches, column: str, limit: float) -> Batches:
-    """One row for about every ``limit`` bytes: a list of pieces. An empty piece ends each batch, another the list."""
+    """One row for about every ``limit`` bytes: a list of pieces. An empty piece ends each batch, another the list.
 
-    def row(pieces: list[pa.Array]) -> pa.RecordBatch:
-        listed = pa.concat_arrays([*pieces, pa.array([b""])])
-        pieces.clear()
+    The pieces are views of one growing buffer, as joining them up at the end would hold the row twice.
+    """
+
+    def row() -> pa.RecordBatch:
+        offsets = np.concatenate([[0], *ends, [len(data)]]).astype(np.int32)
+        pieces = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
         release_memory()
-        return pa.record_batch({column: pa.ListArray.from_arrays([0, len(listed)], listed)})
+        return pa.record_batch({column: pa.ListArray.from_arrays([0, len(pieces)], pieces)})
 
-    held, size = [], 0
+    data, ends, size = bytearray(), [], 0
     for batch in _evened(batches):
-        held.append(_pieces(batch))
+        start = len(data)
+        data += _serialized(batch)
+        ends.append(np.r_[start + _BYTES_PER_PIECE : len(data) : _BYTES_PER_PIECE, len(data), len(data)])
         size += batch.nbytes
         if size >= limit:
-            yield row(held)
-            size = 0
-    if held:
-        yield row(held)
+            yield row()
+            data, ends, size = bytearray(), [], 0
+    if ends:
+        yield row()
 
 
-def _pieces(batch: pa.RecordBatch) -> pa.Array:
+def _serialized(batch: pa.RecordBatch) -> pa.Buffer:
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
     with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
         writer.write_batch(batch)
-    data = sink.getvalue().to_pybytes()
-    return pa.array([*(data[start : start + _BYTES_PER_PIECE] for start in range(0, len(data), _BYTES_PER_PIECE)), b""])
+    return sink.getvalue()
 
 
 def _unpacked(pieces: Iterator[bytes]) -> Batches:

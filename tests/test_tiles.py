@@ -1,8 +1,12 @@
 """How the probes and the cells of a search are dealt to tasks."""
 
+import multiprocessing
+import tracemalloc
+
+import numpy as np
 import pyarrow as pa
 
-from shelfwise.operators.tiles import match_in_all_cells
+from shelfwise.operators.tiles import _packed, _unpacked, match_in_all_cells
 from tests.support.stages import recorded_stages
 
 
@@ -34,3 +38,18 @@ def test_tiles_reach_a_worker_in_small_batches(spark, monkeypatch):
     )
     tiles = match_in_all_cells(rows, 100_000, rows, 2, sizes, "pairs long").collect()
     assert sum(tile.pairs for tile in tiles) == 100_000**2
+
+
+def memory_of_packing() -> float:
+    """The peak of a fresh process while it packs some rows, as a multiple of their size."""
+    rows = pa.table({"weight": np.random.default_rng(1).random(8_000_000)})
+    tracemalloc.start()
+    (row,) = _packed(iter(rows.to_batches(10_000)), "stock", np.inf)
+    peak = tracemalloc.get_traced_memory()[1] + pa.default_memory_pool().max_memory()
+    assert pa.Table.from_batches(_unpacked(iter(row["stock"][0].as_py()))).equals(rows)
+    return peak / rows.nbytes
+
+
+def test_a_cell_is_packed_without_a_second_copy_of_it():
+    with multiprocessing.get_context("spawn").Pool(1) as fresh:
+        assert fresh.apply(memory_of_packing) < 1.7
