@@ -10,7 +10,7 @@ all. The products that it has read then fall short of a cosine by less than the
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -45,6 +45,10 @@ _TERM_RANGES = 8
 # A posting keeps its reach in two bytes, rounded up to one of so many steps.
 _REACH_STEPS = 65_000
 
+# Tallying a probe by itself pays from so many postings for each of its terms, and one more for so many stock rows.
+_TALLY_TERM_COST = 100
+_TALLY_ROWS_PER_POSTING = 64
+
 _LISTS = ("terms", "weights", "owned", "excluded")
 
 
@@ -100,8 +104,8 @@ class _Items:
         by_id = pc.sort_indices(stock["id"]).to_numpy()
         others = stock.select([name for name in stock.column_names if name not in _LISTS])
         self.rows = others.combine_chunks().to_batches()[0].take(by_id)
-        self.size = pc.list_value_length(stock["terms"]).to_numpy()[by_id].astype(np.int64)
-        self.start = np.cumsum(self.size) - self.size
+        self.size = pc.list_value_length(stock["terms"]).to_numpy()[by_id].astype(np.int32)
+        self.start = np.cumsum(self.size, dtype=np.int32) - self.size
         starts, total = self.start[np.argsort(by_id)], self.size.sum()
         self.term, self.weight = np.empty(total, np.int32), np.empty(total)
         divided = "owned" in stock.column_names
@@ -223,7 +227,8 @@ class Cell:
         release_memory()
         self.items = _Items(pa.Table.from_batches(stock), self.vocabulary)
         stock.clear()
-        self.bonus, self.owned = values(self.items.rows, "bonus", 0.0), self.items.owned
+        rows, self.owned = self.items.rows, self.items.owned
+        self.bonus = values(rows, "bonus", 0.0) if "bonus" in rows.column_names else np.broadcast_to(0.0, len(rows))
         self._least_reach = least_need / 2
         self._postings: dict[int | None, _Postings] = {}
         self._selections: dict[bytes, _Postings] = {}
@@ -349,10 +354,13 @@ class Probes(_Entries):
         self._postings = cell.postings(rivals)
 
     def skim(self, need: np.ndarray, limit: int) -> Iterator[Candidates]:
-        """A first look, at ``limit`` postings per term, for the probes that have far more to read."""
+        """A first look, at ``limit`` postings per term, for the probes that have far more to read.
+
+        It gives the pairs that reach their probe's ``need`` by these postings alone.
+        """
         full = self._postings.depths(self, need)
         depth = np.minimum(full, limit)
-        return self._read(depth * (self.row_sums(full - 3 * depth) > 0)[self.row], np.ones(len(need)))
+        return self._read(depth * (self.row_sums(full - 3 * depth) > 0)[self.row], np.ones(len(need)), need + 1)
 
     def candidates(self, need: np.ndarray) -> Iterator[Candidates]:
         """All pairs that may have their probe's ``need`` as cosine. All pairs of a probe come at once.
@@ -361,30 +369,69 @@ class Probes(_Entries):
         """
         shallow, deep = self._postings.depths(self, need), self._postings.depths(self, need / 2)
         deepen = self.row_sums(deep - _PAIR_COST * shallow) < 0
-        return self._read(np.where(deepen[self.row], deep, shallow), np.where(deepen, need / 2, need))
-
-    def _read(self, depth: np.ndarray, cutoff: np.ndarray) -> Iterator[Candidates]:
-        postings, sizes = self._postings, self.row_sums(depth)
-        for part in portions(sizes, _PRODUCTS_AT_ONCE):
-            if not sizes[part].any():
+        return self._read(np.where(deepen[self.row], deep, shallow), np.where(deepen, need / 2, need), need)
+
+    def _read(self, depth: np.ndarray, cutoff: np.ndarray, need: np.ndarray) -> Iterator[Candidates]:
+        """The pairs met within ``depth`` whose sum there, together with what is unread, reaches ``need``."""
+        overhead = _TALLY_TERM_COST * self.row_sums(depth > 0) + self._width // _TALLY_ROWS_PER_POSTING
+        long = self.row_sums(depth) > np.clip(overhead, 10 * _TALLY_TERM_COST, _PRODUCTS_AT_ONCE)
+        tallied = self._tallied_sums(np.flatnonzero(long), depth, cutoff, need) if long.any() else ()
+        for pair, partial in chain(self._sorted_sums(depth * ~long[self.row]), tallied):
+            if not len(pair):
                 continue
-            own = slice(*np.searchsorted(self.row, [part.start, part.stop]))
-            entry, place = expand_ranges(postings.start[self.term[own]], depth[own])
-            pair = (self.row[own] * self._width)[entry] + postings.item[place]
-            pair, partial = _sum_by_key(pair, self.weight[own][entry] * postings.weight[place])
             excluded = np.searchsorted(pair[:-1], self._excluded)
             partial[excluded[pair[excluded] == self._excluded]] = -np.inf
             probe = pair // self._width
             item = pair - probe * self._width
-            unread = np.maximum(cutoff[probe], postings.unposted_reach[item])
-            yield Candidates(probe, item, partial - SLACK, partial + unread + SLACK)
+            at_most = partial + np.maximum(cutoff[probe], self._postings.unposted_reach[item]) + SLACK
+            kept = np.flatnonzero(at_most >= need[probe])
+            yield Candidates(probe[kept], item[kept], partial[kept] - SLACK, at_most[kept])
+
+    def _sorted_sums(self, depth: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Numbered pairs and their sums, for many probes at once that each read few postings."""
+        postings, sizes = self._postings, self.row_sums(depth)
+        for part in portions(sizes, _PRODUCTS_AT_ONCE):
+            if sizes[part].any():
+                own = slice(*np.searchsorted(self.row, [part.start, part.stop]))
+                entry, place = expand_ranges(postings.start[self.term[own]], depth[own])
+                pair = (self.row[own] * self._width)[entry] + postings.item[place]
+                yield _sum_by_key(pair, self.weight[own][entry] * postings.weight[place])
+
+    def _tallied_sums(
+        self, probes: np.ndarray, depth: np.ndarray, cutoff: np.ndarray, need: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The same for probes that read many. Each adds its lists to one tally, so no product is held or sorted."""
+        postings, tally = self._postings, np.empty(self._width)
+        partly_posted = np.flatnonzero(postings.unposted_reach > cutoff[probes].min())
+        pairs, sums, held = [], [], 0
+        for probe in probes:
+            own = self.start[probe] + np.flatnonzero(depth[self.start[probe] :][: self.size[probe]])
+            first = postings.start[self.term[own]]
+            last = first + depth[own]
+            tally.fill(0)
+            for read, weight in zip(map(slice, first, last), self.weight[own]):
+                np.add.at(tally, postings.item[read], weight * postings.weight[read])
+            if (least := need[probe] - cutoff[probe] - 2 * SLACK) > 0:
+                hopeful = tally >= least
+                hopeful[partly_posted] = tally[partly_posted] != 0
+            else:
+                hopeful = np.zeros(self._width, bool)
+                for read in map(slice, first, last):
+                    hopeful[postings.item[read]] = True
+            item = np.flatnonzero(hopeful)
+            pairs.append(probe * self._width + item)
+            sums.append(tally[item])
+            held += len(item)
+            if held >= _PRODUCTS_AT_ONCE or probe == probes[-1]:
+                yield np.concatenate(pairs), np.concatenate(sums)
+                pairs, sums, held = [], [], 0
 
     def multiply(self, probe: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The exact cosine of each pair, its number of shared terms, and the stock's entry for the rarest."""
         items, cosine, (shared, rarest) = self._items, np.zeros(len(probe)), np.zeros((2, len(probe)), dtype=np.int64)
         # The terms of the stock row are looked up in the probe, unless it has far more of them.
         lengthy = items.size[item] > 4 * self.size[probe]
-        for part in portions(np.minimum(self.size[probe], items.size[item]), _PRODUCTS_AT_ONCE):
+        for part in portions(np.minimum(self.size[probe], items.size[item]), _PRODUCTS_AT_ONCE // 4):
             usual, swapped = (part.start + np.flatnonzero(lengthy[part] == flag) for flag in (False, True))
             pair, theirs, own = _shared(items, item[usual], self, probe[usual])
             more, more_own, more_theirs = _shared(self, probe[swapped], items, item[swapped])

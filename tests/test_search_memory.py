@@ -119,3 +119,13 @@ def test_a_few_close_pairs_are_summarised_without_arrays_over_the_whole_cell(sto
     assert bytes_per_entry()[1] < 0.2
     rows = zip(*findings.select(["id", "other_id", "found"]).to_pydict().values())
     assert sorted(rows) == [(0, 0, 4), (0, 700, 0), (0, 30_000, 0), (1, 1, 2), (1, 9, 0)]
+
+
+def test_a_reader_of_everything_does_not_read_all_postings_at_once(stock, bytes_per_entry):
+    terms = np.arange(2000 * WIDTH)[None, :]
+    weights = np.full(terms.shape, terms.size**-0.5)
+    reader = pa.table({"id": [-1], "excluded": [[-1]], "terms": list_column(terms), "weights": list_column(weights)})
+    (found,) = scoring.best_matches(Rule(), 5, stock, iter(reader.to_batches()))
+    assert bytes_per_entry()[1] < 38
+    totals = stock["weights"].chunk(0).flatten().to_numpy().reshape(ROWS, WIDTH).sum(axis=1)
+    assert sorted(found["other_id"].to_pylist()) == sorted(np.argsort(-totals)[:5])
