@@ -56,3 +56,8 @@ def vectors(counts: DataFrame, vocabulary: DataFrame, spelled_out: bool = False)
     """The :func:`weights` in the form that searches take. Terms travel as numbers unless they are ``spelled_out``."""
     term = F.col("term" if spelled_out else "term_no")
     return Vectors.of_texts(_raw_weights(counts, vocabulary).withColumn("term", term))
+
+
+def numbered_and_spelled(counts: DataFrame, vocabulary: DataFrame) -> list[Vectors]:
+    """The :func:`vectors` to search, and the same with their terms spelled out, to report on."""
+    return Vectors.of_texts_by(_raw_weights(counts, vocabulary), "term_no", "term")

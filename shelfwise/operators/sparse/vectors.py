@@ -57,14 +57,21 @@ class Vectors:
     @classmethod
     def of_texts(cls, weights: DataFrame) -> Vectors:
         """As :meth:`of`, for the terms of texts: they came out of one row each, and so fit into one."""
+        return cls.of_texts_by(weights, "term")[0]
+
+    @classmethod
+    def of_texts_by(cls, weights: DataFrame, *columns: str) -> list[Vectors]:
+        """:meth:`of_texts` once for each of the ``columns`` that name the same terms, all packed in one pass."""
+        named = (f"entries.{column} AS {column}" for column in columns)
         packed, measured = checkpoint_measured(
             weights.groupBy("id")
-            .agg(F.collect_list(F.struct("term", "weight")).alias("entries"), F.expr(_LENGTH))
-            .selectExpr("id", "entries.term AS terms", "transform(entries.weight, x -> x / length) AS weights"),
+            .agg(F.collect_list(F.struct(*columns, "weight")).alias("entries"), F.expr(_LENGTH))
+            .selectExpr("id", *named, "transform(entries.weight, x -> x / length) AS weights"),
             count=F.count("id"),
-            entries=F.sum(F.size("terms")),
+            entries=F.sum(F.size("weights")),
         )
-        return cls(packed, measured["count"], measured["entries"] or 0)
+        forms = (packed.selectExpr("id", f"{column} AS terms", "weights") for column in columns)
+        return [cls(form, measured["count"], measured["entries"] or 0) for form in forms]
 
     def weights(self) -> DataFrame:
         """``id, term, weight`` for every entry."""

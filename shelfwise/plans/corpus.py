@@ -51,6 +51,11 @@ def vectors(books: DataFrame, spelled_out: bool = False) -> Vectors:
     return tfidf.vectors(*tfidf.fit(tokens(books)), spelled_out)
 
 
+def numbered_and_spelled(books: DataFrame) -> list[Vectors]:
+    """The :func:`vectors` to search, and the same with their terms spelled out, for reports that name terms."""
+    return tfidf.numbered_and_spelled(*tfidf.fit(tokens(books)))
+
+
 def record_term_counts(typed: DataFrame, id_column: str) -> DataFrame:
     """The term counts of the typed records that have a title and a synopsis, to weigh by a fitted vocabulary."""
     described = typed.where(has_content("title") & has_content("synopsis"))

@@ -53,8 +53,8 @@ def similar_books_hybrid(spark: SparkSession, folder: str) -> DataFrame:
 
 def explain_similar_books(spark: SparkSession, folder: str) -> DataFrame:
     """The three shared terms that add most to each row of :func:`similar_books`."""
-    vectors = corpus.vectors(corpus_books(spark, folder), spelled_out=True)
-    return by_book(similarity.leading_terms(nearest_neighbors(vectors, NEIGHBORS), vectors, 3))
+    numbered, spelled = corpus.numbered_and_spelled(corpus_books(spark, folder))
+    return by_book(similarity.leading_terms(nearest_neighbors(numbered, NEIGHBORS), spelled, 3))
 
 
 def similar_catalog_books(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,9 @@ import pytest
 
 from shelfwise.operators.arrays import Pairs, list_column
 from shelfwise.operators.clustering import neighborhoods
-from shelfwise.operators.sparse import cell, scoring, vectors
+from shelfwise.operators.sparse import cell, scoring, search, vectors
 from shelfwise.operators.sparse.scoring import Rule
+from shelfwise.queries import similarity
 
 ROWS, WIDTH = 40_000, 25
 
@@ -129,3 +130,22 @@ def test_a_reader_of_everything_does_not_read_all_postings_at_once(stock, bytes_
     assert bytes_per_entry()[1] < 38
     totals = stock["weights"].chunk(0).flatten().to_numpy().reshape(ROWS, WIDTH).sum(axis=1)
     assert sorted(found["other_id"].to_pylist()) == sorted(np.argsort(-totals)[:5])
+
+
+@pytest.fixture
+def searched_terms(monkeypatch) -> set[str]:
+    """The types in which terms have been handed to the workers of a search."""
+    types, match = set(), search.match_in_all_cells
+
+    def recorded(probes, n_probes, stock, *rest):
+        types.update(dict(side.dtypes)["terms"] for side in (probes, stock))
+        return match(probes, n_probes, stock, *rest)
+
+    monkeypatch.setattr(search, "match_in_all_cells", recorded)
+    return types
+
+
+def test_explanations_name_words_that_the_search_never_holds(spark, awkward_export, searched_terms):
+    rows = similarity.explain_similar_books(spark, str(awkward_export.folder)).collect()
+    assert rows and all(row.term.isalpha() for row in rows)
+    assert searched_terms == {"array<bigint>"}
