@@ -27,11 +27,11 @@ class TextClusters:
     def by_density(cls, books: DataFrame, eps: float, min_samples: int, spelled_out: bool = True) -> TextClusters:
         """DBSCAN by cosine distance. A book without weights is its own only neighbour.
 
-        Only :meth:`profiles` needs the terms ``spelled_out``; the search is faster without.
+        Only :meth:`profiles` needs the terms ``spelled_out``; the search always gets them as numbers.
         """
-        vectors = corpus.vectors(books, spelled_out)
+        numbered, vectors = corpus.numbered_and_spelled(books) if spelled_out else [corpus.vectors(books)] * 2
         ids = books.select(F.col("book_id").alias("id"))
-        labels = dbscan.clusters(neighborhoods.of_sparse_vectors(ids, vectors, eps, min_samples))
+        labels = dbscan.clusters(neighborhoods.of_sparse_vectors(ids, numbered, eps, min_samples))
         return cls(labels.select("id", "n_neighbors", "point_type", "cluster_id"), vectors)
 
     def _members(self) -> DataFrame:

@@ -11,7 +11,7 @@ from shelfwise.operators.arrays import Pairs, list_column
 from shelfwise.operators.clustering import neighborhoods
 from shelfwise.operators.sparse import cell, scoring, search, vectors
 from shelfwise.operators.sparse.scoring import Rule
-from shelfwise.queries import similarity
+from shelfwise.queries import corpus_clusters, similarity
 
 ROWS, WIDTH = 40_000, 25
 
@@ -149,3 +149,9 @@ def test_explanations_name_words_that_the_search_never_holds(spark, awkward_expo
     rows = similarity.explain_similar_books(spark, str(awkward_export.folder)).collect()
     assert rows and all(row.term.isalpha() for row in rows)
     assert searched_terms == {"array<bigint>"}
+
+
+def test_cluster_profiles_name_words_that_the_search_never_holds(spark, awkward_export, searched_terms):
+    rows = corpus_clusters.cluster_profiles(spark, str(awkward_export.folder)).collect()
+    assert rows and all(term.isalpha() for row in rows for term in row.top_terms)
+    assert searched_terms == {"array<bigint>"}
