@@ -59,6 +59,7 @@ def _match_blocks(probes: DataFrame, stock: DataFrame, cells: int, kernel: Kerne
 
     Both sides are written once, where a shuffle would write every probe once per cell. A joined row reaches
     Python in small pieces, as a worker would otherwise hold several whole tiles beside the one that it works on.
+    The tiles of a task come cell by cell, so the kernel sets up each cell once for all the blocks of that task.
     """
 
     def pack_cell(batches: Batches) -> Batches:
@@ -69,11 +70,12 @@ def _match_blocks(probes: DataFrame, stock: DataFrame, cells: int, kernel: Kerne
 
     def run(batches: Batches) -> Batches:
         pieces = (piece.as_py() for batch in batches for piece in batch["piece"])
-        while held := list(_unpacked(pieces)):
-            held, block = [pa.Table.from_batches(held)], _unpacked(pieces)
-            yield from kernel(held.pop(), block)
-            # The next tile starts after any probes that the kernel has left unread.
-            deque(block, maxlen=0)
+        # A tile's first piece names its cell. The others are taken from under the grouping, which never sees them.
+        for _, tiles in groupby(pieces):
+            blocks = _blocks(tiles, pieces)
+            yield from kernel(pa.Table.from_batches(_unpacked(pieces)), blocks)
+            # The next cell starts after any probes that the kernel has left unread.
+            deque(blocks, maxlen=0)
             release_memory()
 
     dealt = stock.repartitionById(cells, F.pmod(F.xxhash64("id"), F.lit(cells)).cast("int"))
@@ -82,8 +84,17 @@ def _match_blocks(probes: DataFrame, stock: DataFrame, cells: int, kernel: Kerne
         partial(checkpoint, dealt.mapInArrow(pack_cell, "stock array<binary>"), rows_per_file=1),
         partial(checkpoint, probes.mapInArrow(pack_probes, "probes array<binary>"), rows_per_file=1),
     )
-    tiles = probes.crossJoin(stock.hint("shuffle_replicate_nl"))
-    return tiles.select(F.explode(F.concat("stock", "probes")).alias("piece")).mapInArrow(run, schema)
+    named = stock.select(F.array(F.col("_metadata.file_name").cast("binary")).alias("name"), "stock")
+    tiles = named.crossJoin(probes.hint("shuffle_replicate_nl"))
+    return tiles.select(F.explode(F.concat("name", "stock", "probes")).alias("piece")).mapInArrow(run, schema)
+
+
+def _blocks(tiles: Iterator[bytes], pieces: Iterator[bytes]) -> Batches:
+    """The probes of successive ``tiles`` of one cell. The stock of the first has been read, and the rest is skipped."""
+    for number, _ in enumerate(tiles):
+        while number and sum(map(len, takewhile(len, pieces))):
+            pass
+        yield from _unpacked(pieces)
 
 
 def _evened(batches: Batches) -> Batches:

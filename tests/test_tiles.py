@@ -53,3 +53,22 @@ def memory_of_packing() -> float:
 def test_a_cell_is_packed_without_a_second_copy_of_it():
     with multiprocessing.get_context("spawn").Pool(1) as fresh:
         assert fresh.apply(memory_of_packing) < 1.7
+
+
+def test_a_task_sets_up_each_cell_once_for_all_its_blocks(spark, settings):
+    def sizes(stock, batches):
+        yield pa.record_batch({"items": [len(stock)], "probes": [sum(map(len, batches))]})
+
+    def unread(stock, batches):
+        yield pa.record_batch({"items": [len(stock)]})
+
+    settings({"spark.sql.files.openCostInBytes": "1"})
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        sides = spark.range(4000, numPartitions=4), 4000, spark.range(90), 3
+        calls = match_in_all_cells(*sides, sizes, "items long, probes long").collect()
+        idle = match_in_all_cells(*sides, unread, "items long").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert [call.probes for call in calls] == [4000] * 3
+    assert sum(call.items for call in calls) == sum(call.items for call in idle) == 90
