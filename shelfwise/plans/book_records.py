@@ -105,14 +105,22 @@ def link_mentions(typed: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Every author, subject and related id in the keyed records, winners or not.
 
     ``label`` is the name or the relation's type, and ``position`` its place in the record's list, from 1.
+    All kinds come from one pass, as reading a table with pending upserts takes a join.
     """
-    records = keyed(typed)
 
-    def mentions(kind: str) -> DataFrame:
-        listed = records.select("isbn13", "isbn", F.lit(kind).alias("kind"), F.posexplode(NAME_LISTS.get(kind, kind)))
+    def listed(kind: str) -> Column:
         if kind in NAME_LISTS:
-            return listed.withColumns({"label": trim_to_null("col"), "rel_value": F.lit(None).cast("string")})
-        return listed.withColumns({"label": F.col("col.rel_type"), "rel_value": F.col("col.rel_value")})
+            labels, values = F.col(NAME_LISTS[kind]), F.lit(None).cast("array<string>")
+        else:
+            labels, values = F.col(kind)["rel_type"], F.col(kind)["rel_value"]
+        return F.struct(F.lit(kind).alias("kind"), labels.alias("labels"), values.alias("rel_values"))
 
-    columns = ["isbn13", "isbn", "kind", "label", "rel_value", "pos + 1 AS position"]
-    return union_all(*(mentions(kind).selectExpr(*columns) for kind in kinds)).where("label IS NOT NULL")
+    label = F.when(F.col("kind").isin(*NAME_LISTS), trim_to_null("col")).otherwise(F.col("col"))
+    return (
+        keyed(typed)
+        .select("isbn13", "isbn", F.inline(F.array(*map(listed, kinds))))
+        .select("*", F.posexplode("labels"))
+        .withColumn("label", label)
+        .selectExpr("isbn13", "isbn", "kind", "label", "get(rel_values, pos) AS rel_value", "pos + 1 AS position")
+        .where("label IS NOT NULL")
+    )
