@@ -97,5 +97,7 @@ def in_portions(batches: Iterable[pa.RecordBatch], column: str, budget: int) ->
 
 def release_memory() -> None:
     """Give freed memory back to the system. Arrow and NumPy each keep theirs, and neither can use the other's."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    # Whichever pool is asked, PyArrow releases the default one. So each is made that in turn, the original last.
+    for pool in (pa.system_memory_pool(), pa.default_memory_pool()):
+        pa.set_memory_pool(pool)
+        pool.release_unused()

@@ -1,11 +1,15 @@
 """How the probes and the cells of a search are dealt to tasks."""
 
 import multiprocessing
+import re
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
+from shelfwise.operators.arrays import list_column, release_memory
+from shelfwise.operators.sparse.scoring import Rule, best_matches
 from shelfwise.operators.tiles import _packed, _unpacked, match_in_all_cells
 from tests.support.stages import recorded_stages
 
@@ -72,3 +76,32 @@ def test_a_task_sets_up_each_cell_once_for_all_its_blocks(spark, settings):
         spark.conf.unset("spark.sql.files.minPartitionNum")
     assert [call.probes for call in calls] == [4000] * 3
     assert sum(call.items for call in calls) == sum(call.items for call in idle) == 90
+
+
+def memory_kept_after_searches() -> float:
+    """The most that a fresh process keeps between the cells that it searches, as a multiple of the size of one."""
+
+    def resident() -> int:
+        release_memory()
+        return 1024 * int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1])
+
+    ids, pool = np.arange(80_000), pa.default_memory_pool().backend_name
+    lists = {
+        "excluded": ids[:, None],
+        "terms": np.random.default_rng(1).integers(1, 20_000, (len(ids), 25)).cumsum(axis=1),
+        "weights": np.full((len(ids), 25), 0.2),
+    }
+    stock = pa.table({"id": ids} | {name: list_column(table) for name, table in lists.items()})
+    pieces = next(_packed(iter(stock.to_batches()), "stock", np.inf))["stock"][0].as_py()
+    held = [resident()]
+    for _ in range(3):
+        found = best_matches(Rule(), 5, pa.Table.from_batches(_unpacked(iter(pieces))), iter(stock[:1000].to_batches()))
+        assert sum(map(len, found)) == 5000
+        held.append(resident())
+    assert pa.default_memory_pool().backend_name == pool
+    return (max(held) - held[0]) / stock.nbytes
+
+
+def test_the_memory_of_a_searched_cell_goes_back_to_the_system():
+    with multiprocessing.get_context("spawn").Pool(1) as fresh:
+        assert fresh.apply(memory_kept_after_searches) < 0.5
